@@ -1,0 +1,37 @@
+"""What a job hands back."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from nearwake.operators.quality import decode_counts
+from nearwake.operators.sentences import parse_sentences
+
+log = logging.getLogger("nearwake")
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """The rows that a job saved or derived, and the figures it reports, which are also logged."""
+
+    rows: DataFrame
+    figures: dict[str, Any] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.figures:
+            log.info("%s", self.figures)
+
+
+def decoding_figures(lines: DataFrame) -> dict[str, Any]:
+    """``n_lines``, ``n_decoded`` and their ratio, which is None without lines.
+
+    They are counted in a pass of their own, without a shuffle. Counters that ride along with the
+    job would count the lines of a lost executor twice.
+    """
+    n_lines, n_decoded = parse_sentences(lines).agg(*decode_counts()).first()
+    rate = n_decoded / n_lines if n_lines else None
+    return {"n_lines": n_lines, "n_decoded": n_decoded, "decode_rate": rate}

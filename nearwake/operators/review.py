@@ -1,0 +1,171 @@
+"""What an analyst looks at to judge an encounter: the two vessels' tracks around its batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nearwake.functions import clock, geo
+from nearwake.operators.approaches import MILLIMETRES
+from nearwake.operators.frames import aggregate
+from nearwake.operators.joins import SaltedRows, join_lookup
+from nearwake.operators.layers import project_mercator
+from nearwake.operators.ordered import over_ranges, running_sum
+from nearwake.operators.reports import assign_batches, bucket_minute
+from nearwake.schemas import ARRIVAL_ORDER
+from nearwake.workspace import cached
+
+# A track runs from this many minutes before the end of its batch to this many after.
+MINUTES_BEFORE = 60
+MINUTES_AFTER = 30
+
+_POINT_COLUMNS = ["track_no", "point_no", "mmsi", "rx_s", "lat", "lon", "map_x", "map_y"]
+_SLOT_S = (MINUTES_BEFORE + MINUTES_AFTER) * clock.MINUTE_S
+_ALL_TIMES = f"{-(2**63)}L"
+
+
+def filter_vessels(reports: DataFrame, mmsis: Sequence[int]) -> DataFrame:
+    """Keep the listed vessels' reports, and add ``track_no``, their place in the list from 1."""
+    listed = F.lit(list(mmsis)).cast("array<bigint>")
+    return (
+        reports.where(F.col("mmsi").isin(list(mmsis)))
+        .select("*", F.posexplode(listed).alias("_place", "_listed"))
+        .where("mmsi = _listed")
+        .selectExpr(*reports.columns, "_place + 1 AS track_no")
+    )
+
+
+def slice_around_batch(
+    reports: DataFrame,
+    batch_end_s: int | str,
+    before_min: int = MINUTES_BEFORE,
+    after_min: int = MINUTES_AFTER,
+) -> DataFrame:
+    """Keep a batch and one batch on each side. ``batch_end_s`` is a time or a column name."""
+    return reports.where(_is_around(batch_end_s, before_min, after_min))
+
+
+def vessel_tracks(
+    reports: DataFrame, mmsis: Sequence[int], batch_end_s: int | None = None
+) -> DataFrame:
+    """The projected points of the listed vessels in arrival order, around a batch if one is given."""
+    in_range = reports if batch_end_s is None else slice_around_batch(reports, batch_end_s)
+    return _number_points(filter_vessels(in_range, mmsis), [])
+
+
+def requested_tracks(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """:func:`vessel_tracks` for a whole table of requests at once, with their ``request_id``."""
+    points = reports.selectExpr(*ARRIVAL_ORDER, "mmsi", "rx_s", "lat", "lon")
+    matched = within_requests(points, requested_vessels(requests), ARRIVAL_ORDER)
+    return _number_points(matched, ["request_id"])
+
+
+def single_request(
+    spark: SparkSession, mmsi1: int, mmsi2: int | None, batch_end_s: int | None = None
+) -> DataFrame:
+    """A request table of one row."""
+    values = {"request_id": 1, "mmsi1": mmsi1, "mmsi2": mmsi2, "batch_end_s": batch_end_s}
+    columns = (F.lit(value).cast("bigint").alias(name) for name, value in values.items())
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
+def requested_vessels(requests: DataFrame) -> DataFrame:
+    """One row per request and vessel it names: ``request_id, batch_end_s, track_no, mmsi``."""
+    sides = "stack(2, 1, mmsi1, 2, mmsi2) AS (track_no, mmsi)"
+    return requests.selectExpr("request_id", "batch_end_s", sides).where("mmsi IS NOT NULL")
+
+
+def watched_vessels(requests: DataFrame) -> DataFrame:
+    """Each ``mmsi`` under a standing request, one without a batch, with its least ``request_id``."""
+    standing = requested_vessels(requests).where("batch_end_s IS NULL")
+    return aggregate(standing, ["mmsi"], "min(request_id) AS request_id")
+
+
+def within_requests(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Join ``rows`` with each row of ``wanted`` for their ``mmsi`` whose period holds their time.
+
+    Periods are cut into time slots that join as keys, so a vessel with many requests is not
+    compared with all of them. A null ``batch_end_s`` takes all rows, even untimed ones.
+    """
+    first_slot = clock.period_start(f"batch_end_s - {MINUTES_BEFORE * clock.MINUTE_S}", _SLOT_S)
+    slots = f"IF(_first IS NULL, array({_ALL_TIMES}), array(_first, _first + {_SLOT_S}))"
+    periods = wanted.withColumn("_first", first_slot).selectExpr(
+        *wanted.columns, f"explode({slots}) AS _slot"
+    )
+    own_slots = F.array(clock.period_start("rx_s", _SLOT_S), F.expr(_ALL_TIMES))
+    slotted = rows.withColumn("_slot", F.explode(own_slots))
+    in_period = _is_around("batch_end_s", MINUTES_BEFORE, MINUTES_AFTER)
+    matched = join_lookup(slotted, periods, ["mmsi", "_slot"], spread_by)
+    return matched.where(f"batch_end_s IS NULL OR {in_period}").drop("_slot")
+
+
+def pair_separation(fixes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request and minute, the distance between its two vessels' earliest fixes.
+
+    Requests that ask the same are answered once.
+    """
+    question = ["mmsi1", "mmsi2", "period"]
+    asked = requests.where("mmsi1 != mmsi2").selectExpr(
+        "*", f"coalesce(batch_end_s, {_ALL_TIMES}) AS period"
+    )
+    wanted = (
+        asked.drop("request_id").distinct().selectExpr("*", "explode(array(mmsi1, mmsi2)) AS mmsi")
+    )
+    earliest = (
+        f"min_by({name}, rx_s) FILTER (WHERE mmsi = mmsi{side}) AS {name}{side}"
+        for side in (1, 2)
+        for name in ("lat", "lon", "sog")
+    )
+    matched = bucket_minute(within_requests(fixes, wanted, ["rx_s"]))
+    by_distance = f"PARTITION BY {', '.join(question)} ORDER BY {MILLIMETRES}, minute_s"
+    answers = (
+        aggregate(matched, [*question, "minute_s"], *earliest)
+        .where("lat1 IS NOT NULL AND lat2 IS NOT NULL")
+        .withColumn("distance_m", geo.distance_m("lat1", "lon1", "lat2", "lon2"))
+        .selectExpr("*", f"row_number() OVER ({by_distance}) = 1 AS is_closest")
+    )
+    answered = SaltedRows(asked, question, ["request_id"]).join(answers)
+    return answered.selectExpr("request_id", "minute_s", "distance_m", "sog1", "sog2", "is_closest")
+
+
+def encounter_track_context(encounters: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each encounter, how many points of ``mmsi1`` surround it and the frame that shows them.
+
+    Points are summed per vessel and minute first, so an encounter meets 90 rows at most.
+    """
+    frame = {f"{end}_{axis}": (end, f"map_{axis}") for axis in "xy" for end in ("min", "max")}
+    points = project_mercator(reports.dropna(subset=["mmsi", "rx_s"]), geo.TRACK_LON_LIMIT)
+    minutes = aggregate(
+        bucket_minute(points),
+        ["mmsi", "minute_s"],
+        "count(*) AS n",
+        *(f"{end}({axis}) AS {name}" for name, (end, axis) in frame.items()),
+    )
+    near = f"sequence(batch_start_s - {clock.BATCH_S}, batch_start_s + {clock.BATCH_S}, {clock.BATCH_S})"
+    surroundings = assign_batches(minutes).selectExpr(
+        "mmsi AS mmsi1", "minute_s AS track_s", "n", *frame, f"explode({near}) AS batch_start_s"
+    )
+    counts = {"n_before": "<", "n_during": "=", "n_after": ">"}
+    return aggregate(
+        encounters.join(surroundings, ["mmsi1", "batch_start_s"], "left"),
+        ["batch_start_s", "mmsi1", "mmsi2", "minute_s"],
+        *(f"sum(IF(track_s {test} minute_s, n, 0)) AS {name}" for name, test in counts.items()),
+        *(f"{end}({name}) AS {name}" for name, (end, _) in frame.items()),
+    )
+
+
+def _is_around(batch_end_s: int | str, before_min: int, after_min: int) -> str:
+    end = f"CAST({batch_end_s} AS BIGINT)"
+    return (
+        f"rx_s >= {end} - {before_min * clock.MINUTE_S} "
+        f"AND rx_s < {end} + {after_min * clock.MINUTE_S}"
+    )
+
+
+def _number_points(reports: DataFrame, scope: Sequence[str]) -> DataFrame:
+    with cached(project_mercator(reports, geo.TRACK_LON_LIMIT)) as points:
+        track = [*scope, "track_no"]
+        numbered = over_ranges(points, track, ARRIVAL_ORDER, point_no=running_sum("1"))
+    return numbered.selectExpr(*scope, *_POINT_COLUMNS)

@@ -1,0 +1,82 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just ``path``, for readers that expand wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self._gateway = context._gateway
+        self._hadoop = context._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._settings = context._jsc.hadoopConfiguration()
+        self._system = self._path(path).getFileSystem(self._settings)
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears complete or not at all."""
+        with closing(self._system.create(self._path(f"{path}.partial"), True)) as stream:
+            stream.write(text.encode())
+        self.move(f"{path}.partial", path)
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def replace_file(self, source: str, target: str) -> None:
+        """Put a new version of a file in place, in one step where the file system can."""
+        rename = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        context.rename(self._path(source), self._path(target), options)
+
+    def make_temporary_folder(self, parent: str) -> str:
+        """Make a new folder in ``parent`` that is removed when the application ends."""
+        folder = self._make_unique_folder(parent, "nearwake")
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in ``parent``, hidden from readers, and remove it afterwards."""
+        folder = self._make_unique_folder(parent, "_staging")
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def _make_unique_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        return folder
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path(pattern)) or []
