@@ -83,11 +83,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a job to its end, and print the figures that it reports as JSON."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
-    result = job(build_session(arguments.pop("master")), **arguments)
+    job, master = arguments.pop("job"), arguments.pop("master")
+    result = job(spark or build_session(master), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result.figures:

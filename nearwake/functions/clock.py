@@ -10,6 +10,10 @@ BATCH_MINUTES = 30
 BATCH_S = BATCH_MINUTES * MINUTE_S
 DAY_S = 86_400
 
+# A stamp is this many characters at the start of a line that does not begin with one of these.
+STAMP_WIDTH = 17
+UNSTAMPED_OPENINGS = "('!', ',', '')"
+
 
 def period_start(time: str, seconds: int, origin_s: int = 0) -> Column:
     """``time`` rounded down to a whole number of periods after ``origin_s``."""
@@ -18,6 +22,12 @@ def period_start(time: str, seconds: int, origin_s: int = 0) -> Column:
     return F.expr(f"({time}) - pmod(({time}) - ({origin_s}), {seconds})")
 
 
+def own_stamp(line: str, width: int = STAMP_WIDTH) -> Column:
+    """The stamp in a line's first field, or null if the line has none."""
+    stamp = f"substring_index(left({line}, {width}), ',', 1)"
+    return F.expr(f"IF(left({line}, 1) IN {UNSTAMPED_OPENINGS}, NULL, {stamp})")
+
+
 def receive_time(stamp: str) -> Column:
     """The first ten significant digits of a stamp, or null if it has fewer.
 

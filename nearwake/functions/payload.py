@@ -25,6 +25,11 @@ def sextet(index: int | str) -> str:
     return f"((ascii(substr(payload, {index} + 1, 1)) + 48) % 72 + 40 & 63)"
 
 
+def type_character(msg_type: int) -> str:
+    """The character with which the payloads of a type begin."""
+    return chr(ord("0") + msg_type)
+
+
 def unpacking_steps(fields: Iterable[Field]) -> list[dict[str, str]]:
     """Successive definitions of the word columns from which ``fields`` are read."""
     indexes = sorted({index for field in fields for index in field.words})
@@ -45,7 +50,7 @@ def _unpack_word(index: int) -> list[str]:
     upper_range = f"shiftright({word}, 2) & shiftright({word}, 3) & {0x0808080808080808}"
     sextets = f"({word} & {0x3F3F3F3F3F3F3F3F}) + {0x1010101010101010} - ({upper_range})"
     return [
-        f"CAST(conv(hex({codes}), 16, -10) AS BIGINT)",
+        f"coalesce(CAST(conv(hex({codes}), 16, -10) AS BIGINT), 0)",
         sextets,
         f"shiftright({word} & {0x3F003F003F003F00}, 2) | {word} & {0x003F003F003F003F}",
         f"shiftright({word} & {0x0FFF00000FFF0000}, 4) | {word} & {0x00000FFF00000FFF}",

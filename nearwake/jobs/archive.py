@@ -98,7 +98,7 @@ def append_new_logs(spark: SparkSession, source: Source, store: str) -> Outcome:
             lines = join_lookup(lines, new_files, ["file"], ["line_no"], "left_semi")
         else:
             paths = [escape_glob(row.path) for row in new_files.select("path").collect()]
-            lines = logs.scan_raw_logs(spark, paths)
+            lines = logs.scan_stamped_logs(spark, paths)
         figures["run_no"] = target.load(lines)
     return Outcome(target.inventory(), figures)
 
@@ -113,7 +113,7 @@ def upsert_vessel_register(
     """
     claims = KeyedTable(spark, f"{store}/claims", identities.CLAIMS, ["mmsi"], buckets)
     register = KeyedTable(spark, f"{store}/register", identities.REGISTER, ["mmsi"], buckets)
-    statics = identities.static_messages(sentences.stamp_sentences(logs.read_logs(spark, source)))
+    statics = identities.static_messages(logs.read_logs(spark, source))
     new_claims = materialize(identities.identity_claims(statics))
     touched = claims.append(new_claims)
     all_claims = claims.read(touched).join(new_claims, "mmsi", "left_semi")

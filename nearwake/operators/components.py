@@ -21,7 +21,7 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
 from nearwake.workspace import materialize
 
-EDGES_PER_CHUNK = 1_000_000
+EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(
@@ -68,14 +68,14 @@ def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
         return nodes.assign(priority=centres.priority.to_numpy(), centre=centres.node.to_numpy())
 
     def link_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        held = None
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= chunk_size:
-                yield link(pd.concat(held))
-                held = []
-        if held:
-            yield link(pd.concat(held))
+            held = pd.concat([held, batch])
+            while len(held) > chunk_size:
+                yield link(held[:chunk_size])
+                held = held[chunk_size:]
+        if held is not None:
+            yield link(held)
 
     prioritised = edges.hint("rebalance", *(scope or ["a"])).selectExpr(
         "*", *(f"xxhash64({seed}, {end}) AS priority_{end}" for end in "ab")

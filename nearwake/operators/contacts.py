@@ -20,6 +20,7 @@ from nearwake.operators.joins import SaltedRows, join_lookup
 from nearwake.workspace import materialize
 
 STEPS_PER_PLAN = 5
+RANK_TOLERANCE = 0.005
 _BEFORE_ALL = f"{-(2**63)}L"
 
 
@@ -38,7 +39,7 @@ def contact_components(encounters: DataFrame) -> DataFrame:
 
 
 def contact_rank(
-    encounters: DataFrame, damping: float = 0.85, tolerance: float = 0.005
+    encounters: DataFrame, damping: float = 0.85, tolerance: float = RANK_TOLERANCE
 ) -> DataFrame:
     """Weighted PageRank, averaging 1, with every score within ``tolerance`` of the exact one.
 

@@ -12,6 +12,7 @@ from nearwake.functions import payload
 from nearwake.operators.frames import evaluate_once
 from nearwake.operators.ordered import over_blocks, previous
 from nearwake.operators.sentences import stamp_sentences
+from nearwake.workspace import materialize
 
 POSITION_FIELDS = ("lat", "lon")
 REPORT_FIELDS = ("utc_second", "lat", "lon", "sog")
@@ -31,27 +32,13 @@ def decode_messages(
     A field is null where the row's type lacks it, and left out if all the types do. Values that
     mean "unknown" stay as they are sent. Only the characters that the fields span are read.
     """
-    unknown = set(fields) - set(ALL_FIELDS)
-    if unknown:
-        raise ValueError(f"no message has the fields {sorted(unknown)}")
-    accepted = evaluate_once(sentences, "status", "msg_type", "payload").where(
-        f"status = 'ok' AND {payload.is_type(types)}"
-    )
-    return decode_fields(accepted, fields, types)
+    accepted = _classified_once(sentences).where(f"status = 'ok' AND {payload.is_type(types)}")
+    return _decode(accepted, fields, types)
 
 
-def decode_fields(
-    sentences: DataFrame, fields: Sequence[str], types: Sequence[int] = payload.MESSAGE_TYPES
-) -> DataFrame:
+def decode_fields(sentences: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``mmsi`` and the named fields to every sentence. They mean nothing unless it is ok."""
-    wanted = {name: places for name in fields if (places := payload.placements(name, types))}
-    read = [payload.MMSI, *(place for places in wanted.values() for place in places)]
-    decoded = _with_words(sentences, read).selectExpr(
-        *sentences.columns,
-        f"CAST({payload.MMSI.sql()} AS BIGINT) AS mmsi",
-        *(f"{payload.by_type(places)} AS {name}" for name, places in wanted.items()),
-    )
-    return evaluate_once(decoded, "mmsi", *wanted)
+    return _decode(_classified_once(sentences), fields, payload.MESSAGE_TYPES)
 
 
 def decode_positions(sentences: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -65,6 +52,12 @@ def decode_other_messages(sentences: DataFrame, fields: Sequence[str] = ALL_FIEL
     return decode_messages(sentences, fields, others)
 
 
+def decode_rare_types(lines: DataFrame, fields: Sequence[str], types: Sequence[int]) -> DataFrame:
+    """The timed messages of some types in raw logs, without shuffling the lines of other types."""
+    openings = " OR ".join(f"contains(line, ',{payload.type_character(t)}')" for t in types)
+    return decode_messages(stamp_sentences(lines, only=openings), fields, types)
+
+
 def decode_archive(lines: DataFrame) -> DataFrame:
     """All messages of raw logs with their receive times, unfiltered and with echoes."""
     messages = decode_messages(stamp_sentences(lines))
@@ -81,7 +74,7 @@ def decode_reports(lines: DataFrame, types: Sequence[int] = POSITION_TYPES) -> D
     return extract_reports(decode_messages(stamp_sentences(lines), REPORT_FIELDS, types))
 
 
-def decode_voyage_messages(sentences: DataFrame) -> DataFrame:
+def decode_voyage_messages(lines: DataFrame) -> DataFrame:
     """Join the two lines of each type 5 message and decode its name, draught and destination.
 
     A second fragment completes the line before it with the same file, sequence id and channel, if
@@ -89,8 +82,8 @@ def decode_voyage_messages(sentences: DataFrame) -> DataFrame:
     """
     thread = ["file", "sequence_id", "channel"]
     used = ["status", "fragments", "fragment_no", "sequence_id", "channel", "payload"]
-    fragments = (
-        evaluate_once(sentences, *used)
+    fragments = materialize(
+        evaluate_once(stamp_sentences(lines, only="contains(line, ',2,')"), *used)
         .where("status != 'malformed' AND fragments = '2'")
         .selectExpr(*thread, "line_block", "line_no", "rx_s", "fragment_no", "payload")
     )
@@ -115,6 +108,24 @@ def decode_voyage_messages(sentences: DataFrame) -> DataFrame:
     )
 
 
+def _classified_once(sentences: DataFrame) -> DataFrame:
+    return evaluate_once(sentences, "status", "msg_type", "payload")
+
+
+def _decode(sentences: DataFrame, fields: Sequence[str], types: Sequence[int]) -> DataFrame:
+    unknown = set(fields) - set(ALL_FIELDS)
+    if unknown:
+        raise ValueError(f"no message has the fields {sorted(unknown)}")
+    wanted = {name: places for name in fields if (places := payload.placements(name, types))}
+    read = [payload.MMSI, *(place for places in wanted.values() for place in places)]
+    decoded = _with_words(sentences, read).selectExpr(
+        *sentences.columns,
+        f"CAST({payload.MMSI.sql()} AS BIGINT) AS mmsi",
+        *(f"{payload.by_type(places)} AS {name}" for name, places in wanted.items()),
+    )
+    return evaluate_once(decoded, "mmsi", *wanted)
+
+
 def _with_words(rows: DataFrame, fields: Sequence[payload.Field]) -> DataFrame:
     for step in payload.unpacking_steps(fields):
         rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})

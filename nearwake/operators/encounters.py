@@ -191,20 +191,20 @@ def two_feed_encounters(lines: DataFrame, reports: DataFrame) -> DataFrame:
         f"{first} FILTER (WHERE logged) AS logs",
         f"{first} FILTER (WHERE NOT logged) AS reports",
     )
-    views = "map('pool', coalesce(logs, reports), 'logs', logs, 'reports', reports)"
+    both = "stack(2, logs, true, true, reports, false, logs IS NULL) AS (position, logged, in_pool)"
     snapshots = (
-        heard.selectExpr("minute_s", "mmsi", f"explode({views}) AS (feed, position)")
+        heard.selectExpr("minute_s", "mmsi", both)
         .where("position IS NOT NULL")
-        .selectExpr("feed", "minute_s", "mmsi", "position.*")
+        .selectExpr("minute_s", "mmsi", "position.*", "logged", "in_pool")
     )
-    pairs = assign_batches(proximity_pairs(assign_region(snapshots), scope=["feed"]))
-    in_pool = (
-        f"min_by({name}, minute_s) FILTER (WHERE feed = 'pool') AS {name}"
+    pairs = assign_batches(both_directions(close_pairs(assign_region(snapshots))))
+    of_pool = (
+        f"min_by({name}, minute_s) FILTER (WHERE in_pool1 AND in_pool2) AS {name}"
         for name in ("minute_s", "lat", "lon", "distance_m")
     )
-    seen_alone = (f"bool_or(feed = '{feed}') AS in_{feed}" for feed in ("logs", "reports"))
+    alone = ("bool_or(logged1 AND logged2) in_logs", "bool_or(NOT (logged1 OR logged2)) in_reports")
     return (
-        aggregate(pairs, PAIR_IN_BATCH, *in_pool, *seen_alone)
+        aggregate(pairs, PAIR_IN_BATCH, *of_pool, *alone)
         .where("minute_s IS NOT NULL")
         .selectExpr("batch_start_s", *PAIR_COLUMNS, "in_logs", "in_reports")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nearwake.functions import clock
-from nearwake.operators.decoding import decode_messages
+from nearwake.operators.decoding import decode_rare_types
 from nearwake.operators.frames import aggregate
 from nearwake.operators.ordered import last_known, over_blocks
 from nearwake.operators.reports import bucket_minute
@@ -24,9 +24,9 @@ REGISTER = (
 _BLANKS = {"name": "''", "callsign": "''", "ship_type": "0"}
 
 
-def static_messages(sentences: DataFrame) -> DataFrame:
-    """The timed static messages. Blank values are null, and ``heard`` orders by time and arrival."""
-    messages = decode_messages(sentences, list(_BLANKS), STATIC_TYPES)
+def static_messages(lines: DataFrame) -> DataFrame:
+    """The timed static messages in raw logs. Blanks are null; ``heard`` orders the messages."""
+    messages = decode_rare_types(lines, list(_BLANKS), STATIC_TYPES)
     return messages.where("rx_s IS NOT NULL").selectExpr(
         "mmsi",
         "rx_s",

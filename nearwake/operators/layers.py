@@ -16,7 +16,7 @@ from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.operators.sentences import carry_forward_stamp, parse_sentences
 
 OBSERVATION_COLUMNS = ["file", "line_no", "msg_type", "mmsi", "lat", "lon", "map_x", "map_y"]
-_SAMPLES_PER_CHUNK = 100_000
+SAMPLES_PER_CHUNK = 100_000
 
 
 def project_mercator(
@@ -66,7 +66,7 @@ def sample_encounters(encounters: DataFrame, every: int) -> DataFrame:
         [*identity, "_lat", "_lon"],
         last_no=running_sum("copies"),
     )
-    chunk = every * _SAMPLES_PER_CHUNK
+    chunk = every * SAMPLES_PER_CHUNK
     in_chunk = f"sequence(chunk_no, least(chunk_no + {chunk - 1}, last_no), {every})"
     return (
         numbered.selectExpr("*", f"((last_no - copies) DIV {every} + 1) * {every} AS first_no")

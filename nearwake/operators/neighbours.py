@@ -9,6 +9,7 @@ from nearwake.operators.approaches import MILLIMETRES
 from nearwake.operators.encounters import CLOSE_RADIUS_M, both_directions
 from nearwake.operators.frames import aggregate, evaluate_once
 from nearwake.operators.proximity import near_pairs
+from nearwake.workspace import materialize
 
 
 def nearest_vessel(snapshots: DataFrame, radius_m: float = geo.NAUTICAL_MILE_M) -> DataFrame:
@@ -22,7 +23,7 @@ def nearest_vessel(snapshots: DataFrame, radius_m: float = geo.NAUTICAL_MILE_M)
         f"PARTITION BY {', '.join(spot)} ORDER BY mmsi "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     )
-    vessels = snapshots.selectExpr(*spot, "mmsi")
+    vessels = materialize(snapshots.selectExpr(*spot, "mmsi"))
     spots = aggregate(vessels, spot, "min(mmsi) AS mmsi", "count(*) AS size")
     around = aggregate(
         both_directions(near_pairs(spots, radius_m, ["minute_s"], same_position=True)),

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nearwake.functions import geo
+from nearwake.operators.frames import evaluate_once
 
 # Wider cubes mean fewer visits to shuffle and more candidates to test.
 CUBE_WIDTH_IN_RADII = 6
@@ -103,10 +104,10 @@ def near_pairs(
     if within_s is not None:
         quick_tests.append(f"abs(rx_s - _host.rx_s) <= {within_s}")
     host_first = f"_host.{identity} < {identity}"
-    return (
+    pairs = (
         candidates.where(" AND ".join(quick_tests))
         .withColumn("distance_m", geo.distance_m("_host.lat", "_host.lon", "lat", "lon"))
-        .where(f"distance_m < {radius_m}" + ("" if same_position else " AND distance_m > 0"))
+        .where(f"distance_m < {radius_m}")
         .selectExpr(
             *keys,
             *(f"IF({host_first}, _host.{name}, {name}) AS {name}1" for name in carried),
@@ -114,3 +115,5 @@ def near_pairs(
             "distance_m",
         )
     )
+    pairs = evaluate_once(pairs, *pairs.columns[len(keys) :])
+    return pairs if same_position else pairs.where("distance_m > 0")

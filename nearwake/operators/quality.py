@@ -9,7 +9,10 @@ from nearwake.functions import clock, geo
 from nearwake.operators.decoding import (
     MOBILE_TYPES,
     POSITION_FIELDS,
+    REPORT_FIELDS,
     decode_fields,
+    decode_messages,
+    decode_rare_types,
     decode_reports,
 )
 from nearwake.operators.encounters import find_encounters
@@ -25,11 +28,12 @@ from nearwake.operators.reports import (
     is_usable,
     snapshot_per_minute,
 )
-from nearwake.operators.sentences import parse_sentences
+from nearwake.operators.sentences import parse_sentences, stamp_sentences
+from nearwake.workspace import materialize
 
 LATENESS_ALLOWANCE_S = 120
 STATION_TYPE = 4
-_OFFSETS_PER_BLOCK = 500_000
+OFFSETS_PER_BLOCK = 500_000
 
 
 def rejected_lines(sentences: DataFrame) -> DataFrame:
@@ -88,8 +92,9 @@ def stage_funnel(lines: DataFrame) -> DataFrame:
     return row_wise.union(deduplicated).union(flagged)
 
 
-def message_type_mix(messages: DataFrame) -> DataFrame:
+def message_type_mix(lines: DataFrame) -> DataFrame:
     """Per batch and message type: messages, senders, usable reports and share of the batch."""
+    messages = decode_messages(stamp_sentences(lines), REPORT_FIELDS)
     mix = aggregate(
         assign_batches(messages, time="rx_s").withColumn("usable", is_usable()),
         ["batch_start_s", "msg_type"],
@@ -136,19 +141,18 @@ def checksum_audit(sentences: DataFrame) -> DataFrame:
     )
 
 
-def station_clock_offsets(messages: DataFrame) -> DataFrame:
+def station_clock_offsets(lines: DataFrame) -> DataFrame:
     """Per shore station, how far receive times lie after the times that it broadcasts.
 
     The median is exact. It is read off running counts of the distinct offsets, so a station's
     messages are never gathered in one place.
     """
-    offsets = messages.where(f"msg_type = {STATION_TYPE}").selectExpr(
-        "mmsi", "rx_s - station_s AS offset_s"
-    )
-    histogram = aggregate(offsets, ["mmsi", "offset_s"], "count(*) AS n").selectExpr(
+    messages = decode_rare_types(lines, ["station_s"], [STATION_TYPE])
+    offsets = messages.selectExpr("mmsi", "rx_s - station_s AS offset_s")
+    histogram = materialize(aggregate(offsets, ["mmsi", "offset_s"], "count(*) AS n")).selectExpr(
         "*",
         "IF(offset_s IS NULL, 0, n) AS compared",
-        f"coalesce(offset_s DIV {_OFFSETS_PER_BLOCK}, 0) AS block",
+        f"coalesce(offset_s DIV {OFFSETS_PER_BLOCK}, 0) AS block",
     )
     counted = over_blocks(
         histogram,

@@ -9,7 +9,7 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows
 from nearwake.workspace import materialize
 
-_VESSELS_PER_SLICE = 500
+VESSELS_PER_SLICE = 500
 # Keeps the bounds below on the safe side of rounding.
 _SLACK = "1e-9D"
 
@@ -49,7 +49,7 @@ def similar_routes(snapshots: DataFrame, min_jaccard: float = 0.5, min_cells: in
         f"long_cells_left + {_SLACK} >= {min_jaccard}D * long_size"
     )
     candidates = (
-        SaltedRows(long, ["cell"], ["long_mmsi"], _VESSELS_PER_SLICE)
+        SaltedRows(long, ["cell"], ["long_mmsi"], VESSELS_PER_SLICE)
         .join(short)
         .where("short_size < long_size OR short_size = long_size AND short_mmsi < long_mmsi")
         .selectExpr("*", "short_size + long_size AS sizes")

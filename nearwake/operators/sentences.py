@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import clock, payload
+from nearwake.functions.clock import STAMP_WIDTH
 from nearwake.operators.ordered import last_known, over_blocks
 
-STAMP_WIDTH = 17
 LINES_PER_BLOCK = 50_000
 _UNUSABLE_TIME = -1
 
@@ -28,8 +28,7 @@ def with_own_stamp(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFram
     """Add ``own_stamp``: the start of a first field that is not empty and has no leading ``!``."""
     if "own_stamp" in lines.columns:
         return lines
-    stamp = f"substring_index(left(line, {stamp_width}), ',', 1)"
-    return lines.selectExpr("*", f"IF(left(line, 1) IN ('!', ',', ''), NULL, {stamp}) AS own_stamp")
+    return lines.withColumn("own_stamp", clock.own_stamp("line", stamp_width))
 
 
 def split_sentences(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
@@ -85,12 +84,15 @@ def carry_forward_stamp(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> Dat
     """Add ``stamp``, the last ``own_stamp`` at or before each line in its file, and its ``rx_s``.
 
     Rejected lines and unusable stamps count too, so this must run before any filter. Times are
-    parsed before they are carried, which is once per stamp instead of once per line.
+    parsed before they are carried, which is once per stamp instead of once per line. Lines that
+    their reader has already stamped are left as they are.
     """
+    lines = with_own_stamp(with_line_block(lines), stamp_width)
+    if {"stamp", "rx_s"} <= set(lines.columns):
+        return lines
     own_time = f"IF(own_stamp IS NULL, NULL, coalesce(rx_s, {_UNUSABLE_TIME}))"
-    timed = normalize_receive_time(with_own_stamp(with_line_block(lines), stamp_width), "own_stamp")
     carried = over_blocks(
-        timed.withColumn("rx_s", F.expr(own_time)),
+        normalize_receive_time(lines, "own_stamp").withColumn("rx_s", F.expr(own_time)),
         ["file"],
         "line_block",
         ["line_no"],
@@ -105,6 +107,15 @@ def parse_sentences(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFra
     return classify_sentences(split_sentences(lines, stamp_width))
 
 
-def stamp_sentences(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
-    """Split, classify and time lines, so that later steps need no line order."""
-    return parse_sentences(carry_forward_stamp(lines, stamp_width))
+def stamp_sentences(
+    lines: DataFrame, stamp_width: int = STAMP_WIDTH, only: str | None = None
+) -> DataFrame:
+    """Split, classify and time lines, so that later steps need no line order.
+
+    ``only`` is a condition on ``line`` that picks the lines to return. The others still pass on
+    their stamps, and those without one are dropped before the shuffle.
+    """
+    if only is None:
+        return parse_sentences(carry_forward_stamp(lines, stamp_width))
+    needed = with_own_stamp(lines, stamp_width).where(f"{only} OR own_stamp IS NOT NULL")
+    return parse_sentences(carry_forward_stamp(needed).where(only))

@@ -1,8 +1,8 @@
 """Telling apart the vessels that send under one MMSI.
 
 Each report of such an MMSI is linked to the later report that its speed and course explain best,
-if the choice is mutual. Loose ends are then matched among themselves, and every resulting chain
-is the track of one physical vessel.
+if the choice is mutual. Later passes look farther, but only among the loose ends, so the wide
+searches are cheap. Every resulting chain is the track of one physical vessel.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from nearwake.functions import geo, motion
 from nearwake.operators import reports as report_steps
 from nearwake.operators.components import connected_components
 from nearwake.operators.encounters import CLOSE_RADIUS_M, at_first_minute
-from nearwake.operators.frames import aggregate, first_per_key
+from nearwake.operators.frames import aggregate, empty_frame, evaluate_once, first_per_key
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.operators.proximity import near_pairs
@@ -22,9 +22,8 @@ from nearwake.operators.tracks import shared_mmsi_suspects
 from nearwake.schemas import ARRIVAL_ORDER
 from nearwake.workspace import materialize
 
-MAX_GAP_S = 600
-MAX_STEP_M = 6000
-MATCHING_PASSES = 3
+# The longest gap and the farthest step of each pass.
+PASSES = ((60, 800), (180, 2400), (600, 6000))
 
 # A report may miss its dead-reckoned position by the error of a fix, by the way made while it was
 # on its way to the receiver, and by drift and manoeuvres that grow with the gap.
@@ -50,8 +49,10 @@ def split_shared_mmsi(reports: DataFrame) -> DataFrame:
         .distinct()
         .transform(_with_broadcast_id)
     )
-    points = first_per_key(shared, ["node"], ["rx_s", *ARRIVAL_ORDER], [*_POINT, "sog", "cog"])
-    links = _match(materialize(_possible_steps(points)))
+    points = materialize(
+        first_per_key(shared, ["node"], ["rx_s", *ARRIVAL_ORDER], [*_POINT, "sog", "cog"])
+    )
+    links = _link(points)
     chained = materialize(
         points.join(connected_components(links, "earlier", "later"), "node", "left").selectExpr(
             "node", *_POINT, "coalesce(component, node) AS chain"
@@ -106,20 +107,21 @@ def _with_broadcast_id(shared: DataFrame) -> DataFrame:
     return shared.selectExpr("*", f"xxhash64(mmsi, lat, lon, {sent_s}) AS node")
 
 
-def _possible_steps(points: DataFrame) -> DataFrame:
+def _possible_steps(points: DataFrame, max_gap_s: int, max_step_m: float) -> DataFrame:
     """The ``earlier`` and ``later`` points that one vessel could have sent, with a ``cost``."""
     known = motion.has_velocity()
     velocity = {name: F.when(known, value) for name, value in motion.velocity().items()}
     near = near_pairs(
         points.withColumns(velocity).drop("sog", "cog"),
-        MAX_STEP_M,
+        max_step_m,
         ["mmsi"],
         identity="node",
         same_position=True,
-        within_s=MAX_GAP_S,
+        within_s=max_gap_s,
     ).withColumns(geo.plane_offset("lat1", "lon1", "lat2", "lon2"))
     mean = (f"coalesce(({v}1 + {v}2) / 2, {v}1, {v}2, 0) AS {v}" for v in velocity)
-    measured = near.selectExpr("*", "rx_s2 - rx_s1 AS elapsed_s", *mean).selectExpr(
+    free = near.where("IF(rx_s2 >= rx_s1, is_tail1 AND is_head2, is_tail2 AND is_head1)")
+    measured = free.selectExpr("*", "rx_s2 - rx_s1 AS elapsed_s", *mean).selectExpr(
         "IF(elapsed_s >= 0, node1, node2) AS earlier",
         "IF(elapsed_s >= 0, node2, node1) AS later",
         "abs(elapsed_s) AS gap_s",
@@ -128,21 +130,27 @@ def _possible_steps(points: DataFrame) -> DataFrame:
     )
     excess = f"greatest(miss_m - {POSITION_ERROR_M} - speed * {TIMING_ERROR_S}, 0)"
     allowed = f"{2 * POSITION_ERROR_M} + gap_s * ({DRIFT_M_S}D + {MANOEUVRE_SHARE}D * speed)"
-    return measured.where(f"{excess} <= {allowed}").selectExpr(
-        "earlier", "later", f"{excess} + {DRIFT_M_S}D * gap_s AS cost"
-    )
+    possible = evaluate_once(measured, "speed", "miss_m").where(f"{excess} <= {allowed}")
+    return possible.selectExpr("earlier", "later", f"{excess} + {DRIFT_M_S}D * gap_s AS cost")
 
 
-def _match(steps: DataFrame) -> DataFrame:
+def _link(points: DataFrame) -> DataFrame:
     """Choose cheap steps such that a point starts one at most and ends one at most."""
     ends = {"earlier": "later", "later": "earlier"}
     mutual = " AND ".join(
         f"row_number() OVER (PARTITION BY {end} ORDER BY cost, {other}) = 1"
         for end, other in ends.items()
     )
-    links = steps.select(*ends).limit(0)
-    for _ in range(MATCHING_PASSES):
-        free = steps.join(links, "earlier", "left_anti").join(links, "later", "left_anti")
-        chosen = free.selectExpr(*ends, f"{mutual} AS mutual").where("mutual").drop("mutual")
+    links = empty_frame(points.sparkSession, "earlier bigint, later bigint")
+    for max_gap_s, max_step_m in PASSES:
+        taken = aggregate(
+            links.selectExpr("stack(2, earlier, true, later, false) AS (node, onward)"),
+            ["node"],
+            "NOT bool_or(onward) AS is_tail",
+            "bool_and(onward) AS is_head",
+        )
+        loose = points.join(taken, "node", "left").fillna(True).where("is_head OR is_tail")
+        steps = _possible_steps(loose, max_gap_s, max_step_m)
+        chosen = steps.selectExpr(*ends, f"{mutual} AS mutual").where("mutual").drop("mutual")
         links = materialize(links.unionByName(chosen))
     return links

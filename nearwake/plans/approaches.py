@@ -38,7 +38,7 @@ def dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters with the names that both vessels were broadcasting at the time."""
     found = encounters.find_encounters(inputs.snapshots(spark, data_dir)).where("mmsi1 < mmsi2")
-    statics = identities.static_messages(inputs.stamped_sentences(spark, data_dir))
+    statics = identities.static_messages(inputs.log_lines(spark, data_dir))
     columns = [*encounters.PAIR_IN_BATCH, "minute_s", "distance_m"]
     return identities.named_encounters(found.selectExpr(*columns), statics)
 

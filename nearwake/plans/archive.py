@@ -51,7 +51,7 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_part_static_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, draughts and destinations in messages that span two lines."""
-    return decoding.decode_voyage_messages(inputs.stamped_sentences(spark, data_dir))
+    return decoding.decode_voyage_messages(inputs.log_lines(spark, data_dir))
 
 
 def decode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,7 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed by half hour and message type, and how much of it detection can use."""
-    sentences = inputs.stamped_sentences(spark, data_dir)
-    return quality.message_type_mix(decoding.decode_messages(sentences, decoding.REPORT_FIELDS))
+    return quality.message_type_mix(inputs.log_lines(spark, data_dir))
 
 
 def checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +81,7 @@ def checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far receive stamps lie from the times that shore stations broadcast."""
-    sentences = inputs.stamped_sentences(spark, data_dir)
-    messages = decoding.decode_messages(sentences, ["station_s"], [quality.STATION_TYPE])
-    return quality.station_clock_offsets(messages)
+    return quality.station_clock_offsets(inputs.log_lines(spark, data_dir))
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,6 @@ def parsed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentences.parse_sentences(log_lines(spark, data_dir))
 
 
-def stamped_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentences.stamp_sentences(log_lines(spark, data_dir))
-
-
 def snapshots(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     return reports.snapshot_per_minute(position_reports(spark, data_dir), carry)
 

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
+from nearwake.functions import clock
+from nearwake.operators.frames import evaluate_once
+from nearwake.operators.sentences import carry_forward_stamp, normalize_receive_time
 from nearwake.sources.tables import Source, is_table, read_table
-from nearwake.sources.text import scan_text_lines
+from nearwake.sources.text import TextFiles
 
 LOG_SUFFIX = ".txt"
 LOG_GLOB = f"*{LOG_SUFFIX}"
@@ -23,7 +26,34 @@ def scan_raw_logs(
     ``file`` is a log's name, whose order is taken as the order of arrival. Ask for ``full_paths``
     where names repeat across folders.
     """
-    return scan_text_lines(spark, paths, glob, full_paths=full_paths)
+    return TextFiles(spark, paths, glob, full_paths=full_paths).lines()
+
+
+def scan_stamped_logs(
+    spark: SparkSession, paths: str | Sequence[str], stamp_width: int = clock.STAMP_WIDTH
+) -> DataFrame:
+    """:func:`scan_raw_logs` with each line's ``stamp`` and ``rx_s`` carried forward.
+
+    A small log is cut at its stamps right where it is read. An archive of minute files is so timed
+    in one pass and without a shuffle.
+    """
+    texts = TextFiles(spark, paths, LOG_GLOB)
+    stamped = f"i = 0 OR left(line, 1) NOT IN {clock.UNSTAMPED_OPENINGS}"
+    starts = f"array_compact(transform(lines, (line, i) -> IF({stamped}, i + 1, NULL)))"
+    length = "coalesce(get(starts, i + 1), size(lines) + 1) - start"
+    runs = f"transform(starts, (start, i) -> struct(start, slice(lines, start, {length}) AS run))"
+    small = (
+        texts.small_files()
+        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr("file", f"inline({runs}) AS (start, run)")
+        .withColumn("stamp", clock.own_stamp("run[0]", stamp_width))
+        .transform(normalize_receive_time)
+        .transform(evaluate_once, "stamp", "rx_s")
+        .selectExpr("*", "posexplode(run) AS (place, line)")
+        .selectExpr("file", "CAST(start + place AS BIGINT) AS line_no", "line", "stamp", "rx_s")
+    )
+    large = carry_forward_stamp(texts.lines_of_large_files(), stamp_width)
+    return small.unionByName(large.select(small.columns))
 
 
 def only_logs(lines: DataFrame) -> DataFrame:
@@ -35,7 +65,7 @@ def read_logs(spark: SparkSession, source: Source) -> DataFrame:
     """The lines of a folder of logs, or of a table that holds logs line by line."""
     if is_table(spark, source):
         return only_logs(read_table(spark, source, schemas.LINES))
-    return scan_raw_logs(spark, source)
+    return scan_stamped_logs(spark, source)
 
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:

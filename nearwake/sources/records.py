@@ -18,7 +18,7 @@ from nearwake.operators.frames import empty_frame, evaluate_once
 from nearwake.sources.filesystem import FileSystem, escape_glob
 from nearwake.sources.store import one_task_per_value
 from nearwake.sources.tables import Source, is_table, read_table
-from nearwake.sources.text import scan_text_lines
+from nearwake.sources.text import TextFiles
 
 # The record, and the columns and types of its values in order.
 RECORD_FORMAT = "Row(time=%s, y=%s, x=%s, mmsi1=%s, mmsi2=%s, distance=%s)"
@@ -84,7 +84,7 @@ def read_record_lines(
     if is_table(spark, source):
         lines = read_table(spark, source, schemas.LINES)
     else:
-        lines = scan_text_lines(spark, source, BATCH_FILE, recursive=True, full_paths=True)
+        lines = TextFiles(spark, source, BATCH_FILE, recursive=True, full_paths=True).lines()
     return _labelled(lines, labels, folder_prefix)
 
 
@@ -127,7 +127,7 @@ def scan_records(
     folders = [pattern for pattern in patterns if files.has_match(pattern)]
     if not folders:
         return empty_frame(spark, f"batch_label bigint, {schemas.PAIRS}")
-    lines = scan_text_lines(spark, folders, BATCH_FILE, full_paths=True)
+    lines = TextFiles(spark, folders, BATCH_FILE, full_paths=True).lines()
     records = parse_records(_labelled(lines, None, posixpath.basename(prefix)), any_number=True)
     return records.where("parsed").selectExpr("batch_label", *RECORD_VALUES)
 

@@ -1,4 +1,8 @@
-"""Reading text files into rows that know their place in the file."""
+"""Reading text files into rows that know their place in the file.
+
+Small files are read whole and numbered without a shuffle. Larger ones are read in splits by many
+tasks, so no file has to fit in one.
+"""
 
 from __future__ import annotations
 
@@ -11,56 +15,56 @@ MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark reports paths as URIs, in which a plus sign is not an escaped space.
 _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def scan_text_lines(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    glob: str,
-    recursive: bool = False,
-    full_paths: bool = False,
-) -> DataFrame:
-    """The ``file``, ``line_no`` (from 1) and ``line`` of the files whose names match ``glob``.
-
-    Small files are read whole and numbered without a shuffle. Larger ones are read in splits by
-    many tasks, so no file has to fit in one.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    file = _FILE_PATH if full_paths else f"substring_index({_FILE_PATH}, '/', -1)"
-
-    def read(whole: bool) -> DataFrame:
-        texts = spark.read.text(
-            paths, wholetext=whole, pathGlobFilter=glob, recursiveFileLookup=recursive
-        )
-        return texts.where(f"_metadata.file_size {'<=' if whole else '>'} {MAX_WHOLE_FILE_BYTES}")
-
-    return _number_whole_files(read(True), file).unionByName(_number_splits(read(False), file))
+class TextFiles:
+    """The files under ``paths`` whose names match ``glob``. ``file`` is a name or a full path."""
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: str | Sequence[str],
+        glob: str,
+        recursive: bool = False,
+        full_paths: bool = False,
+    ):
+        self._spark = spark
+        self._paths = [paths] if isinstance(paths, str) else list(paths)
+        self._options = {"pathGlobFilter": glob, "recursiveFileLookup": recursive}
+        self._file = _FILE_PATH if full_paths else f"substring_index({_FILE_PATH}, '/', -1)"
 
-def _number_whole_files(texts: DataFrame, file: str) -> DataFrame:
-    # Like the line reader, skip a byte order mark and take CR LF, CR or LF as the end of a line.
-    unmarked = "IF(startswith(value, '﻿'), substr(value, 2), value)"
-    unified = f"replace(replace({unmarked}, chr(13) || chr(10), chr(10)), chr(13), chr(10))"
-    unterminated = "IF(endswith(text, chr(10)), left(text, length(text) - 1), text)"
-    return (
-        texts.selectExpr(f"{file} AS file", f"{unified} AS text")
-        .where("text != ''")
-        .selectExpr("file", f"posexplode(split({unterminated}, chr(10))) AS (position, line)")
-        .selectExpr("file", "position + 1L AS line_no", "line")
-    )
+    def lines(self) -> DataFrame:
+        """The ``file``, ``line_no`` (from 1) and ``line`` of all files."""
+        small = self.small_files().selectExpr("file", "posexplode(lines) AS (place, line)")
+        numbered = small.selectExpr("file", "place + 1L AS line_no", "line")
+        return numbered.unionByName(self.lines_of_large_files())
 
+    def small_files(self) -> DataFrame:
+        """Each small ``file`` with the array of its ``lines``, which CR LF, CR or LF end."""
+        unmarked = f"IF(startswith(value, '{_BYTE_ORDER_MARK}'), substr(value, 2), value)"
+        unified = f"replace(replace({unmarked}, chr(13) || chr(10), chr(10)), chr(13), chr(10))"
+        n_lines = "size(pieces) - IF(element_at(pieces, -1) = '', 1, 0)"
+        return (
+            self._spark.read.text(self._paths, wholetext=True, **self._options)
+            .where(f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}")
+            .selectExpr(f"{self._file} AS file", f"explode(array(split({unified}, chr(10)))) pieces")
+            .selectExpr("file", f"slice(pieces, 1, {n_lines}) AS lines")
+        )
 
-def _number_splits(lines: DataFrame, file: str) -> DataFrame:
-    split = ["file", "split_start"]
-    rows = lines.selectExpr(
-        f"{file} AS file", "_metadata.file_block_start AS split_start", "value AS line"
-    )
-    earlier = "sum(count) OVER (PARTITION BY file ORDER BY split_start) - count AS lines_before"
-    offsets = rows.groupBy(*split).count().selectExpr(*split, earlier)
-    place = "row_number() OVER (PARTITION BY file, split_start ORDER BY read_order) AS place"
-    return (
-        rows.withColumn("read_order", F.monotonically_increasing_id())
-        .selectExpr("*", place)
-        .join(offsets, split)
-        .selectExpr("file", "lines_before + place AS line_no", "make_valid_utf8(line) AS line")
-    )
+    def lines_of_large_files(self) -> DataFrame:
+        """The ``file``, ``line_no`` and ``line`` of the files that are not small."""
+        rows = (
+            self._spark.read.text(self._paths, **self._options)
+            .where(f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}")
+            .selectExpr(f"{self._file} AS file", "_metadata.file_block_start AS start", "value")
+        )
+        earlier = "sum(count) OVER (PARTITION BY file ORDER BY start) - count AS lines_before"
+        offsets = rows.groupBy("file", "start").count().selectExpr("file", "start", earlier)
+        place = "row_number() OVER (PARTITION BY file, start ORDER BY read_order) AS place"
+        return (
+            rows.withColumn("read_order", F.monotonically_increasing_id())
+            .selectExpr("*", place)
+            .join(offsets, ["file", "start"])
+            .selectExpr("file", "lines_before + place AS line_no", "make_valid_utf8(value) AS line")
+        )

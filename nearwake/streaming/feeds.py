@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from nearwake import schemas
 from nearwake.sources.filesystem import escape_glob
-from nearwake.sources.logs import LOG_GLOB, only_logs, scan_raw_logs
+from nearwake.sources.logs import LOG_GLOB, only_logs, scan_stamped_logs
 
 FILES_PER_STEP = 30
 LOG_FORMATS = ("text", "parquet")
@@ -62,9 +62,10 @@ def run_log_steps(
         return run_steps(lines, step, checkpoint, follow)
 
     def read_new_logs(listing: DataFrame, step_no: int) -> None:
-        paths = [escape_glob(row.path) for row in listing.collect()]
+        # Spark lists a step's other files twice if one name holds a wildcard character.
+        paths = sorted({escape_glob(row.path) for row in listing.collect()})
         if paths:
-            step(scan_raw_logs(spark, paths), step_no)
+            step(scan_stamped_logs(spark, paths), step_no)
 
     reader = _reader(spark, _FILE_LISTING, files_per_step).option("pathGlobFilter", LOG_GLOB)
     names = reader.format("binaryFile").load(folder).select("path")

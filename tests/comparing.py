@@ -9,15 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TABLES = ("log_lines", "position_reports", "saved_encounters", "flag_lines", "track_requests")
+from tests.builders import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path)).create_view(name)
+        for name in TABLE_SCHEMAS:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
