@@ -70,13 +70,15 @@ COMMANDS: Sequence[Callable[..., Outcome | StreamingQuery]] = (
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="nearwake", description="Vessel encounters from AIS logs.")
+    parser = argparse.ArgumentParser("nearwake", description="Vessel encounters from AIS logs.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
         )
         command.set_defaults(job=job)
         _add_arguments(command, job)
@@ -104,4 +106,4 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
         flag = f"--{name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        command.add_argument(flag, default=parameter.default, help="default %(default)s", **parsing)

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 MESSAGE_TYPES = range(1, 28)
+CLASS_A_TYPES = (1, 2, 3)
+CLASS_B_TYPES = (18, 19)
 HEADER_BITS = 38
 OUTSIDE_ALPHABET = "[^0-W`-w]"
 

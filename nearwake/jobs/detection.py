@@ -103,7 +103,9 @@ class Backfill:
 
     def encounters(self) -> DataFrame:
         """The encounters of finished batches, with the ``run_no`` that wrote each."""
-        return self._encounters.read().join(self.finished_batches(), "batch_start_s")
+        finished = self.finished_batches()
+        saved = self._encounters.read(partition_values(finished, "batch_start_s"))
+        return saved.join(finished, "batch_start_s")
 
     def next_run_no(self) -> int:
         return max(self._record.partitions(), default=0) + 1

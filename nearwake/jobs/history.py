@@ -60,9 +60,9 @@ def repair_saved_encounters(
 
     The tables are ``encounters`` and ``quarantine`` under ``output``.
     """
-    with cached(history.judge_saved_encounters(read_encounters(spark, source))) as judged:
-        sound = judged.where("verdict = 'ok'").drop("verdict").orderBy("batch_start_s")
-        faulty = judged.where("verdict != 'ok'")
+    with cached(history.compact_saved_encounters(read_encounters(spark, source))) as assessed:
+        sound = assessed.where("verdict = 'ok'").drop("verdict").orderBy("batch_start_s")
+        faulty = assessed.where("verdict != 'ok'")
         repaired = write_table(sound, f"{output}/encounters", mode)
         quarantined = write_table(faulty, f"{output}/quarantine", mode, "verdict")
     return Outcome(repaired.withColumn("verdict", F.lit("ok")).unionByName(quarantined))
@@ -97,7 +97,8 @@ def count_vessels(spark: SparkSession, source: Source, store: str, load_no: int
 
     Repeating a ``load_no`` replaces that load.
     """
-    sketches = PartitionedTable(spark, store, f"{traffic.VESSEL_SKETCHES}, load_no int", ["load_no"])
+    schema = f"{traffic.VESSEL_SKETCHES}, load_no int"
+    sketches = PartitionedTable(spark, store, schema, ["load_no"])
     load = traffic.sketch_vessels(read_reports(spark, source)).withColumn("load_no", F.lit(load_no))
     sketches.replace(load, [load_no])
     return Outcome(traffic.approx_vessel_counts(sketches.read()))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from nearwake.functions import clock
 from nearwake.jobs.outcome import Outcome, decoding_figures
-from nearwake.operators import decoding, layers, review, sentences
+from nearwake.operators import decoding, inspection, layers, sentences
 from nearwake.sources.encounters import read_encounters
 from nearwake.sources.logs import read_logs
 from nearwake.sources.records import FOLDER_PREFIX, parse_records, read_record_lines
@@ -82,12 +82,12 @@ def vessel_tracks(
     if (requests is None) == (mmsi1 is None):
         raise ValueError("give either a table of requests or the vessels of one request")
     if requests is None:
-        requests = review.single_request(spark, mmsi1, mmsi2, batch_end_s)
+        requests = inspection.single_request(spark, mmsi1, mmsi2, batch_end_s)
     lines = read_logs(spark, source)
     positions = decoding.decode_messages(
         sentences.stamp_sentences(lines), decoding.POSITION_FIELDS, decoding.POSITION_TYPES
     )
-    tracks = review.requested_tracks(positions, read_requests(spark, requests))
+    tracks = inspection.requested_tracks(positions, read_requests(spark, requests))
     saved = write_table(tracks, output, mode)
     return Outcome(saved, {**decoding_figures(lines), "n_points": saved.count()})
 

@@ -114,7 +114,8 @@ def _ranked(states: DataFrame, profiles: DataFrame) -> DataFrame:
         "max(moment) AS worst",
     )
     tracks = aggregate(assign_batches(scored), ["batch_start_s", "mmsi"], *measures)
-    close = assign_batches(close_pairs(scored)).withColumn("moment", F.greatest("moment1", "moment2"))
+    pairs = assign_batches(close_pairs(scored))
+    close = pairs.withColumn("moment", F.greatest("moment1", "moment2"))
     met = aggregate(close, PAIR_IN_BATCH, *measures)
 
     def cases(rows: DataFrame, kind: str, other: str) -> DataFrame:

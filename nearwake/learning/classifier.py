@@ -1,4 +1,4 @@
-"""Fitting, applying and judging two-class MLlib models."""
+"""Fitting, applying and measuring two-class MLlib models."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ def fit(examples: DataFrame, features: Sequence[str], estimator: Estimator) -> P
     n_examples, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_positive in (0, n_examples):
         rate = (n_positive + 1) / (n_examples + 2)
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate}D AS score FROM __THIS__")])
+        constant = SQLTransformer(statement=f"SELECT *, {rate}D AS score FROM __THIS__")
+        return PipelineModel([constant])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return PipelineModel([assembler, estimator.fit(assembler.transform(examples))])
 

@@ -42,7 +42,7 @@ _FOLD = f"pmod(xxhash64(mmsi), {N_FOLDS})"
 
 
 def movement_features(fixes: DataFrame) -> DataFrame:
-    """The features and ``label`` of each vessel and batch. Fixes need ``cog`` and ``nav_status``."""
+    """Each vessel's features and ``label`` per batch. Fixes need ``cog`` and ``nav_status``."""
     earlier = "OVER (PARTITION BY mmsi, batch_start_s ORDER BY rx_s)"
     known = {
         "speed": F.expr(f"IF(sog < {motion.UNKNOWN_SOG}D, sog, NULL)"),

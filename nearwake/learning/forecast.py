@@ -64,7 +64,9 @@ def displacement_guesses(snapshots: DataFrame) -> DataFrame:
 def fit_blend(guesses: DataFrame) -> dict[str, float]:
     """The weight of each guess, by least squares that give little weight to turns and bad fixes."""
     miss = "hypot(north_m - reported_north, east_m - reported_east)"
-    per_axis = ", ".join(f"{axis}_m, " + ", ".join(f"{g}_{axis}" for g in GUESSES) for axis in _AXES)
+    per_axis = ", ".join(
+        column for axis in _AXES for column in (f"{axis}_m", *(f"{g}_{axis}" for g in GUESSES))
+    )
     examples = (
         guesses.withColumns(geo.plane_offset("lat", "lon", "true_lat", "true_lon"))
         .where(~motion.is_jump("hypot(north_m, east_m)", str(HORIZON_S)))

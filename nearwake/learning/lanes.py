@@ -57,7 +57,8 @@ def encounters_by_lane(snapshots: DataFrame, model_path: str) -> DataFrame:
     """
     cells = snapshots.sparkSession.read.parquet(f"{model_path}/cells")
     sided = [f"{name}{side}" for side in (1, 2) for name in ("lat", "lon", "cog")]
-    first = aggregate(assign_batches(close_pairs(snapshots)), PAIR_IN_BATCH, *at_first_minute(*sided))
+    pairs = assign_batches(close_pairs(snapshots))
+    first = aggregate(pairs, PAIR_IN_BATCH, *at_first_minute(*sided))
     sides = first.selectExpr(
         *PAIR_IN_BATCH,
         "minute_s",
@@ -103,8 +104,9 @@ def _flows(passages: DataFrame, min_vessels: int) -> DataFrame:
     )
     row, column = f"(cell_y + {90 * CELLS_PER_DEGREE}L)", f"(cell_x + {180 * CELLS_PER_DEGREE})"
     flow_id = f"({row} * {360 * CELLS_PER_DEGREE} + {column}) * {N_SECTORS} + sector"
+    rivals = f"collect_list({strength}) OVER (PARTITION BY cell_y, cell_x) AS rivals"
     return (
-        counts.selectExpr("*", f"collect_list({strength}) OVER (PARTITION BY cell_y, cell_x) rivals")
+        counts.selectExpr("*", rivals)
         .where(f"NOT {overshadowed}")
         .selectExpr(f"{flow_id} AS node", *_CELL, "course_deg")
     )
@@ -147,7 +149,8 @@ def _lane_cells(flows: DataFrame, min_cells: int) -> DataFrame:
 
 def _with_lane(rows: DataFrame, cells: DataFrame, how: str) -> DataFrame:
     joined = join_lookup(rows, cells, _CELL, ["mmsi"], how)
-    return joined.withColumn("in_lane", motion.course_difference("cog", "course_deg") <= MAX_TURN_DEG)
+    on_course = motion.course_difference("cog", "course_deg") <= MAX_TURN_DEG
+    return joined.withColumn("in_lane", on_course)
 
 
 def _centre_lines(traffic: DataFrame, cells: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ FEATURES = {
     "log_days_since_last": "log1p(min(age))",
     "log_days_acquainted": "log1p(max(age) - min(age))",
 }
+_BY_MEETINGS = "1 - 1 / n_before"
 
 
 def pair_features(met: DataFrame, cut_s: int, horizon_s: int = HORIZON_S) -> DataFrame:
-    """Each pair's features before ``cut_s``, and as ``label`` whether it meets within the horizon."""
+    """Each pair's features before ``cut_s``, and as ``label`` whether it meets in the horizon."""
     age = f"IF(batch_start_s < {cut_s}, ({cut_s} - batch_start_s) / {DAY_S}, NULL) AS age"
     return aggregate(
         met.where(f"batch_start_s < {cut_s + horizon_s}").selectExpr(*PAIR, age),
@@ -42,7 +43,7 @@ def learn_repeat_encounters(
     """Score the pairs known before the history's last ``horizon_s``, and check them against it.
 
     The model learns from the horizon before that one, so it sees nothing of the period it is
-    judged on. The baseline ranks pairs by their number of meetings.
+    tested on. The baseline ranks pairs by their number of meetings.
     """
     met = materialize(meetings(encounters))
     cut_s = _end_of(met) - horizon_s
@@ -52,8 +53,8 @@ def learn_repeat_encounters(
     scored = classifier.with_score(pair_features(met, cut_s, horizon_s), model)
     result = materialize(scored.selectExpr(*PAIR, "n_before", "label AS met_again", "score"))
     figures = {
-        "area_under_roc": classifier.area_under_roc(result, "score", "met_again"),
-        "baseline_area_under_roc": classifier.area_under_roc(result, "1 - 1 / n_before", "met_again"),
+        name: classifier.area_under_roc(result, score, "met_again")
+        for name, score in (("area_under_roc", "score"), ("baseline_area_under_roc", _BY_MEETINGS))
     }
     return Outcome(result, figures)
 

@@ -45,7 +45,7 @@ def pair_history(encounters: DataFrame) -> DataFrame:
     )
 
 
-def judge_saved_encounters(encounters: DataFrame) -> DataFrame:
+def compact_saved_encounters(encounters: DataFrame) -> DataFrame:
     """One row per batch and ordered pair, with its number of saved rows and a ``verdict``.
 
     The row kept is the least by minute, distance and position, nulls last.
@@ -79,7 +79,8 @@ def top_vessels_per_region(encounters: DataFrame, top: int = 10) -> DataFrame:
         "count(*) AS n_meetings",
     )
     # Spark applies a limit on a rank in each task, before the shuffle by region.
-    rank = "row_number() OVER (PARTITION BY region ORDER BY n_partners DESC, n_meetings DESC, mmsi1)"
+    best_first = "n_partners DESC, n_meetings DESC, mmsi1"
+    rank = f"row_number() OVER (PARTITION BY region ORDER BY {best_first})"
     return vessels.selectExpr(
         "region", f"{rank} AS rank_no", "mmsi1 AS mmsi", "n_partners", "n_meetings"
     ).where(f"rank_no <= {top}")

@@ -1,4 +1,4 @@
-"""What an analyst looks at to judge an encounter: the two vessels' tracks around its batch."""
+"""What an analyst looks at to assess an encounter: the two vessels' tracks around its batch."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def slice_around_batch(
 def vessel_tracks(
     reports: DataFrame, mmsis: Sequence[int], batch_end_s: int | None = None
 ) -> DataFrame:
-    """The projected points of the listed vessels in arrival order, around a batch if one is given."""
+    """The listed vessels' projected points in arrival order, around a batch if one is given."""
     in_range = reports if batch_end_s is None else slice_around_batch(reports, batch_end_s)
     return _number_points(filter_vessels(in_range, mmsis), [])
 
@@ -78,7 +78,7 @@ def requested_vessels(requests: DataFrame) -> DataFrame:
 
 
 def watched_vessels(requests: DataFrame) -> DataFrame:
-    """Each ``mmsi`` under a standing request, one without a batch, with its least ``request_id``."""
+    """Each ``mmsi`` under a request without a batch, with its least such ``request_id``."""
     standing = requested_vessels(requests).where("batch_end_s IS NULL")
     return aggregate(standing, ["mmsi"], "min(request_id) AS request_id")
 
@@ -143,7 +143,8 @@ def encounter_track_context(encounters: DataFrame, reports: DataFrame) -> DataFr
         "count(*) AS n",
         *(f"{end}({axis}) AS {name}" for name, (end, axis) in frame.items()),
     )
-    near = f"sequence(batch_start_s - {clock.BATCH_S}, batch_start_s + {clock.BATCH_S}, {clock.BATCH_S})"
+    step = clock.BATCH_S
+    near = f"sequence(batch_start_s - {step}, batch_start_s + {step}, {step})"
     surroundings = assign_batches(minutes).selectExpr(
         "mmsi AS mmsi1", "minute_s AS track_s", "n", *frame, f"explode({near}) AS batch_start_s"
     )

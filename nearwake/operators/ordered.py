@@ -106,7 +106,8 @@ def over_blocks(
         here, summary, there = f"_inside_{name}", f"_summary_{name}", f"_outside_{name}"
         inside.append(f"{running.inside.format(window=within_block)} AS {here}")
         summaries.append(f"{running.summary.format(order=sort_key)} AS {summary}")
-        outside.append(f"{running.outside.format(summary=summary, window=across_blocks)} AS {there}")
+        from_others = running.outside.format(summary=summary, window=across_blocks)
+        outside.append(f"{from_others} AS {there}")
         results.append(f"{running.combined.format(inside=here, outside=there)} AS {name}")
 
     handed_over = aggregate(rows, blocks, *summaries).selectExpr(*blocks, *outside)

@@ -42,10 +42,11 @@ def spread_over_grid(
         ahead = 0 if axis == "_z" else reach
         indexes = f"sequence(floor({place} - {reach}D), floor({place} + {ahead}D))"
         spread = spread.selectExpr("*", f"explode({indexes}) AS {axis}_index")
+    at_home = " AND ".join(f"{axis}_index = floor({place})" for axis, place in axes.items())
     return spread.selectExpr(
         *points.columns,
         f"xxhash64({', '.join([*keys, *(f'{axis}_index' for axis in axes)])}) AS _cube",
-        " AND ".join(f"{axis}_index = floor({place})" for axis, place in axes.items()) + " AS _home",
+        f"{at_home} AS _home",
     )
 
 

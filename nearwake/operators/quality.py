@@ -38,8 +38,8 @@ OFFSETS_PER_BLOCK = 500_000
 
 def rejected_lines(sentences: DataFrame) -> DataFrame:
     """The lines that do not decode, unchanged, with their ``status`` and ``reason``."""
-    judged = sentences.selectExpr("file", "line_no", "line", "status", "reason")
-    return evaluate_once(judged, "status", "reason").where("status != 'ok'")
+    assessed = sentences.selectExpr("file", "line_no", "line", "status", "reason")
+    return evaluate_once(assessed, "status", "reason").where("status != 'ok'")
 
 
 def decode_counts(lon_limit: float | None = None) -> list[Column]:

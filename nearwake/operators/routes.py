@@ -23,9 +23,8 @@ def similar_routes(snapshots: DataFrame, min_jaccard: float = 0.5, min_cells: in
     cell per minute at most.
     """
     placed = snapshots.withColumns(geo.cell())
-    visits = materialize(
-        placed.selectExpr("mmsi", "shiftleft(CAST(cell_y AS BIGINT), 32) + cell_x AS cell").distinct()
-    )
+    cell = "shiftleft(CAST(cell_y AS BIGINT), 32) + cell_x AS cell"
+    visits = materialize(placed.selectExpr("mmsi", cell).distinct())
     crowds = aggregate(visits, ["cell"], "count(*) AS crowd")
     routes = materialize(
         SaltedRows(visits, ["cell"], ["mmsi"])

@@ -60,6 +60,7 @@ def classify_sentences(sentences: DataFrame) -> DataFrame:
         "unknown_type": f"msg_type < 1 OR msg_type > {payload.MESSAGE_TYPES[-1]}",
         "wrong_length": f"NOT {payload.has_length_of_type(bits)}",
     }
+    first_fault = " ".join(f"WHEN {test} THEN '{name}'" for name, test in payload_faults.items())
     status = f"""
         CASE WHEN {malformed} THEN 'malformed'
              WHEN fill != '0' THEN 'nonzero_fill'
@@ -70,7 +71,7 @@ def classify_sentences(sentences: DataFrame) -> DataFrame:
              WHEN fill IS NULL AND regexp_count(line, ',') < 6 THEN 'few_fields'
              WHEN {malformed} THEN 'empty_field'
              WHEN fill != '0' THEN 'nonzero_fill'
-             {" ".join(f"WHEN {test} THEN '{name}'" for name, test in payload_faults.items())} END"""
+             {first_fault} END"""
     typed = sentences.withColumn("msg_type", F.expr(payload.sextet(0)))
     return typed.selectExpr("*", f"{status} AS status", f"{reason} AS reason")
 

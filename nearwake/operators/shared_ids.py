@@ -1,8 +1,8 @@
 """Telling apart the vessels that send under one MMSI.
 
 Each report of such an MMSI is linked to the later report that its speed and course explain best,
-if the choice is mutual. Later passes look farther, but only among the loose ends, so the wide
-searches are cheap. Every resulting chain is the track of one physical vessel.
+if the choice is mutual. Later passes look farther and accept worse fits, but only among the loose
+ends, so sure links come first and wide searches are cheap. Each chain is one physical vessel.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.functions import geo, motion
+from nearwake.functions import geo, motion, payload
 from nearwake.operators import reports as report_steps
 from nearwake.operators.components import connected_components
 from nearwake.operators.encounters import CLOSE_RADIUS_M, at_first_minute
@@ -22,17 +22,17 @@ from nearwake.operators.tracks import shared_mmsi_suspects
 from nearwake.schemas import ARRIVAL_ORDER
 from nearwake.workspace import materialize
 
-# The longest gap and the farthest step of each pass.
-PASSES = ((60, 800), (180, 2400), (600, 6000))
+# Of each pass: the longest gap in seconds, the farthest step in metres, and the greatest misfit.
+PASSES = ((90, 1200, 1), (600, 6000, 1), (600, 6000, 10))
 
-# A report may miss its dead-reckoned position by the error of a fix, by the way made while it was
-# on its way to the receiver, and by drift and manoeuvres that grow with the gap.
-POSITION_ERROR_M = 15
-TIMING_ERROR_S = 3
-DRIFT_M_S = 0.5
-MANOEUVRE_SHARE = 0.5
+# A step's misfit is its distance from dead reckoning, in units of what is usual: a fix's error,
+# a second's way for the rounded time, and drift and turns that grow with the gap.
+_USUAL_MISS_M = "15 + speed + gap_s * (0.1D + 0.05D * speed)"
+_USUAL_VELOCITY_CHANGE = "0.5D + 0.1D * speed"
+# Minus the log-likelihood of a step, with heavy tails for manoeuvres.
+_COST = "3 * log1p(pow(misfit, 2)) + log1p(pow(swerve, 2)) + gap_s / 20"
 
-_POINT = ["mmsi", "rx_s", "lat", "lon"]
+_POINT = ["mmsi", "class_b", "rx_s", "lat", "lon", "sog", "cog"]
 
 
 def split_shared_mmsi(reports: DataFrame) -> DataFrame:
@@ -45,13 +45,12 @@ def split_shared_mmsi(reports: DataFrame) -> DataFrame:
     candidates = report_steps.filter_fix_reports(reports)
     shared = materialize(
         join_lookup(candidates, materialize(suspects), ["mmsi"], ARRIVAL_ORDER, "left_semi")
-        .selectExpr(*ARRIVAL_ORDER, *_POINT, "sog", "cog", "utc_second")
+        .withColumn("class_b", F.expr(payload.is_type(payload.CLASS_B_TYPES)))
+        .selectExpr(*ARRIVAL_ORDER, *_POINT, "utc_second")
         .distinct()
         .transform(_with_broadcast_id)
     )
-    points = materialize(
-        first_per_key(shared, ["node"], ["rx_s", *ARRIVAL_ORDER], [*_POINT, "sog", "cog"])
-    )
+    points = materialize(first_per_key(shared, ["node"], ["rx_s", *ARRIVAL_ORDER], _POINT))
     links = _link(points)
     chained = materialize(
         points.join(connected_components(links, "earlier", "later"), "node", "left").selectExpr(
@@ -96,7 +95,7 @@ def shared_mmsi_encounters(
         "minute_s",
         "lat1 AS lat",
         "lon1 AS lon",
-        *(f"vessel{side}.{name} AS {name}{side}" for side in (1, 2) for name in ("mmsi", "track_no")),
+        *(f"vessel{n}.{name} AS {name}{n}" for n in (1, 2) for name in ("mmsi", "track_no")),
         "distance_m",
     )
 
@@ -108,30 +107,33 @@ def _with_broadcast_id(shared: DataFrame) -> DataFrame:
 
 
 def _possible_steps(points: DataFrame, max_gap_s: int, max_step_m: float) -> DataFrame:
-    """The ``earlier`` and ``later`` points that one vessel could have sent, with a ``cost``."""
+    """The ``earlier`` and ``later`` ends that one transponder could have sent, and how they fit."""
     known = motion.has_velocity()
     velocity = {name: F.when(known, value) for name, value in motion.velocity().items()}
     near = near_pairs(
         points.withColumns(velocity).drop("sog", "cog"),
         max_step_m,
-        ["mmsi"],
+        ["mmsi", "class_b"],
         identity="node",
         same_position=True,
         within_s=max_gap_s,
-    ).withColumns(geo.plane_offset("lat1", "lon1", "lat2", "lon2"))
-    mean = (f"coalesce(({v}1 + {v}2) / 2, {v}1, {v}2, 0) AS {v}" for v in velocity)
-    free = near.where("IF(rx_s2 >= rx_s1, is_tail1 AND is_head2, is_tail2 AND is_head1)")
-    measured = free.selectExpr("*", "rx_s2 - rx_s1 AS elapsed_s", *mean).selectExpr(
-        "IF(elapsed_s >= 0, node1, node2) AS earlier",
-        "IF(elapsed_s >= 0, node2, node1) AS later",
-        "abs(elapsed_s) AS gap_s",
-        "hypot(v_north, v_east) AS speed",
-        "hypot(north_m - v_north * elapsed_s, east_m - v_east * elapsed_s) AS miss_m",
     )
-    excess = f"greatest(miss_m - {POSITION_ERROR_M} - speed * {TIMING_ERROR_S}, 0)"
-    allowed = f"{2 * POSITION_ERROR_M} + gap_s * ({DRIFT_M_S}D + {MANOEUVRE_SHARE}D * speed)"
-    possible = evaluate_once(measured, "speed", "miss_m").where(f"{excess} <= {allowed}")
-    return possible.selectExpr("earlier", "later", f"{excess} + {DRIFT_M_S}D * gap_s AS cost")
+    miss = "hypot(north_m - v_north * (rx_s2 - rx_s1), east_m - v_east * (rx_s2 - rx_s1))"
+    change = "coalesce(hypot(v_north2 - v_north1, v_east2 - v_east1), 0)"
+    steps = (
+        near.where("IF(rx_s2 >= rx_s1, is_tail1 AND is_head2, is_tail2 AND is_head1)")
+        .withColumns(geo.plane_offset("lat1", "lon1", "lat2", "lon2"))
+        .selectExpr("*", *(f"coalesce(({v}1 + {v}2) / 2, {v}1, {v}2, 0) AS {v}" for v in velocity))
+        .selectExpr("*", "abs(rx_s2 - rx_s1) AS gap_s", "hypot(v_north, v_east) AS speed")
+        .selectExpr(
+            "IF(rx_s2 >= rx_s1, node1, node2) AS earlier",
+            "IF(rx_s2 >= rx_s1, node2, node1) AS later",
+            "gap_s",
+            f"{miss} / ({_USUAL_MISS_M}) AS misfit",
+            f"{change} / ({_USUAL_VELOCITY_CHANGE}) AS swerve",
+        )
+    )
+    return evaluate_once(steps, "misfit")
 
 
 def _link(points: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def _link(points: DataFrame) -> DataFrame:
         for end, other in ends.items()
     )
     links = empty_frame(points.sparkSession, "earlier bigint, later bigint")
-    for max_gap_s, max_step_m in PASSES:
+    for max_gap_s, max_step_m, max_misfit in PASSES:
         taken = aggregate(
             links.selectExpr("stack(2, earlier, true, later, false) AS (node, onward)"),
             ["node"],
@@ -150,7 +152,8 @@ def _link(points: DataFrame) -> DataFrame:
             "bool_and(onward) AS is_head",
         )
         loose = points.join(taken, "node", "left").fillna(True).where("is_head OR is_tail")
-        steps = _possible_steps(loose, max_gap_s, max_step_m)
+        fitting = _possible_steps(loose, max_gap_s, max_step_m).where(f"misfit <= {max_misfit}")
+        steps = fitting.selectExpr(*ends, f"{_COST} AS cost")
         chosen = steps.selectExpr(*ends, f"{mutual} AS mutual").where("mutual").drop("mutual")
         links = materialize(links.unionByName(chosen))
     return links

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.functions import motion
+from nearwake.functions import motion, payload
 from nearwake.operators.encounters import PAIR_IN_BATCH, close_pairs
 from nearwake.operators.frames import aggregate
 from nearwake.operators.reports import assign_batches, assign_region, filter_valid_positions
@@ -58,7 +58,9 @@ def approx_vessel_counts(sketches: DataFrame) -> DataFrame:
 
 def approx_speed_quantiles(reports: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and high speeds per region and transponder class, to 1 / ``accuracy`` in rank."""
-    ais_class = "CASE WHEN msg_type IN (1, 2, 3) THEN 'A' WHEN msg_type IN (18, 19) THEN 'B' END"
+    ais_class = f"""
+        CASE WHEN {payload.is_type(payload.CLASS_A_TYPES)} THEN 'A'
+             WHEN {payload.is_type(payload.CLASS_B_TYPES)} THEN 'B' END"""
     speeds = (
         assign_region(filter_valid_positions(reports))
         .withColumn("ais_class", F.expr(ais_class))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.jobs import history as jobs
-from nearwake.operators import contacts, history, reports, review
+from nearwake.operators import contacts, history, inspection, reports
 from nearwake.plans import inputs
 from nearwake.workspace import scratch_path
 
@@ -68,5 +68,5 @@ def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels that meetings in time order connect with a watched one, and how early."""
-    watched = review.watched_vessels(inputs.track_requests(spark, data_dir))
+    watched = inspection.watched_vessels(inputs.track_requests(spark, data_dir))
     return contacts.contact_tracing(inputs.saved_encounters(spark, data_dir), watched)

@@ -1,11 +1,11 @@
-"""Map layers, and the tracks with which analysts review an encounter."""
+"""Map layers, and the tracks with which analysts inspect an encounter."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.jobs import maps as jobs
-from nearwake.operators import encounters, layers, review
+from nearwake.operators import encounters, inspection, layers
 from nearwake.plans import inputs
 from nearwake.workspace import scratch_path
 
@@ -48,10 +48,10 @@ def vessel_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the distance between its two vessels minute by minute."""
     requests = inputs.track_requests(spark, data_dir)
-    return review.pair_separation(inputs.fixes(spark, data_dir), requests)
+    return inspection.pair_separation(inputs.fixes(spark, data_dir), requests)
 
 
 def encounter_track_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every encounter, how much track surrounds it and the map frame that shows it."""
     found = encounters.find_encounters(inputs.snapshots(spark, data_dir))
-    return review.encounter_track_context(found, inputs.position_reports(spark, data_dir))
+    return inspection.encounter_track_context(found, inputs.position_reports(spark, data_dir))

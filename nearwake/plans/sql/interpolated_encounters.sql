@@ -6,7 +6,8 @@ WITH bridged AS (
     SELECT mmsi, rx_s AS at_s, lat, lon FROM fixes WHERE sog > 0 AND rx_s % 60 = 0
     UNION ALL
     SELECT mmsi, at_s, from_lat + (at_s - from_s) / step_s * (lat - from_lat),
-        (from_lon + (at_s - from_s) / step_s * ((lon - from_lon + 540) % 360 - 180) + 540) % 360 - 180
+        (from_lon + (at_s - from_s) / step_s * ((lon - from_lon + 540) % 360 - 180) + 540)
+            % 360 - 180
     FROM bridged
 )
 SELECT floor(at_s / 1800)::BIGINT * 1800 AS batch_start_s, at_s AS minute_s, a.lat, a.lon,

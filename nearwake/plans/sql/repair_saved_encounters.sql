@@ -1,4 +1,4 @@
--- The least row of each batch and ordered pair, judged.
+-- The least row of each batch and ordered pair, with a verdict.
 SELECT batch_start_s, minute_s, lat, lon, mmsi1, mmsi2, distance_m, count(*) OVER pair AS n_rows,
     CASE
         WHEN mmsi1 = mmsi2 THEN 'self_pair'

@@ -9,7 +9,7 @@ WITH split AS (
         6 * length(fields[6]) AS n_bits,
         ascii(fields[6]) - 48 AS msg_type
     FROM split
-), judged AS (
+), assessed AS (
     SELECT *,
         last_value(own_stamp IGNORE NULLS) OVER (PARTITION BY file ORDER BY line_no) AS stamp,
         CASE
@@ -39,4 +39,4 @@ SELECT *,
         WHEN reason = 'nonzero_fill' THEN reason
         ELSE 'bad_payload'
     END AS status
-FROM judged
+FROM assessed

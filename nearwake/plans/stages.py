@@ -1,4 +1,4 @@
-"""The table after each single stage of the main jobs, for tracing where a row is lost or changed."""
+"""The table after each stage of the main jobs, for tracing where a row is lost or changed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
 from nearwake.functions import geo
-from nearwake.operators import archive, decoding, encounters, layers, reports, review, sentences
+from nearwake.operators import archive, decoding, encounters, inspection, layers, reports, sentences
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import previous
 from nearwake.operators.tracks import along_track
@@ -90,7 +90,7 @@ def filter_moving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every track request, all reports of its two vessels."""
-    wanted = review.requested_vessels(inputs.track_requests(spark, data_dir))
+    wanted = inspection.requested_vessels(inputs.track_requests(spark, data_dir))
     feed = inputs.position_reports(spark, data_dir)
     return join_lookup(feed, wanted, ["mmsi"], schemas.ARRIVAL_ORDER).selectExpr(
         *wanted.columns, "file", "line_no", "rx_s", "lat", "lon"
@@ -99,7 +99,7 @@ def filter_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_around_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every track request with a batch, its vessels' reports in and beside that batch."""
-    return review.slice_around_batch(filter_vessels(spark, data_dir), "batch_end_s")
+    return inspection.slice_around_batch(filter_vessels(spark, data_dir), "batch_end_s")
 
 
 def bucket_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from nearwake.operators.frames import empty_frame, evaluate_once
 from nearwake.sources.filesystem import FileSystem, escape_glob
 from nearwake.sources.store import one_task_per_value
 from nearwake.sources.tables import Source, is_table, read_table
-from nearwake.sources.text import TextFiles
+from nearwake.sources.text import FILE_PATH, TextFiles
 
 # The record, and the columns and types of its values in order.
 RECORD_FORMAT = "Row(time=%s, y=%s, x=%s, mmsi1=%s, mmsi2=%s, distance=%s)"
@@ -37,6 +38,8 @@ BATCH_FILE = "part-00000"
 _USUAL_NUMBERS = {"bigint": "[0-9]{1,18}L?", "double": r"-?[0-9]+(\.[0-9]+)?(e[-+]?[0-9]{1,2})?"}
 _ANY_NUMBERS = {"bigint": "-?[0-9]{1,19}L?", "double": r"-?[0-9]+(\.[0-9]+)?(e[-+]?[0-9]{1,3})?"}
 
+_PARALLEL_MOVES = 8
+
 
 def format_record() -> Column:
     """A row's record, with enough digits for every number to read back exactly."""
@@ -106,7 +109,8 @@ def write_records(encounters: DataFrame, prefix: str, labels: Iterable[int] = ()
         for label in set(labels) - set(staged):
             staged[label] = f"{staging}/{label}/empty"
             files.write_text(staged[label], "")
-        for label, path in staged.items():
+
+        def publish(label: int, path: str) -> None:
             folder = f"{prefix}{label}"
             if files.exists(folder):
                 files.replace_file(path, f"{folder}/{BATCH_FILE}")
@@ -114,6 +118,9 @@ def write_records(encounters: DataFrame, prefix: str, labels: Iterable[int] = ()
                 files.move(path, f"{posixpath.dirname(path)}/{BATCH_FILE}")
                 files.move(posixpath.dirname(path), folder)
 
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(publish, staged, staged.values()))
+
 
 def scan_records(
     spark: SparkSession, prefix: str, labels: Iterable[int] | None = None
@@ -127,7 +134,8 @@ def scan_records(
     folders = [pattern for pattern in patterns if files.has_match(pattern)]
     if not folders:
         return empty_frame(spark, f"batch_label bigint, {schemas.PAIRS}")
-    lines = TextFiles(spark, folders, BATCH_FILE, full_paths=True).lines()
+    texts = spark.read.text(folders, pathGlobFilter=BATCH_FILE)
+    lines = texts.selectExpr(f"{FILE_PATH} AS file", "value AS line")
     records = parse_records(_labelled(lines, None, posixpath.basename(prefix)), any_number=True)
     return records.where("parsed").selectExpr("batch_label", *RECORD_VALUES)
 

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearwake.operators.frames import evaluate_once
+
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark reports paths as URIs, in which a plus sign is not an escaped space.
-_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -32,7 +34,7 @@ class TextFiles:
         self._spark = spark
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._options = {"pathGlobFilter": glob, "recursiveFileLookup": recursive}
-        self._file = _FILE_PATH if full_paths else f"substring_index({_FILE_PATH}, '/', -1)"
+        self._file = FILE_PATH if full_paths else f"substring_index({FILE_PATH}, '/', -1)"
 
     def lines(self) -> DataFrame:
         """The ``file``, ``line_no`` (from 1) and ``line`` of all files."""
@@ -48,7 +50,8 @@ class TextFiles:
         return (
             self._spark.read.text(self._paths, wholetext=True, **self._options)
             .where(f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}")
-            .selectExpr(f"{self._file} AS file", f"explode(array(split({unified}, chr(10)))) pieces")
+            .selectExpr(f"{self._file} AS file", f"split({unified}, chr(10)) AS pieces")
+            .transform(evaluate_once, "pieces")
             .selectExpr("file", f"slice(pieces, 1, {n_lines}) AS lines")
         )
 

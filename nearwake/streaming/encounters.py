@@ -11,8 +11,8 @@ from nearwake.jobs.detection import LiveEncounters, SnapshotLog
 from nearwake.operators import encounters, reports
 from nearwake.operators.approaches import EPISODE_GAP_S, join_minutes
 from nearwake.operators.decoding import MOBILE_TYPES, decode_reports
+from nearwake.operators.inspection import watched_vessels
 from nearwake.operators.proximity import spread_over_grid
-from nearwake.operators.review import watched_vessels
 from nearwake.sources.store import PartitionedTable
 from nearwake.sources.tables import Source, read_requests
 from nearwake.streaming.feeds import (
@@ -83,8 +83,9 @@ def windowed_encounters(
         .withColumn("minute_s", F.unix_seconds("window.start"))
         .transform(encounters.both_directions)
     )
+    batch = F.window("window", f"{clock.BATCH_S} seconds").alias("batch")
     return (
-        pairs.groupBy(F.window("window", f"{clock.BATCH_S} seconds").alias("batch"), "mmsi1", "mmsi2")
+        pairs.groupBy(batch, "mmsi1", "mmsi2")
         .agg(*map(F.expr, encounters.at_first_minute("lat", "lon", "distance_m")))
         .selectExpr("unix_seconds(batch.start) AS batch_start_s", *encounters.PAIR_COLUMNS)
     )

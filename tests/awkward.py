@@ -12,7 +12,10 @@ import random
 from tests.builders import METRE, T0, encode, meeting, sentence
 
 PLACEHOLDER = 999_999_999
-HARBOUR, OPEN_WATER, DATE_LINE, ORIGIN = (52.005, 4.005), (45.5, -25.5), (-10, 179.9995), (3e-4, -3e-4)
+HARBOUR = (52.005, 4.005)
+OPEN_WATER = (45.5, -25.5)
+DATE_LINE = (-10, 179.9995)
+ORIGIN = (3e-4, -3e-4)
 SITES = [HARBOUR, OPEN_WATER, DATE_LINE, (89.9992, 30), (-89.9992, -100), ORIGIN, (50, -20)]
 JUNK = [
     "",
@@ -21,7 +24,7 @@ JUNK = [
     ",1,1,,A,13`dU0@01T0BCp0Mi1p3Q2lt0000,0*0C",
     "!AIVDM,1,1,,A,13`dU0@01T0BCp0Mi1p3Q2lt0000,",
     "!AIVDM,1,1,,A,13`dU0@01T0BCp0Mi1p3Q2lt000é,0*0c",
-    "!AIVDM,1,1,,A,13`dU0@01T0BCp0Mi1p3Q2lt0000 ,0*0C",
+    "!AIVDM,1,1,,A,13`dU0@01T0BCp0Mi1p3Q2lt0000\u2028,0*0C",
     "!AIVDM,1,1,,A,,0*zz",
     "!AIVDM,1,1,,A,w3`dU0@01T,0,extra,fields*4",
     "!AIVDM,2,3,1,A,000,0*00",
@@ -30,6 +33,7 @@ JUNK = [
     "１７０４０６７２００.５",
     "!" + "x" * 5000 + "*00",
 ]
+COURSES = (0.0, 45.0, 135.0, 359.0, 360.0)
 NAMES = ["", "ALPHA", " BRAVO  2", "C@D", "ECHO_[^]?!\"'", "ABCDEFGHIJKLMNOPQRST"]
 
 
@@ -71,7 +75,7 @@ def _reports(dice: random.Random) -> list[dict]:
                         "lat": lat,
                         "lon": lon,
                         "sog": float(dice.choice(speeds)),
-                        "cog": dice.choice([0.0, 45.0, 135.0, 359.0, 360.0, dice.randrange(3600) / 10]),
+                        "cog": dice.choice([*COURSES, dice.randrange(3600) / 10]),
                         "nav_status": dice.choice([0, 7, None]),
                     }
                 )
@@ -90,7 +94,8 @@ def _with_faults(reports: list[dict], dice: random.Random) -> list[dict]:
     faults = [(name, None) for name in ("mmsi", "rx_s", "utc_second", "lat", "lon", "sog", "cog")]
     faults += [("lat", value) for value in (0.0, 90.0, 91.0, -80.0, 80.0, -10.0)]
     faults += [("lon", value) for value in (0.0, 180.0, -180.0, 160.0, -20.0)]
-    faults += [("rx_s", -61), ("rx_s", 0), ("sog", -1.0), ("cog", -5.0), ("mmsi", 2**40), ("mmsi", 0)]
+    faults += [("rx_s", -61), ("rx_s", 0), ("sog", -1.0), ("cog", -5.0)]
+    faults += [("mmsi", 2**40), ("mmsi", 0)]
     for report in dice.sample(reports, len(reports) // 12):
         report.update([dice.choice(faults)])
     return reports + dice.sample(reports, 100) + [reports[0]] * 50
@@ -136,7 +141,7 @@ def _other_lines(report: dict, dice: random.Random) -> list[str]:
 
 
 def _saved_encounters(dice: random.Random) -> list[dict]:
-    pairs = [(dice.randrange(500), dice.randrange(1, 12), dice.randrange(1, 12)) for _ in range(300)]
+    pairs = [(dice.randrange(500), dice.randint(1, 11), dice.randint(1, 11)) for _ in range(300)]
     pairs += [(dice.randrange(500), PLACEHOLDER, 1000 + n) for n in range(40)]
     pairs += [(480 + n - n // 10, 2000 + n, 2001 + n) for n in range(14)] + [(470, 101, 2000)]
     rows = []

@@ -162,5 +162,6 @@ def data_files(folder: Path | str) -> set[str]:
 
 def haversine(lat1, lon1, lat2, lon2):
     lat1, lon1, lat2, lon2 = map(np.radians, (lat1, lon1, lat2, lon2))
-    a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    north, east = np.sin((lat2 - lat1) / 2), np.sin((lon2 - lon1) / 2)
+    a = north**2 + np.cos(lat1) * np.cos(lat2) * east**2
     return 2 * 6_373_000 * np.arctan2(np.sqrt(a), np.sqrt(np.maximum(1 - a, 0)))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from nearwake.operators import decoding, encounters, layers, quality, review, sentences
+from nearwake.operators import decoding, encounters, inspection, layers, quality, sentences
 from nearwake.sources.logs import scan_raw_logs
 from tests.builders import ALPHABET, BODIES, T0, encode, line_frame, sentence, values
 
@@ -118,7 +118,7 @@ def test_sampling_counts_all_lines_across_files(lines):
 def test_tracks_of_listed_vessels(lines):
     reports = decoding.decode_reports(lines)
     listed = [244000001, 244000002, 24400000, 244000002]
-    sizes = review.vessel_tracks(reports, listed).groupBy("track_no").max("point_no")
+    sizes = inspection.vessel_tracks(reports, listed).groupBy("track_no").max("point_no")
     assert values(sizes) == [(1, 4), (2, 2), (4, 2)]
-    early = review.vessel_tracks(reports, listed[:1], batch_end_s=T0 + 60 - 1800)
+    early = inspection.vessel_tracks(reports, listed[:1], batch_end_s=T0 + 60 - 1800)
     assert values(early, "point_no", "lat") == [(1, 52.0), (2, 52.01)]

@@ -116,7 +116,8 @@ def test_simplified_tracks_are_small_and_recoverable(spark, request, monkeypatch
         assert set(map(tuple, kept[mmsi])) <= set(map(tuple, track))
         assert np.array_equal(kept[mmsi][[0, -1]], track[[0, -1]])
         assert errors_between(track, kept[mmsi]).max() <= 50 + 1e-6
-    assert sum(map(len, kept.values())) <= 1.1 * sum(map(size_after_greedy_splitting, whole.values()))
+    greedy_size = sum(map(size_after_greedy_splitting, whole.values()))
+    assert sum(map(len, kept.values())) <= 1.1 * greedy_size
 
 
 def test_a_long_zigzag_between_two_places_keeps_every_fix():

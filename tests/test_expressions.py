@@ -58,7 +58,8 @@ def test_stamps_of_any_precision_give_the_same_second(spark):
 
 def test_times_are_rounded_down_even_before_the_origin(spark):
     times = [[-51], [9], [10], [69], [70]]
-    assert evaluate(spark, clock.period_start("t", 60, 10), "t bigint", times) == [-110, -50, 10, 10, 70]
+    starts = evaluate(spark, clock.period_start("t", 60, 10), "t bigint", times)
+    assert starts == [-110, -50, 10, 10, 70]
     with pytest.raises(ValueError):
         clock.period_start("t", 0)
 
@@ -71,4 +72,5 @@ def test_courses_differ_by_the_smaller_angle(spark):
 
 def test_longitudes_wrap_at_the_date_line(spark):
     angles = [[180], [-180], [181], [-181], [4.1]]
-    assert evaluate(spark, geo.wrap_degrees("a"), "a double", angles) == [-180, -180, -179, 179, 4.1]
+    wrapped = evaluate(spark, geo.wrap_degrees("a"), "a double", angles)
+    assert wrapped == [-180, -180, -179, 179, 4.1]

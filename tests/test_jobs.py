@@ -172,7 +172,8 @@ def test_rejected_lines_are_counted_by_reason(spark, known_logs, tmp_path):
 
 def test_a_layer_reports_its_points_and_never_overwrites_unasked(spark, known_logs, tmp_path):
     output = str(tmp_path / "layer")
-    assert maps.observation_layer(spark, known_logs, output).figures == KNOWN_COUNTS | {"n_points": 13}
+    outcome = maps.observation_layer(spark, known_logs, output)
+    assert outcome.figures == KNOWN_COUNTS | {"n_points": 13}
     with pytest.raises(Exception, match="already exists"):
         maps.observation_layer(spark, known_logs, output)
 

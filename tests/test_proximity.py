@@ -23,7 +23,8 @@ def scattered(radius_m: float) -> list[tuple]:
                 reach = 5 * radius_m * METRE
                 lat = dice.uniform(max(centre_lat - reach, -90), min(centre_lat + reach, 90))
                 lon = centre_lon + dice.uniform(-reach, reach) / math.cos(math.radians(lat))
-            points.append((dice.randrange(2), len(points) // 2, 3 * n, lat, (lon + 180) % 360 - 180))
+            wrapped = (lon + 180) % 360 - 180
+            points.append((dice.randrange(2), len(points) // 2, 3 * n, lat, wrapped))
     return points
 
 
@@ -42,8 +43,9 @@ def test_near_pairs_equal_brute_force(
     near &= (same_position | (distance > 0)) & (abs(rx_s[:, None] - rx_s) <= (within_s or np.inf))
     expected = sorted((mmsi[i], rx_s[i], mmsi[j], rx_s[j]) for i, j in np.argwhere(near))
 
+    rows = frame(spark, points, POINTS)
     pairs = proximity.near_pairs(
-        frame(spark, points, POINTS), radius_m, ["zone"], same_position=same_position, within_s=within_s
+        rows, radius_m, ["zone"], same_position=same_position, within_s=within_s
     )
     assert len(expected) > 100
     assert values(pairs, "mmsi1", "rx_s1", "mmsi2", "rx_s2") == expected

@@ -30,7 +30,7 @@ def test_line_ends_and_odd_names(reader, tmp_path):
     (tmp_path / "a b+c%20é.txt").write_bytes(b"\xef\xbb\xbfone\r\n\r\nthree\rfo\xffur\n\n")
     (tmp_path / "open.txt").write_bytes(b"\nlast")
     write_logs(tmp_path, {"empty.txt": [], "blank.txt": [""], "x.TXT": ["x"], "old/y.txt": ["y"]})
-    first = ["one", "", "three", "fo�ur", ""]
+    first = ["one", "", "three", "fo\ufffdur", ""]
     assert values(logs.scan_raw_logs(reader, str(tmp_path))) == [
         *(("a b+c%20é.txt", n, line) for n, line in enumerate(first, 1)),
         ("blank.txt", 1, ""),
@@ -66,7 +66,8 @@ def test_saving_encounters_replaces_only_the_batches_written(spark, tmp_path, fo
 def test_text_batches_have_the_layout_that_old_readers_expect(spark, tmp_path):
     rows = frame(spark, [meeting(0, 1, 2), meeting(0, 3, 4, lat=None)], schemas.ENCOUNTERS)
     write_logs(tmp_path, {"flags60/part-00000": ["stale"], "flags60/notes": ["keep me"]})
-    records.write_records(rows.selectExpr("*", "30 AS batch_label"), f"{tmp_path}/flags", [30, 60, 90])
+    labelled = rows.selectExpr("*", "30 AS batch_label")
+    records.write_records(labelled, f"{tmp_path}/flags", [30, 60, 90])
     assert sorted(path.name for path in tmp_path.iterdir()) == ["flags30", "flags60", "flags90"]
     assert [(tmp_path / f"flags{n}/part-00000").read_text() for n in (30, 60, 90)] == [
         "Row(time=1704067200, y=52.0, x=4.0, mmsi1=1, mmsi2=2, distance=50.0)\n",
@@ -112,7 +113,7 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
 
 
 def test_a_wrong_schema_names_every_fault(spark):
-    with pytest.raises(schemas.SchemaMismatch, match="v: expected bigint, found int; p: .* no such"):
+    with pytest.raises(schemas.SchemaMismatch, match="v: expected bigint, found int; p: .* no "):
         schemas.require_schema(frame(spark, [], "v int"), PARTS)
 
 
