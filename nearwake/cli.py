@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nearwake.jobs import archive, detection, history, maps
-from nearwake.jobs.outcome import Outcome
+from nearwake.jobs import archive, detection, history, maps, models
+from nearwake.outcome import Outcome
 from nearwake.plans.catalog import QUERIES
 from nearwake.session import build_session
 from nearwake.sources.tables import write_table
@@ -57,6 +57,8 @@ COMMANDS: Sequence[Callable[..., Outcome | StreamingQuery]] = (
     history.repair_saved_encounters,
     history.upsert_pair_history,
     history.count_vessels,
+    models.learn,
+    models.score,
     reports.stream_ingest,
     reports.stream_distinct_broadcasts,
     reports.stream_latest_positions,
@@ -67,6 +69,7 @@ COMMANDS: Sequence[Callable[..., Outcome | StreamingQuery]] = (
     traffic.stream_region_traffic,
     query,
 )
+_CHOICES = {"name": list(QUERIES), "model": list(models.MODELS)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -102,7 +105,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         # Of a union such as ``int | None``, the first type is the one that is written as text.
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
         if parameter.default is parameter.empty:
-            command.add_argument(name, type=kind, choices=list(QUERIES) if name == "name" else None)
+            command.add_argument(name, type=kind, choices=_CHOICES.get(name))
             continue
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
         flag = f"--{name.replace('_', '-')}"

@@ -58,6 +58,10 @@ class FileSystem:
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
+    def make_folder(self, path: str) -> None:
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"could not make {path}")
+
     def make_temporary_folder(self, parent: str) -> str:
         """Make a new folder in ``parent`` that is removed when the application ends."""
         folder = self._make_unique_folder(parent, "nearwake")
@@ -75,7 +79,7 @@ class FileSystem:
 
     def _make_unique_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         return folder
 
     def _matches(self, pattern: str):

@@ -15,7 +15,11 @@ MESSAGE_TYPES = range(1, 28)
 CLASS_A_TYPES = (1, 2, 3)
 CLASS_B_TYPES = (18, 19)
 HEADER_BITS = 38
-OUTSIDE_ALPHABET = "[^0-W`-w]"
+
+# The payload characters, in the order of the values 0 to 63 that they stand for.
+ALPHABET = "0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVW`abcdefghijklmnopqrstuvw"
+# Java tests a spelt-out class with one table lookup, which is faster than testing ranges.
+KEEPS_TO_ALPHABET = rf"payload RLIKE r'\A[{ALPHABET}]*\z'"
 
 _TYPE_BITS = 6
 _WORD_BITS = 48
@@ -32,27 +36,35 @@ def type_character(msg_type: int) -> str:
     return chr(ord("0") + msg_type)
 
 
-def unpacking_steps(fields: Iterable[Field]) -> list[dict[str, str]]:
-    """Successive definitions of the word columns from which ``fields`` are read."""
-    indexes = sorted({index for field in fields for index in field.words})
-    names = [_word_column(index) for index in indexes]
-    steps = zip(*map(_unpack_word, indexes), strict=True)
-    return [dict(zip(names, step, strict=True)) for step in steps]
+def unpacking_steps(places: Iterable[tuple[Field, Iterable[int]]]) -> list[dict[str, str]]:
+    """Successive definitions of the word columns from which fields are read in the given types.
+
+    A row loads only the words that its type needs.
+    """
+    needed_by: dict[int, set[int]] = {}
+    for field, types in places:
+        for index in field.words:
+            needed_by.setdefault(index, set()).update(types)
+    words = {_word_column(i): _unpack_word(i, sorted(types)) for i, types in needed_by.items()}
+    return [dict(zip(words, step, strict=True)) for step in zip(*words.values(), strict=True)]
 
 
 def _word_column(index: int) -> str:
     return f"_word{index}"
 
 
-def _unpack_word(index: int) -> list[str]:
+def _unpack_word(index: int, types: Iterable[int]) -> list[str]:
     """Load eight ASCII codes into a bigint, make each a sextet, and close the gaps between them."""
     word = _word_column(index)
     codes = f"rpad(substr(CAST(payload AS BINARY), {8 * index + 2}, 8), 8)"
     # A sextet is its code plus 16, modulo 64, and 8 less if the code has both bits 5 and 6 set.
     upper_range = f"shiftright({word}, 2) & shiftright({word}, 3) & {0x0808080808080808}"
     sextets = f"({word} & {0x3F3F3F3F3F3F3F3F}) + {0x1010101010101010} - ({upper_range})"
+    loaded = f"CAST(conv(hex({codes}), 16, -10) AS BIGINT)"
+    if index not in MMSI.words:
+        loaded = f"IF({is_type(types)}, {loaded}, NULL)"
     return [
-        f"coalesce(CAST(conv(hex({codes}), 16, -10) AS BIGINT), 0)",
+        f"coalesce({loaded}, 0)",
         sextets,
         f"shiftright({word} & {0x3F003F003F003F00}, 2) | {word} & {0x003F003F003F003F}",
         f"shiftright({word} & {0x0FFF00000FFF0000}, 4) | {word} & {0x00000FFF00000FFF}",

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
-from nearwake.jobs.outcome import Outcome, decoding_figures
+from nearwake.filesystem import escape_glob
 from nearwake.operators import decoding, identities, quality, sentences
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
+from nearwake.outcome import Outcome
 from nearwake.sources import logs
-from nearwake.sources.filesystem import escape_glob
 from nearwake.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
 from nearwake.sources.tables import Source, is_table, write_table
 from nearwake.workspace import materialize
@@ -22,7 +22,7 @@ def decode_archive(
     """Decode raw logs and append every message to a store of Parquet or JSON lines."""
     lines = logs.read_logs(spark, source)
     logs.write_decoded(decoding.decode_archive(lines), store, format)
-    return Outcome(logs.scan_decoded(spark, store, format), decoding_figures(lines))
+    return Outcome(logs.scan_decoded(spark, store, format), quality.decoding_figures(lines))
 
 
 def stamp_sentences(

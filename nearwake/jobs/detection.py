@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from nearwake import schemas
 from nearwake.functions import clock
-from nearwake.jobs.outcome import Outcome
 from nearwake.operators import archive, encounters, reports
 from nearwake.operators.encounters import CLOSE_RADIUS_M
+from nearwake.outcome import Outcome
 from nearwake.sources.encounters import encounter_table, scan_encounters, write_encounters
 from nearwake.sources.logs import read_logs
 from nearwake.sources.records import scan_records, write_records
@@ -107,8 +107,11 @@ class Backfill:
         saved = self._encounters.read(partition_values(finished, "batch_start_s"))
         return saved.join(finished, "batch_start_s")
 
-    def next_run_no(self) -> int:
-        return max(self._record.partitions(), default=0) + 1
+    def begin_run(self) -> int:
+        """Take the next run number, whether or not that run will finish anything."""
+        run_no = max(self._record.partitions(), default=0) + 1
+        self._record.add_partition(run_no)
+        return run_no
 
     def finish(self, found: DataFrame, batches: Collection[int], run_no: int) -> None:
         """Save the encounters ``found`` in ``batches``, and then record those as finished."""
@@ -134,7 +137,7 @@ def backfill_encounters(
     finished = set(partition_values(backfill.finished_batches(), "batch_start_s"))
     pending = sorted(set(partition_values(usable, "batch_start_s")) - finished)
     chosen = pending[:max_batches]
-    run_no = backfill.next_run_no()
+    run_no = backfill.begin_run()
     for start in range(0, len(chosen), batches_per_commit):
         batches = chosen[start : start + batches_per_commit]
         part = usable.where(

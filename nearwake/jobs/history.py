@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from nearwake.jobs.outcome import Outcome
 from nearwake.operators import history, traffic
+from nearwake.outcome import Outcome
 from nearwake.sources import records
 from nearwake.sources.encounters import read_encounters, with_batch_label
 from nearwake.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable

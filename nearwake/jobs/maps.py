@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from nearwake.functions import clock
-from nearwake.jobs.outcome import Outcome, decoding_figures
-from nearwake.operators import decoding, inspection, layers, sentences
+from nearwake.operators import decoding, inspection, layers, quality, sentences
+from nearwake.outcome import Outcome
 from nearwake.sources.encounters import read_encounters
 from nearwake.sources.logs import read_logs
 from nearwake.sources.records import FOLDER_PREFIX, parse_records, read_record_lines
@@ -22,7 +22,7 @@ def observation_layer(
     """Save a world map layer of every position in raw logs, or of those on ``every``-th line."""
     lines = read_logs(spark, source)
     saved = write_table(layers.observation_layer(lines, every), output, mode)
-    return Outcome(saved, {**decoding_figures(lines), "n_points": saved.count()})
+    return Outcome(saved, {**quality.decoding_figures(lines), "n_points": saved.count()})
 
 
 def encounter_layer(
@@ -89,7 +89,7 @@ def vessel_tracks(
     )
     tracks = inspection.requested_tracks(positions, read_requests(spark, requests))
     saved = write_table(tracks, output, mode)
-    return Outcome(saved, {**decoding_figures(lines), "n_points": saved.count()})
+    return Outcome(saved, {**quality.decoding_figures(lines), "n_points": saved.count()})
 
 
 def observation_tiles(spark: SparkSession, source: Source, output: str) -> Outcome:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import geo, motion
-from nearwake.jobs.outcome import Outcome
 from nearwake.operators.encounters import PAIR_IN_BATCH, close_pairs
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.operators.reports import assign_batches
+from nearwake.outcome import Outcome
 from nearwake.sources.tables import write_table
 from nearwake.workspace import materialize
 
@@ -48,7 +48,7 @@ def learn_track_anomalies(snapshots: DataFrame, model_path: str) -> Outcome:
     return Outcome(_ranked(states.join(own, [*_AREA, "mmsi", *_STATE]), profiles))
 
 
-def score_track_anomalies(snapshots: DataFrame, model_path: str) -> DataFrame:
+def score_anomalies(snapshots: DataFrame, model_path: str) -> DataFrame:
     """Rank later tracks and encounters by saved profiles."""
     states = _with_state(snapshots).selectExpr("*", "0D AS own_votes", "0 AS own_vessels")
     return _ranked(states, snapshots.sparkSession.read.parquet(model_path))

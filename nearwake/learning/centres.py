@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import geo
-from nearwake.jobs.outcome import Outcome
 from nearwake.operators.frames import aggregate, empty_frame, evaluate_once
 from nearwake.operators.reports import assign_region
+from nearwake.outcome import Outcome
 from nearwake.sources.tables import write_table
 from nearwake.workspace import materialize
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import motion
-from nearwake.jobs.outcome import Outcome
 from nearwake.learning import classifier
 from nearwake.operators.frames import aggregate
 from nearwake.operators.reports import assign_batches
+from nearwake.outcome import Outcome
 from nearwake.workspace import materialize
 
 FISHING_STATUS = 7

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import geo, motion
-from nearwake.jobs.outcome import Outcome
+from nearwake.outcome import Outcome
 from nearwake.workspace import materialize
 
 HORIZON_S = 300

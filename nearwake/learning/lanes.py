@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import geo, motion
-from nearwake.jobs.outcome import Outcome
 from nearwake.operators.components import connected_components
 from nearwake.operators.encounters import PAIR_IN_BATCH, at_first_minute, close_pairs
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.reports import assign_batches
+from nearwake.outcome import Outcome
 from nearwake.sources.tables import write_table
 from nearwake.workspace import materialize
 

@@ -7,10 +7,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from nearwake.functions.clock import BATCH_S, DAY_S
-from nearwake.jobs.outcome import Outcome
 from nearwake.learning import classifier
 from nearwake.operators.frames import aggregate
 from nearwake.operators.history import PAIR, meetings
+from nearwake.outcome import Outcome
 from nearwake.workspace import materialize
 
 HORIZON_S = 3 * DAY_S
@@ -59,7 +59,7 @@ def learn_repeat_encounters(
     return Outcome(result, figures)
 
 
-def score_repeat_encounters(encounters: DataFrame, model_path: str) -> DataFrame:
+def score_repeats(encounters: DataFrame, model_path: str) -> DataFrame:
     """With a saved model, each pair's chance of meeting again after the end of the history."""
     features = pair_features(meetings(encounters), _end_of(encounters))
     scored = classifier.with_score(features, PipelineModel.load(model_path))

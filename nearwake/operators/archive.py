@@ -1,14 +1,18 @@
-"""Numbering the files and lines of an archive in arrival order."""
+"""Numbering and dividing the files and lines of an archive in arrival order."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nearwake.operators.frames import aggregate
 from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.operators.sentences import with_line_block
 
 FILES_PER_BATCH = 30
+_SAMPLED_NAMES = 1000
 
 
 def number_files(lines: DataFrame) -> DataFrame:
@@ -24,6 +28,15 @@ def label_file_batches(lines: DataFrame, files_per_batch: int = FILES_PER_BATCH)
     return number_files(lines).selectExpr("file", label)
 
 
+def in_arrival_order(rows: DataFrame, n_deliveries: int = 2) -> list[DataFrame]:
+    """Cut a table into successive deliveries of whole files, with about as many files in each."""
+    sample = rows.select("file").distinct().orderBy(F.xxhash64("file")).take(_SAMPLED_NAMES)
+    names = sorted(row.file for row in sample) or [""]
+    cuts = sorted({names[len(names) * i // n_deliveries] for i in range(1, n_deliveries)})
+    reached = [F.lit(True), *(F.col("file") >= cut for cut in cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]
+
+
 def sample_every_nth(lines: DataFrame, n: int = 1) -> DataFrame:
     """Keep every ``n``-th line, with its ``sample_no``, counting from 1 and on across files.
 

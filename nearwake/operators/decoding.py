@@ -95,11 +95,12 @@ def decode_voyage_messages(lines: DataFrame) -> DataFrame:
         .withColumn("msg_type", F.expr(payload.sextet(0)))
     )
     voyages = evaluate_once(joined, "payload", "msg_type").where(
-        f"msg_type = {payload.VOYAGE_TYPE} AND payload NOT RLIKE '{payload.OUTSIDE_ALPHABET}' "
+        f"msg_type = {payload.VOYAGE_TYPE} AND {payload.KEEPS_TO_ALPHABET} "
         f"AND {payload.has_length_of_type('6L * octet_length(payload)')}"
     )
     layout = payload.VOYAGE_LAYOUT
-    return _with_words(voyages, [payload.MMSI, *layout.values()]).selectExpr(
+    places = [(field, [payload.VOYAGE_TYPE]) for field in layout.values()]
+    return _with_words(voyages, places).selectExpr(
         "file",
         "line_no",
         "rx_s",
@@ -117,7 +118,7 @@ def _decode(sentences: DataFrame, fields: Sequence[str], types: Sequence[int]) -
     if unknown:
         raise ValueError(f"no message has the fields {sorted(unknown)}")
     wanted = {name: places for name in fields if (places := payload.placements(name, types))}
-    read = [payload.MMSI, *(place for places in wanted.values() for place in places)]
+    read = [place for places in wanted.values() for place in places.items()]
     decoded = _with_words(sentences, read).selectExpr(
         *sentences.columns,
         f"CAST({payload.MMSI.sql()} AS BIGINT) AS mmsi",
@@ -126,7 +127,7 @@ def _decode(sentences: DataFrame, fields: Sequence[str], types: Sequence[int]) -
     return evaluate_once(decoded, "mmsi", *wanted)
 
 
-def _with_words(rows: DataFrame, fields: Sequence[payload.Field]) -> DataFrame:
-    for step in payload.unpacking_steps(fields):
+def _with_words(rows: DataFrame, places: Sequence[tuple[payload.Field, list[int]]]) -> DataFrame:
+    for step in payload.unpacking_steps([(payload.MMSI, payload.MESSAGE_TYPES), *places]):
         rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return rows
+    return evaluate_once(rows, *step)

@@ -28,7 +28,8 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Stop later filters from being pushed below the computation of ``columns``.
 
     Catalyst pushes a filter through a projection by pasting in a column's definition wherever the
-    filter names it, which repeats costly parsing. It cannot do that through a generator.
+    filter names it, which repeats costly parsing. It cannot do that through a generator, which
+    also starts a new method in the generated code.
     """
     others = [name for name in rows.columns if name not in columns]
     generated = rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

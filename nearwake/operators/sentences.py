@@ -55,7 +55,7 @@ def classify_sentences(sentences: DataFrame) -> DataFrame:
     bits = "6L * octet_length(payload)"
     malformed = "fill IS NULL OR startswith(line, ',')"
     payload_faults = {
-        "bad_character": f"payload RLIKE '{payload.OUTSIDE_ALPHABET}'",
+        "bad_character": f"NOT {payload.KEEPS_TO_ALPHABET}",
         "short_header": f"{bits} < {payload.HEADER_BITS}",
         "unknown_type": f"msg_type < 1 OR msg_type > {payload.MESSAGE_TYPES[-1]}",
         "wrong_length": f"NOT {payload.has_length_of_type(bits)}",

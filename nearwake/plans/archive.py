@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.jobs import archive as jobs
 from nearwake.operators import decoding, quality
-from nearwake.operators.archive import number_files
+from nearwake.operators.archive import in_arrival_order, number_files
 from nearwake.operators.joins import join_lookup
 from nearwake.plans import inputs
-from nearwake.streaming.replay import in_arrival_order
 from nearwake.workspace import materialize, scratch_path
 
 

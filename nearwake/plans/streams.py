@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.jobs.detection import LiveEncounters
+from nearwake.operators.archive import in_arrival_order
 from nearwake.plans import inputs
 from nearwake.streaming import encounters, reports, silence, traffic
-from nearwake.streaming.replay import in_arrival_order, replay
+from nearwake.streaming.replay import replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

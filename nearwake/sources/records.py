@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwake import schemas
+from nearwake.filesystem import FileSystem, escape_glob
 from nearwake.operators.frames import empty_frame, evaluate_once
-from nearwake.sources.filesystem import FileSystem, escape_glob
 from nearwake.sources.store import one_task_per_value
 from nearwake.sources.tables import Source, is_table, read_table
 from nearwake.sources.text import FILE_PATH, TextFiles

@@ -11,9 +11,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from nearwake.filesystem import FileSystem, escape_glob
 from nearwake.operators.frames import empty_frame
 from nearwake.schemas import column_names
-from nearwake.sources.filesystem import FileSystem, escape_glob
 from nearwake.workspace import cached
 
 DEFAULT_BUCKETS = 8
@@ -59,6 +59,9 @@ class PartitionedTable:
         folders = self._files().glob(f"{escape_glob(self.path)}/{self.partition_by[0]}=*")
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
+    def add_partition(self, partition: int) -> None:
+        self._files().make_folder(self._folder(partition))
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 

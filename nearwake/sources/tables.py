@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
-from nearwake.sources.filesystem import FileSystem, escape_glob
+from nearwake.filesystem import FileSystem, escape_glob
 
 Source = str | DataFrame
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from nearwake import schemas
-from nearwake.sources.filesystem import escape_glob
+from nearwake.filesystem import escape_glob
 from nearwake.sources.logs import LOG_GLOB, only_logs, scan_stamped_logs
 
 FILES_PER_STEP = 30

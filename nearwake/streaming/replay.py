@@ -5,22 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearwake.workspace import scratch_path
 
-_SAMPLED_NAMES = 1000
-
-
-def in_arrival_order(rows: DataFrame, n_deliveries: int = 2) -> list[DataFrame]:
-    """Cut a table into successive deliveries of whole files, with about as many files in each."""
-    sample = rows.select("file").distinct().orderBy(F.xxhash64("file")).take(_SAMPLED_NAMES)
-    names = sorted(row.file for row in sample) or [""]
-    cuts = sorted({names[len(names) * i // n_deliveries] for i in range(1, n_deliveries)})
-    reached = [F.lit(True), *(F.col("file") >= cut for cut in cuts), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in zip(reached, reached[1:], strict=False)]
-
 
 def replay(deliveries: Iterable[DataFrame], job: Callable[..., StreamingQuery], **options) -> str:
     """Feed deliveries to a streaming ``job`` of this package, and return its output folder.

@@ -79,7 +79,7 @@ def test_a_backfill_resumes_and_hides_unfinished_batches(spark, tmp_path):
 
     outcome = detection.backfill_encounters(spark, feed, store, batches_per_commit=1)
     assert outcome.figures == {"n_finished": 2, "n_remaining": 0}
-    assert values(outcome.rows, "run_no") == [(1,)] * 2 + [(2,)] * 4
+    assert values(outcome.rows, "run_no") == [(1,)] * 2 + [(3,)] * 4
     assert finished <= data_files(tmp_path)
 
 
@@ -242,3 +242,11 @@ def test_the_command_line_runs_queries_by_name(spark, awkward_dir, tmp_path, cap
     assert json.loads(capsys.readouterr().out) == {"n_rows": 1}
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", awkward_dir], spark)
+
+
+def test_the_command_line_saves_a_model_and_applies_it(spark, awkward_dir, tmp_path):
+    saved, model = f"{awkward_dir}/saved_encounters.parquet", str(tmp_path / "model")
+    for command in ("learn", "score"):
+        cli.main([command, "centres", saved, model, str(tmp_path / command)], spark)
+    centres, assigned = (spark.read.parquet(str(tmp_path / name)) for name in ("learn", "score"))
+    assert set(values(assigned, "centre_no")) == set(values(centres, "centre_no"))

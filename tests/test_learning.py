@@ -104,7 +104,7 @@ def test_repeats_are_predicted_without_seeing_the_future(spark, sample_dir, tmp_
     refitted = repeats.learn_repeat_encounters(past.union(other_future), str(tmp_path / "b")).rows
     scores = [score for *_, score in values(refitted)]
     assert scores == pytest.approx(list(scored.score), abs=1e-6)
-    assert repeats.score_repeat_encounters(past, str(tmp_path / "a")).count() == len(scored)
+    assert repeats.score_repeats(past, str(tmp_path / "a")).count() == len(scored)
 
 
 def test_forecasts_beat_standing_still_and_use_only_the_past(spark, sample_dir, tmp_path):
@@ -142,7 +142,7 @@ def strait(spark):
 def test_unusual_tracks_and_encounters_rank_first(strait, tmp_path):
     model = str(tmp_path / "model")
     learned = anomalies.learn_track_anomalies(strait, model).rows
-    for ranked in (learned, anomalies.score_track_anomalies(strait, model)):
+    for ranked in (learned, anomalies.score_anomalies(strait, model)):
         top_tracks = ranked.where("kind = 'track' AND rank_no <= 3")
         assert values(top_tracks, "mmsi") == [(96,), (97,), (98,)]
         met = values(ranked.where("kind = 'encounter'"), "rank_no", "least(mmsi, other_mmsi)")
