@@ -88,17 +88,10 @@ class MessageStore:
 def append_new_logs(spark: SparkSession, source: Source, store: str) -> Outcome:
     """Decode the log files that the store has not loaded yet, wherever their names sort."""
     target = MessageStore(spark, store)
-    from_table = is_table(spark, source)
-    lines = logs.read_logs(spark, source) if from_table else None
-    present = lines.select("file").distinct() if from_table else logs.list_logs(spark, source)
-    new_files = materialize(present.join(target.loaded_files(), "file", "left_anti"))
-    figures = {"n_new_files": new_files.count()}
-    if figures["n_new_files"]:
-        if from_table:
-            lines = join_lookup(lines, new_files, ["file"], ["line_no"], "left_semi")
-        else:
-            paths = [escape_glob(row.path) for row in new_files.select("path").collect()]
-            lines = logs.scan_stamped_logs(spark, paths)
+    find_new = _new_in_table if is_table(spark, source) else _new_in_folder
+    n_files, lines = find_new(spark, source, target.loaded_files())
+    figures = {"n_new_files": n_files}
+    if n_files:
         figures["run_no"] = target.load(lines)
     return Outcome(target.inventory(), figures)
 
@@ -119,3 +112,19 @@ def upsert_vessel_register(
     all_claims = claims.read(touched).join(new_claims, "mmsi", "left_semi")
     register.upsert(identities.vessel_register(all_claims))
     return Outcome(register.read())
+
+
+def _new_in_table(spark: SparkSession, table: Source, loaded: DataFrame) -> tuple[int, DataFrame]:
+    """The number and lines of the files not loaded. The scan skips rows outside their range."""
+    lines = logs.read_logs(spark, table)
+    new = materialize(lines.select("file").distinct().join(loaded, "file", "left_anti"))
+    n_files, first, last = new.selectExpr("count(*)", "min(file)", "max(file)").first()
+    in_range = lines.where(lines.file.between(first, last))
+    return n_files, join_lookup(in_range, new, ["file"], ["line_no"], "left_semi")
+
+
+def _new_in_folder(spark: SparkSession, folder: str, loaded: DataFrame) -> tuple[int, DataFrame]:
+    """The number and lines of the files not loaded. No other file is opened."""
+    new = logs.list_logs(spark, folder).join(loaded, "file", "left_anti")
+    paths = [escape_glob(row.path) for row in new.select("path").collect()]
+    return len(paths), logs.scan_stamped_logs(spark, paths)

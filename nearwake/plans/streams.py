@@ -1,63 +1,58 @@
-"""The final table of each streaming job, after a stored feed is replayed with a restart."""
+"""The final table of each streaming job, after a stored feed is replayed through it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.jobs.detection import LiveEncounters
-from nearwake.operators.archive import in_arrival_order
 from nearwake.plans import inputs
 from nearwake.streaming import encounters, reports, silence, traffic
-from nearwake.streaming.replay import replay
+from nearwake.streaming.replay import replay_logs, replay_reports
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position reports decoded from log files as they arrive."""
-    deliveries = in_arrival_order(inputs.log_lines(spark, data_dir))
-    output = replay(deliveries, reports.stream_ingest, format="parquet")
+    output = replay_logs(spark, inputs.table_path(data_dir, "log_lines"), reports.stream_ingest)
     return reports.ingested_reports(spark, output).read().drop("step")
 
 
 def stream_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters published from a live feed of reports."""
-    deliveries = in_arrival_order(inputs.position_reports(spark, data_dir))
-    return LiveEncounters(spark, replay(deliveries, encounters.stream_encounters)).read()
+    feed = inputs.table_path(data_dir, "position_reports")
+    return LiveEncounters(spark, replay_reports(spark, feed, encounters.stream_encounters)).read()
 
 
 def stream_distinct_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broadcast of the live feed once, without echoes and redelivered files."""
-    deliveries = in_arrival_order(inputs.position_reports(spark, data_dir))
-    output = replay(deliveries, reports.stream_distinct_broadcasts)
+    feed = inputs.table_path(data_dir, "position_reports")
+    output = replay_reports(spark, feed, reports.stream_distinct_broadcasts)
     return reports.distinct_broadcasts(spark, output).read().drop("batch_start_s")
 
 
 def stream_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and vessels per region over half an hour, every five minutes."""
-    deliveries = in_arrival_order(inputs.position_reports(spark, data_dir))
-    output = replay(deliveries, traffic.stream_region_traffic)
+    feed = inputs.table_path(data_dir, "position_reports")
+    output = replay_reports(spark, feed, traffic.stream_region_traffic)
     return traffic.region_traffic(spark, output).read().drop("batch_start_s")
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's last known position."""
-    deliveries = in_arrival_order(inputs.position_reports(spark, data_dir))
-    output = replay(deliveries, reports.stream_latest_positions)
+    feed = inputs.table_path(data_dir, "position_reports")
+    output = replay_reports(spark, feed, reports.stream_latest_positions)
     return reports.latest_positions(spark, output).read()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for moving vessels that went unheard for ten minutes, closed if they returned."""
-    deliveries = in_arrival_order(inputs.position_reports(spark, data_dir))
-    output = replay(deliveries, silence.stream_silence_alerts)
+    feed = inputs.table_path(data_dir, "position_reports")
+    output = replay_reports(spark, feed, silence.stream_silence_alerts)
     return silence.silence_alerts(spark, output).read().drop("resumed_day_s")
 
 
 def stream_watched_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """From live raw logs, the episodes in which a watched vessel is close to another."""
-    output = replay(
-        in_arrival_order(inputs.log_lines(spark, data_dir)),
-        encounters.stream_watched_encounters,
-        requests=inputs.track_requests(spark, data_dir),
-        format="parquet",
-    )
+    logs = inputs.table_path(data_dir, "log_lines")
+    requests = inputs.track_requests(spark, data_dir)
+    output = replay_logs(spark, logs, encounters.stream_watched_encounters, requests=requests)
     return encounters.watched_episodes(spark, output).read().drop("end_day_s")

@@ -49,7 +49,8 @@ def stream_encounters(
     """
     store = LiveEncounters(spark, output)
     usable = reports.filter_usable(report_stream(spark, source, files_per_step))
-    return run_steps(usable, lambda delivery, _: store.add(delivery), checkpoint, follow)
+    needed = usable.drop("msg_type", "cog", "nav_status")
+    return run_steps(needed, lambda delivery, _: store.add(delivery), checkpoint, follow)
 
 
 def windowed_encounters(

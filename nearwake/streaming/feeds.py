@@ -35,7 +35,10 @@ def checkpointed(stream: DataFrame, checkpoint: str, follow: bool) -> DataStream
 def run_steps(
     stream: DataFrame, step: Step, checkpoint: str, follow: bool, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Start calling ``step`` with each micro-batch and its number."""
+    """Start calling ``step`` with each micro-batch and its number.
+
+    Filter and narrow the stream beforehand: what a step does is not pushed down to the files.
+    """
     writer = checkpointed(stream, checkpoint, follow).outputMode(output_mode)
     return writer.foreachBatch(step).start()
 

@@ -1,25 +1,51 @@
-"""Running a streaming job over a stored table, to backfill its output or rehearse a restart."""
+"""Running a streaming job over a stored table, to backfill its output or rehearse a restart.
+
+Each function takes one of this package's jobs and returns the scratch folder of its output.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nearwake.operators.archive import in_arrival_order
+from nearwake.sources.logs import read_logs
+from nearwake.sources.tables import read_reports
 from nearwake.workspace import scratch_path
 
+Job = Callable[..., StreamingQuery]
 
-def replay(deliveries: Iterable[DataFrame], job: Callable[..., StreamingQuery], **options) -> str:
-    """Feed deliveries to a streaming ``job`` of this package, and return its output folder.
 
-    The job takes each delivery in one step, stops, and starts again from its checkpoint.
-    """
-    deliveries = list(deliveries)
+def replay(deliveries: Sequence[DataFrame], job: Job, **options) -> str:
+    """Hand over deliveries one by one. After each, the job restarts from its checkpoint."""
     spark = deliveries[0].sparkSession
-    folder = scratch_path(spark, "replay")
-    inbox, output, checkpoint = (f"{folder}/{name}" for name in ("inbox", "output", "checkpoint"))
+    inbox, output, checkpoint = _folders(spark)
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
         job(spark, inbox, output, checkpoint, files_per_step=None, **options).awaitTermination()
     return output
+
+
+def replay_reports(spark: SparkSession, table: str, job: Job, n_steps: int = 2) -> str:
+    """Stream a table of reports where it lies. A single file is cut into deliveries first."""
+    reports = read_reports(spark, table)
+    n_files = len(reports.inputFiles())
+    if n_files <= 1:
+        return replay(in_arrival_order(reports, n_steps), job)
+    _, output, checkpoint = _folders(spark)
+    job(spark, table, output, checkpoint, math.ceil(n_files / n_steps)).awaitTermination()
+    return output
+
+
+def replay_logs(spark: SparkSession, table: str, job: Job, n_steps: int = 2, **options) -> str:
+    """Stream a table of lines, regrouped into deliveries since it may scatter a log's lines."""
+    deliveries = in_arrival_order(read_logs(spark, table), n_steps)
+    return replay(deliveries, job, format="parquet", **options)
+
+
+def _folders(spark: SparkSession) -> list[str]:
+    parent = scratch_path(spark, "replay")
+    return [f"{parent}/{name}" for name in ("inbox", "output", "checkpoint")]

@@ -17,6 +17,7 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.reports import filter_fix_reports
 from nearwake.sources.store import PartitionedTable
 from nearwake.streaming.feeds import FILES_PER_STEP, report_stream, run_steps
+from nearwake.workspace import cached
 
 SILENCE_S = 600
 # The value of resumed_day_s while a vessel has not been heard again.
@@ -52,25 +53,27 @@ def stream_silence_alerts(
     alerts = silence_alerts(spark, output)
 
     def update(heard: DataFrame, _: int) -> None:
-        earliest_s = heard.selectExpr("min(rx_s)").first()[0]
-        if earliest_s is None:
-            return
-
-        def affected_days() -> list[int]:
-            return [day for day in spells.partitions() if day > earliest_s - clock.DAY_S]
-
-        spells.recover()
-        days = affected_days()
-        known = spells.read(days).drop("resumed_s", "resumed_day_s")
-        spells.rewrite(_merge(known.unionByName(_short_spells(heard, silence_s)), silence_s), days)
+        with cached(_short_spells(heard, silence_s)) as new:
+            earliest_s = new.selectExpr("min(start_s)").first()[0]
+            if earliest_s is None:
+                return
+            spells.recover()
+            days = _days_from(spells, earliest_s)
+            known = spells.read(days).drop("resumed_s", "resumed_day_s")
+            spells.rewrite(_merge(known.unionByName(new), silence_s), days)
 
         now_s = spells.read([NOT_RESUMED]).selectExpr("max(last_s)").first()[0]
         silent = f"sog > 0 AND coalesce(resumed_s, {now_s}) - last_s > {silence_s}"
-        days = affected_days()
+        days = _days_from(spells, earliest_s)
         alerts.replace(spells.read(days).where(silent), days)
 
     fixes = filter_fix_reports(report_stream(spark, source, files_per_step))
-    return run_steps(fixes, update, checkpoint, follow)
+    needed = fixes.select("mmsi", "rx_s", "lat", "lon", "sog", "file", "line_no")
+    return run_steps(needed, update, checkpoint, follow)
+
+
+def _days_from(spells: PartitionedTable, time_s: int) -> list[int]:
+    return [day for day in spells.partitions() if day > time_s - clock.DAY_S]
 
 
 def _short_spells(heard: DataFrame, silence_s: int) -> DataFrame:

@@ -42,16 +42,17 @@ def stream_region_traffic(
     windows = region_traffic(spark, output)
 
     def count(delivery: DataFrame, step_no: int) -> None:
-        touched = partition_values(delivery, "batch_start_s")
+        with cached(_count_slots(delivery)) as new_slots:
+            slots.replace(new_slots.selectExpr("*", f"{step_no}L AS step"))
+            touched = partition_values(new_slots, "batch_start_s")
         if touched:
-            slots.replace(_count_slots(delivery).selectExpr("*", f"{step_no}L AS step"))
             starts = _with_neighbours(touched, -clock.BATCH_S)
             counted = _count_windows(slots.read(_with_neighbours(starts, clock.BATCH_S)))
             windows.replace(counted.where(f"batch_start_s IN ({', '.join(map(str, starts))})"))
 
     valid = reports.filter_valid_positions(report_stream(spark, source, files_per_step))
-    timed = reports.assign_batches(reports.filter_timed(valid), time="rx_s")
-    return run_steps(timed, count, checkpoint, follow)
+    timed = reports.assign_region(reports.filter_timed(valid))
+    return run_steps(timed.select("rx_s", "region", "mmsi", "sog"), count, checkpoint, follow)
 
 
 def _with_neighbours(batches: Collection[int], shift_s: int) -> set[int]:
@@ -60,11 +61,11 @@ def _with_neighbours(batches: Collection[int], shift_s: int) -> set[int]:
 
 def _count_slots(delivery: DataFrame) -> DataFrame:
     return aggregate(
-        reports.assign_region(delivery).withColumn("slot_s", clock.period_start("rx_s", SLIDE_S)),
-        ["batch_start_s", "slot_s", "region", "mmsi"],
+        delivery.withColumn("slot_s", clock.period_start("rx_s", SLIDE_S)),
+        ["slot_s", "region", "mmsi"],
         "count(*) AS n_reports",
         "count_if(sog > 0) AS n_moving",
-    )
+    ).transform(reports.assign_batches, time="slot_s")
 
 
 def _count_windows(slots: DataFrame) -> DataFrame:

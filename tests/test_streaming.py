@@ -11,6 +11,7 @@ from nearwake.plans import inputs
 from nearwake.plans.statements import statement
 from nearwake.sources.store import PartitionedTable
 from nearwake.streaming import encounters, reports, silence, traffic
+from nearwake.streaming.replay import replay_reports
 from tests.builders import T0, frame, moving_line, report, report_frame, values, write_logs
 from tests.comparing import assert_same_rows, run_sql
 
@@ -64,6 +65,14 @@ def test_disorder_and_a_repeated_step_change_nothing(spark, awkward_dir, tmp_pat
     assert_same_rows(stream.table().select(expected.column_names).toArrow(), expected)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    table = str(tmp_path / "reports")
+    inputs.position_reports(spark, awkward_dir).repartition(4, "line_no").write.parquet(table)
+    output = replay_reports(spark, table, traffic.stream_region_traffic)
+    counted = traffic.region_traffic(spark, output).read().drop("batch_start_s")
+    assert_same_rows(counted.toArrow(), run_sql(statement("stream_region_traffic"), awkward_dir))
+
+
 def test_text_logs_are_ingested_a_few_files_at_a_time(spark, tmp_path):
     stream = Stream(spark, tmp_path, reports.stream_ingest, files_per_step=2)
     unstamped = moving_line(T0, 2).removeprefix(str(T0))
