@@ -20,6 +20,7 @@ HEADER_BITS = 38
 ALPHABET = "0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVW`abcdefghijklmnopqrstuvw"
 # Java tests a spelt-out class with one table lookup, which is faster than testing ranges.
 KEEPS_TO_ALPHABET = rf"payload RLIKE r'\A[{ALPHABET}]*\z'"
+N_BITS = "6L * octet_length(payload)"
 
 _TYPE_BITS = 6
 _WORD_BITS = 48
@@ -293,10 +294,10 @@ def by_type(places: dict[Field, list[int]]) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def has_length_of_type(bits: str) -> str:
-    """Whether ``bits`` is a possible length for the row's ``msg_type``."""
-    branches = [
-        f"WHEN {is_type(types)} THEN {bits} >= {least}" + (f" AND {bits} <= {most}" if most else "")
-        for types, (least, most) in PAYLOAD_BITS.items()
-    ]
-    return f"CASE {' '.join(branches)} ELSE {bits} >= {HEADER_BITS} END"
+def has_length_of_type() -> str:
+    """Whether the ``payload`` has a possible length for the row's ``msg_type``."""
+    branches = []
+    for types, (least, most) in PAYLOAD_BITS.items():
+        at_most = f" AND {N_BITS} <= {most}" if most else ""
+        branches.append(f"WHEN {is_type(types)} THEN {N_BITS} >= {least}{at_most}")
+    return f"CASE {' '.join(branches)} ELSE {N_BITS} >= {HEADER_BITS} END"

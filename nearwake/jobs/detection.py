@@ -72,16 +72,15 @@ def screen_reports(
 ) -> Outcome:
     """Check decoded reports, save the usable ones by batch, and quarantine the others.
 
-    The tables are ``kept`` and ``quarantine`` under ``output``.
+    Both tables are written in one pass, as ``part=kept`` and ``part=quarantine`` under ``output``.
     """
     found = spark.read.parquet(source) if isinstance(source, str) else source
     schemas.require_schema(found, schemas.REPORTS)
-    with cached(reports.screen_reports(found)) as screened:
-        usable, others = screened.where("verdict = 'kept'"), screened.where("verdict != 'kept'")
-        kept = write_table(usable, f"{output}/kept", mode, "batch_start_s")
-        quarantined = write_table(others, f"{output}/quarantine", mode, "verdict")
+    part = "IF(verdict = 'kept', 'kept', 'quarantine') AS part"
+    screened = reports.screen_reports(found).selectExpr("*", part)
+    saved = write_table(screened, output, mode, ["part", "batch_start_s"])
     columns = ["file", "line_no", "mmsi", "n_copies", "verdict", "minute_s", "batch_start_s"]
-    return Outcome(kept.unionByName(quarantined).selectExpr(*columns, "region"))
+    return Outcome(saved.selectExpr(*columns, "region"))
 
 
 class Backfill:
@@ -95,11 +94,15 @@ class Backfill:
         self._spark = spark
         self._encounters = encounter_table(spark, f"{path}/encounters")
         self._record = PartitionedTable(
-            spark, f"{path}/finished_batches", "batch_start_s bigint, run_no int", ["run_no"]
+            spark,
+            f"{path}/finished_batches",
+            "batch_start_s bigint, run_no int, first_batch_s bigint",
+            ["run_no", "first_batch_s"],
+            "as_is",
         )
 
     def finished_batches(self) -> DataFrame:
-        return self._record.read()
+        return self._record.read().drop("first_batch_s")
 
     def encounters(self) -> DataFrame:
         """The encounters of finished batches, with the ``run_no`` that wrote each."""
@@ -116,8 +119,9 @@ class Backfill:
     def finish(self, found: DataFrame, batches: Collection[int], run_no: int) -> None:
         """Save the encounters ``found`` in ``batches``, and then record those as finished."""
         self._encounters.replace(found, batches)
+        commit = self._spark.sql(f"SELECT {run_no} AS run_no, {min(batches)}L AS first_batch_s")
         each_batch = f"explode(array({', '.join(f'{start}L' for start in batches)}))"
-        self._record.append(self._spark.sql(f"SELECT {each_batch} batch_start_s, {run_no} run_no"))
+        self._record.replace(commit.selectExpr("*", f"{each_batch} AS batch_start_s"))
 
 
 def backfill_encounters(

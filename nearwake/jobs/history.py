@@ -30,7 +30,7 @@ def import_flag_files(
     with cached(records.parse_records(lines)) as parsed:
         typed = parsed.where("parsed").selectExpr(*place, *records.RECORD_VALUES)
         unreadable = parsed.where("NOT parsed").selectExpr(*place, "line")
-        imported = write_table(typed, f"{output}/encounters", mode, "batch_label")
+        imported = write_table(typed, f"{output}/encounters", mode, ["batch_label"])
         quarantined = write_table(unreadable, f"{output}/quarantine", mode)
     return Outcome(imported, {"n_quarantined": quarantined.count()})
 
@@ -64,7 +64,7 @@ def repair_saved_encounters(
         sound = assessed.where("verdict = 'ok'").drop("verdict").orderBy("batch_start_s")
         faulty = assessed.where("verdict != 'ok'")
         repaired = write_table(sound, f"{output}/encounters", mode)
-        quarantined = write_table(faulty, f"{output}/quarantine", mode, "verdict")
+        quarantined = write_table(faulty, f"{output}/quarantine", mode, ["verdict"])
     return Outcome(repaired.withColumn("verdict", F.lit("ok")).unionByName(quarantined))
 
 

@@ -80,14 +80,19 @@ def _k_means(points: DataFrame, n_centres: int) -> list[Position]:
 def _nearest(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Add ``centre_no`` from 1, the ``centre`` itself and the distance ``centre_m`` to it."""
     table = f"array({', '.join(f'struct({lat}D AS lat, {lon}D AS lon)' for lat, lon in centres)})"
-    haversine = (
-        "pow(sin(radians(c.lat - lat) / 2), 2) "
-        "+ cos(radians(lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - lon) / 2), 2)"
-    )
-    ranked = f"transform({table}, (c, i) -> struct({haversine} AS far, i + 1 AS centre_no))"
-    chosen = points.withColumn("centre_no", F.expr(f"array_min({ranked}).centre_no"))
+    chords = f"array({', '.join(_squared_chord(*centre) for centre in centres)}) AS chords"
+    nearest = "CAST(array_position(chords, array_min(chords)) AS INT) AS centre_no"
+    measured = points.withColumns(geo.unit_vector()).selectExpr("*", chords)
+    chosen = measured.selectExpr(*points.columns, nearest)
     return (
         evaluate_once(chosen, "centre_no")
         .withColumn("centre", F.expr(f"element_at({table}, centre_no)"))
         .withColumn("centre_m", geo.distance_m("lat", "lon", "centre.lat", "centre.lon"))
     )
+
+
+def _squared_chord(lat: float, lon: float) -> str:
+    """From a row's unit vector to a position; it rises with the great-circle distance."""
+    north, east = math.radians(lat), math.radians(lon)
+    x, y, z = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+    return f"pow(x - {x}D, 2) + pow(y - {y}D, 2) + pow(z - {z}D, 2)"

@@ -4,7 +4,8 @@ In each pass nodes get a fresh pseudo-random priority, and every node is merged
 neighbour. This removes a constant share of the nodes on average, whatever the shape of the graph,
 so even long chains need only logarithmically many passes. Before that, each task replaces every
 chunk of its edges by stars, which finishes the components that lie within a chunk at once and
-leaves a hub with one edge per chunk.
+leaves a hub with one edge per chunk. The first pass alone takes the nodes themselves as priorities,
+so that a graph which it finishes is already named by least nodes.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ def connected_components(
         edges = _contract(stars, merged, scope)
 
     labels = merges.pop()
+    if not merges:
+        return labels.selectExpr(*node, "target AS component")
     for earlier in reversed(merges):
         later = labels.selectExpr(*scope, "node AS target", "target AS final")
         followed = join_lookup(earlier, later, [*scope, "target"], ["node"], "left")
@@ -77,8 +80,9 @@ def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
         if held is not None:
             yield link(held)
 
+    priority = f"xxhash64({seed}, {{}})" if seed else "{}"
     prioritised = edges.hint("rebalance", *(scope or ["a"])).selectExpr(
-        "*", *(f"xxhash64({seed}, {end}) AS priority_{end}" for end in "ab")
+        "*", *(f"{priority.format(end)} AS priority_{end}" for end in "ab")
     )
     linked = edges.selectExpr(*scope, *(f"0L AS {name}" for name in ("priority", "node", "centre")))
     return prioritised.mapInPandas(link_chunks, linked.schema)

@@ -101,7 +101,8 @@ def contact_tracing(encounters: DataFrame, sources: DataFrame) -> DataFrame:
     """The earliest batch in which a chain of meetings leads to each vessel from a source.
 
     Every hop lies in a later batch than the one before. ``sources`` has an ``mmsi`` column. Only
-    vessels whose time has just improved pass it on, until there are none.
+    vessels whose time has just improved pass it on, until there are none, and meetings before the
+    earliest of them are no longer joined.
     """
     contacts = _both_ways(meetings(encounters))
     own = contacts.selectExpr("mmsi", "mmsi AS partner").distinct()
@@ -116,10 +117,13 @@ def contact_tracing(encounters: DataFrame, sources: DataFrame) -> DataFrame:
         "struct(batch_start_s AS reached_s, mmsi AS via_mmsi, "
         f"route.reached_s = {_BEFORE_ALL} AS from_source)"
     )
-    while True:
+    earliest_s = _BEFORE_ALL
+    while earliest_s is not None:
         for _ in range(STEPS_PER_PLAN):
-            offers = network.join(state).where(
-                "mmsi = partner OR improved AND batch_start_s > route.reached_s"
+            offers = (
+                network.join(state)
+                .where(f"mmsi = partner OR batch_start_s > {earliest_s}")
+                .where("mmsi = partner OR improved AND batch_start_s > route.reached_s")
             )
             state = aggregate(
                 offers,
@@ -130,8 +134,8 @@ def contact_tracing(encounters: DataFrame, sources: DataFrame) -> DataFrame:
                 "partner AS mmsi", "best AS route", "NOT best.reached_s <=> known_s AS improved"
             )
         state = materialize(state)
-        if state.where("improved").isEmpty():
-            return state.selectExpr("mmsi", "route.*").where(f"reached_s > {_BEFORE_ALL}")
+        earliest_s = state.where("improved").selectExpr("min(route.reached_s)").first()[0]
+    return state.selectExpr("mmsi", "route.*").where(f"reached_s > {_BEFORE_ALL}")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

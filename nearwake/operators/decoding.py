@@ -30,7 +30,7 @@ def decode_messages(
     """Keep the ``ok`` sentences of the given types, and add ``mmsi`` and the named fields.
 
     A field is null where the row's type lacks it, and left out if all the types do. Values that
-    mean "unknown" stay as they are sent. Only the characters that the fields span are read.
+    mean "unknown" stay as they are sent. Only the part of a payload that is wanted is unpacked.
     """
     accepted = _classified_once(sentences).where(f"status = 'ok' AND {payload.is_type(types)}")
     return _decode(accepted, fields, types)
@@ -96,7 +96,7 @@ def decode_voyage_messages(lines: DataFrame) -> DataFrame:
     )
     voyages = evaluate_once(joined, "payload", "msg_type").where(
         f"msg_type = {payload.VOYAGE_TYPE} AND {payload.KEEPS_TO_ALPHABET} "
-        f"AND {payload.has_length_of_type('6L * octet_length(payload)')}"
+        f"AND {payload.has_length_of_type()}"
     )
     layout = payload.VOYAGE_LAYOUT
     places = [(field, [payload.VOYAGE_TYPE]) for field in layout.values()]
@@ -128,6 +128,7 @@ def _decode(sentences: DataFrame, fields: Sequence[str], types: Sequence[int]) -
 
 
 def _with_words(rows: DataFrame, places: Sequence[tuple[payload.Field, list[int]]]) -> DataFrame:
-    for step in payload.unpacking_steps([(payload.MMSI, payload.MESSAGE_TYPES), *places]):
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return evaluate_once(rows, *step)
+    steps = payload.unpacking_steps([(payload.MMSI, payload.MESSAGE_TYPES), *places])
+    for words in steps:
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in words.items()})
+    return evaluate_once(rows, *steps[-1])

@@ -16,6 +16,18 @@ from nearwake.operators.ordered import last_known, over_blocks
 LINES_PER_BLOCK = 50_000
 _UNUSABLE_TIME = -1
 
+# The status, reason and test of each fault. A line is rejected for the first that it has.
+_FAULTS = [
+    ("malformed", "empty_line", "line = ''"),
+    ("malformed", "few_fields", "fill IS NULL AND regexp_count(line, ',') < 6"),
+    ("malformed", "empty_field", "fill IS NULL OR startswith(line, ',')"),
+    ("nonzero_fill", "nonzero_fill", "fill != '0'"),
+    ("bad_payload", "bad_character", f"NOT {payload.KEEPS_TO_ALPHABET}"),
+    ("bad_payload", "short_header", f"{payload.N_BITS} < {payload.HEADER_BITS}"),
+    ("bad_payload", "unknown_type", f"msg_type < 1 OR msg_type > {payload.MESSAGE_TYPES[-1]}"),
+    ("bad_payload", "wrong_length", f"NOT {payload.has_length_of_type()}"),
+]
+
 
 def with_line_block(lines: DataFrame) -> DataFrame:
     """Add ``line_block``, which cuts a file of any length into pieces that fit a task."""
@@ -52,28 +64,13 @@ def classify_sentences(sentences: DataFrame) -> DataFrame:
     The status is the first that applies of ``malformed``, ``nonzero_fill``, ``bad_payload`` and
     ``ok``. Checksums are not verified and fragments are not joined.
     """
-    bits = "6L * octet_length(payload)"
-    malformed = "fill IS NULL OR startswith(line, ',')"
-    payload_faults = {
-        "bad_character": f"NOT {payload.KEEPS_TO_ALPHABET}",
-        "short_header": f"{bits} < {payload.HEADER_BITS}",
-        "unknown_type": f"msg_type < 1 OR msg_type > {payload.MESSAGE_TYPES[-1]}",
-        "wrong_length": f"NOT {payload.has_length_of_type(bits)}",
-    }
-    first_fault = " ".join(f"WHEN {test} THEN '{name}'" for name, test in payload_faults.items())
-    status = f"""
-        CASE WHEN {malformed} THEN 'malformed'
-             WHEN fill != '0' THEN 'nonzero_fill'
-             WHEN {" OR ".join(payload_faults.values())} THEN 'bad_payload'
-             ELSE 'ok' END"""
-    reason = f"""
-        CASE WHEN line = '' THEN 'empty_line'
-             WHEN fill IS NULL AND regexp_count(line, ',') < 6 THEN 'few_fields'
-             WHEN {malformed} THEN 'empty_field'
-             WHEN fill != '0' THEN 'nonzero_fill'
-             {first_fault} END"""
-    typed = sentences.withColumn("msg_type", F.expr(payload.sextet(0)))
-    return typed.selectExpr("*", f"{status} AS status", f"{reason} AS reason")
+    first_fault = " ".join(f"WHEN {test} THEN '{reason}'" for _, reason, test in _FAULTS)
+    status_of = ", ".join(f"'{reason}', '{status}'" for status, reason, _ in _FAULTS)
+    return (
+        sentences.withColumn("msg_type", F.expr(payload.sextet(0)))
+        .selectExpr("*", f"CASE {first_fault} END AS reason")
+        .selectExpr("*", f"coalesce(map({status_of})[reason], 'ok') AS status")
+    )
 
 
 def normalize_receive_time(rows: DataFrame, stamp: str = "stamp") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.functions.clock import BATCH_S, period_start
 from nearwake.jobs import detection as jobs
-from nearwake.operators import encounters, quality, reports, shared_ids
+from nearwake.operators import blind_spots, decoding, encounters, quality, reports, shared_ids
 from nearwake.plans import inputs
 from nearwake.workspace import scratch_path
 
@@ -85,3 +85,20 @@ def interpolated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_mmsi_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters of vessels that send under a shared MMSI, after telling them apart."""
     return shared_ids.shared_mmsi_encounters(inputs.position_reports(spark, data_dir))
+
+
+def doubtful_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters that rest on a shared MMSI or a wild position."""
+    found = encounters.find_encounters(inputs.snapshots(spark, data_dir))
+    return blind_spots.doubtful_encounters(found, inputs.fixes(spark, data_dir))
+
+
+def visits_to_stopped_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving vessels close to one that lies still, which detection misses."""
+    return blind_spots.visits_to_stopped_vessels(inputs.fixes(spark, data_dir))
+
+
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and half hour, how much traffic each feed hears, and how much both may miss."""
+    logged = decoding.decode_reports(inputs.log_lines(spark, data_dir))
+    return blind_spots.feed_overlap(logged, inputs.position_reports(spark, data_dir))

@@ -1,8 +1,5 @@
 -- Long runs of slow close minutes away from harbours.
-WITH harbours AS (
-    SELECT floor(100 * lat) AS y, floor(100 * lon) AS x
-    FROM fixes WHERE sog = 0 GROUP BY y, x HAVING count(DISTINCT mmsi) >= 3
-), gaps AS (
+WITH gaps AS (
     SELECT *, minute_s - lag(minute_s) OVER (PARTITION BY mmsi1, mmsi2 ORDER BY minute_s) AS gap_s
     FROM close_pairs
     WHERE mmsi1 < mmsi2 AND sog1 < 2 AND sog2 < 2 AND NOT EXISTS (

@@ -26,7 +26,7 @@ def stream_distinct_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broadcast of the live feed once, without echoes and redelivered files."""
     feed = inputs.table_path(data_dir, "position_reports")
     output = replay_reports(spark, feed, reports.stream_distinct_broadcasts)
-    return reports.distinct_broadcasts(spark, output).read().drop("batch_start_s")
+    return reports.distinct_broadcasts(spark, output).read().drop("batch_start_s", "step")
 
 
 def stream_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

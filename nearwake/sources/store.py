@@ -1,6 +1,6 @@
 """Partitioned Parquet folders that jobs keep up to date. Any Parquet reader can use them.
 
-A table has one writer at a time, and every change to it can safely be repeated.
+A table has one writer at a time. Every change but an append can be repeated without a trace.
 """
 
 from __future__ import annotations
@@ -63,6 +63,7 @@ class PartitionedTable:
         self._files().make_folder(self._folder(partition))
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. A retry can add them twice, so readers must not mind copies."""
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:

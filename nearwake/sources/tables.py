@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
@@ -36,13 +38,12 @@ def read_requests(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def write_table(
-    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Save ``rows`` as Parquet and return a scan of the saved table."""
-    if partition_by is None:
-        writer = rows.write
-    else:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer = rows.write
+    if partition_by:
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.mode(mode).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
     return saved.select(rows.columns)

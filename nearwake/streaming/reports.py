@@ -15,7 +15,7 @@ from nearwake.streaming.feeds import FILES_PER_STEP, report_stream, run_log_step
 BROADCAST = ["mmsi", "minute_s", "msg_type", "utc_second", "lat", "lon"]
 BROADCASTS = (
     "mmsi bigint, minute_s bigint, msg_type int, utc_second int, lat double, lon double, "
-    "region int, batch_start_s bigint"
+    "region int, batch_start_s bigint, step bigint"
 )
 LATEST_POSITIONS = (
     "mmsi bigint, rx_s bigint, lat double, lon double, sog double, region int, first_rx_s bigint"
@@ -50,7 +50,7 @@ def stream_ingest(
 
 def distinct_broadcasts(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that :func:`stream_distinct_broadcasts` keeps."""
-    return PartitionedTable(spark, output, BROADCASTS, ["batch_start_s"])
+    return PartitionedTable(spark, output, BROADCASTS, ["batch_start_s", "step"])
 
 
 def stream_distinct_broadcasts(
@@ -63,13 +63,15 @@ def stream_distinct_broadcasts(
 ) -> StreamingQuery:
     """Append each valid, timed broadcast to a table once, however late its copies come.
 
-    The table is its own memory: a step adds what the batches it touches do not hold yet.
+    The table is its own memory: a step adds what earlier steps have not put in the batches that it
+    touches. It does so in folders of its own, which a retry replaces.
     """
     table = distinct_broadcasts(spark, output)
 
-    def pass_on_new(heard: DataFrame, _: int) -> None:
-        known = table.read(partition_values(heard, "batch_start_s"))
-        table.append(reports.assign_region(heard.distinct().join(known, BROADCAST, "left_anti")))
+    def pass_on_new(heard: DataFrame, step_no: int) -> None:
+        known = table.read(partition_values(heard, "batch_start_s")).where(f"step < {step_no}")
+        new = heard.distinct().join(known, BROADCAST, "left_anti")
+        table.replace(reports.assign_region(new).selectExpr("*", f"{step_no}L AS step"))
 
     valid = reports.filter_valid_positions(report_stream(spark, source, files_per_step))
     timed = reports.assign_batches(reports.bucket_minute(reports.filter_timed(valid)))

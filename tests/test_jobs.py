@@ -73,7 +73,7 @@ def test_a_backfill_resumes_and_hides_unfinished_batches(spark, tmp_path):
     assert detection.backfill_encounters(spark, feed, store, 2).figures["n_remaining"] == 2
     finished = data_files(tmp_path)
 
-    with stopping_before("append", "finished_batches"):
+    with stopping_before("replace", "finished_batches"):
         detection.backfill_encounters(spark, feed, store)
     assert detection.Backfill(spark, store).encounters().count() == 2
 
@@ -113,13 +113,12 @@ def test_snapshots_are_saved_by_minute_and_region(spark, awkward_dir, tmp_path):
 def test_screening_checks_the_schema_and_splits_the_reports(spark, tmp_path):
     feed = report_frame(spark, [report(1, 1, T0), report(2, None, T0), report(3, 1, T0, sog=0)])
     with pytest.raises(schemas.SchemaMismatch):
-        detection.screen_reports(spark, feed.drop("sog"), str(tmp_path))
-    detection.screen_reports(spark, feed, str(tmp_path))
-    assert {path.rpartition("/")[0] for path in data_files(tmp_path)} == {
-        f"kept/batch_start_s={T0}",
-        "quarantine/verdict=no_mmsi",
-        "quarantine/verdict=not_moving",
-    }
+        detection.screen_reports(spark, feed.drop("sog"), f"{tmp_path}/out")
+    detection.screen_reports(spark, feed, f"{tmp_path}/out")
+    kept = spark.read.parquet(f"{tmp_path}/out/part=kept/batch_start_s={T0}")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/part=quarantine")
+    assert values(kept, "line_no", "lat") == [(1, 52)]
+    assert values(quarantine, "line_no", "verdict") == [(2, "no_mmsi"), (3, "not_moving")]
 
 
 def test_decoding_appends_readable_text_and_reports_its_rate(spark, known_logs, tmp_path):
