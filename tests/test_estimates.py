@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nearwake import schemas
 from nearwake.functions.kernels import essential_points
@@ -27,9 +28,18 @@ def busy_feed(spark):
     )
 
 
+def with_odd_rows(feed, *faults: tuple[str, object]):
+    """Add a flood of rows that must not count: invalid ones, and ones with the given faults."""
+    flood = feed.where("mmsi = 2")
+    for name, value in [("mmsi", None), ("lat", 91), ("lat", None), ("lon", 0), *faults]:
+        feed = feed.union(flood.withColumn(name, F.lit(value)))
+    return feed
+
+
 def test_vessel_counts_are_within_five_percent(busy_feed):
     feed = busy_feed.toPandas()
-    estimates = traffic.approx_vessel_counts(traffic.sketch_vessels(busy_feed)).collect()
+    sketches = traffic.sketch_vessels(with_odd_rows(busy_feed, ("rx_s", None)))
+    estimates = traffic.approx_vessel_counts(sketches).collect()
     assert len(estimates) == 3 * 2 + 3 + 2 + 1
     for row in estimates:
         group = feed[feed.true_region == row.region] if "region" in row.level else feed
@@ -41,7 +51,8 @@ def test_vessel_counts_are_within_five_percent(busy_feed):
 
 def test_speed_quantiles_are_within_half_a_percent_in_rank(busy_feed):
     groups = busy_feed.toPandas().groupby(["true_region", "msg_type"]).sog
-    estimates = traffic.approx_speed_quantiles(busy_feed).collect()
+    feed = with_odd_rows(busy_feed, ("sog", 0), ("sog", 102.3), ("sog", None), ("msg_type", 9))
+    estimates = traffic.approx_speed_quantiles(feed).collect()
     assert len(estimates) == len(groups)
     for row in estimates:
         speeds = groups.get_group((row.region, {"A": 1, "B": 18}[row.ais_class]))
@@ -53,7 +64,7 @@ def test_speed_quantiles_are_within_half_a_percent_in_rank(busy_feed):
 
 def test_senders_above_two_percent_are_found_and_none_below_one(busy_feed):
     counts = busy_feed.toPandas().groupby(["true_region", "mmsi"]).size()
-    found = traffic.approx_heavy_senders(busy_feed).collect()
+    found = traffic.approx_heavy_senders(with_odd_rows(busy_feed)).collect()
     assert sorted(row[:2] for row in found) == [(r, m) for r in (1019, 1119, 1219) for m in (1, 2)]
     for region, mmsi, region_reports, estimate in found:
         assert region_reports == counts[region].sum()

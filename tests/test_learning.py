@@ -10,9 +10,9 @@ import pytest
 
 from nearwake import schemas
 from nearwake.learning import anomalies, centres, fishing, forecast, lanes, repeats
-from nearwake.operators.reports import assign_region
+from nearwake.operators.reports import assign_region, fix_per_second
 from nearwake.plans import inputs
-from tests.builders import METRE, T0, frame, haversine, meeting, values
+from tests.builders import METRE, T0, frame, haversine, meeting, report, report_frame, values
 
 SNAPSHOTS = "minute_s bigint, mmsi bigint, lat double, lon double, sog double, cog double"
 
@@ -84,6 +84,34 @@ def test_fishing_is_recognised_without_a_vessels_own_labels(spark, sample_dir, t
         assert scores == pytest.approx(list(scored.loc[fisher].score))
 
 
+def test_a_vessel_without_a_status_is_scored_by_how_it_moves(spark, tmp_path):
+    rows = []
+    for mmsi in range(44):
+        fishes = mmsi % 2
+        status = None if mmsi >= 40 else 7 * fishes
+        for n in range(8):
+            motion = {"sog": 3 + n % 2, "cog": 130 * n % 360} if fishes else {"sog": 12, "cog": 90}
+            if n == 3:
+                motion = {"sog": 102.3, "cog": None}
+            rows.append(report(len(rows), mmsi, T0 + 60 * n, nav_status=status, **motion))
+    too_few = [report(1000 + n, 50, T0 + n % 4) for n in range(9)] + [report(2000, None, T0)]
+    fixes = fix_per_second(report_frame(spark, rows + rows[:20] + too_few), ["cog", "nav_status"])
+    scored = fishing.learn_fishing_activity(fixes, str(tmp_path)).rows
+    assert values(scored, "mmsi", "n_fixes", "label", "round(score)") == [
+        (mmsi, 8, None if mmsi >= 40 else mmsi % 2, mmsi % 2) for mmsi in range(44)
+    ]
+
+
+def test_pairs_that_still_meet_outscore_pairs_that_met_more_often_long_ago(spark, tmp_path):
+    regular = [meeting(48 * day, n, n + 100) for n in range(20) for day in range(n % 2, 14, 2)]
+    former = [meeting(batch_no, n + 100, n) for n in range(20, 40) for batch_no in range(n)]
+    odd = [meeting(9000, 7, 7), meeting(0, 100, 0, lat=None), *regular[:9]]
+    saved = frame(spark, regular + former + odd, schemas.ENCOUNTERS)
+    outcome = repeats.learn_repeat_encounters(saved, str(tmp_path / "model"))
+    assert values(outcome.rows, "mmsi1", "met_again") == [(n, int(n < 20)) for n in range(40)]
+    assert outcome.figures == {"area_under_roc": 1, "baseline_area_under_roc": 0}
+
+
 def test_repeats_are_predicted_without_seeing_the_future(spark, sample_dir, tmp_path):
     saved = inputs.saved_encounters(spark, sample_dir)
     outcome = repeats.learn_repeat_encounters(saved, str(tmp_path / "a"))
@@ -128,6 +156,16 @@ def test_forecasts_beat_standing_still_and_use_only_the_past(spark, sample_dir,
     np.testing.assert_allclose(both.filter(regex="pred_.*_x"), both.filter(regex="pred_.*_y"))
 
 
+def test_forecasts_learn_that_reported_speeds_are_too_high(spark, tmp_path):
+    true = [row for n in range(8) for row in voyage(n, 0, 60, 179.9, [45 * n] * 40)]
+    rows = [(*row[:4], 1.25 * row[4], row[5]) for row in true]
+    rows += [(T0 + 60 * minute, 9, 89.9999, 1, 102.3, None) for minute in (30, 35)]
+    snapshots, model = frame(spark, rows, SNAPSHOTS), str(tmp_path / "model")
+    errors = values(forecast.learn_position_forecast(snapshots, model, 1200).rows, "error_m")
+    assert len(errors) == 8 * 16 + 1
+    assert errors[-1][0] < 10  # Dead reckoning alone would overshoot by 463 m.
+
+
 @pytest.fixture(scope="module")
 def strait(spark):
     """Twenty vessels sail east; 98 sails against them, and 96 and 97 drift side by side."""
