@@ -62,12 +62,6 @@ class FileSystem:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"could not make {path}")
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Make a new folder in ``parent`` that is removed when the application ends."""
-        folder = self._make_unique_folder(parent, "nearwake")
-        self._system.deleteOnExit(self._path(folder))
-        return folder
-
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder in ``parent``, hidden from readers, and remove it afterwards."""
@@ -84,3 +78,17 @@ class FileSystem:
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
+
+
+class TemporaryFolder(FileSystem):
+    """A new folder in ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = self._make_unique_folder(parent, "nearwake")
+        self._made = self._path(self.path)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

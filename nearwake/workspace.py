@@ -5,12 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwake.filesystem import FileSystem
+from nearwake.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside a newly made shared folder, which goes when the application ends."""
-    shared = shared_folder(spark)
-    return f"{FileSystem(spark, shared).make_temporary_folder(shared)}/{purpose}"
+    return f"{TemporaryFolder(spark, shared_folder(spark)).path}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,10 +38,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, this also replaces the optimizer's size estimate with a real size.
     Estimates are multiplied at every join and so grow without limit in iterative jobs.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().keep(rows)
+
+
+class Scratch:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    What the job returns must not read them, so it is usually passed to :func:`materialize`.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new table in the shared folder, and return a scan of it."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with _freeing_shuffle_files(spark):
+            rows.write.parquet(f"{folder.path}/rows")
+        table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove superseded tables early. Any that :meth:`keep` did not make are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 @contextmanager
@@ -51,3 +81,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Shuffles that end in a table are never read again, but would wait for garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
