@@ -11,7 +11,6 @@ from nearwake.operators.encounters import PAIR_COLUMNS, WITH_MIRROR, both_direct
 from nearwake.operators.frames import aggregate, first_per_key
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.tracks import position_spikes, shared_mmsi_suspects
-from nearwake.workspace import materialize
 
 
 def doubtful_encounters(encounters: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def doubtful_encounters(encounters: DataFrame, fixes: DataFrame) -> DataFrame:
         CASE WHEN bool_or(shared) OVER ({WITH_MIRROR}) THEN 'shared_mmsi'
              WHEN bool_or(wild) OVER ({WITH_MIRROR}) THEN 'spike' END AS doubt"""
     return (
-        join_lookup(encounters, materialize(shared), ["mmsi1"], ["batch_start_s", "mmsi2"], "left")
+        join_lookup(encounters, shared, ["mmsi1"], ["batch_start_s", "mmsi2"], "left")
         .join(spikes.selectExpr(*place, "true AS wild").distinct(), place, "left")
         .selectExpr("batch_start_s", *PAIR_COLUMNS, doubt)
         .where("doubt IS NOT NULL")

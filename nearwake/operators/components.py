@@ -34,23 +34,27 @@ def connected_components(
     """
     node = [*scope, "node"]
     edges = edges.selectExpr(*scope, f"{left} AS a", f"{right} AS b")
-    merges = []
+    scratch, stars, merges = Scratch(), edges, []
     for seed in itertools.count():
-        stars = materialize(_stars(edges, scope, seed))
+        stars = scratch.supersede(stars, _stars(edges, scope, seed))
         choice = ("min_by(centre, priority) AS target", "min(centre) != max(centre) AS torn")
-        merged = materialize(aggregate(stars, node, *choice))
+        merged = scratch.keep(aggregate(stars, node, *choice))
         merges.append(merged)
         if merged.where("torn").isEmpty():
             break
         edges = _contract(stars, merged, scope)
+    scratch.release(stars)
 
     labels = merges.pop()
     if not merges:
         return labels.selectExpr(*node, "target AS component")
     for earlier in reversed(merges):
         later = labels.selectExpr(*scope, "node AS target", "target AS final")
-        followed = join_lookup(earlier, later, [*scope, "target"], ["node"], "left")
-        labels = materialize(followed.selectExpr(*node, "coalesce(final, target) AS target"))
+        with Scratch() as step:
+            followed = join_lookup(earlier, later, [*scope, "target"], ["node"], "left", step)
+            relabelled = followed.selectExpr(*node, "coalesce(final, target) AS target")
+            labels = scratch.supersede(labels, relabelled)
+        scratch.release(earlier)
     names = aggregate(labels, [*scope, "target"], "min(node) AS component")
     return join_lookup(labels, names, [*scope, "target"], ["node"]).selectExpr(*node, "component")
 

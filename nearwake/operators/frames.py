@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     return generated.selectExpr(*rows.columns)
 
 
+def is_among(column: str, values: Collection[int]) -> str:
+    """A condition on a bigint, which the scan of a table can use to skip files."""
+    return f"{column} IN ({', '.join(f'{value}L' for value in values)})" if values else "false"
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

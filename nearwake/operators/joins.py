@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearwake.workspace import Scratch
+
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_TEXT_BYTES = 32_000_000
 ROWS_PER_SLICE = 250_000
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -61,11 +64,16 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` with a ``lookup`` table that has few rows per key.
 
-    The lookup is counted, then broadcast if it is small and joined by salted keys if it is not.
+    The lookup is computed once, into ``scratch`` if that is given, and measured. It is then
+    broadcast if it is small and joined by salted keys if it is not.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    lookup = (scratch or Scratch()).keep(lookup)
+    texts = (F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
+    n_rows, *n_bytes = lookup.agg(F.count("*"), *texts).first()
+    if n_rows <= MAX_BROADCAST_ROWS and sum(filter(None, n_bytes)) <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return SaltedRows(rows, keys, spread_by).join(lookup, how)

@@ -66,6 +66,12 @@ class Scratch:
         self._folders[table] = folder
         return table
 
+    def supersede(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep ``rows``, the next state of an iteration, and release the ``old`` one."""
+        table = self.keep(rows)
+        self.release(old)
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove superseded tables early. Any that :meth:`keep` did not make are left alone."""
         for table in tables:
