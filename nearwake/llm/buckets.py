@@ -14,10 +14,15 @@ from nearwake.workspace import Scratch
 TILE_SIDE = 512
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Keep a join side that grows with the corpus from being broadcast for its compressed size."""
+    return table.hint("merge")
+
+
 def in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that are not alone in their ``bucket``, with its size ``n_members``."""
     sizes = aggregate(members, ["bucket"], "count(*) AS n_members").where("n_members > 1")
-    return members.join(scratch.keep(sizes), "bucket")
+    return members.join(growing(scratch.keep(sizes)), "bucket")
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:

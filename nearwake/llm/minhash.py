@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.llm.batches import map_texts, utf8
-from nearwake.llm.buckets import in_shared_buckets, join_in_tiles
+from nearwake.llm.buckets import growing, in_shared_buckets, join_in_tiles
 from nearwake.llm.columns import document_key, unused_name
 from nearwake.operators.components import connected_components
 from nearwake.operators.frames import aggregate
@@ -129,9 +129,9 @@ def drop_near_duplicates(
     """
     key = unused_name(docs, "doc")
     leaders = _leaders(docs, MinMaxHasher(shingle_words, threshold, miss_rate))
-    followers = leaders.where("doc != leader").selectExpr(f"doc AS {key}").distinct()
+    staying = leaders.where("doc = leader").selectExpr(f"doc AS {key}").distinct()
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(followers, key, "left_anti").drop(key)
+    return distinct.join(growing(staying), key).drop(key)
 
 
 def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
@@ -156,7 +156,7 @@ def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups, "node", "left")
+    joined = rows.join(growing(groups), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -169,7 +169,7 @@ class _Linker:
         self._members = self._keep(in_shared_buckets(banded, scratch))
         degrees = aggregate(self._members, ["node"], "sum(n_members) AS degree")
         wanted = nodes.select("node", "doc", "n_shingles").join(degrees, "node")
-        self._texts = self._keep(texts.join(wanted, "doc").drop("doc").distinct())
+        self._texts = self._keep(texts.join(growing(wanted), "doc").drop("doc").distinct())
 
     def groups(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
@@ -185,7 +185,7 @@ class _Linker:
         centres = aggregate(ranked, ["bucket"], "max(struct(degree, node, n_shingles)) AS centre")
         sizes = F.col("n_shingles"), F.col("centre.n_shingles")
         return (
-            self._members.join(self._keep(centres), "bucket")
+            self._members.join(growing(self._keep(centres)), "bucket")
             .where("node != centre.node")
             .where(self._hasher.reaches_threshold(F.least(*sizes), *sizes))
             .selectExpr("node AS node1", "centre.node AS node2")
@@ -231,7 +231,7 @@ class _Linker:
 
     def _in_several_groups(self, rows: DataFrame, key: str) -> DataFrame:
         keys = aggregate(rows, [key], "min(component) != max(component) AS mixed").where("mixed")
-        return rows.join(self._keep(keys.select(key)), key, "left_semi")
+        return rows.join(growing(self._keep(keys.select(key))), key, "left_semi")
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         hasher = self._hasher
