@@ -19,7 +19,7 @@ from nearwake.llm.columns import unused_name
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import over_ranges, running_sum, total
-from nearwake.workspace import Scratch, materialize
+from nearwake.workspace import Scratch
 
 DRAW_BITS = 60
 BITS_PER_HISTOGRAM = 10
@@ -67,17 +67,16 @@ def mix_sources(
             drawn.selectExpr(f"{key} source", f"{draw} draw", "greatest(bigint(size), 0) size")
         )
         quotas = scratch.keep(_quotas(sizes, weights, share, max_repeats, scratch))
-        plans = materialize(
-            quotas.join(_thresholds(sizes, quotas, scratch), "source", "left").selectExpr(
-                f"source AS {key}", f"struct(source_size, target, passes, threshold) AS {plan}"
-            )
+        plans = quotas.join(_thresholds(sizes, quotas, scratch), "source", "left").selectExpr(
+            f"source AS {key}", f"struct(source_size, target, passes, threshold) AS {plan}"
         )
+        planned = join_lookup(drawn, plans, [key], [draw])
     results = {
         "source_size": F.col(plan).source_size,
         "target": F.col(plan).target,
         "copies": F.expr(f"int({plan}.passes) + IF({draw} < {plan}.threshold, 1, 0)"),
     }
-    return join_lookup(drawn, plans, [key], [draw]).withColumns(results).drop(key, draw, plan)
+    return planned.withColumns(results).drop(key, draw, plan)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def _thresholds(sizes: DataFrame, quotas: DataFrame, scratch: Scratch) -> DataFr
         unsettled = boundary.where("low < high").drop("size", "bucket")
         if unsettled.isEmpty():
             break
-        inside = join_lookup(sizes, unsettled, ["source"], ["draw"])
+        inside = join_lookup(sizes, unsettled, ["source"], ["draw"], scratch=scratch)
         sizes = scratch.keep(inside.where("draw BETWEEN low AND high").select(sizes.columns))
     threshold = "IF(2 * budget >= size, low + 1, low) AS threshold"
     return reduce(DataFrame.union, settled).selectExpr("source", threshold)
