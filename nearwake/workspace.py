@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
@@ -13,6 +14,7 @@ from nearwake.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,9 +94,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Shuffles that end in a table are never read again, but would wait for garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _settings_lock:
+        was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING).lower() == "true"
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        # Of several threads that share a session, the one that turned it on turns it off.
+        if not was_on:
+            with _settings_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
