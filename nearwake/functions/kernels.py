@@ -12,9 +12,6 @@ from nearwake.functions.geo import EARTH_RADIUS_M
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Splitting at the worst point can peel a zigzag one point at a time; past this depth, spans halve.
-_MAX_GREEDY_DEPTH = 48
-
 
 def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``n_nodes - 1``, the least node that the given edges connect each with."""
@@ -36,30 +33,43 @@ def essential_points(
 
     The arrays hold tracks one after another, and ``ends`` marks each track's first and last point.
     This is top-down time-ratio compression (Meratnia and de By, 2004), on all spans at once.
+
+    A span that does not fit is split at its worst point. It is also split at the peak of every
+    *excursion*, a run of errors above half the worst, that rises two tolerances above that level.
+    Any valid result keeps a point there, so this costs nothing, and it takes a ferry's track apart
+    in a few passes instead of one per leg.
     """
     keep = ends.copy()
     doubtful = np.flatnonzero(~keep)
-    depth = 0
     while len(doubtful):
         kept = np.flatnonzero(keep)
         span = np.searchsorted(kept, doubtful)
-        error = _interpolation_error(time, lat, lon, kept[span - 1], doubtful, kept[span])
-
-        starts = np.flatnonzero(np.diff(span, prepend=-1))
-        sizes = np.diff(starts, append=len(span))
-        worst = np.maximum.reduceat(error, starts)
-        if depth < _MAX_GREEDY_DEPTH:
-            at_worst = np.flatnonzero(error == np.repeat(worst, sizes))
-            split = at_worst[np.searchsorted(at_worst, starts)]
-        else:
-            split = starts + sizes // 2
-        misfit = worst > tolerance_m
-        keep[doubtful[split[misfit]]] = True
-        doubtful = doubtful[np.repeat(misfit, sizes) & ~keep[doubtful]]
-        depth += 1
+        before, after = kept[span - 1], kept[span]
+        error = _interpolation_error(time, lat, lon, before, doubtful, after)
+        off_centre = np.abs((time[doubtful] - time[before]) - (time[after] - time[doubtful]))
+
+        opens_span = np.diff(span, prepend=-1) > 0
+        is_worst, worst = _peaks(opens_span, error, off_centre)
+        is_peak, _ = _peaks(opens_span | (error <= worst / 2), error, off_centre)
+        split = is_worst & (error > tolerance_m) | is_peak & (error > worst / 2 + 2 * tolerance_m)
+        keep[doubtful[split]] = True
+        doubtful = doubtful[(worst > tolerance_m) & ~split]
     return keep
 
 
+def _peaks(
+    opens_run: np.ndarray, error: np.ndarray, off_centre: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark each run's greatest error, of equal ones the most central, and repeat it per point."""
+    starts, run = np.flatnonzero(opens_run), np.cumsum(opens_run) - 1
+    greatest = np.maximum.reduceat(error, starts)[run]
+    rank = np.where(error == greatest, off_centre, np.inf)
+    best = np.flatnonzero(rank == np.minimum.reduceat(rank, starts)[run])
+    is_peak = np.zeros(len(error), bool)
+    is_peak[best[np.searchsorted(best, starts)]] = True
+    return is_peak, greatest
+
+
 def _interpolation_error(
     time: np.ndarray,
     lat: np.ndarray,

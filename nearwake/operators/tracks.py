@@ -7,6 +7,7 @@ fixes at most however many transponders share the MMSI.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,14 +20,17 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.ordered import (
     Running,
     following,
+    highest_before,
     last_known,
     over_blocks,
     previous,
     running_sum,
 )
+from nearwake.workspace import Scratch, materialize
 
 FIXES_PER_STRETCH = 500_000
 _FIX = "struct(rx_s, lat, lon, sog)"
+_STRETCH = ["mmsi", "stretch"]
 
 
 def along_track(fixes: DataFrame, **columns: Running) -> DataFrame:
@@ -176,15 +180,53 @@ def resample_tracks(fixes: DataFrame, max_step_s: int = 300) -> DataFrame:
 def simplify_tracks(fixes: DataFrame, tolerance_m: float = 50) -> DataFrame:
     """The fixes from which all others can be interpolated in time to within ``tolerance_m``.
 
-    Very long tracks are cut at day borders into stretches that are simplified apart, which costs
-    two more fixes per cut.
+    A task takes a *stretch* of up to ``FIXES_PER_STRETCH`` fixes between two kept ones. Longer
+    stretches are first split by Spark under the same rule, so the size of a task costs no fix.
     """
-    fixes = _with_day(fixes.selectExpr("mmsi", "rx_s", "lat", "lon"))
-    earlier = "sum(n) OVER (PARTITION BY mmsi ORDER BY day_s) - n"
-    stretches = aggregate(fixes, ["mmsi", "day_s"], "count(*) AS n").selectExpr(
-        "mmsi", "day_s", f"({earlier}) DIV {FIXES_PER_STRETCH} AS stretch"
+    with Scratch() as scratch:
+        whole = fixes.selectExpr("mmsi", f"{-(2**63)}L AS stretch", "rx_s", "lat", "lon")
+        pending, short = scratch.keep(whole), []
+        while True:
+            ends = (f"{end}(struct(rx_s, lat, lon)) AS {end}_fix" for end in ("min", "max"))
+            sized = aggregate(pending, _STRETCH, "count(*) AS n", *ends)
+            long = scratch.keep(sized.where(f"n > {max(FIXES_PER_STRETCH, 2)}"))
+            if long.isEmpty():
+                break
+            short.append(scratch.keep(pending.join(long, _STRETCH, "left_anti")))
+            parts = scratch.keep(_split_stretches(pending.join(long, _STRETCH), tolerance_m))
+            scratch.release(pending, long)
+            pending = parts
+        kept = _thin_stretches(reduce(DataFrame.unionByName, short, pending), tolerance_m)
+        return materialize(kept.drop("stretch").distinct())
+
+
+def _split_stretches(fixes: DataFrame, tolerance_m: float) -> DataFrame:
+    """One pass of :func:`essential_points`. A fix at a split belongs to both of its stretches."""
+    rank = "struct(error, -abs((rx_s - min_fix.rx_s) - (max_fix.rx_s - rx_s)), -rx_s) AS rank"
+    guess = "min_fix.lat + share * (max_fix.lat - min_fix.lat)", "min_fix.lon + share * eastward"
+    measured = (
+        _with_day(fixes)
+        .withColumn("eastward", geo.wrap_degrees("max_fix.lon - min_fix.lon"))
+        .selectExpr("*", "(rx_s - min_fix.rx_s) / (max_fix.rx_s - min_fix.rx_s) AS share")
+        .withColumn("error", geo.distance_m("lat", "lon", *guess))
+        .selectExpr(*_STRETCH, "day_s", "rx_s", "lat", "lon", "share IN (0, 1) AS is_end", rank)
     )
+    compared = measured.join(aggregate(measured, _STRETCH, "max(rank) AS worst"), _STRETCH)
+    dips = running_sum("IF(rank.error <= worst.error / 2, 1, 0)")
+    splitting = over_blocks(compared, _STRETCH, "day_s", ["rx_s"], excursion=dips).where(
+        f"rank = worst AND rank.error > {tolerance_m} "
+        f"OR rank.error > worst.error / 2 + {2 * tolerance_m}"
+    )
+    cuts = aggregate(splitting, [*_STRETCH, "excursion"], "max_by(rx_s, rank) AS rx_s")
+    marked = compared.where(f"is_end OR worst.error > {tolerance_m}").join(
+        cuts.selectExpr(*_STRETCH, "rx_s", "rx_s AS cut_s"), [*_STRETCH, "rx_s"], "left"
+    )
+    parted = over_blocks(marked, _STRETCH, "day_s", ["rx_s"], start_s=highest_before("cut_s"))
+    sides = "explode(array_compact(array(coalesce(start_s, stretch), cut_s))) AS stretch"
+    return parted.selectExpr("mmsi", sides, "rx_s", "lat", "lon")
 
+
+def _thin_stretches(fixes: DataFrame, tolerance_m: float) -> DataFrame:
     def thin(points: pd.DataFrame) -> pd.DataFrame:
         changes = np.diff(points[["mmsi", "stretch"]].to_numpy(), axis=0).any(axis=1)
         ends = np.r_[True, changes] | np.r_[changes, True]
@@ -204,13 +246,8 @@ def simplify_tracks(fixes: DataFrame, tolerance_m: float = 50) -> DataFrame:
         if unfinished is not None:
             yield thin(unfinished)
 
-    ordered = (
-        fixes.join(stretches, ["mmsi", "day_s"])
-        .drop("day_s")
-        .repartition("mmsi", "stretch")
-        .sortWithinPartitions("mmsi", "rx_s")
-    )
-    return ordered.mapInPandas(thin_whole_stretches, ordered.schema).drop("stretch")
+    ordered = fixes.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "rx_s")
+    return ordered.mapInPandas(thin_whole_stretches, ordered.schema)
 
 
 def _with_day(fixes: DataFrame) -> DataFrame:
