@@ -16,7 +16,8 @@ VESSEL_SKETCHES = "region int, batch_start_s bigint, n_reports bigint, vessels b
 
 # A HyperLogLog sketch of 2 ** 14 registers errs by about 0.8% and takes 16 kB at most.
 _SKETCH_PRECISION = 14
-_TRACKED_SENDERS = 2000
+# The sketch has this many places for every sender that could reach the wanted share.
+_PLACES_PER_HEAVY_SENDER = 30
 _REGION_BATCH = ["region", "batch_start_s"]
 
 
@@ -79,16 +80,16 @@ def approx_speed_quantiles(reports: DataFrame, accuracy: int = 2000) -> DataFram
 def approx_heavy_senders(reports: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The senders of about ``min_share`` or more of a region's reports.
 
-    Only one frequent-items sketch per region and task is shuffled. Its counts err by under 0.2% of
-    the region's reports.
+    Only one frequent-items sketch per region and task is shuffled. It is sized so that its counts
+    err by under an eighth of ``min_share``. Spark refuses a sketch of over a million places.
     """
-    most = min(math.ceil(2 / min_share), _TRACKED_SENDERS)
+    most, places = math.ceil(2 / min_share), math.ceil(_PLACES_PER_HEAVY_SENDER / min_share)
     return (
         aggregate(
             assign_region(filter_valid_positions(reports)),
             ["region"],
             "count(*) AS region_reports",
-            f"approx_top_k(mmsi, {most}, {_TRACKED_SENDERS}) AS senders",
+            f"approx_top_k(mmsi, {most}, {places}) AS senders",
         )
         .selectExpr("*", "inline(senders) AS (mmsi, approx_reports)")
         .where(f"approx_reports >= {min_share}D * region_reports")

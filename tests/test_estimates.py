@@ -10,7 +10,7 @@ from nearwake import schemas
 from nearwake.functions.kernels import essential_points
 from nearwake.operators import contacts, tracks, traffic
 from nearwake.plans import inputs
-from tests.builders import T0, frame, haversine, meeting
+from tests.builders import METRE, T0, frame, haversine, meeting, values
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,11 @@ def test_senders_above_two_percent_are_found_and_none_below_one(busy_feed):
         assert estimate == pytest.approx(counts[region, mmsi], abs=0.01 * region_reports)
 
 
+def test_a_very_small_share_loses_no_sender(spark):
+    feed = spark.range(30_000).selectExpr("id % 3000 AS mmsi", "52D AS lat", "4D AS lon")
+    assert traffic.approx_heavy_senders(feed, min_share=1 / 4000).count() == 3000
+
+
 def test_ranks_are_within_their_tolerance_of_the_solved_equations(spark, sample_dir):
     star = [meeting(0, 1, leaf) for leaf in range(10, 400)]
     chain = [meeting(0, n, n + 1) for n in range(500, 560)]
@@ -135,3 +140,31 @@ def test_a_long_zigzag_between_two_places_keeps_every_fix():
     time = np.arange(100_000)
     ends = (time == 0) | (time == time[-1])
     assert essential_points(ends, time, 50.0 + time % 2, np.full(len(time), 4.0), 50).all()
+
+
+def ferry(n_legs: int, fixes_per_leg: int = 30) -> np.ndarray:
+    """A made-up ferry that crosses 1.5 km back and forth, with a fix every ten seconds."""
+    n = np.arange(n_legs * fixes_per_leg + 1)
+    north_m = 1500 * (1 - abs(n / fixes_per_leg % 2 - 1))
+    return np.column_stack([T0 + 10 * n, 52 + north_m * METRE, np.full(len(n), 4.0)])
+
+
+def simplified(spark, *fleet: np.ndarray) -> list[np.ndarray]:
+    rows = [(n, int(time), lat, lon) for n, track in enumerate(fleet) for time, lat, lon in track]
+    fixes = frame(spark, rows, "mmsi bigint, rx_s bigint, lat double, lon double")
+    kept = np.array(values(tracks.simplify_tracks(fixes)))
+    return [kept[kept[:, 0] == n, 1:] for n in range(len(fleet))]
+
+
+def test_a_ferry_keeps_just_its_turns(spark):
+    legs = (70, 144, 1000, 1001)
+    for n_legs, kept in zip(legs, simplified(spark, *map(ferry, legs))):
+        assert len(kept) == n_legs + 1
+        assert errors_between(ferry(n_legs), kept).max() <= 50
+
+
+def test_tracks_too_long_for_a_task_keep_no_more_fixes(spark, monkeypatch):
+    monkeypatch.setattr(tracks, "FIXES_PER_STRETCH", 3000)
+    shuttle, one_turn = ferry(601), ferry(2, 9000)
+    moored = shuttle * [1, 0.001, 1]
+    assert list(map(len, simplified(spark, moored, one_turn, shuttle))) == [2, 3, 602]
