@@ -3,6 +3,9 @@
 Each report of such an MMSI is linked to the later report that its speed and course explain best,
 if the choice is mutual. Later passes look farther and accept worse fits, but only among the loose
 ends, so sure links come first and wide searches are cheap. Each chain is one physical vessel.
+
+Two reports are compared only if dead reckoning brings them together halfway between their times.
+The search is so as narrow for a fast ship or a long gap as for a slow one or a short gap.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.operators.proximity import near_pairs
 from nearwake.operators.tracks import shared_mmsi_suspects
 from nearwake.schemas import ARRIVAL_ORDER
-from nearwake.workspace import materialize
+from nearwake.workspace import Scratch, materialize
 
-# Of each pass: the longest gap in seconds, the farthest step in metres, and the greatest misfit.
-PASSES = ((90, 1200, 1), (600, 6000, 1), (600, 6000, 10))
+# Of each pass: the longest gap in seconds, how far dead reckoning may be off in metres, and the
+# greatest misfit.
+PASSES = ((90, 200, 1), (600, 600, 1), (600, 6000, 10))
+# Reports are reckoned to common instants, of which there are this many in the longest gap.
+TICKS_PER_GAP = 4
 
 # A step's misfit is its distance from dead reckoning, in units of what is usual: a fix's error,
 # a second's way for the rounded time, and drift and turns that grow with the gap.
@@ -44,7 +50,7 @@ def split_shared_mmsi(reports: DataFrame) -> DataFrame:
     suspects = shared_mmsi_suspects(report_steps.fix_per_second(reports)).select("mmsi")
     candidates = report_steps.filter_fix_reports(reports)
     shared = materialize(
-        join_lookup(candidates, materialize(suspects), ["mmsi"], ARRIVAL_ORDER, "left_semi")
+        join_lookup(candidates, suspects, ["mmsi"], ARRIVAL_ORDER, "left_semi")
         .withColumn("class_b", F.expr(payload.is_type(payload.CLASS_B_TYPES)))
         .selectExpr(*ARRIVAL_ORDER, *_POINT, "utc_second")
         .distinct()
@@ -67,29 +73,28 @@ def split_shared_mmsi(reports: DataFrame) -> DataFrame:
     )
 
 
-def shared_mmsi_encounters(
-    reports: DataFrame, radius_m: float = CLOSE_RADIUS_M, min_track_points: int = 3
-) -> DataFrame:
+def shared_mmsi_encounters(reports: DataFrame, radius_m: float = CLOSE_RADIUS_M) -> DataFrame:
     """The encounters in which a vessel sends under a shared MMSI, each pair once per batch.
 
     Ordinary detection keeps one position per MMSI and minute and so loses most of these. Here a
-    vessel is an MMSI and a ``track_no``, which is 0 for an MMSI that is not shared.
+    vessel is an MMSI and a ``track_no``, which is 0 for an MMSI that is not shared. Tracks of all
+    lengths count; ``n_track_points1`` and ``n_track_points2`` tell a stray report from a voyage.
     """
     tracks = split_shared_mmsi(reports).select(*ARRIVAL_ORDER, "track_no", "n_track_points")
     sightings = (
         report_steps.bucket_minute(report_steps.filter_usable(reports))
         .join(tracks, list(ARRIVAL_ORDER), "left")
-        .where(f"track_no IS NULL OR n_track_points >= {min_track_points}")
         .selectExpr("*", "struct(mmsi, coalesce(track_no, 0) AS track_no) AS vessel")
     )
-    snapshots = first_per_key(sightings, ["minute_s", "vessel"], ARRIVAL_ORDER, ["lat", "lon"])
+    carried = ["lat", "lon", "n_track_points"]
+    snapshots = first_per_key(sightings, ["minute_s", "vessel"], ARRIVAL_ORDER, carried)
     pairs = near_pairs(
         report_steps.assign_region(snapshots), radius_m, ["minute_s"], identity="vessel"
     ).where("region1 = region2 AND vessel1.track_no + vessel2.track_no > 0")
     return aggregate(
         report_steps.assign_batches(pairs),
         ["batch_start_s", "vessel1", "vessel2"],
-        *at_first_minute("lat1", "lon1", "distance_m"),
+        *at_first_minute("lat1", "lon1", "distance_m", "n_track_points1", "n_track_points2"),
     ).selectExpr(
         "batch_start_s",
         "minute_s",
@@ -97,6 +102,8 @@ def shared_mmsi_encounters(
         "lon1 AS lon",
         *(f"vessel{n}.{name} AS {name}{n}" for n in (1, 2) for name in ("mmsi", "track_no")),
         "distance_m",
+        "n_track_points1",
+        "n_track_points2",
     )
 
 
@@ -106,23 +113,45 @@ def _with_broadcast_id(shared: DataFrame) -> DataFrame:
     return shared.selectExpr("*", f"xxhash64(mmsi, lat, lon, {sent_s}) AS node")
 
 
-def _possible_steps(points: DataFrame, max_gap_s: int, max_step_m: float) -> DataFrame:
-    """The ``earlier`` and ``later`` ends that one transponder could have sent, and how they fit."""
+def _candidates(points: DataFrame, max_gap_s: int, max_miss_m: float) -> DataFrame:
+    """The tails and later heads that are reckoned to be near at the tick halfway between them."""
+    tick_s = max_gap_s / TICKS_PER_GAP
+
+    def tick(time: str) -> str:
+        return f"floor(({time}) / {tick_s}D + 0.5D)"
+
     known = motion.has_velocity()
     velocity = {name: F.when(known, value) for name, value in motion.velocity().items()}
-    near = near_pairs(
-        points.withColumns(velocity).drop("sog", "cog"),
-        max_step_m,
-        ["mmsi", "class_b"],
-        identity="node",
-        same_position=True,
-        within_s=max_gap_s,
+    first = tick(f"rx_s - IF(is_head, {max_gap_s / 2}D, 0)")
+    last = tick(f"rx_s + IF(is_tail, {max_gap_s / 2}D, 0)")
+    degrees = f"(tick * {tick_s}D - rx_s) / {geo.METRES_PER_DEGREE}D"
+    reckoned = (
+        points.withColumns(velocity)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS tick")
+        .selectExpr(
+            "* EXCEPT (sog, cog, lat, lon)",
+            "lat AS fix_lat",
+            "lon AS fix_lon",
+            f"greatest(-90, least(90, lat + coalesce(v_north, 0) * {degrees})) AS lat",
+            f"lon + coalesce(v_east, 0) * {degrees} / cos(radians(lat)) AS lon",
+        )
+    )
+    keys = ["mmsi", "class_b", "tick"]
+    return (
+        near_pairs(reckoned, max_miss_m, keys, identity="node", same_position=True)
+        .where(f"tick = {tick('rx_s1 / 2 + rx_s2 / 2')} AND abs(rx_s2 - rx_s1) <= {max_gap_s}")
+        .where("IF(rx_s2 >= rx_s1, is_tail1 AND is_head2, is_tail2 AND is_head1)")
     )
+
+
+def _possible_steps(points: DataFrame, max_gap_s: int, max_miss_m: float) -> DataFrame:
+    """The ``earlier`` and ``later`` ends that one transponder could have sent, and how they fit."""
+    velocity = ("v_north", "v_east")
     miss = "hypot(north_m - v_north * (rx_s2 - rx_s1), east_m - v_east * (rx_s2 - rx_s1))"
     change = "coalesce(hypot(v_north2 - v_north1, v_east2 - v_east1), 0)"
     steps = (
-        near.where("IF(rx_s2 >= rx_s1, is_tail1 AND is_head2, is_tail2 AND is_head1)")
-        .withColumns(geo.plane_offset("lat1", "lon1", "lat2", "lon2"))
+        _candidates(points, max_gap_s, max_miss_m)
+        .withColumns(geo.plane_offset("fix_lat1", "fix_lon1", "fix_lat2", "fix_lon2"))
         .selectExpr("*", *(f"coalesce(({v}1 + {v}2) / 2, {v}1, {v}2, 0) AS {v}" for v in velocity))
         .selectExpr("*", "abs(rx_s2 - rx_s1) AS gap_s", "hypot(v_north, v_east) AS speed")
         .selectExpr(
@@ -144,7 +173,8 @@ def _link(points: DataFrame) -> DataFrame:
         for end, other in ends.items()
     )
     links = empty_frame(points.sparkSession, "earlier bigint, later bigint")
-    for max_gap_s, max_step_m, max_misfit in PASSES:
+    scratch = Scratch()
+    for max_gap_s, max_miss_m, max_misfit in PASSES:
         taken = aggregate(
             links.selectExpr("stack(2, earlier, true, later, false) AS (node, onward)"),
             ["node"],
@@ -152,8 +182,8 @@ def _link(points: DataFrame) -> DataFrame:
             "bool_and(onward) AS is_head",
         )
         loose = points.join(taken, "node", "left").fillna(True).where("is_head OR is_tail")
-        fitting = _possible_steps(loose, max_gap_s, max_step_m).where(f"misfit <= {max_misfit}")
+        fitting = _possible_steps(loose, max_gap_s, max_miss_m).where(f"misfit <= {max_misfit}")
         steps = fitting.selectExpr(*ends, f"{_COST} AS cost")
         chosen = steps.selectExpr(*ends, f"{mutual} AS mutual").where("mutual").drop("mutual")
-        links = materialize(links.unionByName(chosen))
+        links = scratch.supersede(links, links.unionByName(chosen))
     return links

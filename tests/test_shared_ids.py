@@ -35,6 +35,43 @@ def test_two_vessels_that_pass_each_other_keep_their_tracks(spark):
     ]
 
 
+def test_fast_vessels_that_seldom_report_keep_their_tracks(spark):
+    way_m = 25 * 1852 / 3600
+    fleet = [
+        report(t, SHARED, T0 + t, way_m * t, lon=4.0 + n, sog=25)
+        for n in (0, 1)
+        for t in range(n, 9600, 480)
+    ]
+    stray, met = report(2, SHARED, T0 + 5, lat=-30.0), report(3, 5, T0, lat=-30.0001)
+    feed = report_frame(spark, [*fleet, stray, met])
+    sizes = shared_ids.split_shared_mmsi(feed).select("track_no", "lon", "n_track_points")
+    assert values(sizes.distinct()) == [(1, 4, 20), (2, 5, 20), (3, 4, 1)]
+    found = shared_ids.shared_mmsi_encounters(feed)
+    assert values(found, "mmsi1", "track_no2", "n_track_points2") == [(5, 3, 1)]
+
+
+def test_candidate_links_grow_about_like_the_fleet_in_one_sea_area(spark):
+    def n_candidates(n_vessels: int) -> int:
+        def at_random(seed: int) -> str:
+            return f"(pmod(xxhash64(id DIV 10, {seed}), 100000) / 100000)"
+
+        course, way = f"radians(360 * {at_random(1)})", "id % 10 * 0.04D"
+        points = spark.range(10 * n_vessels).selectExpr(
+            "id AS node",
+            f"{SHARED}L AS mmsi",
+            f"bigint({T0} + 480 * (id % 10 + {at_random(2)})) AS rx_s",
+            f"1 + {at_random(3)} + {way} * cos({course}) AS lat",
+            f"1 + {at_random(4)} + {way} * sin({course}) AS lon",
+            "18D AS sog",
+            f"degrees({course}) AS cog",
+            *(f"true AS {name}" for name in ("class_b", "is_head", "is_tail")),
+        )
+        return shared_ids._candidates(points, *shared_ids.PASSES[1][:2]).count()
+
+    few = n_candidates(100)
+    assert few >= 900 and n_candidates(1000) < 13 * few
+
+
 def test_half_a_fleet_under_one_mmsi_is_separated_again(spark, sample_dir):
     suspects = tracks.shared_mmsi_suspects(inputs.fixes(spark, sample_dir))
     honest = inputs.position_reports(spark, sample_dir).where(
@@ -52,7 +89,7 @@ def test_half_a_fleet_under_one_mmsi_is_separated_again(spark, sample_dir):
     vessel_of = dict(list(overlap.groupby("track_no").idxmax()))
     recovered = {
         (batch, *sorted((vessel_of.get(track1, mmsi1), vessel_of.get(track2, mmsi2))))
-        for batch, _, _, _, mmsi1, track1, mmsi2, track2, _ in values(
+        for batch, _, _, _, mmsi1, track1, mmsi2, track2, *_ in values(
             shared_ids.shared_mmsi_encounters(mixed)
         )
     }
