@@ -39,13 +39,14 @@ def learn_track_anomalies(snapshots: DataFrame, model_path: str) -> Outcome:
     There is a row of ``kind`` track per vessel and batch, and one of ``kind`` encounter per pair
     and batch. ``score`` is the mean surprise, damped where there are few snapshots; an encounter's
     is that of its more surprising vessel while they were close. The time, position, speed and
-    course are those of the most surprising snapshot. Snapshots need ``sog`` and ``cog``.
+    course are those of the most surprising snapshot. Snapshots need ``sog`` and ``cog``. A case in
+    which these are never known has no score and ranks last.
     """
     states = materialize(_with_state(snapshots))
-    votes = materialize(_votes(states))
+    votes = materialize(_votes(states.where("band IS NOT NULL")))
     profiles = write_table(_profiles(votes), model_path)
     own = votes.withColumnRenamed("votes", "own_votes").selectExpr("*", "1 AS own_vessels")
-    return Outcome(_ranked(states.join(own, [*_AREA, "mmsi", *_STATE]), profiles))
+    return Outcome(_ranked(states.join(own, [*_AREA, "mmsi", *_STATE], "left"), profiles))
 
 
 def score_anomalies(snapshots: DataFrame, model_path: str) -> DataFrame:
@@ -59,8 +60,8 @@ def _with_state(snapshots: DataFrame) -> DataFrame:
         "band": F.expr(" + ".join(f"CAST(sog >= {edge} AS INT)" for edge in BAND_EDGES)),
         "sector": F.expr(f"CAST(floor(cog * {N_SECTORS} / 360) AS INT)"),
     }
-    moving = snapshots.where(motion.has_velocity())
-    return moving.withColumns({**geo.cell(per_degree=AREAS_PER_DEGREE), **state})
+    known = {name: F.when(motion.has_velocity(), value) for name, value in state.items()}
+    return snapshots.withColumns({**geo.cell(per_degree=AREAS_PER_DEGREE), **known})
 
 
 def _votes(states: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def _with_surprise(states: DataFrame, profiles: DataFrame) -> DataFrame:
     known = join_lookup(known, profiles, [*_AREA, *_STATE], ["mmsi"], "left")
     here = f"greatest(votes - own_votes, 0) + {prior_votes}"
     usual = f"greatest(least(top_votes, vessels - own_vessels), 0) + {max(prior)}D"
-    return known.withColumn("surprise", F.expr(f"greatest(log2(({usual}) / ({here})), 0)"))
+    surprise = f"IF(band IS NULL, NULL, greatest(log2(({usual}) / ({here})), 0))"
+    return known.withColumn("surprise", F.expr(surprise))
 
 
 def _ranked(states: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def _ranked(states: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     measures = (
         "count(*) AS n_snapshots",
-        "sum(moment.surprise) / (count(*) + 1) AS score",
+        "sum(moment.surprise) / (count(moment.surprise) + 1) AS score",
         "max(moment) AS worst",
     )
     tracks = aggregate(assign_batches(scored), ["batch_start_s", "mmsi"], *measures)
@@ -128,7 +130,7 @@ def _ranked(states: DataFrame, profiles: DataFrame) -> DataFrame:
             "n_snapshots",
             "score",
             *where,
-            "-round(score, 9) AS _calm",
+            "coalesce(-round(score, 9), 1) AS _calm",
         )
 
     both = cases(tracks, "track", "NULL").unionByName(
