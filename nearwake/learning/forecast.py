@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ GUESSES = ("reported", "smoothed", "made_good")
 DEAD_RECKONING = {"reported": 1.0, "smoothed": 0.0, "made_good": 0.0}
 
 _AXES = ("north", "east")
-_MIN_EXAMPLES = 20
 _NOISE_M = 25
 
 
@@ -62,7 +60,10 @@ def displacement_guesses(snapshots: DataFrame) -> DataFrame:
 
 
 def fit_blend(guesses: DataFrame) -> dict[str, float]:
-    """The weight of each guess, by least squares that give little weight to turns and bad fixes."""
+    """The weight of each guess, by least squares that give little weight to turns and bad fixes.
+
+    What is fitted is a ridge correction to dead reckoning, which so fades as examples get few.
+    """
     miss = "hypot(north_m - reported_north, east_m - reported_east)"
     per_axis = ", ".join(
         column for axis in _AXES for column in (f"{axis}_m", *(f"{g}_{axis}" for g in GUESSES))
@@ -75,14 +76,12 @@ def fit_blend(guesses: DataFrame) -> dict[str, float]:
             f"pow({_NOISE_M} / ({_NOISE_M} + {miss}), 2) AS weight",
         )
     )
-    n_examples, spread = examples.selectExpr("count(*)", "stddev_pop(label)").first()
-    if n_examples < _MIN_EXAMPLES or not spread:
-        return dict(DEAD_RECKONING)
-    features = VectorAssembler(inputCols=list(GUESSES), outputCol="features").transform(examples)
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
-    )
-    return dict(zip(GUESSES, map(float, regression.fit(features).coefficients), strict=True))
+    factors = [*GUESSES, "(label - reported)"]
+    sums = (f"coalesce(sum(weight * {one} * {other}), 0)" for one in GUESSES for other in factors)
+    moments = np.reshape(examples.selectExpr(*sums).first(), (len(GUESSES), len(factors)))
+    ridge = _NOISE_M**2 * np.eye(len(GUESSES))
+    correction = np.linalg.solve(moments[:, :-1] + ridge, moments[:, -1]).tolist()
+    return {name: DEAD_RECKONING[name] + more for name, more in zip(GUESSES, correction)}
 
 
 def learn_position_forecast(
