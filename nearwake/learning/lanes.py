@@ -1,9 +1,10 @@
 """Shipping lanes, learned from where many vessels sail the same way.
 
-A *flow* is a cell's prevailing course, a peak in its count of vessels by course; a two-way or
-crossing cell has several. Flows in touching cells with nearly the same course are linked, and a
-long enough network of them is a *lane*. Lanes are one-way, and those that bend far are cut into
-legs, so each has an axis along which its centre line can be drawn.
+A *flow* is a cell's prevailing course: a peak in its count of vessels by course that stands clear
+of the traffic around it. A two-way or crossing cell has several. Flows with nearly the same course
+are linked if their cells touch or one lies a little ahead of the other, and a long enough network
+of them is a *lane*. Lanes are one-way, and those that bend far are cut into legs, so each has an
+axis along which its centre line can be drawn.
 """
 
 from __future__ import annotations
@@ -27,21 +28,30 @@ MIN_SOG = 4
 MAX_SOG = 45
 MAX_TURN_DEG = 20
 POINT_SPACING_M = 4000
+# The traffic around a flow is measured in a square of this many cells a side, and this far abeam.
+CELLS_PER_AREA = 12
+CELLS_ABEAM = (-4, -3, -2, 2, 3, 4)
+# A lane carries on through a thinly sailed gap if it is found again within this many cells.
+CELLS_AHEAD = 4
 
 _CELL = ["cell_y", "cell_x"]
 # A lane is bent if its flows' directions average to a vector shorter than this.
 _MIN_STRAIGHTNESS = 0.9
 _LEG_SECTOR_DEG = 45
+# The spread at a point leans on that of its whole lane, which counts like this many passages.
+_PRIOR_PASSAGES = 3
+_FIX_ERROR_M = 10
 
 
 def learn_shipping_lanes(
-    snapshots: DataFrame, model_path: str, min_vessels: int = 3, min_cells: int = 3
+    snapshots: DataFrame, model_path: str, min_vessels: int = 3, min_cells: int = 5
 ) -> Outcome:
     """Learn the lanes, save their ``cells`` and ``centre_lines``, and return the latter.
 
     A centre line has a row per ``lane_id`` and ``point_no``, numbered in the direction of travel,
     with the course, speed and number of vessels there and a ``width_m`` of four standard
-    deviations across. Snapshots need ``sog`` and ``cog``.
+    deviations across. ``lane_vessels`` counts the vessels of the whole lane. A flow needs
+    ``min_vessels`` more than the traffic around it explains. Snapshots need ``sog`` and ``cog``.
     """
     passages = materialize(_passages(snapshots))
     flows = materialize(_flows(passages, min_vessels))
@@ -87,6 +97,43 @@ def _passages(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _cell_towards(bearing: str, steps: str) -> tuple[str, str]:
+    """The row and column of the cell that lies some cells away on a bearing."""
+    north = f"cos(radians({bearing})) * cos(radians((cell_y + 0.5D) / {CELLS_PER_DEGREE}))"
+    east = f"sin(radians({bearing}))"
+    scale = f"{steps} / greatest(abs({north}), abs({east}))"
+    return f"cell_y + int(round({north} * {scale}))", f"cell_x + int(round({east} * {scale}))"
+
+
+def _wrapped(column: str) -> str:
+    half = 180 * CELLS_PER_DEGREE
+    return f"pmod({column} + {half}, {2 * half}) - {half}"
+
+
+def _with_background(counts: DataFrame) -> DataFrame:
+    """Add ``background``, the vessels that a cell would have on a course without a lane.
+
+    That is the greater of two measures: the traffic on the same course abeam, and the traffic per
+    sailed cell on the median course of the area, since lanes take up few of its courses.
+    """
+    area = {f"area_{axis}": F.floor(F.col(axis) / CELLS_PER_AREA) for axis in _CELL}
+    placed = counts.withColumns(area)
+    courses = aggregate(placed, [*area, "sector"], "sum(n_vessels) AS n")
+    median = f"coalesce(get(sort_array(collect_list(n), false), {N_SECTORS // 2}), 0) AS usual"
+    sailed = aggregate(placed, list(area), "count(DISTINCT cell_y, cell_x) AS n_sailed")
+    areas = aggregate(courses, list(area), median).join(sailed, list(area))
+
+    flow = [*_CELL, "sector"]
+    row, column = _cell_towards("course_deg + 90", "step")
+    beside = counts.withColumn("step", F.explode(F.lit(list(CELLS_ABEAM)))).selectExpr(
+        f"struct({', '.join(flow)}) flow", f"{row} cell_y", f"{_wrapped(column)} cell_x", "sector"
+    )
+    mean = f"sum(n_vessels) / {len(CELLS_ABEAM)} AS abeam"
+    abeam = aggregate(beside.join(counts, flow), ["flow"], mean).select("flow.*", "abeam")
+    both = placed.join(areas, list(area)).join(abeam, flow, "left")
+    return both.selectExpr("*", "greatest(usual / n_sailed, abeam) AS background")
+
+
 def _flows(passages: DataFrame, min_vessels: int) -> DataFrame:
     pooled = passages.selectExpr("*", "explode(array(-1, 0, 1)) AS turned").selectExpr(
         *_CELL, f"pmod(sector + turned, {N_SECTORS}) AS sector", "turned", "mmsi", "cog"
@@ -97,7 +144,8 @@ def _flows(passages: DataFrame, min_vessels: int) -> DataFrame:
         "count(DISTINCT mmsi) AS n_vessels",
         "count_if(turned = 0) AS n_central",
         f"{_mean_course('cog')} AS course_deg",
-    ).where(f"n_vessels >= {min_vessels}")
+    )
+    clear = f"n_vessels >= {min_vessels} + floor(2 * background + 4 * sqrt(background))"
     strength = "struct(n_vessels, n_central, sector)"
     overshadowed = (
         f"exists(rivals, r -> r > {strength} AND pmod(r.sector - sector + 2, {N_SECTORS}) <= 4)"
@@ -106,23 +154,21 @@ def _flows(passages: DataFrame, min_vessels: int) -> DataFrame:
     flow_id = f"({row} * {360 * CELLS_PER_DEGREE} + {column}) * {N_SECTORS} + sector"
     rivals = f"collect_list({strength}) OVER (PARTITION BY cell_y, cell_x) AS rivals"
     return (
-        counts.selectExpr("*", rivals)
+        _with_background(materialize(counts))
+        .where(clear)
+        .selectExpr("*", rivals)
         .where(f"NOT {overshadowed}")
         .selectExpr(f"{flow_id} AS node", *_CELL, "course_deg")
     )
 
 
 def _lane_cells(flows: DataFrame, min_cells: int) -> DataFrame:
-    half = 180 * CELLS_PER_DEGREE
+    row, column = _cell_towards("course_deg", "step")
     around = (
-        flows.selectExpr("*", "explode(sequence(cell_y - 1, cell_y + 1)) AS y")
-        .selectExpr("*", "explode(sequence(cell_x - 1, cell_x + 1)) AS x")
-        .selectExpr(
-            "node AS origin",
-            "course_deg AS origin_deg",
-            "y AS cell_y",
-            f"pmod(x + {half}, {2 * half}) - {half} AS cell_x",
-        )
+        flows.selectExpr("*", f"explode(array(0, {CELLS_AHEAD - 1})) AS step")
+        .selectExpr("*", f"explode(sequence({row} - 1, {row} + 1)) AS y")
+        .selectExpr("*", f"explode(sequence({column} - 1, {column} + 1)) AS x")
+        .selectExpr("node origin", "course_deg origin_deg", "y cell_y", f"{_wrapped('x')} cell_x")
     )
     links = around.join(flows, _CELL).where(
         motion.course_difference("origin_deg", "course_deg") <= MAX_TURN_DEG
@@ -178,18 +224,25 @@ def _centre_lines(traffic: DataFrame, cells: DataFrame) -> DataFrame:
         f"{_mean_course('cog')} AS course_deg",
         "avg(sog) AS mean_sog",
         "count(DISTINCT mmsi) AS n_vessels",
+        "count(*) AS n",
         "var_pop(north_m) AS nn",
         "var_pop(east_m) AS ee",
         "covar_pop(north_m, east_m) AS ne",
     ).withColumns({"lon": geo.wrap_degrees("lon"), "c": F.radians("course_deg")})
     across = "ee * pow(cos(c), 2) + nn * pow(sin(c), 2) - ne * sin(2 * c)"
-    return stations.selectExpr(
+    in_lane = "OVER (PARTITION BY lane_id)"
+    usual = f"sum(squares) {in_lane} / greatest(sum(n - 1) {in_lane}, 1)"
+    variance = f"(squares + {_PRIOR_PASSAGES} * {usual}) / (n - 1 + {_PRIOR_PASSAGES})"
+    totals = aggregate(traffic, ["lane_id"], "count(DISTINCT mmsi) AS lane_vessels")
+    spread = stations.selectExpr("*", f"n * greatest({across}, 0) AS squares")
+    return spread.join(totals, "lane_id").selectExpr(
         "lane_id",
         "row_number() OVER (PARTITION BY lane_id ORDER BY station) AS point_no",
         "lat",
         "lon",
         "course_deg",
-        f"4 * sqrt(greatest({across}, 0)) AS width_m",
+        f"4 * sqrt({variance} + {_FIX_ERROR_M**2}) AS width_m",
         "mean_sog",
         "n_vessels",
+        "lane_vessels",
     )

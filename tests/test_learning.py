@@ -166,6 +166,13 @@ def test_forecasts_learn_that_reported_speeds_are_too_high(spark, tmp_path):
     assert errors[-1][0] < 10  # Dead reckoning alone would overshoot by 463 m.
 
 
+def test_a_few_examples_already_correct_dead_reckoning(spark):
+    rows = [(*row[:4], 1.25 * row[4], row[5]) for row in voyage(1, 0, 60, 5, [90] * 9)]
+    guesses = forecast.displacement_guesses(frame(spark, rows, SNAPSHOTS))
+    assert forecast.fit_blend(guesses)["reported"] < 0.95
+    assert forecast.fit_blend(guesses.limit(0)) == forecast.DEAD_RECKONING
+
+
 @pytest.fixture(scope="module")
 def strait(spark):
     """Twenty vessels sail east; 98 sails against them, and 96 and 97 drift side by side."""
@@ -187,6 +194,35 @@ def test_unusual_tracks_and_encounters_rank_first(strait, tmp_path):
         assert met == [(1, 96), (2, 0)]
 
 
+def test_vessels_without_a_known_velocity_are_ranked_too(spark, strait, tmp_path):
+    blind = [(T0, 200, 52.2002, 4.4), (T0, 201, 10, 10), (T0, 202, 10.0002, 10)]
+    more = assign_region(frame(spark, [(*row, 102.3, 360) for row in blind], SNAPSHOTS))
+    ranked = anomalies.learn_track_anomalies(strait.union(more), str(tmp_path / "model")).rows
+    unscored = ranked.where("kind = 'track' AND score IS NULL")
+    assert values(unscored, "rank_no", "mmsi") == [(25, 99), (26, 200), (27, 201), (28, 202)]
+    met = ranked.where("other_mmsi >= 200")
+    assert values(met, "mmsi", "other_mmsi", "score > 1") == [(98, 200, True), (202, 201, None)]
+
+
+@pytest.mark.parametrize("fleet", [1, 20])
+def test_planted_lanes_stand_out_from_random_traffic(spark, tmp_path, fleet):
+    dice, rows, planted = random.Random(fleet), [], {60: (10.2, 20.1), 170: (10.9, 20.6)}
+    for n in range(60 * fleet):
+        start = 10 + dice.random(), 20 + dice.random()
+        rows += voyage(n, 0, *start, [dice.uniform(0, 360)] * 50, 30)
+    for course, (lat, lon) in planted.items():
+        for n in range(15 * fleet):
+            aside = dice.gauss(0, 300) * METRE, dice.gauss(0, 300) * METRE
+            track = voyage(1000 * course + n, 0, lat + aside[0], lon + aside[1], [course] * 90, 30)
+            rows += track[:40] + track[48:]
+    snapshots = assign_region(frame(spark, rows, SNAPSHOTS))
+    lines = lanes.learn_shipping_lanes(snapshots, str(tmp_path)).rows.toPandas()
+    by_lane = lines.groupby("lane_id")
+    assert sorted(by_lane.course_deg.median()) == pytest.approx(list(planted), abs=3)
+    assert by_lane.size().min() >= 17 and lines.lane_vessels.min() >= 15 * fleet
+    assert lines.width_m.min() > 400
+
+
 def test_a_two_way_lane_is_found_across_the_date_line(spark, tmp_path):
     dice = random.Random(4)
     rows = voyage(90, 0, 10.5, 179.9, [30] * 60) + voyage(91, 0, 10.5004, 179.9, [30] * 60)
