@@ -37,6 +37,9 @@ BATCH_FILE = "part-00000"
 # The numbers that older detectors wrote, and all those that can be written from a typed table.
 _USUAL_NUMBERS = {"bigint": "[0-9]{1,18}L?", "double": r"-?[0-9]+(\.[0-9]+)?(e[-+]?[0-9]{1,2})?"}
 _ANY_NUMBERS = {"bigint": "-?[0-9]{1,19}L?", "double": r"-?[0-9]+(\.[0-9]+)?(e[-+]?[0-9]{1,3})?"}
+# Likewise the labels.
+USUAL_LABEL = "[0-9]{1,9}"
+ANY_LABEL = "-?[0-9]+"
 
 _PARALLEL_MOVES = 8
 
@@ -78,6 +81,7 @@ def read_record_lines(
     source: Source,
     labels: Iterable[int] | None = None,
     folder_prefix: str = FOLDER_PREFIX,
+    label_form: str = ANY_LABEL,
 ) -> DataFrame:
     """The lines of batch files with their ``batch_label``, for all labels or the given ones.
 
@@ -88,19 +92,20 @@ def read_record_lines(
         lines = read_table(spark, source, schemas.LINES)
     else:
         lines = TextFiles(spark, source, BATCH_FILE, recursive=True, full_paths=True).lines()
-    return _labelled(lines, labels, folder_prefix)
+    return _labelled(lines, labels, folder_prefix, label_form)
 
 
 def write_records(encounters: DataFrame, prefix: str, labels: Iterable[int] = ()) -> None:
     """Write each ``batch_label``'s rows to its file, replacing it. Rows with nulls are left out.
 
-    Those of ``labels`` that have no rows get an empty file. The files are written aside by Spark
-    and then moved into place, so a reader never sees part of one.
+    Records are ordered by pair. Those of ``labels`` that have no rows get an empty file. The files
+    are written aside by Spark and then moved into place, so a reader never sees part of one.
     """
     files = FileSystem(encounters.sparkSession, prefix)
-    records = encounters.where(is_writable()).select("batch_label", format_record())
+    batches = one_task_per_value(encounters.where(is_writable()), "batch_label")
+    ordered = batches.sortWithinPartitions("batch_label", "mmsi1", "mmsi2")
     with files.staging_folder(posixpath.dirname(prefix) or ".") as staging:
-        writer = one_task_per_value(records, "batch_label").write.option("maxRecordsPerFile", 0)
+        writer = ordered.select("batch_label", format_record()).write.option("maxRecordsPerFile", 0)
         writer.partitionBy("batch_label").text(f"{staging}/batches", compression="none")
         staged = {
             int(posixpath.dirname(path).rpartition("=")[2]): path
@@ -128,7 +133,7 @@ def scan_records(
     """The ``batch_label`` and values of the records under ``prefix``, skipping other lines."""
     files = FileSystem(spark, prefix)
     if labels is None:
-        patterns = [f"{escape_glob(prefix)}[0-9]*"]
+        patterns = [f"{escape_glob(prefix)}[-0-9]*"]
     else:
         patterns = [f"{escape_glob(prefix)}{label}" for label in labels]
     folders = [pattern for pattern in patterns if files.has_match(pattern)]
@@ -140,8 +145,10 @@ def scan_records(
     return records.where("parsed").selectExpr("batch_label", *RECORD_VALUES)
 
 
-def _labelled(lines: DataFrame, labels: Iterable[int] | None, folder_prefix: str) -> DataFrame:
-    pattern = rf"/{re.escape(folder_prefix)}([0-9]{{1,9}})/{BATCH_FILE}\z"
+def _labelled(
+    lines: DataFrame, labels: Iterable[int] | None, folder_prefix: str, label_form: str = ANY_LABEL
+) -> DataFrame:
+    pattern = rf"/{re.escape(folder_prefix)}({label_form})/{BATCH_FILE}\z"
     label = F.regexp_extract("file", pattern, 1)
     wanted = label != "" if labels is None else label.isin([str(number) for number in labels])
     return lines.where(wanted).withColumn("batch_label", label.try_cast("bigint"))
