@@ -1,8 +1,8 @@
 """The network in which vessels are linked by their meetings.
 
-The iterative jobs send each vessel's state along its links. A vessel also has a link to itself, so
-a step reads the state only once and several steps chain into one plan. The links of hubs are
-salted, and the state is written to the shared folder between plans.
+The iterative jobs send vessels' states along their links. Where all vessels send, each also has a
+link to itself, so a step reads the state only once and several steps chain into one plan. The links
+of hubs are salted, and only the latest state is kept in the shared folder between plans.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from nearwake.operators.components import connected_components
 from nearwake.operators.frames import aggregate
 from nearwake.operators.history import PAIR, meetings
 from nearwake.operators.joins import SaltedRows, join_lookup
-from nearwake.workspace import materialize
+from nearwake.workspace import Scratch, materialize
 
 STEPS_PER_PLAN = 5
 RANK_TOLERANCE = 0.005
 _BEFORE_ALL = f"{-(2**63)}L"
+_ONWARD = f"batch_start_s AS reached_s, mmsi AS via_mmsi, reached_s = {_BEFORE_ALL} AS from_source"
 
 
 def contact_links(encounters: DataFrame) -> DataFrame:
@@ -55,8 +56,9 @@ def contact_rank(
     allowed = tolerance * (1 - damping)
     shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
     boosts = _chebyshev_weights(damping)
-    steps = STEPS_PER_PLAN
+    steps, scratch = STEPS_PER_PLAN, Scratch()
     while True:
+        stored = state
         for boost in itertools.islice(boosts, steps):
             received = aggregate(
                 network.join(state),
@@ -72,7 +74,7 @@ def contact_rank(
                 "score AS last_score",
                 "abs(due - score) AS last_misfit",
             )
-        state = materialize(state)
+        state = scratch.supersede(stored, state)
         misfit = state.selectExpr("coalesce(max(last_misfit), 0)").first()[0]
         if misfit <= allowed:
             return state.selectExpr("mmsi", "n_meetings", "last_score AS score")
@@ -88,53 +90,46 @@ def contact_communities(encounters: DataFrame, iterations: int = 10) -> DataFram
     links = materialize(_with_own_link(contact_links(encounters), "max(weight)"))
     network = SaltedRows(links, ["mmsi"], ["partner"])
     state = links.where("mmsi = partner").selectExpr("mmsi", "mmsi AS community_id")
+    stored, scratch = state, Scratch()
     for step in range(1, iterations + 1):
         votes = aggregate(network.join(state), ["partner", "community_id"], "sum(weight) AS votes")
         winner = "min_by(community_id, struct(-votes, community_id)) AS community_id"
         state = aggregate(votes, ["partner"], winner).withColumnRenamed("partner", "mmsi")
         if step % STEPS_PER_PLAN == 0 or step == iterations:
-            state = materialize(state)
+            state = stored = scratch.supersede(stored, state)
     return _with_group_size(state, "community_id", "community_size")
 
 
 def contact_tracing(encounters: DataFrame, sources: DataFrame) -> DataFrame:
     """The earliest batch in which a chain of meetings leads to each vessel from a source.
 
-    Every hop lies in a later batch than the one before. ``sources`` has an ``mmsi`` column. Only
-    vessels whose time has just improved pass it on, until there are none, and meetings before the
-    earliest of them are no longer joined.
+    Every hop lies in a later batch than the one before. ``sources`` has an ``mmsi`` column. A step
+    joins only the *frontier*, the vessels whose time has just improved, and only with meetings
+    after the earliest of them.
     """
-    contacts = _both_ways(meetings(encounters))
-    own = contacts.selectExpr("mmsi", "mmsi AS partner").distinct()
-    network = SaltedRows(
-        materialize(contacts.unionByName(own, allowMissingColumns=True)),
-        ["mmsi"],
-        ["partner", "batch_start_s"],
-    )
+    scratch = Scratch()
+    contacts = scratch.keep(_both_ways(meetings(encounters)))
     start = f"struct({_BEFORE_ALL} AS reached_s, mmsi AS via_mmsi, false AS from_source) AS route"
     state = sources.selectExpr("mmsi", start, "true AS improved")
-    onward = (
-        "struct(batch_start_s AS reached_s, mmsi AS via_mmsi, "
-        f"route.reached_s = {_BEFORE_ALL} AS from_source)"
-    )
     earliest_s = _BEFORE_ALL
     while earliest_s is not None:
-        for _ in range(STEPS_PER_PLAN):
+        frontier = state.where("improved").select("mmsi", "route.reached_s")
+        later = contacts.where(f"batch_start_s > {earliest_s}")
+        with Scratch() as step:
             offers = (
-                network.join(state)
-                .where(f"mmsi = partner OR batch_start_s > {earliest_s}")
-                .where("mmsi = partner OR improved AND batch_start_s > route.reached_s")
+                join_lookup(later, frontier, ["mmsi"], ["partner", "batch_start_s"], scratch=step)
+                .where("batch_start_s > reached_s")
+                .selectExpr("partner", f"struct({_ONWARD})", "NULL")
             )
-            state = aggregate(
-                offers,
-                ["partner"],
-                f"min(IF(mmsi = partner, route, {onward})) AS best",
-                "min(route.reached_s) FILTER (WHERE mmsi = partner) AS known_s",
-            ).selectExpr(
-                "partner AS mmsi", "best AS route", "NOT best.reached_s <=> known_s AS improved"
+            merged = aggregate(
+                state.selectExpr("mmsi", "route", "route.reached_s AS known_s").union(offers),
+                ["mmsi"],
+                "min(route) AS route",
+                "NOT min(route.reached_s) <=> min(known_s) AS improved",
             )
-        state = materialize(state)
+            state = scratch.supersede(state, merged)
         earliest_s = state.where("improved").selectExpr("min(route.reached_s)").first()[0]
+    scratch.release(contacts)
     return state.selectExpr("mmsi", "route.*").where(f"reached_s > {_BEFORE_ALL}")
 
 

@@ -11,6 +11,7 @@ from nearwake.workspace import materialize
 
 MIN_VESSELS = 3
 
+_SLOT_S = 1800
 _GROUP = ["minute_s", "group_id"]
 _MEMBERS = "array_join(sort_array(collect_list(mmsi)), ',') AS members"
 
@@ -48,10 +49,25 @@ def convoy_discovery(
     Vessels stayed together from one minute to another exactly if they passed through the same
     groups. Each vessel keeps a running exclusive-or of its groups' 64-bit hashes, so any stretch of
     its path has a fingerprint, and a convoy is one value of start, end and fingerprint. It is
-    maximal unless its members also share a group in the minute before or after.
+    maximal unless its members also share a group in the minute before or after. So only the
+    minutes in which a group gains members are tried as starts, and only those after which it loses
+    some as ends.
     """
     paths = materialize(_paths(group_members(pairs), min_vessels))
-    shortest_s = (min_minutes - 1) * MINUTE_S
+    convoys = aggregate(
+        _stretches(paths, (min_minutes - 1) * MINUTE_S),
+        ["start_s", "end_s", "first_group", "last_group", "path"],
+        _MEMBERS,
+        "count(*) AS n_vessels",
+        _apart("came_from"),
+        _apart("went_to"),
+    )
+    maximal = convoys.where(f"n_vessels >= {min_vessels} AND came_from_apart AND went_to_apart")
+    return maximal.selectExpr("members", "start_s", "end_s", "n_vessels")
+
+
+def _stretches(paths: DataFrame, shortest_s: int) -> DataFrame:
+    """Per vessel, each start and end that a maximal convoy could have, and its ``path`` between."""
     starts = (
         paths.join(_horizons(paths), _GROUP)
         .selectExpr("*", "least(run_end_s, horizon_s) AS limit_s")
@@ -62,25 +78,29 @@ def convoy_discovery(
             "group_id AS first_group",
             "came_from",
             "trail ^ mark AS trail_before",
-            f"explode(sequence(minute_s + {shortest_s}, limit_s, {MINUTE_S})) AS end_s",
+            "limit_s",
+            f"explode(sequence(minute_s DIV {_SLOT_S}, limit_s DIV {_SLOT_S})) AS slot",
         )
     )
-    ends = paths.selectExpr(
-        "mmsi", "minute_s AS end_s", "group_id AS last_group", "went_to", "trail"
+    partings = aggregate(paths, _GROUP, _apart("went_to")).where("went_to_apart")
+    ends = paths.join(partings, _GROUP, "left_semi").selectExpr(
+        "mmsi",
+        f"minute_s DIV {_SLOT_S} AS slot",
+        "minute_s AS end_s",
+        "group_id AS last_group",
+        "went_to",
+        "trail",
     )
-    stretches = starts.join(ends, ["mmsi", "end_s"]).selectExpr("*", "trail ^ trail_before AS path")
-    convoys = aggregate(
-        stretches,
-        ["start_s", "end_s", "first_group", "last_group", "path"],
-        _MEMBERS,
-        "count(*) AS n_vessels",
-        *(
-            f"count({side}) < count(*) OR min({side}) != max({side}) AS {side}_apart"
-            for side in ("came_from", "went_to")
-        ),
+    return (
+        starts.join(ends, ["mmsi", "slot"])
+        .where(f"end_s BETWEEN start_s + {shortest_s} AND limit_s")
+        .selectExpr("*", "trail ^ trail_before AS path")
     )
-    maximal = convoys.where(f"n_vessels >= {min_vessels} AND came_from_apart AND went_to_apart")
-    return maximal.selectExpr("members", "start_s", "end_s", "n_vessels")
+
+
+def _apart(side: str) -> str:
+    """An aggregate: whether some vessels had no common group in the minute on that side."""
+    return f"count({side}) < count(*) OR min({side}) != max({side}) AS {side}_apart"
 
 
 def _paths(members: DataFrame, min_vessels: int) -> DataFrame:
