@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
@@ -11,7 +13,7 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
 from nearwake.outcome import Outcome
 from nearwake.sources import logs
-from nearwake.sources.store import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
+from nearwake.sources.store import KeyedTable, PartitionedTable
 from nearwake.sources.tables import Source, is_table, write_table
 from nearwake.workspace import materialize
 
@@ -89,15 +91,15 @@ def append_new_logs(spark: SparkSession, source: Source, store: str) -> Outcome:
     """Decode the log files that the store has not loaded yet, wherever their names sort."""
     target = MessageStore(spark, store)
     find_new = _new_in_table if is_table(spark, source) else _new_in_folder
-    n_files, lines = find_new(spark, source, target.loaded_files())
-    figures = {"n_new_files": n_files}
-    if n_files:
+    figures = {"n_new_files": 0}
+    for n_files, lines in find_new(spark, source, target.loaded_files()):
+        figures["n_new_files"] += n_files
         figures["run_no"] = target.load(lines)
     return Outcome(target.inventory(), figures)
 
 
 def upsert_vessel_register(
-    spark: SparkSession, source: Source, store: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, source: Source, store: str, buckets: int | None = None
 ) -> Outcome:
     """Merge the static messages of raw logs into a register of names, call signs and types.
 
@@ -114,17 +116,23 @@ def upsert_vessel_register(
     return Outcome(register.read())
 
 
-def _new_in_table(spark: SparkSession, table: Source, loaded: DataFrame) -> tuple[int, DataFrame]:
-    """The number and lines of the files not loaded. The scan skips rows outside their range."""
+def _new_in_table(
+    spark: SparkSession, table: Source, loaded: DataFrame
+) -> Iterator[tuple[int, DataFrame]]:
+    """The number and lines of any files not loaded. The scan skips rows outside their range."""
     lines = logs.read_logs(spark, table)
     new = materialize(lines.select("file").distinct().join(loaded, "file", "left_anti"))
     n_files, first, last = new.selectExpr("count(*)", "min(file)", "max(file)").first()
-    in_range = lines.where(lines.file.between(first, last))
-    return n_files, join_lookup(in_range, new, ["file"], ["line_no"], "left_semi")
-
-
-def _new_in_folder(spark: SparkSession, folder: str, loaded: DataFrame) -> tuple[int, DataFrame]:
-    """The number and lines of the files not loaded. No other file is opened."""
-    new = logs.list_logs(spark, folder).join(loaded, "file", "left_anti")
-    paths = [escape_glob(row.path) for row in new.select("path").collect()]
-    return len(paths), logs.scan_stamped_logs(spark, paths)
+    if n_files:
+        in_range = lines.where(lines.file.between(first, last))
+        yield n_files, join_lookup(in_range, new, ["file"], ["line_no"], "left_semi")
+
+
+def _new_in_folder(
+    spark: SparkSession, folder: str, loaded: DataFrame
+) -> Iterator[tuple[int, DataFrame]]:
+    """The same in runs of a bounded number of files. No loaded file is opened."""
+    rest = new = materialize(logs.list_logs(spark, folder).join(loaded, "file", "left_anti"))
+    while paths := [row.path for row in rest.orderBy("path").take(logs.FILES_PER_SCAN)]:
+        yield len(paths), logs.scan_stamped_logs(spark, list(map(escape_glob, paths)))
+        rest = new.where(new.path > paths[-1])

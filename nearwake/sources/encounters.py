@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from nearwake import schemas
 from nearwake.functions.clock import BATCH_MINUTES, MINUTE_S
 from nearwake.sources.records import scan_records, write_records
-from nearwake.sources.store import PartitionedTable
+from nearwake.sources.store import Layout, PartitionedTable
 from nearwake.sources.tables import Source, read_table
 
 ENCOUNTER_FORMATS = ("parquet", "row_text")
 
 
-def encounter_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, schemas.ENCOUNTERS, ["batch_start_s"], "single_file")
+def encounter_table(
+    spark: SparkSession, path: str, layout: Layout = "balanced"
+) -> PartitionedTable:
+    return PartitionedTable(spark, path, schemas.ENCOUNTERS, ["batch_start_s"], layout)
 
 
 def read_encounters(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,7 +48,7 @@ def write_encounters(
     if _is_text(format):
         write_records(with_batch_label(encounters, origin_s, batch_minutes), path)
     else:
-        encounter_table(encounters.sparkSession, path).replace(encounters)
+        encounter_table(encounters.sparkSession, path, "single_file").replace(encounters)
 
 
 def scan_encounters(

@@ -15,6 +15,8 @@ from nearwake.sources.text import TextFiles
 
 LOG_SUFFIX = ".txt"
 LOG_GLOB = f"*{LOG_SUFFIX}"
+# A job that names its logs one by one takes at most this many at a time.
+FILES_PER_SCAN = 50_000
 MESSAGE_FORMATS = ("parquet", "json")
 
 

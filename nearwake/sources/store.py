@@ -5,7 +5,7 @@ A table has one writer at a time. Every change but an append can be repeated wit
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -16,7 +16,10 @@ from nearwake.operators.frames import empty_frame
 from nearwake.schemas import column_names
 from nearwake.workspace import cached
 
-DEFAULT_BUCKETS = 8
+Layout = Literal["balanced", "single_file", "as_is"]
+
+MIN_BUCKETS = 8
+ROWS_PER_BUCKET = 250_000
 
 
 def partition_values(rows: DataFrame, column: str) -> list[int]:
@@ -42,13 +45,15 @@ class PartitionedTable:
     path: str
     schema: str
     partition_by: Sequence[str]
-    layout: Literal["balanced", "single_file", "as_is"] = "balanced"
+    layout: Layout = "balanced"
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; empty if nothing was written yet."""
-        files = self._files()
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        folders = [escape_glob(folder) for folder in wanted if files.exists(folder)]
+        if partitions is None:
+            present = [self.path] if self._files().exists(self.path) else []
+        else:
+            present = map(self._folder, sorted(set(partitions).intersection(self.partitions())))
+        folders = list(map(escape_glob, present))
         if not folders:
             return empty_frame(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
@@ -69,9 +74,10 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other listed ones."""
         files = self._files()
+        present = set(partitions).intersection(self.partitions()) if partitions else ()
         old_files = {
             folder: files.glob(f"{escape_glob(folder)}/part-*")
-            for folder in map(self._folder, partitions)
+            for folder in map(self._folder, present)
         }
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
@@ -91,6 +97,17 @@ class PartitionedTable:
         files.write_text(f"{self._staged}/_pending", " ".join(map(str, partitions)))
         self.recover()
 
+    def update(
+        self, rows: DataFrame, partitions: Collection[int], kept: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Make ``partitions`` hold ``rows`` and those of their old rows that are ``kept``."""
+        self.recover()
+        if set(partitions).isdisjoint(self.partitions()):
+            self.replace(rows)
+        else:
+            old = self.read(partitions)
+            self.rewrite(kept(old).unionByName(rows.select(old.columns)), partitions)
+
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was staged but not completed."""
         files = self._files()
@@ -123,7 +140,8 @@ class PartitionedTable:
 class KeyedTable:
     """A table that is updated by key. Only the hash buckets of changed keys are rewritten.
 
-    The number of buckets must stay the same for the life of the table.
+    The number of ``buckets`` is stored with the table, and any other is refused from then on. If
+    none is given, it is chosen to suit the first rows that are written.
     """
 
     def __init__(
@@ -132,20 +150,26 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ):
         self._keys = list(keys)
-        self._bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets}) AS bucket"
         self._table = PartitionedTable(spark, path, f"{schema}, bucket bigint", ["bucket"])
+        self._files, self._note = FileSystem(spark, path), f"{path}/_buckets"
+        self._buckets = buckets
+        if buckets and (stored := self._stored_buckets()) not in (None, buckets):
+            raise ValueError(f"{path} has {stored} buckets, not {buckets}")
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         return self._table.read(buckets).drop("bucket")
 
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` belong in."""
+        return partition_values(self._bucketed(rows), "bucket")
+
     def append(self, rows: DataFrame) -> list[int]:
         """Add ``rows`` beside any stored rows with their keys, and return their buckets."""
-        bucketed = rows.selectExpr("*", self._bucket)
-        self._table.append(bucketed)
-        return partition_values(bucketed, "bucket")
+        self._table.append(self._bucketed(rows))
+        return self.buckets_of(rows)
 
     def recover(self) -> None:
         """Finish an upsert that was interrupted."""
@@ -153,11 +177,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows`` in place of any stored rows with their keys."""
-        self.recover()
-        with cached(rows.selectExpr("*", self._bucket)) as changes:
-            buckets = partition_values(changes, "bucket")
-            if set(buckets).isdisjoint(self._table.partitions()):
-                self._table.replace(changes)
-            else:
-                kept = self._table.read(buckets).join(changes, self._keys, "left_anti")
-                self._table.rewrite(kept.unionByName(changes), buckets)
+        with cached(rows) as changes:
+            self._table.update(
+                self._bucketed(changes),
+                self.buckets_of(changes),
+                lambda old: old.join(changes, self._keys, "left_anti"),
+            )
+
+    def _stored_buckets(self) -> int | None:
+        return int(self._files.read_text(self._note)) if self._files.exists(self._note) else None
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        buckets = self._stored_buckets()
+        if buckets is None:
+            buckets = self._buckets or max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET)
+            self._files.write_text(self._note, str(buckets))
+        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self._keys)}), {buckets}) AS bucket")

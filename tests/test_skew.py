@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nearwake.operators import components, joins, ordered
 from tests.builders import frame, values
@@ -72,6 +73,14 @@ def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, monkeypatch):
     assert max(n for _, n in values(per_task)) < 1000
 
 
+def test_a_lookup_is_computed_once(spark, skewed):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: calls.add(1) or key, "bigint")
+    lookup = spark.range(0, 5, numPartitions=1).select(counted("id").alias("k"))
+    assert joins.join_lookup(skewed, lookup, ["k"], ["id"]).count() > 0
+    assert calls.value == 5
+
+
 @pytest.mark.parametrize("chunk_size", [60, 10_000])
 def test_components_of_chains_hubs_and_loops(spark, monkeypatch, chunk_size):
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", chunk_size)

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from nearwake import schemas, workspace
 from nearwake.operators.sentences import carry_forward_stamp
-from nearwake.sources import logs, records, text
-from nearwake.sources.encounters import scan_encounters, write_encounters
+from nearwake.sources import logs, records, store, text
+from nearwake.sources.encounters import encounter_table, scan_encounters, write_encounters
 from nearwake.sources.store import KeyedTable, PartitionedTable
 from tests.awkward import JUNK
 from tests.builders import T0, data_files, frame, meeting, moving_line, values, write_logs
@@ -77,6 +78,23 @@ def test_text_batches_have_the_layout_that_old_readers_expect(spark, tmp_path):
     assert (tmp_path / "flags60/notes").exists()
 
 
+def test_labels_of_any_sign_and_length_read_back(spark, tmp_path):
+    rows = frame(spark, [meeting(n, 1, 2) for n in (-2, -1, 10**9)], schemas.ENCOUNTERS)
+    write_encounters(rows, f"{tmp_path}/flags", "row_text", T0)
+    assert {path.name for path in tmp_path.iterdir()} == {"flags-30", "flags0", "flags30000000030"}
+    read_back = scan_encounters(spark, f"{tmp_path}/flags", "row_text", origin_s=T0)
+    assert values(read_back) == values(rows)
+
+
+def test_a_large_batch_of_a_live_table_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    one = frame(session, [meeting(0, 1, 2)], schemas.ENCOUNTERS)
+    many = one.selectExpr("* EXCEPT (mmsi2)", "explode(sequence(2L, 20000)) AS mmsi2")
+    encounter_table(session, str(tmp_path)).replace(workspace.materialize(many.repartition(4)))
+    assert len(data_files(tmp_path)) > 1
+
+
 def test_a_listed_partition_without_new_rows_is_emptied(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "t"), PARTS, ["p"])
     assert values(table.read()) == []
@@ -112,6 +130,28 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     assert len(before & data_files(tmp_path)) == 3
 
 
+def test_the_number_of_buckets_suits_the_first_rows_and_then_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_BUCKET", 10)
+    for value, n_rows in ((0, 120), (1, 300)):
+        table = KeyedTable(spark, str(tmp_path), PARTS, ["p"])
+        table.upsert(frame(spark, [(value, key) for key in range(n_rows)], PARTS))
+    assert values(table.read()) == [(1, key) for key in range(300)]
+    with pytest.raises(ValueError, match="12 buckets, not 16"):
+        KeyedTable(spark, str(tmp_path), PARTS, ["p"], buckets=16)
+
+
+def test_scratch_tables_go_when_superseded_and_no_others_do(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    foreign = workspace.materialize(spark.range(3))
+    with workspace.Scratch() as scratch:
+        first = scratch.supersede(foreign, foreign)
+        second = scratch.supersede(first, first)
+        assert list(map(exists, (foreign, first, second))) == [True, False, True]
+    assert exists(foreign) and not exists(second)
+
+
 def test_a_wrong_schema_names_every_fault(spark):
     with pytest.raises(schemas.SchemaMismatch, match="v: expected bigint, found int; p: .* no "):
         schemas.require_schema(frame(spark, [], "v int"), PARTS)
