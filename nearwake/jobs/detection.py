@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from nearwake import schemas
 from nearwake.functions import clock
-from nearwake.operators import archive, encounters, reports
+from nearwake.operators import archive, decoding, encounters, reports
 from nearwake.operators.encounters import CLOSE_RADIUS_M
+from nearwake.operators.frames import is_among
 from nearwake.outcome import Outcome
 from nearwake.sources.encounters import encounter_table, scan_encounters, write_encounters
 from nearwake.sources.logs import read_logs
@@ -19,6 +20,11 @@ from nearwake.sources.store import PartitionedTable, partition_values
 from nearwake.sources.tables import Source, read_reports, write_table
 from nearwake.workspace import cached, materialize
 
+_CLOSE_PAIRS = (
+    "minute_s bigint, mmsi1 bigint, lat1 double, lon1 double, "
+    "mmsi2 bigint, lat2 double, lon2 double, distance_m double"
+)
+
 
 def detect_encounters(
     spark: SparkSession,
@@ -28,15 +34,24 @@ def detect_encounters(
     batch_minutes: int = clock.BATCH_MINUTES,
     same_region: bool = True,
     format: str = "parquet",
+    origin_s: int | None = None,
 ) -> Outcome:
     """Find the encounters in raw logs and save them as one folder and file per batch.
 
-    A rerun replaces the batches that it writes and no others.
+    A rerun replaces the batches that it writes and no others. For ``row_text``, ``output`` is the
+    prefix of the folders. Their labels count minutes from ``origin_s``, by default the start of
+    the first batch with a moving vessel, so that they run 30, 60, ... as the map jobs expect.
     """
-    lines = read_logs(spark, source)
-    found = encounters.detect_encounters(lines, radius_m, batch_minutes, same_region)
-    write_encounters(found, output, format, batch_minutes=batch_minutes)
-    return Outcome(scan_encounters(spark, output, format, batch_minutes=batch_minutes))
+    decoded = decoding.decode_reports(read_logs(spark, source), decoding.MOBILE_TYPES)
+    snapshots, figures = reports.snapshot_per_minute(decoded), {}
+    if format == "row_text" and origin_s is None:
+        snapshots = materialize(snapshots)
+        first_s = snapshots.selectExpr("coalesce(min(minute_s), 0)").first()[0]
+        figures["origin_s"] = origin_s = first_s - first_s % (batch_minutes * clock.MINUTE_S)
+    found = encounters.find_encounters(snapshots, radius_m, batch_minutes, same_region)
+    labels = {"origin_s": origin_s or 0, "batch_minutes": batch_minutes}
+    write_encounters(found, output, format, **labels)
+    return Outcome(scan_encounters(spark, output, format, **labels), figures)
 
 
 def detect_encounters_by_file_batch(
@@ -165,41 +180,68 @@ class SnapshotLog:
         self._candidates = PartitionedTable(spark, path, schema, ["batch_start_s"])
 
     def add(self, delivery: DataFrame) -> list[int]:
-        """Keep the candidates among some reports, and return the batches that they touch."""
+        """Keep the candidates among some reports, and return the minutes that they touch."""
         candidates = reports.snapshot_per_minute(delivery, carry=schemas.ARRIVAL_ORDER)
         with cached(reports.assign_batches(candidates)) as batched:
             self._candidates.append(batched)
-            return partition_values(batched, "batch_start_s")
+            return partition_values(batched, "minute_s")
+
+    def snapshots(self, minutes: Collection[int]) -> DataFrame:
+        candidates = self._candidates.read(batches_of(minutes))
+        return reports.choose_snapshots(candidates.where(is_among("minute_s", minutes)))
+
+
+def batches_of(minutes: Collection[int]) -> list[int]:
+    return sorted({minute - minute % clock.BATCH_S for minute in minutes})
+
 
-    def snapshots(self, batches: Collection[int]) -> DataFrame:
-        return reports.choose_snapshots(self._candidates.read(batches))
+def minute_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
+    """A table of rows with a ``minute_s``, for :func:`replace_minutes`."""
+    return PartitionedTable(spark, path, f"{schema}, batch_start_s bigint", ["batch_start_s"])
+
+
+def replace_minutes(table: PartitionedTable, rows: DataFrame, minutes: Collection[int]) -> None:
+    """Put ``rows`` in place of the stored rows of those ``minutes``."""
+    other = f"NOT {is_among('minute_s', minutes)}"
+    table.update(reports.assign_batches(rows), batches_of(minutes), lambda old: old.where(other))
 
 
 class LiveEncounters:
-    """An encounter table that takes further reports at any time, however late they are."""
+    """An encounter table that takes further reports at any time, however late they are.
+
+    Close pairs are stored too, so a delivery pairs only the minutes that it touches again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._log = SnapshotLog(spark, f"{path}/snapshots")
+        self._pairs = minute_table(spark, f"{path}/close_pairs", _CLOSE_PAIRS)
         self._table = encounter_table(spark, f"{path}/encounters")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def add(self, delivery: DataFrame) -> None:
-        """Take in reports, and detect again the batches that they touch."""
-        batches = self._log.add(delivery)
+        """Take in reports, and publish again the batches that they touch."""
+        found, batches = self._take_in(delivery)
         if batches:
-            self._table.replace(encounters.find_encounters(self._log.snapshots(batches)), batches)
+            self._table.replace(found, batches)
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Like :meth:`add`, and return each past or present encounter with its ``outcome``."""
-        batches = self._log.add(delivery)
-        found = encounters.find_encounters(self._log.snapshots(batches))
+        found, batches = self._take_in(delivery)
         changes = materialize(encounters.compare_encounters(self._table.read(batches), found))
         self._table.replace(changes.where("outcome != 'deleted'"), batches)
         untouched = self._table.read(set(self._table.partitions()) - set(batches))
         return changes.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
 
+    def _take_in(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
+        minutes = self._log.add(delivery)
+        if minutes:
+            pairs = encounters.close_pairs(self._log.snapshots(minutes))
+            replace_minutes(self._pairs, pairs, minutes)
+        batches = batches_of(minutes)
+        return encounters.encounters_of_pairs(self._pairs.read(batches)), batches
+
 
 def merge_reports(spark: SparkSession, source: Source, store: str) -> Outcome:
     """Merge decoded reports, late or not, into saved encounters, and tell what became of each.

@@ -80,6 +80,13 @@ def distinct_pairs(pairs: DataFrame, batch: str = "batch_start_s") -> DataFrame:
     return aggregate(pairs, [batch, "mmsi1", "mmsi2"], *earliest).selectExpr(batch, *PAIR_COLUMNS)
 
 
+def encounters_of_pairs(pairs: DataFrame, batch: str = "batch_start_s") -> DataFrame:
+    """The encounters of pairs as :func:`close_pairs` gives them, reduced and then mirrored."""
+    earliest = at_first_minute("lat1", "lon1", "lat2", "lon2", "distance_m")
+    first = aggregate(pairs, [batch, "mmsi1", "mmsi2"], *earliest)
+    return both_directions(first).selectExpr(batch, *PAIR_COLUMNS)
+
+
 def find_encounters(
     snapshots: DataFrame,
     radius_m: float = CLOSE_RADIUS_M,
@@ -87,8 +94,8 @@ def find_encounters(
     same_region: bool = True,
 ) -> DataFrame:
     """The encounters among snapshots."""
-    pairs = proximity_pairs(snapshots, radius_m, same_region)
-    return distinct_pairs(assign_batches(pairs, batch_minutes))
+    pairs = close_pairs(snapshots, radius_m, same_region)
+    return encounters_of_pairs(assign_batches(pairs, batch_minutes))
 
 
 def detect_encounters(
@@ -112,8 +119,8 @@ def detect_encounters_by_file_batch(
     labels = label_file_batches(lines) if labels is None else labels
     reports = join_lookup(decode_reports(lines, MOBILE_TYPES), labels, ["file"], ["line_no"])
     scope = ["batch_label"]
-    pairs = proximity_pairs(snapshot_per_minute(reports, scope=scope), radius_m, scope=scope)
-    return distinct_pairs(pairs, "batch_label")
+    pairs = close_pairs(snapshot_per_minute(reports, scope=scope), radius_m, scope=scope)
+    return encounters_of_pairs(pairs, "batch_label")
 
 
 def compare_encounters(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from nearwake.functions import geo
 from nearwake.operators.frames import evaluate_once
+from nearwake.operators.joins import join_lookup
+from nearwake.workspace import Scratch
 
 # Wider cubes mean fewer visits to shuffle and more candidates to test.
 CUBE_WIDTH_IN_RADII = 6
@@ -50,6 +52,16 @@ def spread_over_grid(
     )
 
 
+def around(
+    points: DataFrame, anchors: DataFrame, radius_m: float, keys: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The distinct points that share a cube with an anchor, which all within the radius do."""
+    cubes = spread_over_grid(anchors, radius_m, keys).select("_cube").distinct()
+    spread = spread_over_grid(points, radius_m, keys)
+    near = join_lookup(spread, cubes, ["_cube"], points.columns, "left_semi", scratch)
+    return near.select(points.columns).distinct()
+
+
 def near_pairs(
     points: DataFrame,
     radius_m: float,

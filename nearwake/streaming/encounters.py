@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearwake.functions import clock, geo
-from nearwake.jobs.detection import LiveEncounters, SnapshotLog
+from nearwake.jobs.detection import LiveEncounters, SnapshotLog, minute_table, replace_minutes
 from nearwake.operators import encounters, reports
 from nearwake.operators.approaches import EPISODE_GAP_S, join_minutes
 from nearwake.operators.decoding import MOBILE_TYPES, decode_reports
 from nearwake.operators.inspection import watched_vessels
-from nearwake.operators.proximity import spread_over_grid
+from nearwake.operators.joins import join_lookup
+from nearwake.operators.proximity import around, spread_over_grid
 from nearwake.sources.store import PartitionedTable
 from nearwake.sources.tables import Source, read_requests
 from nearwake.streaming.feeds import (
@@ -22,6 +23,7 @@ from nearwake.streaming.feeds import (
     run_log_steps,
     run_steps,
 )
+from nearwake.workspace import Scratch
 
 WATERMARK = "2 minutes"
 WATCHED_EPISODES = (
@@ -29,8 +31,7 @@ WATCHED_EPISODES = (
     "min_distance_m double, request_id bigint, end_day_s bigint"
 )
 _WATCHED_MINUTES = (
-    "mmsi bigint, other_mmsi bigint, request_id bigint, minute_s bigint, distance_m double, "
-    "batch_start_s bigint"
+    "mmsi bigint, other_mmsi bigint, request_id bigint, minute_s bigint, distance_m double"
 )
 
 
@@ -124,21 +125,26 @@ def stream_watched_encounters(
 ) -> StreamingQuery:
     """Follow raw logs, and keep the episodes in which a watched vessel is close to another.
 
-    A vessel is watched if a standing request names it. A step finds the close minutes of the
-    batches it touches, and then joins again the episodes that end near or after them.
+    A vessel is watched if a standing request names it. A step pairs the surroundings of watched
+    vessels in the minutes it touches, and then joins again the episodes that end near or after.
     """
     watched = watched_vessels(read_requests(spark, requests))
     log = SnapshotLog(spark, f"{output}/snapshots")
-    minutes = PartitionedTable(spark, f"{output}/minutes", _WATCHED_MINUTES, ["batch_start_s"])
+    close_minutes = minute_table(spark, f"{output}/minutes", _WATCHED_MINUTES)
     episodes = watched_episodes(spark, output)
 
     def update(lines: DataFrame, _: int) -> None:
-        batches = log.add(decode_reports(lines, MOBILE_TYPES))
-        if batches:
-            pairs = reports.assign_batches(encounters.proximity_pairs(log.snapshots(batches)))
+        minutes = log.add(decode_reports(lines, MOBILE_TYPES))
+        if not minutes:
+            return
+        with Scratch() as scratch:
+            fleet = scratch.keep(log.snapshots(minutes))
+            anchors = join_lookup(fleet, watched, ["mmsi"], ["minute_s"], "left_semi", scratch)
+            near = around(fleet, anchors, encounters.CLOSE_RADIUS_M, ["minute_s"], scratch)
+            pairs = encounters.proximity_pairs(near)
             named = pairs.withColumnsRenamed({"mmsi1": "mmsi", "mmsi2": "other_mmsi"})
-            minutes.replace(named.join(watched, "mmsi"), batches)
-            _rejoin_episodes(episodes, minutes, batches[0] - EPISODE_GAP_S)
+            replace_minutes(close_minutes, named.join(watched, "mmsi"), minutes)
+        _rejoin_episodes(episodes, close_minutes, minutes[0] - EPISODE_GAP_S)
 
     return run_log_steps(spark, source, update, checkpoint, files_per_step, format, follow)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from nearwake import schemas
 from nearwake.filesystem import escape_glob
-from nearwake.sources.logs import LOG_GLOB, only_logs, scan_stamped_logs
+from nearwake.sources.logs import FILES_PER_SCAN, LOG_GLOB, only_logs, scan_stamped_logs
 
 FILES_PER_STEP = 30
 LOG_FORMATS = ("text", "parquet")
@@ -70,8 +70,8 @@ def run_log_steps(
         if paths:
             step(scan_stamped_logs(spark, paths), step_no)
 
-    reader = _reader(spark, _FILE_LISTING, files_per_step).option("pathGlobFilter", LOG_GLOB)
-    names = reader.format("binaryFile").load(folder).select("path")
+    reader = _reader(spark, _FILE_LISTING, files_per_step or FILES_PER_SCAN)
+    names = reader.format("binaryFile").load(folder, pathGlobFilter=LOG_GLOB).select("path")
     return run_steps(names, read_new_logs, checkpoint, follow)
 
 

@@ -5,7 +5,6 @@ Each function takes one of this package's jobs and returns the scratch folder of
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,8 @@ Job = Callable[..., StreamingQuery]
 def replay(deliveries: Sequence[DataFrame], job: Job, **options) -> str:
     """Hand over deliveries one by one. After each, the job restarts from its checkpoint."""
     spark = deliveries[0].sparkSession
-    inbox, output, checkpoint = _folders(spark)
+    parent = scratch_path(spark, "replay")
+    inbox, output, checkpoint = (f"{parent}/{name}" for name in ("inbox", "output", "checkpoint"))
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
         job(spark, inbox, output, checkpoint, files_per_step=None, **options).awaitTermination()
@@ -30,22 +30,11 @@ def replay(deliveries: Sequence[DataFrame], job: Job, **options) -> str:
 
 
 def replay_reports(spark: SparkSession, table: str, job: Job, n_steps: int = 2) -> str:
-    """Stream a table of reports where it lies. A single file is cut into deliveries first."""
-    reports = read_reports(spark, table)
-    n_files = len(reports.inputFiles())
-    if n_files <= 1:
-        return replay(in_arrival_order(reports, n_steps), job)
-    _, output, checkpoint = _folders(spark)
-    job(spark, table, output, checkpoint, math.ceil(n_files / n_steps)).awaitTermination()
-    return output
+    """Stream a table of reports, cut into deliveries in their order of arrival."""
+    return replay(in_arrival_order(read_reports(spark, table), n_steps), job)
 
 
 def replay_logs(spark: SparkSession, table: str, job: Job, n_steps: int = 2, **options) -> str:
     """Stream a table of lines, regrouped into deliveries since it may scatter a log's lines."""
     deliveries = in_arrival_order(read_logs(spark, table), n_steps)
     return replay(deliveries, job, format="parquet", **options)
-
-
-def _folders(spark: SparkSession) -> list[str]:
-    parent = scratch_path(spark, "replay")
-    return [f"{parent}/{name}" for name in ("inbox", "output", "checkpoint")]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearwake import schemas
 from nearwake.jobs.detection import LiveEncounters
+from nearwake.operators import encounters as pairing
 from nearwake.plans import inputs
 from nearwake.plans.statements import statement
 from nearwake.sources.store import PartitionedTable
@@ -65,10 +68,11 @@ def test_disorder_and_a_repeated_step_change_nothing(spark, awkward_dir, tmp_pat
     assert_same_rows(stream.table().select(expected.column_names).toArrow(), expected)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+def test_a_table_of_many_files_is_replayed_in_two_deliveries(spark, awkward_dir, tmp_path):
     table = str(tmp_path / "reports")
     inputs.position_reports(spark, awkward_dir).repartition(4, "line_no").write.parquet(table)
     output = replay_reports(spark, table, traffic.stream_region_traffic)
+    assert len(list(Path(output).parent.glob("checkpoint/commits/[0-9]"))) == 2
     counted = traffic.region_traffic(spark, output).read().drop("batch_start_s")
     assert_same_rows(counted.toArrow(), run_sql(statement("stream_region_traffic"), awkward_dir))
 
@@ -141,3 +145,45 @@ def test_a_batch_is_emitted_once_the_watermark_has_passed_it(spark, awkward_dir,
     # A watermark starts in 1970, so the feed's few earlier times are late from the outset.
     in_time = f"SELECT * FROM ({statement('stream_encounters')}) WHERE minute_s >= 0"
     assert_same_rows(emitted().toArrow(), run_sql(in_time, awkward_dir))
+
+
+def test_a_report_behind_the_watermark_changes_no_emitted_batch(spark, tmp_path):
+    stream = Stream(spark, tmp_path, encounters.stream_windowed_encounters, files_per_step=None)
+    stream.deliver(report(1, 1, T0), report(2, 2, T0, 10), report(3, 9, T0 + 3700))
+    too_late = [report(4, 3, T0, 20), report(5, 4, T0 + 60), report(6, 5, T0 + 60, 10)]
+    in_time = [report(7, 6, T0 + 3610), report(8, 7, T0 + 3610, 10)]
+    stream.deliver(*too_late, *in_time, report(9, 9, T0 + 9000))
+    emitted = spark.read.parquet(str(stream.output))
+    assert values(emitted, "mmsi1", "mmsi2") == [(1, 2), (2, 1), (6, 7), (7, 6)]
+
+
+@pytest.fixture
+def paired(monkeypatch) -> list:
+    """The minute and vessel of the snapshots that each distance join was given."""
+    seen, near_pairs = [], pairing.near_pairs
+
+    def watch(points, *arguments):
+        seen.append(values(points, f"minute_s - {T0}", "mmsi"))
+        return near_pairs(points, *arguments)
+
+    monkeypatch.setattr(pairing, "near_pairs", watch)
+    return seen
+
+
+def test_a_late_report_pairs_only_its_own_minute_again(spark, tmp_path, paired):
+    store = LiveEncounters(spark, str(tmp_path))
+    in_time = [report(t + v, v, T0 + t, 10 * v) for t in (0, 60, 120) for v in (1, 2)]
+    store.add(report_frame(spark, in_time))
+    store.add(report_frame(spark, [report(0, 2, T0, 500)]))
+    assert paired[-1] == [(0, 1), (0, 2)]
+    assert values(store.read(), f"minute_s - {T0}") == [(60,), (60,)]
+
+
+def test_only_the_surroundings_of_watched_vessels_are_paired(spark, tmp_path, paired):
+    requests = frame(spark, [(7, 2, None, None)], schemas.TRACK_REQUESTS)
+    stream = Stream(spark, tmp_path, encounters.stream_watched_encounters, requests=requests)
+    places = enumerate((0, 90, 180, 5000, 5010), 1)
+    write_logs(stream.inbox, {"a.txt": [moving_line(T0, *place) for place in places]})
+    stream.run()
+    assert paired == [[(0, 1), (0, 2), (0, 3)]]
+    assert values(stream.table(), "mmsi", "other_mmsi") == [(2, 1), (2, 3)]
