@@ -50,8 +50,11 @@ COMMANDS: Sequence[Callable[..., Outcome | StreamingQuery]] = (
     maps.observation_layer,
     maps.observation_tiles,
     maps.encounter_layer,
+    maps.detect_and_map_encounters,
+    maps.encounter_file_parse_rate,
     maps.sample_saved_batches,
     maps.vessel_tracks,
+    maps.tracks_by_batch_label,
     history.import_flag_files,
     history.export_encounter_text,
     history.repair_saved_encounters,

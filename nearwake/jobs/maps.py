@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.functions import clock
-from nearwake.operators import decoding, inspection, layers, quality, sentences
+from nearwake.jobs.detection import detect_encounters
+from nearwake.operators import archive, decoding, encounters, inspection, layers, quality
 from nearwake.outcome import Outcome
 from nearwake.sources.encounters import read_encounters
 from nearwake.sources.logs import read_logs
 from nearwake.sources.records import FOLDER_PREFIX, parse_records, read_record_lines
 from nearwake.sources.store import PartitionedTable
 from nearwake.sources.tables import Source, read_reports, read_requests, write_table
+from nearwake.workspace import materialize
 
 TILES = "zoom int, tile_x int, tile_y int, n_points bigint, n_moving bigint, n_vessels bigint"
 
@@ -33,17 +35,58 @@ def encounter_layer(
     last_label: int = 1440,
     label_step: int = 30,
     folder_prefix: str = FOLDER_PREFIX,
+    every: int = 1,
     mode: str = "errorifexists",
 ) -> Outcome:
-    """Save a map layer with a point for each record in a range of encounter text files."""
+    """Save a map layer of the records in a range of encounter text files, on ``every``-th line."""
     labels = range(first_label, last_label + 1, label_step)
-    records = parse_records(read_record_lines(spark, source, labels, folder_prefix))
-    points = layers.encounter_layer(records).selectExpr(
+    lines = read_record_lines(spark, source, labels, folder_prefix)
+    chosen = lines if every == 1 else archive.sample_every_nth(lines, every, ["batch_label"])
+    points = layers.encounter_layer(parse_records(chosen)).selectExpr(
         "file", "line_no", "batch_label", "mmsi1", "mmsi2", "lat", "lon", "map_x", "map_y"
     )
     saved = write_table(points, output, mode)
-    counts = records.selectExpr("count(*) AS n_lines", "count_if(parsed) AS n_parsed").first()
-    return Outcome(saved, {**counts.asDict(), "n_points": saved.count()})
+    return Outcome(saved, _parsing_figures(lines, saved))
+
+
+def detect_and_map_encounters(
+    spark: SparkSession,
+    source: Source,
+    text_folder: str,
+    output: str,
+    origin_s: int | None = None,
+    every: int = 1,
+    mode: str = "errorifexists",
+) -> Outcome:
+    """Save the encounters of raw logs as labelled text folders, and map every such folder.
+
+    Lines are numbered by label and pair as ``sample_no``, and ``every``-th is used.
+    """
+    prefix = f"{text_folder}/{FOLDER_PREFIX}"
+    detected = detect_encounters(spark, source, prefix, format="row_text", origin_s=origin_s)
+    lines = read_record_lines(spark, text_folder)
+    chosen = archive.sample_every_nth(lines, every, ["batch_label"])
+    points = layers.encounter_layer(parse_records(chosen)).selectExpr(
+        "sample_no", "batch_label", "minute_s", "mmsi1", "mmsi2", "distance_m", "map_x", "map_y"
+    )
+    saved = write_table(points, output, mode)
+    return Outcome(saved, detected.figures | _parsing_figures(lines, saved))
+
+
+def encounter_file_parse_rate(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    first_label: int = 30,
+    last_label: int = 1440,
+    label_step: int = 30,
+    folder_prefix: str = FOLDER_PREFIX,
+    mode: str = "errorifexists",
+) -> Outcome:
+    """Save the share of lines that parse, as it stands after each encounter text file."""
+    labels = range(first_label, last_label + 1, label_step)
+    records = parse_records(read_record_lines(spark, source, labels, folder_prefix))
+    return Outcome(write_table(quality.running_parse_rate(records), output, mode))
 
 
 def sample_saved_batches(
@@ -83,11 +126,41 @@ def vessel_tracks(
         raise ValueError("give either a table of requests or the vessels of one request")
     if requests is None:
         requests = inspection.single_request(spark, mmsi1, mmsi2, batch_end_s)
-    lines = read_logs(spark, source)
-    positions = decoding.decode_messages(
-        sentences.stamp_sentences(lines), decoding.POSITION_FIELDS, decoding.POSITION_TYPES
+    lines, requests = read_logs(spark, source), read_requests(spark, requests)
+    vessels = inspection.requested_vessels(requests)
+    positions = decoding.decode_senders(
+        lines, vessels, decoding.POSITION_FIELDS, decoding.POSITION_TYPES
     )
-    tracks = inspection.requested_tracks(positions, read_requests(spark, requests))
+    saved = write_table(inspection.requested_tracks(positions, requests), output, mode)
+    return Outcome(saved, {**quality.decoding_figures(lines), "n_points": saved.count()})
+
+
+def tracks_by_batch_label(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    batch_label: int | None = None,
+    mmsi1: int | None = None,
+    mmsi2: int | None = None,
+    every: int = 1,
+    files_per_batch: int = archive.FILES_PER_BATCH,
+    mode: str = "errorifexists",
+) -> Outcome:
+    """Save two vessels' tracks around a labelled group of log files, from ``every``-th line.
+
+    Without a label and vessels, it takes every vessel under each label that gives it an encounter.
+    """
+    if (batch_label is None) != (mmsi1 is None):
+        raise ValueError("give both a label and its vessels, or neither")
+    lines = read_logs(spark, source)
+    labels = materialize(archive.label_file_batches(lines, files_per_batch))
+    if batch_label is None:
+        found = encounters.detect_encounters_by_file_batch(lines, labels)
+        wanted = materialize(found.selectExpr("batch_label", "mmsi1 AS mmsi").distinct())
+    else:
+        vessels = ", ".join(f"{mmsi}L" for mmsi in {mmsi1, mmsi2} - {None})
+        wanted = spark.sql(f"SELECT {batch_label}L batch_label, explode(array({vessels})) mmsi")
+    tracks = inspection.tracks_by_batch_label(lines, labels, wanted, every, files_per_batch)
     saved = write_table(tracks, output, mode)
     return Outcome(saved, {**quality.decoding_figures(lines), "n_points": saved.count()})
 
@@ -97,3 +170,8 @@ def observation_tiles(spark: SparkSession, source: Source, output: str) -> Outco
     table = PartitionedTable(spark, output, TILES, ["zoom"])
     table.replace(layers.observation_tiles(read_reports(spark, source)))
     return Outcome(table.read())
+
+
+def _parsing_figures(lines: DataFrame, points: DataFrame) -> dict[str, int]:
+    counts = parse_records(lines).selectExpr("count(*) AS n_lines", "count_if(parsed) AS n_parsed")
+    return {**counts.first().asDict(), "n_points": points.count()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -37,19 +38,19 @@ def in_arrival_order(rows: DataFrame, n_deliveries: int = 2) -> list[DataFrame]:
     return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
-def sample_every_nth(lines: DataFrame, n: int = 1) -> DataFrame:
+def sample_every_nth(lines: DataFrame, n: int = 1, first_by: Sequence[str] = ()) -> DataFrame:
     """Keep every ``n``-th line, with its ``sample_no``, counting from 1 and on across files.
 
     All lines count, readable or not. Carry stamps forward first, so that the skipped lines still
-    pass theirs on.
+    pass theirs on. Files are ordered by their ``first_by`` columns, and then by name.
     """
     if n < 1:
         raise ValueError(f"the sampling interval must be at least 1, not {n}")
     lines = with_line_block(lines)
-    block = ["file", "line_block"]
+    block = [*first_by, "file", "line_block"]
     sizes = aggregate(lines, block, "count(*) AS _size")
     offsets = over_ranges(sizes, [], block, _end=running_sum("_size"))
-    within_block = "row_number() OVER (PARTITION BY file, line_block ORDER BY line_no) AS _place"
+    within_block = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY line_no) AS _place"
     return (
         lines.selectExpr("*", within_block)
         .join(offsets, block)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from nearwake.functions import clock, geo
 from nearwake.operators.approaches import MILLIMETRES
+from nearwake.operators.archive import FILES_PER_BATCH, sample_every_nth
+from nearwake.operators.decoding import POSITION_FIELDS, POSITION_TYPES, decode_messages
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows, join_lookup
 from nearwake.operators.layers import project_mercator
 from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.operators.reports import assign_batches, bucket_minute
+from nearwake.operators.sentences import carry_forward_stamp, parse_sentences
 from nearwake.schemas import ARRIVAL_ORDER
 from nearwake.workspace import cached
 
@@ -26,8 +29,13 @@ _SLOT_S = (MINUTES_BEFORE + MINUTES_AFTER) * clock.MINUTE_S
 _ALL_TIMES = f"{-(2**63)}L"
 
 
-def filter_vessels(reports: DataFrame, mmsis: Sequence[int]) -> DataFrame:
-    """Keep the listed vessels' reports, and add ``track_no``, their place in the list from 1."""
+def filter_vessels(reports: DataFrame, mmsis: Sequence[int] | DataFrame) -> DataFrame:
+    """Keep the listed vessels' reports, and add ``track_no``, their place in the list from 1.
+
+    Many lists can be given at once, as a table like that of :func:`requested_vessels`.
+    """
+    if isinstance(mmsis, DataFrame):
+        return join_lookup(reports, mmsis, ["mmsi"], ARRIVAL_ORDER)
     listed = F.lit(list(mmsis)).cast("array<bigint>")
     return (
         reports.where(F.col("mmsi").isin(list(mmsis)))
@@ -62,6 +70,46 @@ def requested_tracks(reports: DataFrame, requests: DataFrame) -> DataFrame:
     return _number_points(matched, ["request_id"])
 
 
+def tracks_by_batch_label(
+    lines: DataFrame,
+    labels: DataFrame,
+    wanted: DataFrame,
+    every: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """The points of each ``batch_label, mmsi`` in ``wanted``, from that label's window of files.
+
+    ``labels`` gives each ``file`` its ``batch_label``. A window is the label's own group of files
+    and one on each side. Its lines are numbered by ``sample_no``, and ``every``-th is used.
+    """
+    if every < 1:
+        raise ValueError(f"the sampling interval must be at least 1, not {every}")
+
+    def beside(label: str) -> str:
+        return f"explode(array({label} - {files_per_batch}, {label}, {label} + {files_per_batch}))"
+
+    windows = wanted.selectExpr("*", f"{beside('batch_label')} AS file_group")
+    files = labels.selectExpr("file", "batch_label AS file_group")
+    needed = join_lookup(lines, files.join(windows, "file_group", "semi"), ["file"], ["line_no"])
+    sizes = aggregate(needed, ["file_group"], "count(*) AS n")
+    ends = over_ranges(sizes, [], ["file_group"], last_no=running_sum("n"))
+    offsets = aggregate(
+        ends.selectExpr("*", f"{beside('file_group')} AS batch_label"),
+        ["batch_label"],
+        "min(last_no - n) AS lines_before",
+    )
+    numbered = parse_sentences(sample_every_nth(carry_forward_stamp(needed)))
+    messages = decode_messages(numbered, POSITION_FIELDS, POSITION_TYPES)
+    points = project_mercator(messages, geo.TRACK_LON_LIMIT)
+    asked = windows.join(offsets, "batch_label")
+    return (
+        join_lookup(points, asked, ["file_group", "mmsi"], ARRIVAL_ORDER)
+        .withColumn("sample_no", F.expr("sample_no - lines_before"))
+        .where(f"sample_no % {every} = 0")
+        .select("batch_label", "sample_no", *ARRIVAL_ORDER, "mmsi", "rx_s", "map_x", "map_y")
+    )
+
+
 def single_request(
     spark: SparkSession, mmsi1: int, mmsi2: int | None, batch_end_s: int | None = None
 ) -> DataFrame:

@@ -90,6 +90,21 @@ def running_decode_rate(sentences: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "total_decoded / total_lines AS running_rate")
 
 
+def running_parse_rate(records: DataFrame) -> DataFrame:
+    """Per encounter file by label and path: its lines, records and map points, and those so far."""
+    counts = {
+        "lines": F.count("*"),
+        "parsed": F.count_if("parsed"),
+        "points": F.count_if(geo.is_on_map()),
+    }
+    files = records.groupBy("file", "batch_label").agg(
+        *(count.alias(f"n_{name}") for name, count in counts.items())
+    )
+    sums = {f"total_{name}": running_sum(f"n_{name}") for name in counts}
+    totals = over_ranges(files, [], ["batch_label", "file"], **sums)
+    return totals.selectExpr("*", "total_parsed / total_lines AS running_rate")
+
+
 def stage_funnel(lines: DataFrame) -> DataFrame:
     """The rows left after each of the five stages of encounter detection."""
     positions = decode_fields(parse_sentences(lines), POSITION_FIELDS)

@@ -27,6 +27,18 @@ def encounter_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.encounter_layer(spark, files, scratch_path(spark, "layer")).rows
 
 
+def detect_and_map_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw logs through labelled text folders to the points of the encounter map."""
+    folders = scratch_path(spark, "text"), scratch_path(spark, "layer")
+    return jobs.detect_and_map_encounters(spark, inputs.log_lines(spark, data_dir), *folders).rows
+
+
+def encounter_file_parse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each of a day's encounter text files, the lines, records and map points so far."""
+    files = inputs.table_path(data_dir, "flag_lines")
+    return jobs.encounter_file_parse_rate(spark, files, scratch_path(spark, "rates")).rows
+
+
 def sample_saved_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map layer of every fifth encounter saved in the latest day."""
     saved = inputs.saved_encounters(spark, data_dir)
@@ -45,6 +57,12 @@ def vessel_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.vessel_tracks(spark, lines, scratch_path(spark, "tracks"), requests).rows
 
 
+def tracks_by_batch_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track of each vessel with an encounter in a group of files, there and on either side."""
+    lines = inputs.log_lines(spark, data_dir)
+    return jobs.tracks_by_batch_label(spark, lines, scratch_path(spark, "tracks")).rows
+
+
 def pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the distance between its two vessels minute by minute."""
     requests = inputs.track_requests(spark, data_dir)

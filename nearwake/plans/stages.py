@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nearwake import schemas
 from nearwake.functions import geo
 from nearwake.operators import archive, decoding, encounters, inspection, layers, reports, sentences
-from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import previous
 from nearwake.operators.tracks import along_track
 from nearwake.plans import inputs
@@ -91,15 +90,16 @@ def filter_moving(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every track request, all reports of its two vessels."""
     wanted = inspection.requested_vessels(inputs.track_requests(spark, data_dir))
-    feed = inputs.position_reports(spark, data_dir)
-    return join_lookup(feed, wanted, ["mmsi"], schemas.ARRIVAL_ORDER).selectExpr(
-        *wanted.columns, "file", "line_no", "rx_s", "lat", "lon"
-    )
+    matched = inspection.filter_vessels(inputs.position_reports(spark, data_dir), wanted)
+    return matched.selectExpr(*wanted.columns, "file", "line_no", "rx_s", "lat", "lon")
 
 
 def slice_around_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every track request with a batch, its vessels' reports in and beside that batch."""
-    return inspection.slice_around_batch(filter_vessels(spark, data_dir), "batch_end_s")
+    dated = inputs.track_requests(spark, data_dir).where("batch_end_s IS NOT NULL")
+    wanted, feed = inspection.requested_vessels(dated), inputs.position_reports(spark, data_dir)
+    matched = inspection.within_requests(feed, wanted, schemas.ARRIVAL_ORDER)
+    return matched.selectExpr(*wanted.columns, "file", "line_no", "rx_s", "lat", "lon")
 
 
 def bucket_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from nearwake import cli, schemas
 from nearwake.jobs import archive, detection, history, maps
+from nearwake.sources import logs
 from nearwake.sources.store import PartitionedTable
 from tests.builders import (
     T0,
@@ -148,6 +149,13 @@ def test_a_stopped_load_is_repeated_without_doubling_rows(spark, tmp_path):
     ]
 
 
+def test_a_long_list_of_new_logs_is_loaded_in_several_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "FILES_PER_SCAN", 2)
+    source = write_logs(tmp_path / "logs", {f"{n}.txt": [moving_line(T0, n)] for n in range(3)})
+    loaded = archive.append_new_logs(spark, source, str(tmp_path / "store")).rows
+    assert values(loaded, "run_no", "n_messages") == [(1, 1), (1, 1), (2, 1)]
+
+
 def test_older_and_blank_values_never_overwrite_the_register(spark, tmp_path):
     def load(file, *messages):
         lines = (sentence(encode(24, 1, **said), T0 + second) for second, said in messages)
@@ -195,6 +203,41 @@ def test_the_encounter_layer_passes_over_gaps_and_junk(spark, flag_folders, tmp_
     assert values(outcome.rows, "batch_label", "lat") == [(30, -5e-05), (90, -5e-05)]
 
 
+def test_the_parse_rate_runs_on_by_label(spark, flag_folders, tmp_path):
+    rates = maps.encounter_file_parse_rate(spark, flag_folders, f"{tmp_path}/out", last_label=1470)
+    assert values(rates.rows.drop("file")) == [
+        (30, 3, 2, 1, 3, 2, 1, 2 / 3),
+        (90, 1, 1, 1, 4, 3, 2, 3 / 4),
+        (1470, 1, 1, 1, 5, 4, 3, 4 / 5),
+    ]
+
+
+def test_detected_text_feeds_a_thinned_map(spark, tmp_path):
+    lines = [moving_line(T0 + t, v, 10 * v) for t in (3600, 5400) for v in (3, 2, 1)]
+    source = write_logs(tmp_path / "logs", {"a.txt": [moving_line(T0 + 99, 9), *lines]})
+    detection.detect_encounters(spark, source, f"{tmp_path}/text/flags", format="row_text")
+    layer = maps.encounter_layer(spark, f"{tmp_path}/text", f"{tmp_path}/layer", every=2)
+    assert layer.figures == {"n_lines": 12, "n_parsed": 12, "n_points": 6}
+    assert values(layer.rows, "batch_label", "mmsi1", "mmsi2") == [
+        (label, *pair) for label in (90, 120) for pair in ((1, 3), (2, 3), (3, 2))
+    ]
+    folders = f"{tmp_path}/more_text", f"{tmp_path}/more_layer"
+    chained = maps.detect_and_map_encounters(spark, source, *folders, T0 - 86400, every=5).rows
+    assert values(chained, "sample_no", "batch_label", "mmsi1") == [(5, 1530, 3), (10, 1560, 2)]
+
+
+def test_thinned_tracks_around_a_label_keep_the_stamps_of_skipped_lines(spark, tmp_path):
+    unstamped = moving_line(T0, 1).removeprefix(str(T0))
+    files = {f"{n}.txt": [moving_line(T0 + n, 1), unstamped] for n in range(1, 6)}
+    source, output = write_logs(tmp_path / "logs", files), str(tmp_path / "tracks")
+    found = maps.tracks_by_batch_label(spark, source, output, 3, 1, every=2, files_per_batch=1)
+    assert values(found.rows, "sample_no", "line_no", f"rx_s - {T0}") == [
+        (2, 2, 2),
+        (4, 2, 3),
+        (6, 2, 4),
+    ]
+
+
 def test_importing_text_sets_unreadable_lines_aside(spark, flag_folders, tmp_path):
     imported = history.import_flag_files(spark, flag_folders, str(tmp_path / "out")).rows
     assert values(imported, "batch_label", "line_no") == [(30, 1), (30, 3), (90, 1), (1470, 1)]
@@ -223,6 +266,17 @@ def test_a_meeting_is_counted_once_however_often_it_is_merged(spark, tmp_path):
     assert merge(*newer) == [(1, 2, "unchanged"), (3, 1, "unchanged"), (5, 1, "unchanged")]
 
 
+def test_a_load_opens_no_meetings_of_other_days(spark, tmp_path):
+    def merge(batch_no):
+        saved = frame(spark, [meeting(batch_no, 1, 2)], schemas.ENCOUNTERS)
+        return values(history.upsert_pair_history(spark, saved, str(tmp_path)).rows)
+
+    merge(0)
+    for path in data_files(tmp_path / "meetings"):
+        (tmp_path / "meetings" / path).write_text("damaged on purpose")
+    assert merge(48) == [(1, 2, 2, T0, T0 + 86400, "updated")]
+
+
 def test_later_loads_extend_the_vessel_sketches(spark, tmp_path):
     for load_no, vessels in ((1, range(10)), (2, range(5, 20)), (2, range(5, 20))):
         feed = report_frame(spark, [report(n, n, T0) for n in vessels])

@@ -66,6 +66,18 @@ def test_filters_and_columns_reach_the_scan(cluster, sample_dir, plan):
     assert "nav_status" not in scan and "cog" not in scan
 
 
+def test_other_vessels_lines_are_dropped_before_stamps_are_shuffled(cluster, sample_dir, plan):
+    lines, wanted = inputs.log_lines(cluster, sample_dir), cluster.sql("SELECT 244000001L AS mmsi")
+    text = plan(decoding.decode_senders(lines, wanted, ["lat"], decoding.POSITION_TYPES))
+    reading_stages = [stage for stage in text.split("Exchange") if "FileScan" in stage]
+    assert reading_stages and all(re.search(r"Filter .*pmod\(hash", s) for s in reading_stages)
+
+
+def test_requests_join_on_a_time_slot(cluster, sample_dir, plan):
+    text = plan(QUERIES["slice_around_batch"](cluster, sample_dir))
+    assert re.search(r"Join \[mmsi#\w+, _slot#", text)
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(cluster, sample_dir, plan):
     text = plan(QUERIES["top_vessels_per_region"](cluster, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", text)
