@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwake.operators import routes, shared_ids, tracks
+from nearwake.operators import activity, encounters, routes, shared_ids, tracks
 from nearwake.plans import inputs
 
 
@@ -18,6 +18,18 @@ def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.vessel_stops(inputs.fixes(spark, data_dir))
 
 
+def harbour_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call at a harbour, with the number of vessels met at sea in the day before."""
+    pairs = inputs.close_pairs(spark, data_dir)
+    return activity.harbour_calls(inputs.fixes(spark, data_dir), pairs)
+
+
+def vessel_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel and day: its time moving, still and unheard, its distance and its encounters."""
+    found = encounters.find_encounters(inputs.snapshots(spark, data_dir))
+    return activity.daily_activity(inputs.fixes(spark, data_dir), found)
+
+
 def region_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that crosses from one region to another."""
     return tracks.region_transitions(inputs.fixes(spark, data_dir))
