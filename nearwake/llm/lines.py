@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.llm.buckets import in_shared_buckets
+from nearwake.llm.buckets import growing, in_shared_buckets
 from nearwake.llm.columns import document_key, let, running, unused_name
 from nearwake.operators.frames import aggregate, evaluate_once
 from nearwake.workspace import Scratch, materialize
@@ -45,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
         keys = [name for name in lines.columns if name != "place"]
         firsts = scratch.keep(aggregate(lines, keys, "min(place) AS place", "count(*) AS n"))
         repeated = firsts.where("n > 1").selectExpr(*_DIGEST, "place AS earliest")
-        later = lines.join(repeated, _DIGEST).where("place != earliest")
+        later = lines.join(growing(repeated), _DIGEST).where("place != earliest")
         repeats = later.selectExpr("place", "false AS near")
         if max_edits:
             suspects = _suspects(texts, firsts.where(f"n_words >= {min_words}"), scratch)
@@ -108,7 +108,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFram
             "line_nos", lambda n: F.struct(n.alias("line_no"), _words(lines[n]).alias("words"))
         )
 
-    fetched = texts.join(scratch.keep(wanted), "doc").select(
+    fetched = texts.join(growing(scratch.keep(wanted)), "doc").select(
         "doc", F.inline_outer(let(F.split("text", "\n"), pick))
     )
     return scratch.keep(fetched.selectExpr("struct(doc, line_no) AS place", "words").distinct())
@@ -189,5 +189,5 @@ def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     results = {name: F.coalesce(count, F.lit(0)).cast("bigint") for name, count in counts.items()}
     results["text"] = F.when(cut.isNull(), F.col("text")).otherwise(let(lines, without_cut))
     packed = cuts.selectExpr(f"doc AS {key}", f"struct(line_nos, n_near) AS {name}")
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(growing(packed), key, "left")
     return joined.withColumns(results).drop(key, name)
