@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and say in ``round_trips`` whether its tokens decode to its text."""
-    tokenizer = queries.default_tokenizer()
-    return bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer).selectExpr(
+    return bpe.encode_and_decode(docs, queries.default_tokenizer()).selectExpr(
         "doc_id",
         "lang",
         "source",

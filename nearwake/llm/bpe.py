@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.llm.batches import map_chunks, utf8
+from nearwake.llm.columns import unused_name
 from nearwake.llm.vocabulary import NEVER, Vocabulary, load_vocabulary
 
 # Merging in step takes a pass per byte of the longest word, so longer words get a heap instead.
@@ -32,14 +33,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, match_special: bool = Tru
     the file is read only where the job is submitted.
     """
     vocabulary = load_vocabulary(tokenizer_file)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        words, word_offsets = vocabulary.split_words(texts.to_pylist(), match_special)
-        coded = words.dictionary_encode()
-        tokens = encode_words(coded.dictionary, vocabulary, match_special).take(coded.indices)
-        return pa.ListArray.from_arrays(tokens.offsets.take(word_offsets), tokens.values)
-
-    return docs.withColumn("token_ids", map_chunks(encode, "array<int>", utf8()))
+    ids = map_chunks(lambda texts: _encode(texts, vocabulary, match_special), "array<int>", utf8())
+    return docs.withColumn("token_ids", ids)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -49,15 +44,36 @@ def decode_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     replacement characters.
     """
     spellings = load_vocabulary(tokenizer_file).spellings
+    text = map_chunks(lambda lists: _decode(lists, spellings), "string", F.col("token_ids"))
+    return docs.withColumn("decoded", text)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, in one Python process per task."""
+    vocabulary = load_vocabulary(tokenizer_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary, match_special=True)
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary.spellings)], results)
+
+    name, results = unused_name(docs, "coded"), ["token_ids", "decoded"]
+    coded = docs.withColumn(name, map_chunks(both, "token_ids array<int>, decoded string", utf8()))
+    return coded.withColumns({result: F.col(name)[result] for result in results}).drop(name)
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary, match_special: bool) -> pa.ListArray:
+    words, word_offsets = vocabulary.split_words(texts.to_pylist(), match_special)
+    coded = words.dictionary_encode()
+    tokens = encode_words(coded.dictionary, vocabulary, match_special).take(coded.indices)
+    return pa.ListArray.from_arrays(tokens.offsets.take(word_offsets), tokens.values)
 
-    def decode(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        offsets = _offsets(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.fill_null(b"")), b"")
-        return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
-    return docs.withColumn("decoded", map_chunks(decode, "string", F.col("token_ids")))
+def _decode(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+    offsets = _offsets(lists.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.fill_null(b"")), b"")
+    return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
 
 def encode_words(words: pa.Array, vocabulary: Vocabulary, match_special: bool) -> pa.ListArray:

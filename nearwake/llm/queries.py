@@ -128,9 +128,8 @@ FROM scored QUALIFY rank <= 20
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text they spell."""
-    tokenizer = tokenizer or default_tokenizer()
-    encoded = bpe.encode_texts(read(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).selectExpr(
+    docs = read(spark, data_dir, "documents")
+    return bpe.encode_and_decode(docs, tokenizer or default_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
