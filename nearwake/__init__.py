@@ -1,3 +1,3 @@
 """Spark jobs that turn AIS receiver logs into vessel positions, encounters and tracks."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
