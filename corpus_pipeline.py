@@ -6,11 +6,14 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwake.llm import bpe, lines, minhash, mixing, quality, queries
 from nearwake.llm.columns import word_count
+from nearwake.session import build_session
 from nearwake.workspace import Scratch, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs, superseded = scratch.keep(stage(spark, docs, sf_dir)), docs
             scratch.release(superseded)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenised mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
