@@ -81,7 +81,7 @@ def fit_quality_model(
         return CompressionModel(b"", b"", 0.0, 0.0, float(np.log((n_good + 1) / (n_bad + 1))))
 
     def dictionaries(chosen: np.ndarray) -> tuple[bytes, bytes]:
-        return _dictionary(texts[chosen & is_good]), _dictionary(texts[chosen & ~is_good])
+        return _dictionaries(texts[chosen & is_good], texts[chosen & ~is_good])
 
     fold = np.array([zlib.crc32(text) % FOLDS for text in texts])
     saved = np.zeros(len(texts))
@@ -125,6 +125,16 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[len(text) * i // n : len(text) * (i + 1) // n] for i in range(n)]
 
 
+def _dictionaries(good: Sequence[bytes], bad: Sequence[bytes]) -> tuple[bytes, bytes]:
+    """Lines that both classes have are left out, or they would count for whichever drew them."""
+    shared = set(b"\n".join(good).split(b"\n")) & set(b"\n".join(bad).split(b"\n"))
+
+    def telling(text: bytes) -> bytes:
+        return b"\n".join(line for line in text.split(b"\n") if line not in shared)
+
+    return _dictionary(list(map(telling, good))), _dictionary(list(map(telling, bad)))
+
+
 def _dictionary(texts: Sequence[bytes]) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
     try:

@@ -57,6 +57,11 @@ def test_repeats_nulls_and_contradictions_teach_nothing(spark, examples, model):
     assert quality.fit_quality_model(docs, labels.union(labels).union(more_labels)) == model
 
 
+def test_a_line_that_both_classes_have_enters_neither_dictionary():
+    good, bad = ([f"OUR COOKIES\n{kind(n)}".encode() for n in range(50)] for kind in (prose, junk))
+    assert not any(b"COOKIES" in dictionary for dictionary in quality._dictionaries(good, bad))
+
+
 def test_the_sample_keeps_its_bounds(examples):
     docs, labels = examples
     labels = labels.withColumnRenamed("quality", "label")
