@@ -19,8 +19,8 @@ def similar_routes(snapshots: DataFrame, min_jaccard: float = 0.5, min_cells: in
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008), which misses no pair. With each route's
     cells ordered from rare to busy, similar routes must share a cell near the front of both, so
-    the busy cells, which would pair almost everyone, seldom propose a candidate. A route has one
-    cell per minute at most.
+    the busy cells, which would pair almost everyone, seldom propose a candidate. Every busy cell
+    is sliced over tasks by its crowd. A route has one cell per minute at most.
     """
     placed = snapshots.withColumns(geo.cell())
     cell = "shiftleft(CAST(cell_y AS BIGINT), 32) + cell_x AS cell"
@@ -41,15 +41,18 @@ def similar_routes(snapshots: DataFrame, min_jaccard: float = 0.5, min_cells: in
         return routes.selectExpr("cell", *(f"{column} AS {name}_{column}" for column in columns))
 
     overlap_share = min_jaccard / (1 + min_jaccard)
-    short = side("short", "mmsi", "size", "cells_left").where(
-        f"short_cells_left + {_SLACK} >= {2 * overlap_share}D * short_size"
+    short = (
+        side("short", "mmsi", "size", "cells_left", "crowd")
+        .where(f"short_cells_left + {_SLACK} >= {2 * overlap_share}D * short_size")
+        .selectExpr("*", f"explode(sequence(0L, short_crowd DIV {VESSELS_PER_SLICE})) AS slice")
     )
-    long = side("long", "mmsi", "size", "cells_left").where(
-        f"long_cells_left + {_SLACK} >= {min_jaccard}D * long_size"
+    long = (
+        side("long", "mmsi", "size", "cells_left", "crowd")
+        .where(f"long_cells_left + {_SLACK} >= {min_jaccard}D * long_size")
+        .selectExpr("*", f"pmod(xxhash64(long_mmsi), long_crowd DIV {VESSELS_PER_SLICE} + 1) slice")
     )
     candidates = (
-        SaltedRows(long, ["cell"], ["long_mmsi"], VESSELS_PER_SLICE)
-        .join(short)
+        long.join(short, ["cell", "slice"])
         .where("short_size < long_size OR short_size = long_size AND short_mmsi < long_mmsi")
         .selectExpr("*", "short_size + long_size AS sizes")
         .where(f"least(short_cells_left, long_cells_left) + {_SLACK} >= {overlap_share}D * sizes")
