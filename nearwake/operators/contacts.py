@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from nearwake.operators import joins
 from nearwake.operators.components import connected_components
 from nearwake.operators.frames import aggregate
 from nearwake.operators.history import PAIR, meetings
@@ -110,25 +111,26 @@ def contact_tracing(encounters: DataFrame, sources: DataFrame) -> DataFrame:
     scratch = Scratch()
     contacts = scratch.keep(_both_ways(meetings(encounters)))
     start = f"struct({_BEFORE_ALL} AS reached_s, mmsi AS via_mmsi, false AS from_source) AS route"
-    state = sources.selectExpr("mmsi", start, "true AS improved")
-    earliest_s = _BEFORE_ALL
-    while earliest_s is not None:
+    network = SaltedRows(contacts, ["mmsi"], ["partner", "batch_start_s"])
+    state = scratch.keep(sources.selectExpr("mmsi", start, "true AS improved"))
+    while True:
         frontier = state.where("improved").select("mmsi", "route.reached_s")
-        later = contacts.where(f"batch_start_s > {earliest_s}")
-        with Scratch() as step:
-            offers = (
-                join_lookup(later, frontier, ["mmsi"], ["partner", "batch_start_s"], scratch=step)
-                .where("batch_start_s > reached_s")
-                .selectExpr("partner", f"struct({_ONWARD})", "NULL")
-            )
-            merged = aggregate(
-                state.selectExpr("mmsi", "route", "route.reached_s AS known_s").union(offers),
-                ["mmsi"],
-                "min(route) AS route",
-                "NOT min(route.reached_s) <=> min(known_s) AS improved",
-            )
-            state = scratch.supersede(state, merged)
-        earliest_s = state.where("improved").selectExpr("min(route.reached_s)").first()[0]
+        size, earliest_s = frontier.selectExpr("count(*)", "min(reached_s)").first()
+        if not size:
+            break
+        if size <= joins.MAX_BROADCAST_ROWS:
+            met = contacts.join(frontier.hint("broadcast"), "mmsi")
+        else:
+            met = network.join(frontier)
+        later = met.where(f"batch_start_s > {earliest_s}L AND batch_start_s > reached_s")
+        known = state.selectExpr("mmsi", "route", "route.reached_s AS known_s")
+        merged = aggregate(
+            known.union(later.selectExpr("partner", f"struct({_ONWARD})", "NULL")),
+            ["mmsi"],
+            "min(route) AS route",
+            "NOT min(route.reached_s) <=> min(known_s) AS improved",
+        )
+        state = scratch.supersede(state, merged)
     scratch.release(contacts)
     return state.selectExpr("mmsi", "route.*").where(f"reached_s > {_BEFORE_ALL}")
 
