@@ -5,6 +5,7 @@ A table has one writer at a time. Every change but an append can be repeated wit
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -52,7 +53,7 @@ class PartitionedTable:
         if partitions is None:
             present = [self.path] if self._files().exists(self.path) else []
         else:
-            present = map(self._folder, sorted(set(partitions).intersection(self.partitions())))
+            present = self._glob(partitions)
         folders = list(map(escape_glob, present))
         if not folders:
             return empty_frame(self.spark, self.schema)
@@ -73,18 +74,13 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other listed ones."""
-        files = self._files()
-        present = set(partitions).intersection(self.partitions()) if partitions else ()
-        old_files = {
-            folder: files.glob(f"{escape_glob(folder)}/part-*")
-            for folder in map(self._folder, present)
-        }
+        old_files = set(self._glob(partitions, "/part-*"))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        for folder, old in old_files.items():
-            if old and files.exists(old[0]):
-                nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.mode("overwrite").parquet(folder)
+        left_over = old_files.intersection(self._glob(partitions, "/part-*"))
+        for folder in set(map(posixpath.dirname, left_over)):
+            nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(folder)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """:meth:`replace` with rows derived from the table itself; call :meth:`recover` first.
@@ -128,6 +124,12 @@ class PartitionedTable:
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"
 
+    def _glob(self, partitions: Collection[int], inside: str = "") -> list[str]:
+        """The folders of some partitions, or what matches ``inside`` them, from one listing."""
+        values = ",".join(map(str, partitions))
+        pattern = f"{escape_glob(self.path)}/{self.partition_by[0]}={{{values}}}{inside}"
+        return self._files().glob(pattern) if partitions else []
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*column_names(self.schema))
         if self.layout == "single_file":
