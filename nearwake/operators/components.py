@@ -26,17 +26,18 @@ EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(
-    edges: DataFrame, left: str, right: str, scope: Sequence[str] = ()
+    edges: DataFrame, left: str, right: str, scope: Sequence[str] = (), n_edges: int | None = None
 ) -> DataFrame:
     """One row per node of ``edges``: the ``scope``, ``node`` and ``component``, its least node.
 
-    Nodes are bigints. Edges that differ in a ``scope`` column belong to separate graphs.
+    Nodes are bigints. Edges that differ in a ``scope`` column belong to separate graphs. If
+    ``n_edges`` is known, each task gets about a full chunk, which saves passes.
     """
     node = [*scope, "node"]
     edges = edges.selectExpr(*scope, f"{left} AS a", f"{right} AS b")
     scratch, stars, merges = Scratch(), edges, []
     for seed in itertools.count():
-        stars = scratch.supersede(stars, _stars(edges, scope, seed))
+        stars = scratch.supersede(stars, _stars(_dealt(edges, scope, n_edges), scope, seed))
         choice = ("min_by(centre, priority) AS target", "min(centre) != max(centre) AS torn")
         merged = scratch.keep(aggregate(stars, node, *choice))
         merges.append(merged)
@@ -59,6 +60,12 @@ def connected_components(
     return join_lookup(labels, names, [*scope, "target"], ["node"]).selectExpr(*node, "component")
 
 
+def _dealt(edges: DataFrame, scope: Sequence[str], n_edges: int | None) -> DataFrame:
+    if n_edges is None:
+        return edges.hint("rebalance", *(scope or ["a"]))
+    return edges.repartition(n_edges // EDGES_PER_CHUNK + 1)
+
+
 def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """Link each node of each chunk of edges to the ``centre`` of its component in that chunk."""
     scope = list(scope)
@@ -85,7 +92,7 @@ def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
             yield link(held)
 
     priority = f"xxhash64({seed}, {{}})" if seed else "{}"
-    prioritised = edges.hint("rebalance", *(scope or ["a"])).selectExpr(
+    prioritised = edges.selectExpr(
         "*", *(f"{priority.format(end)} AS priority_{end}" for end in "ab")
     )
     linked = edges.selectExpr(*scope, *(f"0L AS {name}" for name in ("priority", "node", "centre")))
