@@ -9,9 +9,10 @@ A bucket is never expanded into all its pairs:
 1. Documents with equal sets become one *node*.
 2. Each node is compared with the best-connected node of each of its buckets. This finishes groups
    of near copies with a comparison or two per member.
-3. Where a bucket still holds several groups, the missing links are searched exactly. A node can
-   only have one if enough of its shingles occur in other groups, which rules out documents that
-   merely share a passage. The remaining nodes are compared across groups.
+3. Among the nodes whose buckets still hold several groups, the missing links are searched exactly,
+   by prefix filtering (Xiao, Wang, Lin and Yu, 2008). With shingles ordered from rare to common,
+   two nodes overlap by at most what either has left from their first common shingle on. That rules
+   out documents that merely share a passage, and stray copies that share no edit with a group.
 
 Every link is confirmed on the full sets of shingles.
 """
@@ -193,10 +194,10 @@ class _Linker:
         )
 
     def _pairs_across(self, groups: DataFrame) -> DataFrame:
-        """Every pair that shares a bucket but no group, unless counts prove that it is no link."""
+        """The pairs from different groups that counts cannot prove to be without a link."""
         members = self._keep(_with_group(self._members.select("node", "bucket"), groups))
-        contested = self._keep(self._in_several_groups(members, "bucket"))
-        rivals = self._keep(contested.join(self._able_to_link(contested), "node"))
+        contested = self._in_several_groups(members).select("node", "component").distinct()
+        rivals = self._keep(self._prefixes(self._keep(contested)))
         buckets = aggregate(
             aggregate(rivals, ["bucket", "component"], "count(*) AS n"),
             ["bucket"],
@@ -204,9 +205,9 @@ class _Linker:
             "sum(n) - max(n) AS n_left",
             "sum(n) AS n_right",
         )
-        item = "struct(node, component, n_shingles, n_foreign, component = largest AS inside) item"
+        item = "struct(node, component, n_shingles, n_onward, component = largest AS inside) item"
         sized = rivals.join(self._keep(buckets.where("n_left > 0")), "bucket").selectExpr("*", item)
-        most_shared = F.least("left.n_foreign", "right.n_foreign")
+        most_shared = F.least("left.n_onward", "right.n_onward")
         sizes = F.col("left.n_shingles"), F.col("right.n_shingles")
         return (
             join_in_tiles(sized.where("NOT item.inside"), sized)
@@ -217,21 +218,32 @@ class _Linker:
             .distinct()
         )
 
-    def _able_to_link(self, contested: DataFrame) -> DataFrame:
-        """The nodes of which enough shingles, ``n_foreign``, also occur in another group."""
-        texts = self._texts.join(contested.select("node", "component").distinct(), "node")
+    def _prefixes(self, contested: DataFrame) -> DataFrame:
+        """As ``bucket``, each shingle that could be the rarest common one of a link between groups.
+
+        ``n_onward`` counts the node's shingles from this one on that other groups have too.
+        """
         hashes = map_texts(self._hasher.shingle_hashes, "array<bigint>")
-        shingles = texts.select("node", "component", F.explode_outer(hashes).alias("shingle"))
-        foreign = self._in_several_groups(shingles, "shingle")
-        counts = aggregate(foreign, ["node"], "count(*) AS n_foreign")
-        n_foreign = F.col("n_foreign")
-        return counts.join(self._texts.select("node", "n_shingles"), "node").where(
-            self._hasher.reaches_threshold(n_foreign, n_foreign, F.col("n_shingles"))
+        shingles = self._texts.join(growing(contested), "node").select(
+            "node", "component", "n_shingles", F.explode_outer(hashes).alias("bucket")
+        )
+        rank = F.expr("row_number() OVER (PARTITION BY node ORDER BY n_holders DESC, bucket)")
+        onward, size = F.col("n_onward"), F.col("n_shingles")
+        prefixes = self._keep(
+            self._in_several_groups(shingles)
+            .withColumn("n_onward", rank.cast("bigint"))
+            .where(self._hasher.reaches_threshold(onward, size, onward))
+        )
+        smallest = self._keep(aggregate(prefixes, ["bucket"], "min(n_shingles) AS smallest"))
+        return prefixes.join(growing(smallest), "bucket").where(
+            self._hasher.reaches_threshold(onward, size, F.col("smallest"))
         )
 
-    def _in_several_groups(self, rows: DataFrame, key: str) -> DataFrame:
-        keys = aggregate(rows, [key], "min(component) != max(component) AS mixed").where("mixed")
-        return rows.join(growing(self._keep(keys.select(key))), key, "left_semi")
+    def _in_several_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of each ``bucket`` that is not all one group's, with its size ``n_holders``."""
+        mixed = "min(component) != max(component) AS mixed"
+        buckets = aggregate(rows, ["bucket"], "count(*) AS n_holders", mixed).where("mixed")
+        return rows.join(growing(self._keep(buckets.drop("mixed"))), "bucket")
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         hasher = self._hasher

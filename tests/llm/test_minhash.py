@@ -55,6 +55,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
     assert values(groups) == brute_force(texts, width, percent)
 
 
+def test_a_crowd_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch):
+    dice, original = random.Random(7), words("crowd", 140)
+    edits = [dict.fromkeys(dice.sample(range(140), 2 + n % 3), "x") for n in range(800)]
+    texts = [" ".join(new.get(i, word) for i, word in enumerate(original)) for new in [{}, *edits]]
+    compared, confirm = [], minhash._Linker._confirm
+
+    def watch(linker, pairs):
+        compared.append(pairs.count())
+        return confirm(linker, pairs)
+
+    monkeypatch.setattr(minhash._Linker, "_confirm", watch)
+    groups = minhash.near_duplicate_groups(numbered(spark, texts), 3, 0.85)
+    assert values(groups) == brute_force(texts, 3, 85)
+    assert sum(compared) < 25 * len(texts)
+
+
 def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     def agreement(seed: int) -> float:
         hasher = minhash.MinMaxHasher(1, 0.8, 1e-6, seed)
