@@ -156,6 +156,10 @@ def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
         return materialize(joined.selectExpr("doc", "n_shingles", "coalesce(leader, doc) leader"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links, "node1", "node2", n_edges=links.count())
+
+
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     joined = rows.join(growing(groups), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -175,11 +179,11 @@ class _Linker:
     def groups(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
         links = self._confirm(self._pairs_with_centres())
-        groups = connected_components(links, "node1", "node2")
+        groups = _components(links)
         candidates = self._keep(self._pairs_across(groups))
         if candidates.isEmpty():
             return groups
-        return connected_components(links.union(self._confirm(candidates)), "node1", "node2")
+        return _components(links.union(self._confirm(candidates)))
 
     def _pairs_with_centres(self) -> DataFrame:
         ranked = self._members.join(self._texts.select("node", "degree"), "node")
