@@ -139,11 +139,13 @@ def _xor(a: Column, b: Column) -> Column:
 
 def _near_repeats(suspects: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``place`` of each line that is one edit away from an earlier one."""
-    variants = suspects.select(
-        "place",
-        F.size("words").alias("n_words"),
-        F.posexplode_outer(_variant_hashes(F.col("words"))).alias("gap", "bucket"),
-    ).selectExpr("place", "bucket", f"IF(gap = n_words, {_NO_GAP}, gap) AS gap")
+    # Words are counted before the explosion, or every variant would carry a copy of all of them.
+    variants = (
+        suspects.withColumn("n_words", F.size("words"))
+        .withColumn("hashes", _variant_hashes(F.col("words")))
+        .selectExpr("place", "n_words", "posexplode_outer(hashes) AS (gap, bucket)")
+        .selectExpr("place", "bucket", f"IF(gap = n_words, {_NO_GAP}, gap) AS gap")
+    )
     shared = scratch.keep(in_shared_buckets(variants, scratch))
 
     def under_gaps(if_whole: int, besides_own: int) -> DataFrame:

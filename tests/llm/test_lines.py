@@ -58,7 +58,7 @@ def test_cuts_equal_those_of_all_pairs(spark, max_edits, min_words):
 
 
 def test_very_long_lines_are_compared_whole(spark):
-    line = words(1, 60_000)
+    line = words(1, 200_000)
     texts = [line, [*line[:-1], "x"], [*line[:777], "x", *line[777:]], [*line[:-2], "y", "z"]]
     cleaned = remove_repeated_lines(numbered(spark, map(" ".join, texts)))
     assert values(cleaned, "doc_id", "n_near", "text = ''") == [
