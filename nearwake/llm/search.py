@@ -25,6 +25,8 @@ from nearwake.operators.frames import aggregate, empty_frame
 from nearwake.workspace import materialize
 
 SAMPLES_PER_PIVOT = 16
+_CLASSES_PER_ANSWER = 4
+_DIAMETER = 2.0
 _SCORES_AT_ONCE = 2_000_000
 _ROUNDING_MARGIN = 1e-6
 
@@ -199,14 +201,17 @@ def _route(
 
 
 def _sure_distance(placed: DataFrame, between: np.ndarray, n: int) -> np.ndarray:
-    """For each pivot, a distance within which lie vectors of ``n`` different ids, or all."""
-    by_id = aggregate(placed, ["id"], "min_by(cell, distance) AS cell", "min(distance) AS distance")
-    rank = "row_number() OVER (PARTITION BY cell ORDER BY distance) AS rank"
-    innermost = by_id.selectExpr("cell", "distance", rank).where(f"rank <= {n}").toArrow()
-    if len(innermost) < n:
-        return np.full(len(between), 2.0)
-    detours = between[:, innermost["cell"].to_numpy()] + innermost["distance"].to_numpy()
-    return np.partition(detours, n - 1, axis=1)[:, n - 1]
+    """For each pivot, a distance within which lie vectors of ``n`` different ids, or all.
+
+    A cell is summed up by its innermost vector in each of a few classes of ids.
+    """
+    innermost = np.full((_CLASSES_PER_ANSWER * n, len(between)), np.inf)
+    classed = placed.selectExpr("*", f"pmod(xxhash64(id), {len(innermost)}) AS id_class")
+    summary = aggregate(classed, ["id_class", "cell"], "min(distance)").toArrow()
+    id_class, cell, distance = (column.to_numpy() for column in summary.columns)
+    innermost[id_class, cell] = distance
+    detours = np.array([(between + distances).min(axis=1) for distances in innermost])
+    return np.minimum(np.sort(detours, axis=0)[n - 1], _DIAMETER)
 
 
 class _Solver:
