@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegralType
 
 from nearwake.llm.batches import map_chunks
 from nearwake.operators.frames import aggregate, empty_frame
+from nearwake.operators.joins import join_lookup
 from nearwake.workspace import materialize
 
 SAMPLES_PER_PIVOT = 16
@@ -64,14 +65,8 @@ def top_inner_products(
     group_size, block_size = (min(-(-x.n // least_parts), rows_per_block) for x in (asked, held))
     sphere = _Sphere(width, held.norm or 1.0)
     pivots = _choose_pivots(queries, sphere, asked.n, min(max_pivots, 4 * math.isqrt(asked.n)))
-    grouped, routed = _route(queries, vectors, _Cells(sphere, pivots), k, group_size)
-
-    sent = routed.selectExpr("id", "vector", "row_no", "explode(groups) AS group")
-    sizes = dict(sent.groupBy("group").count().collect())
-    n_blocks = F.lit([-(-sizes.get(n, 1) // block_size) for n in range(max(sizes) + 1)])
-    n_blocks = n_blocks[F.col("group")]
-    blocks = sent.withColumn("block", F.pmod(F.xxhash64("row_no"), n_blocks).cast("int"))
-    askers = grouped.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    grouped, sent = _route(queries, vectors, _Cells(sphere, pivots), k, group_size)
+    askers, blocks = _cut_into_blocks(grouped, sent, block_size)
     best = (
         askers.groupBy("group", "block")
         .cogroup(blocks.drop("row_no").groupBy("group", "block"))
@@ -166,7 +161,10 @@ def _choose_pivots(queries: DataFrame, sphere: _Sphere, n_queries: int, n: int)
 def _route(
     queries: DataFrame, vectors: DataFrame, cells: _Cells, k: int, group_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The queries with their ``group``, and the vectors with the ``groups`` that need them."""
+    """The queries with their ``group``, and each vector once per ``group`` that needs it.
+
+    Tasks are given a few figures per pivot, however many groups there are.
+    """
     row_no = F.monotonically_increasing_id()
     placed = materialize(cells.assign(queries.distinct(), True).withColumn("row_no", row_no))
     counts, radius = np.zeros(len(cells.pivots), int), np.zeros(len(cells.pivots))
@@ -176,11 +174,9 @@ def _route(
     # Queries are dealt to groups in the order of their cells, so a crowded cell spans several.
     ends = np.cumsum(counts)
     starts = ends - counts
-    borders = np.arange(0, ends[-1], group_size)
-    overlap = np.minimum(ends[:, None], borders + group_size) - np.maximum(starts[:, None], borders)
-    cell_in_group = (overlap > 0).astype(np.float32)
+    first_group, last_group = starts // group_size, (ends - 1) // group_size
     start, count = (F.lit(values.tolist())[F.col("cell")] for values in (starts, counts))
-    group = F.floor((start + F.pmod(F.xxhash64("row_no"), count)) / group_size).cast("int")
+    group = F.floor((start + F.pmod(F.xxhash64("row_no"), count)) / group_size)
 
     between = _distances(cells.pivots, cells.pivots)
     reach = radius + _sure_distance(cells.assign(vectors, False), between, k + 1)
@@ -191,13 +187,39 @@ def _route(
         home, own = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
         near_ball = distances - radius <= reach
         near_border = distances**2 - own**2 <= 2 * between[home] * reach + _ROUNDING_MARGIN
-        needed = (near_ball & near_border) @ cell_in_group > 0
-        offsets = np.r_[0, np.cumsum(needed.sum(axis=1))]
-        return pa.ListArray.from_arrays(offsets, np.nonzero(needed)[1].astype(np.int32))
+        return _runs_of_groups(near_ball & near_border & (counts > 0), first_group, last_group)
+
+    runs = map_chunks(needed_by, "array<struct<low: bigint, high: bigint>>", F.col("vector"))
+    routed = materialize(vectors.withColumn("runs", runs).withColumn("row_no", row_no))
+    row = ["id", "vector", "row_no"]
+    sent = routed.selectExpr(*row, "inline(runs)").selectExpr(
+        *row, "explode(sequence(low, high)) AS group"
+    )
+    return placed.select(*row, group.alias("group")), sent
+
+
+def _runs_of_groups(needed: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
+    """Per row of ``needed``, the groups of its marked cells, as runs from ``low`` to ``high``."""
+    row, cell = np.nonzero(needed)
+    opens = np.ones(len(row), bool)
+    opens[1:] = (row[1:] != row[:-1]) | (first[cell[1:]] > last[cell[:-1]] + 1)
+    ends = [first[cell[opens]], last[cell[np.roll(opens, -1)]]]
+    offsets = np.r_[0, np.cumsum(np.bincount(row[opens], minlength=len(needed)))]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, ["low", "high"]))
+
+
+def _cut_into_blocks(
+    grouped: DataFrame, sent: DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each query once per ``block`` of its group, and each sent vector in one of those blocks."""
+    sizes = materialize(aggregate(sent, ["group"], f"ceil(count(*) / {block_size}) AS n_blocks"))
+
+    def placed(rows: DataFrame, block: str) -> DataFrame:
+        sized = join_lookup(rows, sizes, ["group"], ["row_no"])
+        return sized.selectExpr(*rows.columns, f"{block} AS block")
 
-    groups = map_chunks(needed_by, "array<int>", F.col("vector"))
-    routed = materialize(vectors.withColumn("groups", groups).withColumn("row_no", row_no))
-    return placed.select("id", "vector", "row_no", group.alias("group")), routed
+    every, one = "explode(sequence(0L, n_blocks - 1))", "pmod(xxhash64(row_no), n_blocks)"
+    return placed(grouped, every), placed(sent, one)
 
 
 def _sure_distance(placed: DataFrame, between: np.ndarray, n: int) -> np.ndarray:

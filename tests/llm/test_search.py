@@ -48,9 +48,21 @@ def test_clustered_vectors_go_only_to_the_groups_near_them(spark):
     vectors = search._usable(table(spark, enumerate(clustered(1200).tolist()), WHOLE), "bigint")
     sphere = search._Sphere(12, search._extent(vectors).norm)
     cells = search._Cells(sphere, search._choose_pivots(vectors, sphere, 1200, 24))
-    grouped, routed = search._route(vectors, vectors, cells, k=5, group_size=100)
+    grouped, sent = search._route(vectors, vectors, cells, k=5, group_size=100)
     assert grouped.select("group").distinct().count() == 12
-    assert routed.selectExpr("avg(size(groups))").first()[0] < 2.5
+    assert sent.count() / 1200 < 2.5
+
+
+def test_groups_are_named_by_runs_however_many_there_are():
+    first, last = np.array([0, 0, 10**9, 10**9 + 1]), np.array([0, 10**9, 10**9, 10**10])
+    needed = np.array([[1, 1, 1, 0], [0, 0, 0, 0], [1, 0, 1, 1]], bool)
+    runs = search._runs_of_groups(needed, first, last).to_pylist()
+    assert [[(run["low"], run["high"]) for run in row] for row in runs] == [
+        [(0, 10**9)],
+        [],
+        [(0, 0), (10**9, 10**10)],
+    ]
+    assert search._runs_of_groups(needed[1:2], first, last).to_pylist() == [[]]
 
 
 def test_odd_rows_and_clashing_columns(spark):
