@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.llm.columns import let, running
-from nearwake.operators.frames import evaluate_once
+from nearwake.operators.frames import aggregate, evaluate_once
+from nearwake.operators.joins import join_lookup
+from nearwake.operators.ordered import over_ranges, running_sum
+from nearwake.workspace import Scratch
 
 PART = (
     "struct<type: string, text: string, uri: string, "
@@ -141,8 +144,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, parts`` as training texts; other columns are ignored.
 
-    There is one row per ``conv_id`` and ``segment``, the turn number divided by
-    ``turns_per_segment``, so an endless conversation never fills a task. It has:
+    No row of the result holds more than ``turns_per_segment`` turns. There is one per ``conv_id``
+    and ``segment``, the turn number divided by that size. Where repeated or missing numbers crowd a
+    segment, it goes on in further rows, which ``sequel`` counts from 0. A row has:
 
     - ``formatted``: per turn the start mark, role, body mark, parts with line feeds between them,
       end mark and a line feed; and ``n_turns``
@@ -157,9 +161,9 @@ def format_conversations(
     visitor = visitor or PartVisitor()
     template = visitor.template
     parts = F.coalesce(F.array_compact("parts"), F.array())
+    segment = f"(turn - pmod(turn, {turns_per_segment})) DIV {turns_per_segment}"
     visited = turns.select(
-        "conv_id",
-        F.expr(f"(turn - pmod(turn, {turns_per_segment})) DIV {turns_per_segment} AS segment"),
+        F.expr(f"struct(conv_id, {segment} AS segment) AS place"),
         "turn",
         template.escape(F.col("role")).alias("role"),
         F.coalesce(F.col("role").isin(*trained_roles), F.lit(False)).alias("trained"),
@@ -178,14 +182,32 @@ def format_conversations(
         "trained",
         F.filter(attached, lambda piece: piece["type"].isNotNull()).alias("attachments"),
     )
-    segments = (
-        evaluate_once(visited, "pieces")
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
+    placed = evaluate_once(visited, "pieces").select("place", rendered.alias("turn"))
+    sizes = aggregate(visited, ["place"], "count(*) AS n_turns")
+    segments = aggregate(
+        _with_sequel(placed, sizes, turns_per_segment),
+        ["place", "sequel"],
+        "sort_array(collect_list(turn)) AS turns",
     )
     return _assemble(segments, template)
 
 
+def _with_sequel(turns: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
+    """Number the runs of ``limit`` turns in each ``place``. Only crowded places need ranking."""
+    first = "0L AS sequel"
+    with Scratch() as scratch:
+        crowded = scratch.keep(sizes.where(f"n_turns > {limit}"))
+        if crowded.isEmpty():
+            return turns.selectExpr("*", first)
+        marked = join_lookup(turns, crowded, ["place"], ["turn"], "left")
+        # A stored row number lets even identical turns fall into different ranges.
+        crowd = marked.where("n_turns IS NOT NULL")
+        crowd = scratch.keep(crowd.withColumn("row_no", F.monotonically_increasing_id()))
+        ranked = over_ranges(crowd, ["place"], ["turn", "row_no"], rank=running_sum("1"))
+    roomy = marked.where("n_turns IS NULL").selectExpr("place", "turn", first)
+    return roomy.union(ranked.selectExpr("place", "turn", f"(rank - 1) DIV {limit}"))
+
+
 def _assemble(segments: DataFrame, template: ChatTemplate) -> DataFrame:
     def written(turn: Column) -> Column:
         marks = map(F.lit, (template.turn_start, template.body_start, f"{template.turn_end}\n"))
@@ -202,8 +224,8 @@ def _assemble(segments: DataFrame, template: ChatTemplate) -> DataFrame:
     starts = _starts(F.transform("texts", lambda text: F.length(text)))
     laid_out = texts.withColumn("turns", F.zip_with("turns", starts, placed))
     return evaluate_once(laid_out, "turns").selectExpr(
-        "conv_id",
-        "segment",
+        "place.*",
+        "sequel",
         "bigint(size(turns)) AS n_turns",
         "array_join(texts, '') AS formatted",
         "array_compact(turns.loss) AS loss_spans",

@@ -86,6 +86,25 @@ def test_odd_rows_segments_and_clashing_columns(spark):
     assert chat.format_conversations(plain(spark, [])).collect() == []
 
 
+def test_repeated_and_missing_numbers_never_overfill_a_row(spark, capsys):
+    crowds = {
+        (None, 0): [f"{n:02}" for n in range(21)],
+        (1, None): ["same"] * 30,
+        (1, 0): ["a", "b"],
+    }
+    rows = [(*place, "user", text) for place, texts in crowds.items() for text in texts]
+    random.Random(1).shuffle(rows)
+    turns = with_extras(plain(spark, rows), "place", "sequel", "n_turns")
+    formatted = chat.format_conversations(turns, turns_per_segment=8)
+    said = formatted.select("conv_id", "segment", "sequel", TEMPLATE.read_turns("formatted").text)
+    assert values(said) == [
+        (*place, start // 8, texts[start : start + 8])
+        for place, texts in crowds.items()
+        for start in range(0, len(texts), 8)
+    ]
+    assert not runs_python(formatted, capsys)
+
+
 @pytest.mark.parametrize("control", ["#", "<<SYS>>", "<a\nb>", "\\end"])
 def test_control_strings_that_could_not_be_escaped_are_refused(control):
     with pytest.raises(ValueError, match="control strings"):
