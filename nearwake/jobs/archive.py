@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
-from nearwake.filesystem import escape_glob
+from nearwake.filesystem import FileSystem, escape_glob
 from nearwake.operators import decoding, identities, quality, sentences
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
@@ -21,10 +21,16 @@ from nearwake.workspace import materialize
 def decode_archive(
     spark: SparkSession, source: Source, store: str, format: str = "parquet"
 ) -> Outcome:
-    """Decode raw logs and append every message to a store of Parquet or JSON lines."""
+    """Decode raw logs and append every message to a store of Parquet or JSON lines.
+
+    Decoded lines are counted as the growth of the store, so it must have no other writer meanwhile.
+    """
     lines = logs.read_logs(spark, source)
+    is_new = not FileSystem(spark, store).exists(store)
+    n_earlier = 0 if is_new else logs.scan_decoded(spark, store, format).count()
     logs.write_decoded(decoding.decode_archive(lines), store, format)
-    return Outcome(logs.scan_decoded(spark, store, format), quality.decoding_figures(lines))
+    messages = logs.scan_decoded(spark, store, format)
+    return Outcome(messages, quality.figures_of_counts(lines.count(), messages.count() - n_earlier))
 
 
 def stamp_sentences(

@@ -54,12 +54,15 @@ def decode_counts(lon_limit: float | None = None) -> list[Column]:
 
 
 def decoding_figures(lines: DataFrame) -> dict[str, Any]:
-    """``n_lines``, ``n_decoded`` and their ratio, which is None without lines.
+    """:func:`figures_of_counts` for raw logs, counted in a pass of their own without a shuffle.
 
-    They are counted in a pass of their own, without a shuffle. Counters that ride along with the
-    job would count the lines of a lost executor twice.
+    Counters that ride along with the job would count the lines of a lost executor twice.
     """
-    n_lines, n_decoded = parse_sentences(lines).agg(*decode_counts()).first()
+    return figures_of_counts(*parse_sentences(lines).agg(*decode_counts()).first())
+
+
+def figures_of_counts(n_lines: int, n_decoded: int) -> dict[str, Any]:
+    """``n_lines``, ``n_decoded`` and their ratio, which is None without lines."""
     rate = n_decoded / n_lines if n_lines else None
     return {"n_lines": n_lines, "n_decoded": n_decoded, "decode_rate": rate}
 
