@@ -3,26 +3,38 @@
 The search uses permuted block tables (Manku, Jain and Das Sarma, 2007). The 64 bits are cut into
 blocks, of which at most ``radius`` differ between near fingerprints. Each table moves one choice of
 the remaining number of blocks to the front, so every near pair has equal leading bits in a table.
+A wide radius leaves few leading bits: at 14 bits, 120 tables compare nearly half of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.llm.buckets import in_shared_buckets, join_in_tiles
+from nearwake.llm.buckets import (
+    growing,
+    in_shared_buckets,
+    join_in_tiles,
+    join_whole_tiles,
+    matched_in_tiles,
+)
 from nearwake.llm.columns import unused_name
 from nearwake.operators.frames import aggregate, evaluate_once
 from nearwake.workspace import Scratch, materialize
 
 BITS = 64
+_ALL_BITS = -1
 # One sum counts the votes for two bits, in its lower and upper half. A text has under 2**31 bytes
 # and so under 2**31 votes, which a half can hold.
 _HALF = 32
 _BOTH_HALVES = 1 << _HALF | 1
+# Tables are searched in batches, so that neither the shuffle files on disk nor the join's generated
+# code grow with their number.
+_TABLES_AT_ONCE = 24
 
 
 def simhash(
@@ -37,32 +49,45 @@ def simhash(
     The fingerprint depends on the whole text and nothing else. Null and wordless texts have 0.
     Votes are summed in the task that reads the text, so only one row per document is shuffled.
     """
+    return _fingerprints(docs, carry, {"fingerprint": shingle_words})
+
+
+def _fingerprints(docs: DataFrame, carry: Sequence[str], sizes: Mapping[str, int]) -> DataFrame:
+    """The ``carry`` columns and a fingerprint for each name and term size, in one pass."""
     keys = [f"key{n}" for n in range(len(carry))]
     worded = docs.select(
         *(F.col(name).alias(key) for name, key in zip(carry, keys)),
         F.xxhash64("text").alias("text_hash"),
         F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0).alias("words"),
     )
-    shifted = ", ".join(f"slice(words, {n + 1}, size(words))" for n in range(shingle_words))
+    longest = max(sizes.values())
+    shifted = ", ".join(f"slice(words, {n + 1}, size(words))" for n in range(longest))
     terms = evaluate_once(worded, *worded.columns).selectExpr(
         *keys, "text_hash", f"posexplode_outer(arrays_zip({shifted})) AS (position, term)"
     )
-    words = [f"term.`{n}`" for n in range(shingle_words)]
-    ballots = [f"(shiftright(hash, {n}) & {_BOTH_HALVES}L) * weight" for n in range(_HALF)]
+    words = [f"term.`{n}`" for n in range(longest)]
+    hashes = {f"hash{size}": F.xxhash64(*words[:size]) for size in sizes.values()}
     votes = aggregate(
-        terms.withColumns({"hash": F.xxhash64(*words), "weight": F.octet_length(words[0])}),
+        terms.withColumns({**hashes, "weight": F.octet_length(words[0])}),
         [*keys, "text_hash"],
         "count_if(coalesce(position, 0) = 0) AS n_rows",
         "sum(weight) AS total",
-        *(f"sum({ballot}) AS votes{n}" for n, ballot in enumerate(ballots)),
+        *(
+            f"sum((shiftright({code}, {n}) & {_BOTH_HALVES}L) * weight) AS {code}_votes{n}"
+            for code in hashes
+            for n in range(_HALF)
+        ),
     )
-    ayes = [f"votes{n} & {2**_HALF - 1}L" for n in range(_HALF)]
-    ayes += [f"shiftright(votes{n}, {_HALF})" for n in range(_HALF)]
-    bit = "(aye, n) -> IF(aye > total - aye, shiftleft(1L, n), 0L)"
-    bits = f"aggregate(transform(array({', '.join(ayes)}), {bit}), 0L, (a, b) -> a | b)"
-    prints = votes.selectExpr(*keys, "n_rows", f"{bits} AS fingerprint")
+
+    def bits(code: str) -> str:
+        ayes = [f"{code}_votes{n} & {2**_HALF - 1}L" for n in range(_HALF)]
+        ayes += [f"shiftright({code}_votes{n}, {_HALF})" for n in range(_HALF)]
+        bit = "(aye, n) -> IF(aye > total - aye, shiftleft(1L, n), 0L)"
+        return f"aggregate(transform(array({', '.join(ayes)}), {bit}), 0L, (a, b) -> a | b)"
+
+    prints = votes.selectExpr(*keys, "n_rows", *(f"{bits(code)} AS {code}" for code in hashes))
     repeated = prints.selectExpr("*", "explode(sequence(1L, n_rows))")
-    return repeated.select(*keys, "fingerprint").toDF(*carry, "fingerprint")
+    return repeated.select(*keys, *hashes).toDF(*carry, *sizes)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -75,53 +100,132 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, leading_blocks: int =
 
     The result has ``fingerprint1`` < ``fingerprint2`` and their ``distance``. Documents with equal
     fingerprints are searched as one, and null fingerprints take no part. More ``leading_blocks``
-    mean more tables with smaller buckets; the default suits some ten billion fingerprints.
+    mean more tables with smaller buckets; the defaults suit some ten billion fingerprints.
     """
-    n_blocks = radius + leading_blocks
-    if radius < 0 or leading_blocks < 1 or n_blocks > BITS:
-        raise ValueError(f"cannot cut {BITS} bits into {radius} + {leading_blocks} blocks")
-    borders = [BITS * n // n_blocks for n in range(n_blocks + 1)]
-    blocks = [2**high - 2**low for low, high in pairwise(borders)]
-    masks = [_signed(sum(chosen)) for chosen in combinations(blocks, leading_blocks)]
 
-    def bucket(fingerprint: str, mask: int) -> str:
-        return f"xxhash64({mask}L, {fingerprint} & {mask}L)"
+    def pairs(left: DataFrame, right: DataFrame, near: str) -> DataFrame:
+        found = join_in_tiles(left, right).where(f"left < right AND {near}")
+        return found.selectExpr(
+            "left AS fingerprint1", "right AS fingerprint2", "bit_count(left ^ right) AS distance"
+        )
 
-    differing = "(left ^ right)"
-    first_common = " ".join(f"WHEN {differing} & {m}L = 0 THEN {bucket('left', m)}" for m in masks)
+    masks = _masks(radius, leading_blocks)
     with Scratch() as scratch:
-        distinct = scratch.keep(prints.selectExpr("fingerprint AS item").dropna().distinct())
-        buckets = ", ".join(bucket("item", mask) for mask in masks)
-        tables = distinct.selectExpr("item", f"explode(array({buckets})) AS bucket")
-        members = scratch.keep(in_shared_buckets(tables, scratch))
-        side = members.selectExpr("*", "n_members AS n_left", "n_members AS n_right")
-        return materialize(
-            join_in_tiles(side, side)
-            .selectExpr("*", f"bit_count({differing}) AS distance")
-            .where(f"left < right AND distance <= {radius} AND bucket = CASE {first_common} END")
-            .selectExpr("left AS fingerprint1", "right AS fingerprint2", "distance")
-        )
+        return materialize(_search(prints, radius, masks, pairs, scratch).distinct())
 
 
-def count_neighbours(prints: DataFrame, radius: int = 3) -> DataFrame:
+def count_neighbours(
+    prints: DataFrame,
+    radius: int = 3,
+    leading_blocks: int = 3,
+    confirm: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Add ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``.
 
-    That is the least ``doc_id`` within the radius, the row's own included. Both are null for a
-    null fingerprint. ``prints`` is read twice, so it should be a stored table.
+    That is the least ``doc_id`` within the radius, the row's own included. ``confirm`` names
+    further fingerprint columns, each with a radius that a neighbour must be within too. Both
+    results are null for a null fingerprint. ``prints`` is read twice, so it should be stored.
+
+    Three bits reach only texts that are all but equal; see :func:`count_near_copies` for others.
     """
     name = unused_name(prints, "near")
+    confirm = confirm or {}
+    keys = ["fingerprint", *confirm]
+    masks = _masks(radius, leading_blocks)
+    # A first table on all bits brings together the rows that differ in further fingerprints only.
+    conditions = [
+        _near_here("left.print0", "right.print0", radius, [_ALL_BITS, *masks]),
+        *(
+            f"bit_count(left.print{n} ^ right.print{n}) <= {bits}"
+            for n, bits in enumerate(confirm.values(), 1)
+        ),
+        "left != right",
+    ]
+    fields = [f"print{n}" for n in range(len(keys))]
+    named = prints.select("doc_id", *keys).toDF("doc_id", *fields)
     with Scratch() as scratch:
-        classes = scratch.keep(
-            aggregate(prints, ["fingerprint"], "count(*) AS n", "min(doc_id) AS first_id")
-        )
-        links = near_fingerprints(classes, radius).selectExpr(
-            "stack(2, fingerprint1, fingerprint2, fingerprint2, fingerprint1) AS (own, fingerprint)"
+        classes = scratch.keep(aggregate(named, fields, "count(*) AS n", "min(doc_id) AS first_id"))
+        searched = classes.selectExpr("print0 AS fingerprint")
+        own = classes.selectExpr(_bucket("print0", _ALL_BITS), "print0").distinct()
+        places = _search(searched, radius, masks, matched_in_tiles, scratch).union(own)
+        items = classes.selectExpr("print0 AS left", "struct(*) AS item")
+        side = _sized(scratch.keep(places.join(growing(items), "left").drop("left")), scratch)
+        # Neighbours are summed within each tile, so a crowd's pairs are never stored or shuffled.
+        neighbours = f"filter(rights, right -> {' AND '.join(conditions)}) AS neighbours"
+        met = join_whole_tiles(side, side).selectExpr("left.*", neighbours)
+        reached = evaluate_once(met, "neighbours").selectExpr(
+            *fields,
+            "aggregate(neighbours.n, 0L, (a, b) -> a + b)",
+            "array_min(neighbours.first_id)",
         )
-        reached = links.join(classes, "fingerprint").select("own", "n", "first_id")
-        summary = f"struct(sum(n) - 1 AS n_near, min(first_id) AS first_near_id) AS {name}"
-        near = materialize(aggregate(classes.union(reached), ["fingerprint"], summary))
+        summary = "struct(sum(n) - 1 AS n_near, min(first_id) AS first_near_id) AS near"
+        near = materialize(aggregate(classes.union(reached), fields, summary)).toDF(*keys, name)
     results = {field: F.col(name)[field] for field in ("n_near", "first_near_id")}
-    return prints.join(near, "fingerprint", "left").withColumns(results).drop(name)
+    return prints.join(near, keys, "left").withColumns(results).drop(name)
+
+
+def count_near_copies(
+    docs: DataFrame, carry: Sequence[str] = ("doc_id",), radius: int = 14, confirm_radius: int = 20
+) -> DataFrame:
+    """The rows of :func:`simhash`, with ``n_near`` and ``first_near_id`` of their near copies.
+
+    The radii suit texts whose five-word shingles have a Jaccard similarity of 0.8. An edit spoils
+    fewer short terms than long ones, so two-word fingerprints are searched, within ``radius``. The
+    five-word ones must lie within ``confirm_radius``, which rejects 99.8% of chance matches.
+
+    Bits only estimate similarity. Texts somewhat below 0.8 often match too. At just 0.8, about one
+    pair in 1,000 is missed if its edits are scattered, and one in 20 if they form a single passage.
+    ``carry`` must include ``doc_id``.
+    """
+    long = unused_name(docs, "long_terms")
+    prints = materialize(_fingerprints(docs, carry, {"fingerprint": 2, long: 5}))
+    counted = count_neighbours(prints, radius, leading_blocks=2, confirm={long: confirm_radius})
+    return counted.select(*carry, F.col(long).alias("fingerprint"), "n_near", "first_near_id")
+
+
+def _masks(radius: int, leading_blocks: int) -> list[int]:
+    """The leading bits of each table."""
+    n_blocks = radius + leading_blocks
+    if radius < 0 or leading_blocks < 1 or n_blocks > BITS:
+        raise ValueError(f"cannot cut {BITS} bits into {radius} + {leading_blocks} blocks")
+    borders = [BITS * n // n_blocks for n in range(n_blocks + 1)]
+    blocks = [2**high - 2**low for low, high in pairwise(borders)]
+    return [_signed(sum(chosen)) for chosen in combinations(blocks, leading_blocks)]
+
+
+def _bucket(fingerprint: str, mask: int) -> str:
+    return f"xxhash64({mask}L, {fingerprint} & {mask}L)"
+
+
+def _near_here(a: str, b: str, radius: int, masks: Sequence[int]) -> str:
+    """Whether two fingerprints are near, and ``bucket`` is the first that ``masks`` give both."""
+    first = " ".join(f"WHEN ({a} ^ {b}) & {mask}L = 0 THEN {_bucket(a, mask)}" for mask in masks)
+    return f"bit_count({a} ^ {b}) <= {radius} AND bucket = CASE {first} END"
+
+
+def _sized(members: DataFrame, scratch: Scratch) -> DataFrame:
+    shared = scratch.keep(in_shared_buckets(members, scratch))
+    return shared.selectExpr("*", "n_members AS n_left", "n_members AS n_right")
+
+
+def _search(
+    prints: DataFrame,
+    radius: int,
+    masks: Sequence[int],
+    join: Callable[[DataFrame, DataFrame, str], DataFrame],
+    scratch: Scratch,
+) -> DataFrame:
+    """What ``join`` makes of each batch of tables, on the condition of being near but unequal."""
+    distinct = scratch.keep(prints.selectExpr("fingerprint AS item").dropna().distinct())
+    found = []
+    for start in range(0, len(masks), _TABLES_AT_ONCE):
+        batch = masks[start : start + _TABLES_AT_ONCE]
+        buckets = ", ".join(_bucket("item", mask) for mask in batch)
+        near = f"{_near_here('left', 'right', radius, batch)} AND left != right"
+        with Scratch() as step:
+            side = _sized(distinct.selectExpr("item", f"explode(array({buckets})) AS bucket"), step)
+            found.append(scratch.keep(join(side, side, near)))
+    return reduce(DataFrame.union, found)
 
 
 def _signed(bits: int) -> int:

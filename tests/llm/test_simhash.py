@@ -25,12 +25,12 @@ def distance(a: int, b: int) -> int:
     return ((a ^ b) % 2**64).bit_count()
 
 
-def brute_force(text: str | None) -> int:
+def brute_force(text: str | None, shingle_words: int = 5) -> int:
     words = (text or "").lower().encode().split()
     balance = np.zeros(64, int)
     for start, first in enumerate(words):
         code = SPARK_HASH_SEED
-        for word in words[start : start + 5]:
+        for word in words[start : start + shingle_words]:
             code = xxhash.xxh64_intdigest(word, code)
         balance += np.where(np.uint64(code) >> np.arange(64, dtype="u8") & 1, 1, -1) * len(first)
     return signed(sum(2**bit for bit in range(64) if balance[bit] > 0))
@@ -76,6 +76,45 @@ def test_neighbours_count_copies_without_pairing_them(spark):
     ]
 
 
+def test_batches_of_tables_find_every_pair_once(spark):
+    dice = random.Random(4)
+    spread = sorted({signed(sum(2**bit for bit in dice.sample(range(64), 7))) for _ in range(200)})
+    pairs = ((a, b, distance(a, b)) for a, b in combinations(spread, 2))
+    found = simhash.near_fingerprints(table(spark, enumerate(spread), PRINTS), 12, 2)
+    assert values(found) == [pair for pair in pairs if pair[2] <= 12]
+
+
+def test_a_second_fingerprint_rejects_chance_matches(spark):
+    rows = [(0, 0, -1), (1, 0, 0), (2, 0, 3), (3, 1, 1), (4, 1, 2**40 - 1)]
+    prints = table(spark, rows, f"{PRINTS}, second bigint")
+    counted = simhash.count_neighbours(prints, confirm={"second": 2})
+    found = values(counted, "doc_id", "n_near", "first_near_id")
+    assert found == [(0, 0, 0), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4)]
+
+
+def texts_with_near_copies() -> list[str]:
+    """Made-up texts, each followed by a copy with a five-word Jaccard similarity of 0.81."""
+    texts = []
+    for seed in range(20):
+        copy = prose(seed, 200).split()
+        copy[20::50] = prose(f"edits {seed}", 4).split()
+        texts += [prose(seed, 200), " ".join(copy)]
+    return texts
+
+
+def test_near_copies_equal_those_of_all_pairs(spark):
+    texts = [*texts_with_near_copies(), prose(0, 200), None, ""]
+    prints = [(brute_force(text, 2), brute_force(text)) for text in texts]
+    near = [
+        [n for n, (a, b) in enumerate(prints) if distance(a, c) <= 14 and distance(b, d) <= 20]
+        for c, d in prints
+    ]
+    assert all(n + 1 in near[n] for n in range(0, 40, 2))
+    assert values(simhash.count_near_copies(numbered(spark, texts))) == [
+        (n, prints[n][1], len(ids) - 1, ids[0]) for n, ids in enumerate(near)
+    ]
+
+
 def test_odd_rows_and_clashing_columns(spark, capsys):
     rows = [(None, "a"), (1, "a b"), (1, "a b"), (2, None), (2, None)]
     prints = simhash.simhash(with_extras(table(spark, rows), "words", "key0"), ["doc_id", "words"])
