@@ -32,7 +32,10 @@ def brute_force(texts: list[str], max_edits: int, min_words: int) -> list[tuple]
             rivals = [other for other in seen if min(len(own), len(other)) >= min_words]
             if own and own in seen:
                 n_exact += 1
-            elif any(edit_distance(own, other) <= max_edits for other in rivals):
+            elif any(
+                edit_distance(own, other) <= min(max_edits, min(len(own), len(other)) // min_words)
+                for other in rivals
+            ):
                 n_near += 1
             else:
                 kept.append(line)
@@ -57,6 +60,25 @@ def test_cuts_equal_those_of_all_pairs(spark, max_edits, min_words):
     assert values(cleaned, *RESULT) == expected
 
 
+@pytest.mark.parametrize(("max_edits", "min_words"), [(2, 5), (5, 2)])
+def test_several_edits_are_found_as_among_all_pairs(spark, max_edits, min_words):
+    dice = random.Random(max_edits)
+    originals = [dice.choices("abcé🙂", k=dice.randint(1, 24)) for _ in range(40)]
+
+    def line() -> str:
+        edited = list(dice.choice(originals))
+        for _ in range(dice.randint(0, max_edits + 2)):
+            at = dice.randint(0, len(edited))
+            edited[at : at + dice.randint(0, 1)] = dice.choices("axy", k=dice.randint(0, 1))
+        return " ".join(edited)
+
+    texts = ["\n".join(line() for _ in range(4)) for _ in range(60)]
+    expected = brute_force(texts, max_edits, min_words)
+    assert expected != brute_force(texts, max_edits - 1, min_words)
+    cleaned = remove_repeated_lines(numbered(spark, texts), max_edits, min_words)
+    assert values(cleaned, *RESULT) == expected
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = words(1, 200_000)
     texts = [line, [*line[:-1], "x"], [*line[:777], "x", *line[777:]], [*line[:-2], "y", "z"]]
