@@ -26,18 +26,28 @@ EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(
-    edges: DataFrame, left: str, right: str, scope: Sequence[str] = (), n_edges: int | None = None
+    edges: DataFrame,
+    left: str,
+    right: str,
+    scope: Sequence[str] = (),
+    n_edges: int | None = None,
+    in_chunks: bool = True,
 ) -> DataFrame:
     """One row per node of ``edges``: the ``scope``, ``node`` and ``component``, its least node.
 
     Nodes are bigints. Edges that differ in a ``scope`` column belong to separate graphs. If
-    ``n_edges`` is known, each task gets about a full chunk, which saves passes.
+    ``n_edges`` is known, each task gets about a full chunk, which saves passes. Without
+    ``in_chunks`` every edge is a star of its own, which takes more passes but no Python workers.
     """
     node = [*scope, "node"]
     edges = edges.selectExpr(*scope, f"{left} AS a", f"{right} AS b")
     scratch, stars, merges = Scratch(), edges, []
     for seed in itertools.count():
-        stars = scratch.supersede(stars, _stars(_dealt(edges, scope, n_edges), scope, seed))
+        if in_chunks:
+            linked = _stars(_prioritised(_dealt(edges, scope, n_edges), seed), scope)
+        else:
+            linked = _single_edge_stars(_prioritised(edges, seed), scope)
+        stars = scratch.supersede(stars, linked)
         choice = ("min_by(centre, priority) AS target", "min(centre) != max(centre) AS torn")
         merged = scratch.keep(aggregate(stars, node, *choice))
         merges.append(merged)
@@ -66,7 +76,21 @@ def _dealt(edges: DataFrame, scope: Sequence[str], n_edges: int | None) -> DataF
     return edges.repartition(n_edges // EDGES_PER_CHUNK + 1)
 
 
-def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+def _prioritised(edges: DataFrame, seed: int) -> DataFrame:
+    priority = f"xxhash64({seed}, {{}})" if seed else "{}"
+    return edges.selectExpr("*", *(f"{priority.format(end)} AS priority_{end}" for end in "ab"))
+
+
+def _single_edge_stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.selectExpr(
+        *scope,
+        "least(priority_a, priority_b) AS priority",
+        "explode(array(a, b)) AS node",
+        "IF(priority_a < priority_b, a, b) AS centre",
+    )
+
+
+def _stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node of each chunk of edges to the ``centre`` of its component in that chunk."""
     scope = list(scope)
     chunk_size = EDGES_PER_CHUNK
@@ -91,12 +115,8 @@ def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
         if held is not None:
             yield link(held)
 
-    priority = f"xxhash64({seed}, {{}})" if seed else "{}"
-    prioritised = edges.selectExpr(
-        "*", *(f"{priority.format(end)} AS priority_{end}" for end in "ab")
-    )
     linked = edges.selectExpr(*scope, *(f"0L AS {name}" for name in ("priority", "node", "centre")))
-    return prioritised.mapInPandas(link_chunks, linked.schema)
+    return edges.mapInPandas(link_chunks, linked.schema)
 
 
 def _contract(stars: DataFrame, merged: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -81,7 +81,7 @@ def test_a_lookup_is_computed_once(spark, skewed):
     assert calls.value == 5
 
 
-@pytest.mark.parametrize("chunk_size", [60, 10_000])
+@pytest.mark.parametrize("chunk_size", [0, 60, 10_000])
 def test_components_of_chains_hubs_and_loops(spark, monkeypatch, chunk_size):
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", chunk_size)
     dice = random.Random(3)
@@ -94,4 +94,5 @@ def test_components_of_chains_hubs_and_loops(spark, monkeypatch, chunk_size):
     expected += [(0, node, 1000) for node in (*range(1000, 1300), 2**62)]
     expected += [(1, 4, 4), (1, 5, 4), (1, 1000, 4), (1, 7, 7), (1, 8, 7)]
     graph = frame(spark, edges, "g bigint, x bigint, y bigint")
-    assert values(components.connected_components(graph, "x", "y", ["g"])) == sorted(expected)
+    found = components.connected_components(graph, "x", "y", ["g"], in_chunks=chunk_size > 0)
+    assert values(found) == sorted(expected)
