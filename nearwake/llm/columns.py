@@ -21,6 +21,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def hex_digits(bits: str) -> Column:
+    """A bigint's 64 bits as 16 lower-case hex digits."""
+    return F.lpad(F.lower(F.hex(bits)), 16, "0")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` for a working column, which none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -4,6 +4,7 @@
 ``documents``  ``doc_id, text, lang, source, n_chars``
 ``labels``     ``doc_id, quality``, for some documents
 ``embeddings`` ``vec_id, embedding``
+``benchmark``  ``text``, of the kind that is wanted
 =============  ==========================================
 """
 
@@ -14,8 +15,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwake.llm import bpe, licences, lines, minhash, mixing, pii, quality, search
-from nearwake.llm.columns import word_count
+from nearwake.llm import (
+    bpe,
+    gray_index,
+    importance,
+    licences,
+    lines,
+    minhash,
+    mixing,
+    pii,
+    quality,
+    search,
+)
+from nearwake.llm.columns import hex_digits, word_count
 from nearwake.plans.inputs import table_path
 from nearwake.workspace import materialize
 
@@ -154,3 +166,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(sized, weights, identity=["doc_id", "text_hash"]).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness in words to the benchmark, and the tenth that is drawn by it."""
+    docs = read(spark, data_dir, "documents")
+    model = importance.fit_importance_model(docs, read(spark, data_dir, "benchmark"), max_words=1)
+    return importance.draw_by_importance(docs, model, share=0.1, min_words=20, seed=2024)
+
+
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of three-word shingles, and its group at two differing bits."""
+    groups = gray_index.simhash_groups(read(spark, data_dir, "documents"), 3, radius=2)
+    return groups.withColumn("fingerprint", hex_digits("fingerprint"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,3 +49,29 @@ def prose(seed: object, n: int = 100) -> str:
 def runs_python(rows: DataFrame, capsys) -> bool:
     rows.explain()
     return bool(re.search("Python|Pandas|InArrow", capsys.readouterr().out))
+
+
+def signed(bits: int) -> int:
+    return (bits + 2**63) % 2**64 - 2**63
+
+
+def crowd(n: int, max_flips: int, bits: Sequence[int] = range(64), n_centres: int = 3) -> list[int]:
+    """Fingerprints that differ from one of a few centres in some of the given bits."""
+    dice = random.Random(9)
+    centres = [0, -1, *(dice.getrandbits(64) for _ in range(n_centres))][:n_centres]
+    flips = (dice.sample(bits, dice.randint(0, max_flips)) for _ in range(n))
+    return [signed(dice.choice(centres) ^ sum(2**bit for bit in flipped)) for flipped in flips]
+
+
+def hamming_groups(rows: Sequence[tuple], radius: int) -> list[tuple]:
+    """Each ``(doc_id, fingerprint)`` with the least id that it reaches, by comparing all pairs."""
+    prints = np.array(sorted({bits for _, bits in rows if bits is not None}), np.int64)
+    group = np.arange(len(prints))
+    for bits in prints:
+        near = np.bitwise_count((prints ^ bits).view(np.uint64)) <= radius
+        group[np.isin(group, group[near])] = group[near].min()
+    group_of, least = dict(zip(prints.tolist(), group)), {}
+    for doc_id, bits in sorted(row for row in rows if None not in row):
+        least.setdefault(group_of[bits], doc_id)
+    named = ((doc_id, bits, least.get(group_of.get(bits), doc_id)) for doc_id, bits in rows)
+    return sorted(named, key=lambda row: [(value is not None, value) for value in row])

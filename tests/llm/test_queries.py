@@ -16,8 +16,8 @@ from nearwake.llm import queries
 from nearwake.workspace import materialize
 from tests.builders import values
 from tests.comparing import assert_same_rows
-from tests.llm import test_pii
-from tests.llm.corpus import prose, table
+from tests.llm import test_gray_index, test_importance, test_pii
+from tests.llm.corpus import hamming_groups, prose, table
 from tests.llm.test_quality import LABELS, junk
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -96,6 +96,24 @@ def test_sources_come_near_their_targets(spark, sample_dir):
     assert (rows.taken <= 3 * rows["size"]).all()
 
 
+def documents(folder: str) -> list[tuple]:
+    given = pd.read_parquet(f"{folder}/documents.parquet")
+    return list(zip(given.doc_id, given.text))
+
+
+def test_a_tenth_is_drawn_towards_the_benchmark(spark, sample_dir):
+    target = list(pd.read_parquet(f"{sample_dir}/benchmark.parquet").text)
+    expected = test_importance.brute_force(documents(sample_dir), target, 10, seed=2024)
+    assert values(queries.importance_draw(spark, sample_dir)) == expected
+
+
+def test_fingerprints_link_at_two_bits(spark, sample_dir):
+    prints = [(n, test_gray_index.brute_force(text)) for n, text in documents(sample_dir)]
+    assert values(queries.simhash_near_duplicates(spark, sample_dir)) == [
+        (n, f"{bits % 2**64:016x}", least) for n, bits, least in hamming_groups(prints, 2)
+    ]
+
+
 def write_corpus(spark, folder: Path, texts: dict, labels: list) -> str:
     rows = [(n, text, None, None, text and len(text) or 0) for n, text in texts.items()]
     table(spark, rows + rows[:1], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
