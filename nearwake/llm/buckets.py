@@ -7,7 +7,6 @@ are then plain shuffles, which lets Spark split the partition of a hot key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearwake.operators.frames import aggregate
 from nearwake.workspace import Scratch
@@ -38,30 +37,10 @@ def join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select("bucket", "left", "right")
 
 
-def matched_in_tiles(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-    """The distinct ``bucket, left`` of the rows of :func:`join_in_tiles` that meet a condition.
-
-    A tile emits each row once at most, so tiles can be larger, and rows are copied to fewer.
-    """
-    others = _tiled(right, "right", "left", scale=8).select("right", *_TILE)
-    others = others.toDF("right", *(f"other_{key}" for key in _TILE))
-    on = " AND ".join([*(f"{key} = other_{key}" for key in _TILE), f"({condition})"])
-    matched = _tiled(left, "left", "right", scale=8).join(growing(others), F.expr(on), "semi")
-    return matched.select("bucket", "left").distinct()
-
-
-def join_whole_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Like :func:`join_in_tiles`, but with each tile's right items in one array, ``rights``."""
-    packed = aggregate(_tiled(right, "right", "left"), _TILE, "collect_list(right) AS rights")
-    joined = _tiled(left, "left", "right").join(growing(packed), _TILE)
-    return joined.select("bucket", "left", "rights")
-
-
-def _tiled(rows: DataFrame, own: str, other: str, scale: int = 1) -> DataFrame:
-    side = scale * TILE_SIDE
+def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
     return rows.selectExpr(
         "bucket",
         f"item AS {own}",
-        f"pmod(xxhash64(item), n_{own} DIV {side} + 1) AS {own}_tile",
-        f"explode(sequence(0L, n_{other} DIV {side})) AS {other}_tile",
+        f"pmod(xxhash64(item), n_{own} DIV {TILE_SIDE} + 1) AS {own}_tile",
+        f"explode(sequence(0L, n_{other} DIV {TILE_SIDE})) AS {other}_tile",
     )

@@ -88,7 +88,7 @@ def hamming_groups(prints: DataFrame, radius: int = 3) -> DataFrame:
         nodes = scratch.keep(distinct_fingerprints(prints))
         links = scratch.keep(_links(scratch.keep(_cells(nodes)), radius, scratch))
         groups = connected_components(links, "node1", "node2", n_edges=links.count())
-        return name_groups(prints, scratch.keep(merge_groups(nodes, groups)))
+        return name_groups(prints, scratch.keep(merge_groups(nodes, groups)), scratch)
 
 
 class GrayIndex:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearwake.llm.buckets import growing
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows
-from nearwake.workspace import materialize
+from nearwake.workspace import Scratch, materialize
 
 
 def distinct_fingerprints(prints: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def merge_groups(nodes: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def name_groups(prints: DataFrame, nodes: DataFrame) -> DataFrame:
+def name_groups(prints: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id in its group."""
-    names = aggregate(nodes, ["component"], "min(first_id) AS component_id")
+    names = scratch.keep(aggregate(nodes, ["component"], "min(first_id) AS component_id"))
     named = SaltedRows(nodes, ["component"], ["node"]).join(growing(names))
     lookup = named.selectExpr("node AS fingerprint", "component_id")
     rows = SaltedRows(prints.select("doc_id", "fingerprint"), ["fingerprint"], ["doc_id"])

@@ -3,230 +3,218 @@
 The search uses permuted block tables (Manku, Jain and Das Sarma, 2007). The 64 bits are cut into
 blocks, of which at most ``radius`` differ between near fingerprints. Each table moves one choice of
 the remaining number of blocks to the front, so every near pair has equal leading bits in a table.
-A wide radius leaves few leading bits: at 14 bits, 120 tables compare nearly half of all pairs.
+Those bits name a *bucket*, and a larger corpus gets more of them.
+
+A crowd of near copies is never compared with itself pair by pair:
+
+1. Equal fingerprints become one *node*.
+2. Each node is compared with one member of each of its buckets, which gathers crowds into groups.
+3. The members of a bucket that are still in different groups are compared, so no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.llm.buckets import (
-    growing,
-    in_shared_buckets,
-    join_in_tiles,
-    join_whole_tiles,
-    matched_in_tiles,
-)
-from nearwake.llm.columns import unused_name
+from nearwake.llm.buckets import growing, join_in_tiles
+from nearwake.llm.columns import document_key, hex_digits
+from nearwake.llm.groups import distinct_fingerprints, merge_groups, name_groups
+from nearwake.operators.components import connected_components
 from nearwake.operators.frames import aggregate, evaluate_once
+from nearwake.operators.joins import SaltedRows, join_lookup
 from nearwake.workspace import Scratch, materialize
 
 BITS = 64
-_ALL_BITS = -1
+# Texts with 80% of their five-word shingles in common mostly lie within this many bits.
+NEAR_COPY_RADIUS = 8
+MAX_WEIGHT = 8
+# Leading blocks are added until chance puts no more than this many fingerprints in a bucket.
+CHANCE_BUCKET_SIZE = 64
+# In a bucket with more members than this, the largest group is kept from meeting itself.
+CROWDED_BUCKET_SIZE = 256
+
 # One sum counts the votes for two bits, in its lower and upper half. A text has under 2**31 bytes
 # and so under 2**31 votes, which a half can hold.
 _HALF = 32
 _BOTH_HALVES = 1 << _HALF | 1
-# Tables are searched in batches, so that neither the shuffle files on disk nor the join's generated
-# code grow with their number.
-_TABLES_AT_ONCE = 24
+# Tables are searched in batches, so that the shuffle files on disk do not grow with their number.
+_TABLES_AT_ONCE = 48
 
 
-def simhash(
-    docs: DataFrame, carry: Sequence[str] = ("doc_id",), shingle_words: int = 5
-) -> DataFrame:
+def simhash(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per row of ``docs``: the ``carry`` columns and the text's bigint ``fingerprint``.
 
-    Words are parted by ASCII white space and lower-cased. A term of up to ``shingle_words`` words
-    starts at each word and weighs that word's length in bytes, every time it occurs. The bits of a
-    term's hash vote for or against with that weight, and a bit is set if the balance is positive.
+    The terms are the distinct lower-cased words between ASCII white space. Each weighs its length
+    in bytes, up to ``MAX_WEIGHT``, so the short words that all texts share count least. The bits
+    of a term's hash vote for or against with that weight, and a bit is set if the balance is
+    positive.
 
-    The fingerprint depends on the whole text and nothing else. Null and wordless texts have 0.
-    Votes are summed in the task that reads the text, so only one row per document is shuffled.
+    The fingerprint depends on the whole text and nothing else. Null and wordless texts have 0, an
+    empty table gives no rows, and a carried ``fingerprint`` is replaced. Votes are summed in the
+    task that reads the text, so only one row per document is shuffled.
     """
-    return _fingerprints(docs, carry, {"fingerprint": shingle_words})
-
-
-def _fingerprints(docs: DataFrame, carry: Sequence[str], sizes: Mapping[str, int]) -> DataFrame:
-    """The ``carry`` columns and a fingerprint for each name and term size, in one pass."""
+    carry = [name for name in carry if name.lower() != "fingerprint"]
     keys = [f"key{n}" for n in range(len(carry))]
     worded = docs.select(
         *(F.col(name).alias(key) for name, key in zip(carry, keys)),
         F.xxhash64("text").alias("text_hash"),
-        F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0).alias("words"),
+        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)).alias("words"),
     )
-    longest = max(sizes.values())
-    shifted = ", ".join(f"slice(words, {n + 1}, size(words))" for n in range(longest))
     terms = evaluate_once(worded, *worded.columns).selectExpr(
-        *keys, "text_hash", f"posexplode_outer(arrays_zip({shifted})) AS (position, term)"
+        *keys, "text_hash", "posexplode_outer(words) AS (position, word)"
     )
-    words = [f"term.`{n}`" for n in range(longest)]
-    hashes = {f"hash{size}": F.xxhash64(*words[:size]) for size in sizes.values()}
+    weight = f"IF(word IS NULL, 0, least(octet_length(word), {MAX_WEIGHT})) AS weight"
     votes = aggregate(
-        terms.withColumns({**hashes, "weight": F.octet_length(words[0])}),
+        terms.selectExpr("*", "xxhash64(word) AS code", weight),
         [*keys, "text_hash"],
         "count_if(coalesce(position, 0) = 0) AS n_rows",
         "sum(weight) AS total",
-        *(
-            f"sum((shiftright({code}, {n}) & {_BOTH_HALVES}L) * weight) AS {code}_votes{n}"
-            for code in hashes
-            for n in range(_HALF)
-        ),
+        *(f"sum(((code >> {n}) & {_BOTH_HALVES}L) * weight) AS votes{n}" for n in range(_HALF)),
     )
-
-    def bits(code: str) -> str:
-        ayes = [f"{code}_votes{n} & {2**_HALF - 1}L" for n in range(_HALF)]
-        ayes += [f"shiftright({code}_votes{n}, {_HALF})" for n in range(_HALF)]
-        bit = "(aye, n) -> IF(aye > total - aye, shiftleft(1L, n), 0L)"
-        return f"aggregate(transform(array({', '.join(ayes)}), {bit}), 0L, (a, b) -> a | b)"
-
-    prints = votes.selectExpr(*keys, "n_rows", *(f"{bits(code)} AS {code}" for code in hashes))
+    ayes = [f"votes{n} & {2**_HALF - 1}L" for n in range(_HALF)]
+    ayes += [f"shiftright(votes{n}, {_HALF})" for n in range(_HALF)]
+    bit = "(aye, n) -> IF(aye > total - aye, shiftleft(1L, n), 0L)"
+    bits = f"aggregate(transform(array({', '.join(ayes)}), {bit}), 0L, (a, b) -> a | b) AS bits"
+    prints = votes.selectExpr(*keys, "n_rows", bits)
     repeated = prints.selectExpr("*", "explode(sequence(1L, n_rows))")
-    return repeated.select(*keys, *hashes).toDF(*carry, *sizes)
+    return repeated.select(*keys, "bits").toDF(*carry, "fingerprint")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal bits: 1 for equal texts, and about 0.5 for unrelated ones."""
+    """The share of equal bits: 1 for equal texts, and little over 0.5 for unrelated ones."""
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3, leading_blocks: int = 3) -> DataFrame:
-    """Every two different fingerprints at most ``radius`` bits apart, once.
-
-    The result has ``fingerprint1`` < ``fingerprint2`` and their ``distance``. Documents with equal
-    fingerprints are searched as one, and null fingerprints take no part. More ``leading_blocks``
-    mean more tables with smaller buckets; the defaults suit some ten billion fingerprints.
-    """
-
-    def pairs(left: DataFrame, right: DataFrame, near: str) -> DataFrame:
-        found = join_in_tiles(left, right).where(f"left < right AND {near}")
-        return found.selectExpr(
-            "left AS fingerprint1", "right AS fingerprint2", "bit_count(left ^ right) AS distance"
-        )
-
-    masks = _masks(radius, leading_blocks)
-    with Scratch() as scratch:
-        return materialize(_search(prints, radius, masks, pairs, scratch).distinct())
-
-
-def count_neighbours(
-    prints: DataFrame,
-    radius: int = 3,
-    leading_blocks: int = 3,
-    confirm: Mapping[str, int] | None = None,
+def fingerprint_groups(
+    prints: DataFrame, radius: int = NEAR_COPY_RADIUS, leading_blocks: int | None = None
 ) -> DataFrame:
-    """Add ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``.
+    """One row per row of ``prints``: ``doc_id``, ``fingerprint`` and ``component_id``.
 
-    That is the least ``doc_id`` within the radius, the row's own included. ``confirm`` names
-    further fingerprint columns, each with a radius that a neighbour must be within too. Both
-    results are null for a null fingerprint. ``prints`` is read twice, so it should be stored.
+    Fingerprints are linked if at most ``radius`` bits differ. ``component_id`` is the least id that
+    links lead to, the row's own included, so all null and wordless texts share one. The number of
+    ``leading_blocks`` affects only the cost, and by default suits the number of fingerprints.
 
-    Three bits reach only texts that are all but equal; see :func:`count_near_copies` for others.
+    Null ids name no group, a null fingerprint is linked with nothing, and repeated rows get equal
+    results. An empty table gives no rows, and other columns are ignored. ``prints`` is read three
+    times, so it should be stored.
     """
-    name = unused_name(prints, "near")
-    confirm = confirm or {}
-    keys = ["fingerprint", *confirm]
-    masks = _masks(radius, leading_blocks)
-    # A first table on all bits brings together the rows that differ in further fingerprints only.
-    conditions = [
-        _near_here("left.print0", "right.print0", radius, [_ALL_BITS, *masks]),
-        *(
-            f"bit_count(left.print{n} ^ right.print{n}) <= {bits}"
-            for n, bits in enumerate(confirm.values(), 1)
-        ),
-        "left != right",
-    ]
-    fields = [f"print{n}" for n in range(len(keys))]
-    named = prints.select("doc_id", *keys).toDF("doc_id", *fields)
     with Scratch() as scratch:
-        classes = scratch.keep(aggregate(named, fields, "count(*) AS n", "min(doc_id) AS first_id"))
-        searched = classes.selectExpr("print0 AS fingerprint")
-        own = classes.selectExpr(_bucket("print0", _ALL_BITS), "print0").distinct()
-        places = _search(searched, radius, masks, matched_in_tiles, scratch).union(own)
-        items = classes.selectExpr("print0 AS left", "struct(*) AS item")
-        side = _sized(scratch.keep(places.join(growing(items), "left").drop("left")), scratch)
-        # Neighbours are summed within each tile, so a crowd's pairs are never stored or shuffled.
-        neighbours = f"filter(rights, right -> {' AND '.join(conditions)}) AS neighbours"
-        met = join_whole_tiles(side, side).selectExpr("left.*", neighbours)
-        reached = evaluate_once(met, "neighbours").selectExpr(
-            *fields,
-            "aggregate(neighbours.n, 0L, (a, b) -> a + b)",
-            "array_min(neighbours.first_id)",
+        nodes = scratch.keep(distinct_fingerprints(prints))
+        masks = block_tables(radius, leading_blocks or leading_blocks_for(nodes.count(), radius))
+        batches = [
+            _Tables(masks[start : start + _TABLES_AT_ONCE], radius, nodes, scratch)
+            for start in range(0, len(masks), _TABLES_AT_ONCE)
+        ]
+        for search in (_Tables.links_to_centres, _Tables.links_across_groups):
+            links = reduce(DataFrame.union, (scratch.keep(search(one, nodes)) for one in batches))
+            merges = connected_components(links, "node1", "node2", in_chunks=False)
+            nodes = scratch.supersede(nodes, merge_groups(nodes, merges))
+        return name_groups(prints, nodes, scratch)
+
+
+def compare_with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """How far edits move the fingerprints of documents, beside how far another document lies.
+
+    ``edits`` has the :func:`~nearwake.llm.columns.document_key` of each ``doc``, its edited
+    ``text``, and the key of the ``next`` document to compare it with. Each row of ``docs`` gives
+    its ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` in
+    hex, the likenesses ``near_edited`` and ``near_next``, and the ``component_id`` of its near
+    copies. Null texts are empty, and what needs a missing edit is null.
+    """
+    measured = docs.select(
+        document_key().alias("doc"), "text", F.expr("coalesce(length(text), 0L) AS n_chars")
+    )
+    digested = edits.selectExpr("doc", "next", "text", "unhex(sha2(nvl(text, ''), 256)) AS digest")
+    with Scratch() as scratch:
+        prints = scratch.keep(simhash(measured, ["doc", "n_chars"]))
+        changed = scratch.keep(simhash(digested, ["doc", "next", "digest"]).distinct())
+        groups = fingerprint_groups(prints.select("doc.doc_id", "fingerprint")).drop("doc_id")
+        others = prints.selectExpr("doc AS next", "fingerprint AS other").distinct()
+        rivals = changed.withColumnRenamed("fingerprint", "edited").join(
+            growing(others), "next", "left"
+        )
+        grouped = SaltedRows(prints, ["fingerprint"], ["doc"]).join(growing(groups.distinct()))
+        return materialize(
+            grouped.join(growing(rivals), "doc", "left").select(
+                "doc.doc_id",
+                "n_chars",
+                F.lower(F.hex("digest")).alias("edited_sha256"),
+                hex_digits("fingerprint").alias("fingerprint"),
+                hex_digits("edited").alias("edited_fingerprint"),
+                likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
+                likeness(F.col("fingerprint"), F.col("other")).alias("near_next"),
+                "component_id",
+            )
         )
-        summary = "struct(sum(n) - 1 AS n_near, min(first_id) AS first_near_id) AS near"
-        near = materialize(aggregate(classes.union(reached), fields, summary)).toDF(*keys, name)
-    results = {field: F.col(name)[field] for field in ("n_near", "first_near_id")}
-    return prints.join(near, keys, "left").withColumns(results).drop(name)
-
-
-def count_near_copies(
-    docs: DataFrame, carry: Sequence[str] = ("doc_id",), radius: int = 14, confirm_radius: int = 20
-) -> DataFrame:
-    """The rows of :func:`simhash`, with ``n_near`` and ``first_near_id`` of their near copies.
 
-    The radii suit texts whose five-word shingles have a Jaccard similarity of 0.8. An edit spoils
-    fewer short terms than long ones, so two-word fingerprints are searched, within ``radius``. The
-    five-word ones must lie within ``confirm_radius``, which rejects 99.8% of chance matches.
 
-    Bits only estimate similarity. Texts somewhat below 0.8 often match too. At just 0.8, about one
-    pair in 1,000 is missed if its edits are scattered, and one in 20 if they form a single passage.
-    ``carry`` must include ``doc_id``.
-    """
-    long = unused_name(docs, "long_terms")
-    prints = materialize(_fingerprints(docs, carry, {"fingerprint": 2, long: 5}))
-    counted = count_neighbours(prints, radius, leading_blocks=2, confirm={long: confirm_radius})
-    return counted.select(*carry, F.col(long).alias("fingerprint"), "n_near", "first_near_id")
+def leading_blocks_for(n_fingerprints: int, radius: int) -> int:
+    """The fewest leading blocks whose bits keep buckets small among so many fingerprints."""
+    leading = 1
+    while n_fingerprints > CHANCE_BUCKET_SIZE * 2 ** (BITS * leading / (radius + leading)):
+        leading += 1
+    return leading
 
 
-def _masks(radius: int, leading_blocks: int) -> list[int]:
-    """The leading bits of each table."""
+def block_tables(radius: int, leading_blocks: int) -> list[int]:
+    """The leading bits of each table, as signed masks."""
     n_blocks = radius + leading_blocks
     if radius < 0 or leading_blocks < 1 or n_blocks > BITS:
         raise ValueError(f"cannot cut {BITS} bits into {radius} + {leading_blocks} blocks")
     borders = [BITS * n // n_blocks for n in range(n_blocks + 1)]
     blocks = [2**high - 2**low for low, high in pairwise(borders)]
-    return [_signed(sum(chosen)) for chosen in combinations(blocks, leading_blocks)]
-
-
-def _bucket(fingerprint: str, mask: int) -> str:
-    return f"xxhash64({mask}L, {fingerprint} & {mask}L)"
-
-
-def _near_here(a: str, b: str, radius: int, masks: Sequence[int]) -> str:
-    """Whether two fingerprints are near, and ``bucket`` is the first that ``masks`` give both."""
-    first = " ".join(f"WHEN ({a} ^ {b}) & {mask}L = 0 THEN {_bucket(a, mask)}" for mask in masks)
-    return f"bit_count({a} ^ {b}) <= {radius} AND bucket = CASE {first} END"
+    masks = map(sum, combinations(blocks, leading_blocks))
+    return [mask - 2**BITS if mask >= 2 ** (BITS - 1) else mask for mask in masks]
+
+
+class _Tables:
+    """A batch of block tables, with the size of each bucket and one member as its ``centre``."""
+
+    def __init__(self, masks: Sequence[int], radius: int, nodes: DataFrame, scratch: Scratch):
+        self._masks, self._radius, self._scratch = masks, radius, scratch
+        centre = "min_by(node, xxhash64(node, bucket)) AS centre"
+        buckets = aggregate(self._members(nodes), ["bucket"], "count(*) AS n_members", centre)
+        self._buckets = scratch.keep(buckets.where("n_members > 1"))
+
+    def links_to_centres(self, nodes: DataFrame) -> DataFrame:
+        return (
+            self._members(nodes)
+            .join(growing(self._buckets), "bucket")
+            .where(f"bit_count(node ^ centre) BETWEEN 1 AND {self._radius}")
+            .selectExpr("least(node, centre) AS node1", "greatest(node, centre) AS node2")
+            .distinct()
+        )
 
+    def links_across_groups(self, nodes: DataFrame) -> DataFrame:
+        """The pairs of components that have near members in a bucket."""
+        members = self._members(nodes)
 
-def _sized(members: DataFrame, scratch: Scratch) -> DataFrame:
-    shared = scratch.keep(in_shared_buckets(members, scratch))
-    return shared.selectExpr("*", "n_members AS n_left", "n_members AS n_right")
+        def beside(buckets: DataFrame, how: str) -> DataFrame:
+            return join_lookup(members, buckets, ["bucket"], ["node"], how, self._scratch)
 
+        crowded = self._buckets.where(f"n_members > {CROWDED_BUCKET_SIZE}").select("bucket")
+        crowds = aggregate(
+            aggregate(beside(crowded, "left_semi"), ["bucket", "component"], "count(*) AS n"),
+            ["bucket"],
+            "max_by(component, n) AS largest",
+            "sum(n) - max(n) AS n_left",
+            "sum(n) AS n_right",
+        )
+        item = "struct(node, component, component <=> largest AS inside) AS item"
+        sized = beside(crowds, "left").fillna(0, ["n_left", "n_right"]).selectExpr("*", item)
+        return (
+            join_in_tiles(sized.where("NOT item.inside"), growing(sized))
+            .where(f"bit_count(left.node ^ right.node) <= {self._radius}")
+            .where("right.inside OR left.component < right.component")
+            .selectExpr("left.component AS node1", "right.component AS node2")
+            .distinct()
+        )
 
-def _search(
-    prints: DataFrame,
-    radius: int,
-    masks: Sequence[int],
-    join: Callable[[DataFrame, DataFrame, str], DataFrame],
-    scratch: Scratch,
-) -> DataFrame:
-    """What ``join`` makes of each batch of tables, on the condition of being near but unequal."""
-    distinct = scratch.keep(prints.selectExpr("fingerprint AS item").dropna().distinct())
-    found = []
-    for start in range(0, len(masks), _TABLES_AT_ONCE):
-        batch = masks[start : start + _TABLES_AT_ONCE]
-        buckets = ", ".join(_bucket("item", mask) for mask in batch)
-        near = f"{_near_here('left', 'right', radius, batch)} AND left != right"
-        with Scratch() as step:
-            side = _sized(distinct.selectExpr("item", f"explode(array({buckets})) AS bucket"), step)
-            found.append(scratch.keep(join(side, side, near)))
-    return reduce(DataFrame.union, found)
-
-
-def _signed(bits: int) -> int:
-    return bits - 2**BITS if bits >= 2 ** (BITS - 1) else bits
+    def _members(self, nodes: DataFrame) -> DataFrame:
+        buckets = ", ".join(f"xxhash64({mask}L, node & {mask}L)" for mask in self._masks)
+        return nodes.selectExpr("*", f"explode(array({buckets})) AS bucket")

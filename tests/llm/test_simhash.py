@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-import random
-from itertools import combinations
-
 import numpy as np
 import pytest
 import xxhash
 
+from nearwake import workspace
 from nearwake.llm import buckets, simhash
+from nearwake.llm.columns import document_key
 from tests.builders import values
-from tests.llm.corpus import column, numbered, prose, runs_python, table, with_extras
+from tests.llm.corpus import (
+    column,
+    crowd,
+    hamming_groups,
+    numbered,
+    prose,
+    runs_python,
+    signed,
+    table,
+    with_extras,
+)
 
 PRINTS = "doc_id bigint, fingerprint bigint"
 SPARK_HASH_SEED = 42
 
 
-def signed(bits: int) -> int:
-    return (bits + 2**63) % 2**64 - 2**63
-
-
 def distance(a: int, b: int) -> int:
     return ((a ^ b) % 2**64).bit_count()
 
 
-def brute_force(text: str | None, shingle_words: int = 5) -> int:
-    words = (text or "").lower().encode().split()
+def brute_force(text: str | None) -> int:
     balance = np.zeros(64, int)
-    for start, first in enumerate(words):
-        code = SPARK_HASH_SEED
-        for word in words[start : start + shingle_words]:
-            code = xxhash.xxh64_intdigest(word, code)
-        balance += np.where(np.uint64(code) >> np.arange(64, dtype="u8") & 1, 1, -1) * len(first)
+    for word in set((text or "").lower().encode().split()):
+        code = np.uint64(xxhash.xxh64_intdigest(word, SPARK_HASH_SEED))
+        balance += np.where(code >> np.arange(64, dtype="u8") & 1, 1, -1) * min(len(word), 8)
     return signed(sum(2**bit for bit in range(64) if balance[bit] > 0))
 
 
@@ -49,75 +51,75 @@ def test_small_edits_move_few_bits(spark):
     assert distance(original, edited) <= 6 and distance(original, unrelated) >= 20
 
 
-def crowd() -> list[int]:
-    dice = random.Random(9)
-    centres = [0, -1, dice.getrandbits(64)]
-    flips = (sum(2**bit for bit in dice.sample(range(64), dice.randint(0, 4))) for _ in range(500))
-    return [signed(dice.choice(centres) ^ flipped) for flipped in flips]
+@pytest.mark.parametrize(("radius", "leading_blocks"), [(3, 3), (7, None), (0, 1), (9, 2)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, radius, leading_blocks):
+    monkeypatch.setattr(buckets, "TILE_SIDE", 16)
+    monkeypatch.setattr(simhash, "CROWDED_BUCKET_SIZE", 10)
+    rows = [*enumerate(crowd(500, 2 * radius + 2), -9), (999, None), (None, 0), (None, 2**40 - 1)]
+    prints = with_extras(table(spark, rows, PRINTS), "node", "component_id", "bucket")
+    found = simhash.fingerprint_groups(prints, radius, leading_blocks)
+    assert values(found) == hamming_groups(rows, radius)
 
 
-@pytest.mark.parametrize(("radius", "leading_blocks"), [(3, 3), (5, 1), (0, 1)])
-def test_tables_find_every_pair_once(spark, monkeypatch, radius, leading_blocks):
-    monkeypatch.setattr(buckets, "TILE_SIDE", 16)
-    pairs = ((a, b, distance(a, b)) for a, b in combinations(sorted(set(crowd())), 2))
-    prints = table(spark, enumerate(crowd()), PRINTS)
-    found = simhash.near_fingerprints(prints, radius, leading_blocks)
-    assert values(found) == [pair for pair in pairs if pair[2] <= radius]
-
-
-def test_neighbours_count_copies_without_pairing_them(spark):
-    rows = list(enumerate(crowd()))
-    near = [[n for n, other in rows if distance(own, other) <= 3] for _, own in rows]
-    prints = with_extras(table(spark, [*rows, (999, None)], PRINTS), "near", "n_near", "n")
-    counted = simhash.count_neighbours(prints)
-    assert values(counted, "doc_id", "n_near", "first_near_id", "near") == [
-        *((n, len(ids) - 1, ids[0], "mine") for n, ids in enumerate(near)),
-        (999, None, None, "mine"),
-    ]
+def test_five_times_the_crowd_costs_at_most_five_times_the_comparisons(spark, monkeypatch):
+    compared = []
 
+    def counted(left, right):
+        pairs = buckets.join_in_tiles(left, right)
+        compared.append(right.count() + pairs.count())
+        return pairs
 
-def test_batches_of_tables_find_every_pair_once(spark):
-    dice = random.Random(4)
-    spread = sorted({signed(sum(2**bit for bit in dice.sample(range(64), 7))) for _ in range(200)})
-    pairs = ((a, b, distance(a, b)) for a, b in combinations(spread, 2))
-    found = simhash.near_fingerprints(table(spark, enumerate(spread), PRINTS), 12, 2)
-    assert values(found) == [pair for pair in pairs if pair[2] <= 12]
+    monkeypatch.setattr(simhash, "join_in_tiles", counted)
+    members = list(dict.fromkeys(crowd(20_000, 6, range(0, 64, 2), n_centres=1)))
+    for size in (1500, 7500):
+        groups = simhash.fingerprint_groups(table(spark, enumerate(members[:size]), PRINTS), 7, 2)
+        assert values(groups.groupBy("component_id").count()) == [(0, size)]
+    assert compared[1] <= 5 * compared[0]
 
 
-def test_a_second_fingerprint_rejects_chance_matches(spark):
-    rows = [(0, 0, -1), (1, 0, 0), (2, 0, 3), (3, 1, 1), (4, 1, 2**40 - 1)]
-    prints = table(spark, rows, f"{PRINTS}, second bigint")
-    counted = simhash.count_neighbours(prints, confirm={"second": 2})
-    found = values(counted, "doc_id", "n_near", "first_near_id")
-    assert found == [(0, 0, 0), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4)]
+def test_keys_grow_with_the_corpus():
+    assert [simhash.leading_blocks_for(10**n, 8) for n in (0, 3, 5, 7, 9)] == [1, 1, 2, 3, 5]
 
 
 def texts_with_near_copies() -> list[str]:
     """Made-up texts, each followed by a copy with a five-word Jaccard similarity of 0.81."""
     texts = []
-    for seed in range(20):
+    for seed in range(100):
         copy = prose(seed, 200).split()
         copy[20::50] = prose(f"edits {seed}", 4).split()
         texts += [prose(seed, 200), " ".join(copy)]
     return texts
 
 
-def test_near_copies_equal_those_of_all_pairs(spark):
-    texts = [*texts_with_near_copies(), prose(0, 200), None, ""]
-    prints = [(brute_force(text, 2), brute_force(text)) for text in texts]
-    near = [
-        [n for n, (a, b) in enumerate(prints) if distance(a, c) <= 14 and distance(b, d) <= 20]
-        for c, d in prints
-    ]
-    assert all(n + 1 in near[n] for n in range(0, 40, 2))
-    assert values(simhash.count_near_copies(numbered(spark, texts))) == [
-        (n, prints[n][1], len(ids) - 1, ids[0]) for n, ids in enumerate(near)
-    ]
+def test_near_copies_are_grouped_and_others_left_alone(spark):
+    prints = workspace.materialize(simhash.simhash(numbered(spark, texts_with_near_copies())))
+    groups = column(simhash.fingerprint_groups(prints), "component_id")
+    assert groups[::2] == list(range(0, 200, 2))
+    assert sum(original == copy for original, copy in zip(groups[::2], groups[1::2])) >= 90
 
 
-def test_odd_rows_and_clashing_columns(spark, capsys):
+def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a"), (1, "a b"), (1, "a b"), (2, None), (2, None)]
-    prints = simhash.simhash(with_extras(table(spark, rows), "words", "key0"), ["doc_id", "words"])
+    docs = with_extras(table(spark, rows), "words", "key0", "fingerprint")
+    prints = simhash.simhash(docs, ["doc_id", "fingerprint", "words"])
     assert values(prints) == [(doc_id, "mine", brute_force(text)) for doc_id, text in rows]
-    assert not runs_python(prints, capsys)
-    assert simhash.count_neighbours(simhash.simhash(table(spark, []))).collect() == []
+    assert simhash.fingerprint_groups(simhash.simhash(table(spark, []))).collect() == []
+
+
+def test_edits_are_compared_without_python_workers(spark, monkeypatch, capsys):
+    keep = workspace.Scratch.keep
+
+    def checked(scratch, rows):
+        assert not runs_python(rows, capsys)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(workspace.Scratch, "keep", checked)
+    docs = with_extras(numbered(spark, ["one two", None, "Two one"]), "doc", "next", "n_chars")
+    keyed = docs.where("doc_id = 0").withColumns({"doc": document_key(), "next": document_key()})
+    found = simhash.compare_with_edits(docs, keyed.selectExpr("doc", "next", "'one' AS text"))
+    moved = distance(brute_force("one two"), brute_force("one"))
+    assert values(found, "doc_id", "n_chars", "near_edited", "near_next", "component_id") == [
+        (0, 7, 1 - moved / 64, 1, 0),
+        (1, 0, None, None, 1),
+        (2, 7, None, None, 0),
+    ]
