@@ -35,6 +35,14 @@ class FileSystem:
     def has_match(self, pattern: str) -> bool:
         return len(self._matches(pattern)) > 0
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
         with closing(self._system.create(self._path(f"{path}.partial"), True)) as stream:

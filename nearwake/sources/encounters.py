@@ -1,4 +1,9 @@
-"""Saved encounters: one folder with one file per batch, as Parquet or as text records."""
+"""Saved encounters: one folder with one file per batch, in one of three formats.
+
+``parquet`` suits any reader, and ``row_text`` those of older detectors. Both replace one batch
+after another. ``versioned`` is Parquet behind a manifest, where all batches of a write appear at
+once.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
 from nearwake.functions.clock import BATCH_MINUTES, MINUTE_S
+from nearwake.operators.bounds import Spans
+from nearwake.operators.frames import is_among
 from nearwake.sources.records import scan_records, write_records
 from nearwake.sources.store import Layout, PartitionedTable
 from nearwake.sources.tables import Source, read_table
+from nearwake.sources.versions import VersionedTable, is_versioned
 
-ENCOUNTER_FORMATS = ("parquet", "row_text")
+ENCOUNTER_FORMATS = ("parquet", "versioned", "row_text")
 
 
 def encounter_table(
@@ -22,7 +30,9 @@ def encounter_table(
 
 
 def read_encounters(spark: SparkSession, source: Source) -> DataFrame:
-    """Any typed table of encounters, partitioned or not."""
+    """Any typed table of encounters: plain, partitioned or versioned."""
+    if isinstance(source, str) and is_versioned(spark, source):
+        return _versioned(spark, source).read()
     return read_table(spark, source, schemas.ENCOUNTERS)
 
 
@@ -47,6 +57,8 @@ def write_encounters(
     """
     if _is_text(format):
         write_records(with_batch_label(encounters, origin_s, batch_minutes), path)
+    elif format == "versioned":
+        _versioned(encounters.sparkSession, path).commit(encounters)
     else:
         encounter_table(encounters.sparkSession, path, "single_file").replace(encounters)
 
@@ -60,6 +72,11 @@ def scan_encounters(
     batch_minutes: int = BATCH_MINUTES,
 ) -> DataFrame:
     """Read what :func:`write_encounters` saved, or just the folders of some batch starts."""
+    if format == "versioned":
+        table = _versioned(spark, path)
+        if batches is None:
+            return table.read()
+        return table.read(Spans(zip(batches, batches))).where(is_among("batch_start_s", batches))
     if not _is_text(format):
         return encounter_table(spark, path).read(batches)
     labels = None
@@ -69,6 +86,11 @@ def scan_encounters(
     return scan_records(spark, path, labels).selectExpr(start, "* EXCEPT (batch_label)")
 
 
+def _versioned(spark: SparkSession, path: str) -> VersionedTable:
+    batch = "batch_start_s"
+    return VersionedTable(spark, path, schemas.ENCOUNTERS, batch, [batch], layout="single_file")
+
+
 def _is_text(format: str) -> bool:
     if format not in ENCOUNTER_FORMATS:
         raise ValueError(f"the format must be one of {ENCOUNTER_FORMATS}, not {format!r}")

@@ -59,10 +59,16 @@ class Scratch:
         self.release(*self._folders)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to a new table in the shared folder, and return a scan of it."""
+        """Write ``rows`` to a new table in the shared folder, and return a scan of it.
+
+        A table that was kept here before is returned as it is.
+        """
+        if rows in self._folders:
+            return rows
         spark = rows.sparkSession
         folder = TemporaryFolder(spark, shared_folder(spark))
-        with _freeing_shuffle_files(spark):
+        # Shuffles that end in a table are never read again, but would wait for garbage collection.
+        with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
             rows.write.parquet(f"{folder.path}/rows")
         table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
         self._folders[table] = folder
@@ -70,7 +76,7 @@ class Scratch:
 
     def supersede(self, old: DataFrame, rows: DataFrame) -> DataFrame:
         """Keep ``rows``, the next state of an iteration, and release the ``old`` one."""
-        table = self.keep(rows)
+        table = self.keep(rows.select("*"))
         self.release(old)
         return table
 
@@ -92,15 +98,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Shuffles that end in a table are never read again, but would wait for garbage collection."""
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Other threads see it too, so it must not affect results."""
     with _settings_lock:
-        was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING).lower() == "true"
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        # Of several threads that share a session, the one that turned it on turns it off.
-        if not was_on:
+        # Of several threads that share a session, the one that changed it changes it back.
+        if before != value:
             with _settings_lock:
-                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+                spark.conf.set(name, before)
