@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nearwake.functions import clock
 from nearwake.operators.archive import label_file_batches
+from nearwake.operators.arrival import with_arrival_key
 from nearwake.operators.decoding import MOBILE_TYPES, decode_reports
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
@@ -38,9 +39,10 @@ def close_pairs(
     radius_m: float = CLOSE_RADIUS_M,
     same_region: bool = True,
     scope: Sequence[str] = (),
+    split_crowds: bool = False,
 ) -> DataFrame:
     """Each close pair once, with ``mmsi1 < mmsi2`` and both snapshots' columns suffixed 1 and 2."""
-    pairs = near_pairs(snapshots, radius_m, [*scope, "minute_s"])
+    pairs = near_pairs(snapshots, radius_m, [*scope, "minute_s"], split_crowds=split_crowds)
     return pairs.where("region1 = region2") if same_region else pairs
 
 
@@ -62,9 +64,10 @@ def proximity_pairs(
     radius_m: float = CLOSE_RADIUS_M,
     same_region: bool = True,
     scope: Sequence[str] = (),
+    split_crowds: bool = False,
 ) -> DataFrame:
     """Every close pair in both directions: ``minute_s, lat, lon, mmsi1, mmsi2, distance_m``."""
-    pairs = close_pairs(snapshots, radius_m, same_region, scope)
+    pairs = close_pairs(snapshots, radius_m, same_region, scope, split_crowds)
     return both_directions(pairs).selectExpr(*scope, *PAIR_COLUMNS)
 
 
@@ -98,15 +101,19 @@ def find_encounters(
     return encounters_of_pairs(assign_batches(pairs, batch_minutes))
 
 
+def logged_snapshots(lines: DataFrame) -> DataFrame:
+    """The snapshots in raw logs."""
+    return snapshot_per_minute(with_arrival_key(decode_reports(lines, MOBILE_TYPES), lines))
+
+
 def detect_encounters(
     lines: DataFrame,
     radius_m: float = CLOSE_RADIUS_M,
     batch_minutes: int = clock.BATCH_MINUTES,
     same_region: bool = True,
 ) -> DataFrame:
-    """The encounters in raw logs, as one lazy plan."""
-    snapshots = snapshot_per_minute(decode_reports(lines, MOBILE_TYPES))
-    return find_encounters(snapshots, radius_m, batch_minutes, same_region)
+    """The encounters in raw logs."""
+    return find_encounters(logged_snapshots(lines), radius_m, batch_minutes, same_region)
 
 
 def detect_encounters_by_file_batch(

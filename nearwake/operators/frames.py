@@ -18,8 +18,11 @@ def first_per_key(
 ) -> DataFrame:
     """``keys`` and ``columns`` of each key's first row.
 
-    This is an aggregate, so each task cuts a hot key down to one row before the shuffle.
+    This is an aggregate, so each task cuts a hot key down to one row before the shuffle. With
+    numbers for ``columns`` and a single one for ``order``, it runs in a hash table without sorting.
     """
+    if len(order) == 1:
+        return aggregate(rows, keys, *(f"min_by({name}, {order[0]}) AS {name}" for name in columns))
     first = f"min_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS _first"
     return aggregate(rows, keys, first).selectExpr(*keys, "_first.*")
 

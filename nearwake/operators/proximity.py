@@ -12,13 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nearwake.functions import geo
-from nearwake.operators.frames import evaluate_once
+from nearwake.operators.frames import aggregate, evaluate_once
 from nearwake.operators.joins import join_lookup
-from nearwake.workspace import Scratch
+from nearwake.operators.ordered import last_known, over_blocks, over_ranges, previous, running_sum
+from nearwake.workspace import Scratch, materialize
 
 # Wider cubes mean fewer visits to shuffle and more candidates to test.
 CUBE_WIDTH_IN_RADII = 6
 POINTS_PER_SLICE = 64
+# The task that ranks this many points of a cube sends out some two million copies of them.
+CROWDED_CUBE_SIZE = 16_000
 _ROUNDING_MARGIN = 1.0001
 
 
@@ -70,6 +73,7 @@ def near_pairs(
     identity: str = "mmsi",
     same_position: bool = False,
     within_s: int | None = None,
+    split_crowds: bool = False,
 ) -> DataFrame:
     """Each two points with equal ``keys`` that are less than ``radius_m`` apart, once.
 
@@ -82,22 +86,20 @@ def near_pairs(
     point is compared only with the slices ranked before its position. So lone points drop out
     early, a crowded cube is spread over many tasks, and a pile of points on one spot is not
     compared with itself. The input is read once.
+
+    One task ranks a whole cube. With ``split_crowds``, the points are stored and counted first, and
+    the cubes that prove crowded are cut into as many strips as their size needs.
     """
     carried = [name for name in points.columns if name not in keys]
     cube = ["_cube", *keys]
     in_cube = f"PARTITION BY {', '.join(cube)}"
-    by_point = f"{in_cube} ORDER BY lat, lon, {identity}" + ("" if within_s is None else ", rx_s")
-    by_position = by_point if same_position else f"{in_cube} ORDER BY lat, lon"
-    ranked = (
-        spread_over_grid(points, radius_m, keys, within_s)
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({by_point}) - 1 AS _rank",
-            f"lead(true, 1, false) OVER ({by_point}) AS _followed",
-        )
-        .where("_rank > 0 OR _followed")
-        .selectExpr("*", f"rank() OVER ({by_position}) - 1 AS _ranked_before")
-    )
+    order = ["lat", "lon", identity, *["rx_s"] * (within_s is not None)]
+    position = order if same_position else ["lat", "lon"]
+    if split_crowds:
+        spread = spread_over_grid(materialize(points), radius_m, keys, within_s)
+        ranked = _ranked_by_size(spread, cube, order, position)
+    else:
+        ranked = _ranked(spread_over_grid(points, radius_m, keys, within_s), cube, order, position)
 
     own_slice = f"_rank DIV {POINTS_PER_SLICE}"
     earlier_slices = f"sequence(0L, greatest(_ranked_before - 1, 0) DIV {POINTS_PER_SLICE})"
@@ -130,3 +132,45 @@ def near_pairs(
     )
     pairs = evaluate_once(pairs, *pairs.columns[len(keys) :])
     return pairs if same_position else pairs.where("distance_m > 0")
+
+
+def _ranked(
+    spread: DataFrame, cube: Sequence[str], order: Sequence[str], position: Sequence[str]
+) -> DataFrame:
+    """The points with company in their cube, with their ``_rank`` and that of their position."""
+    in_cube = f"PARTITION BY {', '.join(cube)} ORDER BY"
+    by_point, by_position = (f"{in_cube} {', '.join(columns)}" for columns in (order, position))
+    return (
+        spread.selectExpr(
+            "*",
+            f"row_number() OVER ({by_point}) - 1 AS _rank",
+            f"lead(true, 1, false) OVER ({by_point}) AS _followed",
+        )
+        .where("_rank > 0 OR _followed")
+        .selectExpr(*spread.columns, "_rank", f"rank() OVER ({by_position}) - 1 AS _ranked_before")
+    )
+
+
+def _ranked_by_size(
+    spread: DataFrame, cube: Sequence[str], order: Sequence[str], position: Sequence[str]
+) -> DataFrame:
+    """:func:`_ranked`, with crowded cubes cut from south to north into ranges that fit a task."""
+    sizes = aggregate(spread, ["_cube"], "count(*) AS _size")
+    with Scratch() as scratch:
+        crowded = scratch.keep(sizes.where(f"_size > {CROWDED_CUBE_SIZE}"))
+        if crowded.isEmpty():
+            return _ranked(spread, cube, order, position)
+        marked = join_lookup(spread, crowded, ["_cube"], order, "left")
+    roomy = _ranked(marked.where("_size IS NULL"), cube, order, position)
+    spot = f"struct({', '.join(position)})"
+    crowds = marked.where("_size IS NOT NULL")
+    placed = over_ranges(crowds, ["_cube"], order, _place=running_sum("1"), _before=previous(spot))
+    strips = placed.selectExpr(
+        "*",
+        "_place - 1 AS _rank",
+        f"_place DIV {CROWDED_CUBE_SIZE} AS _strip",
+        f"IF(_before = {spot}, NULL, _place - 1) AS _opening",
+    )
+    opened = last_known("_opening")
+    ranked = over_blocks(strips, ["_cube"], "_strip", ["_rank"], _ranked_before=opened)
+    return roomy.unionByName(ranked.select(roomy.columns))

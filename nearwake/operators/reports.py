@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import clock, geo
+from nearwake.operators.arrival import arrival_order
 from nearwake.operators.frames import aggregate, first_per_key
 from nearwake.schemas import ARRIVAL_ORDER
 
@@ -72,7 +73,7 @@ def snapshot_per_minute(
     """One row per minute and moving vessel: ``minute_s, mmsi, lat, lon, region``.
 
     ``carry`` names further columns of the chosen report. Reports that differ in a ``scope``
-    column are reduced apart.
+    column are reduced apart. Reports that have an ``arrival`` key need no sorting.
     """
     return choose_snapshots(bucket_minute(filter_usable(reports)), carry, scope)
 
@@ -81,8 +82,8 @@ def choose_snapshots(
     candidates: DataFrame, carry: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`snapshot_per_minute` for rows that are already usable and have their ``minute_s``."""
-    keys = [*scope, "minute_s", "mmsi"]
-    return assign_region(first_per_key(candidates, keys, ARRIVAL_ORDER, ["lat", "lon", *carry]))
+    keys, order = [*scope, "minute_s", "mmsi"], arrival_order(candidates)
+    return assign_region(first_per_key(candidates, keys, order, ["lat", "lon", *carry]))
 
 
 def fix_per_second(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

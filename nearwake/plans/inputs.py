@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.operators import encounters, reports, sentences
+from nearwake.operators.arrival import with_arrival_key
 from nearwake.sources.encounters import read_encounters
 from nearwake.sources.logs import read_logs
 from nearwake.sources.tables import read_reports, read_requests
@@ -39,7 +40,7 @@ def parsed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    return reports.snapshot_per_minute(position_reports(spark, data_dir), carry)
+    return reports.snapshot_per_minute(with_arrival_key(position_reports(spark, data_dir)), carry)
 
 
 def fixes(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
