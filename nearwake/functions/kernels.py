@@ -1,10 +1,14 @@
-"""The two array computations that run inside tasks because SQL cannot express them."""
+"""The array computations that run inside tasks because SQL cannot express them."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from nearwake.functions.geo import EARTH_RADIUS_M
@@ -13,6 +17,31 @@ from nearwake.functions.geo import EARTH_RADIUS_M
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each row's ``place`` in its ``split`` from 1, and fill a null ``mark`` with the last one.
+
+    The rows of a split must come together and in order. No batch that is returned spans two.
+    """
+    split, n_rows, mark = None, 0, None
+    for batch in batches:
+        splits = batch["split"].to_numpy()
+        starts = np.flatnonzero(np.append(True, splits[1:] != splits[:-1]))
+        for start, end in pairwise([*starts, len(splits)]):
+            if splits[start] != split:
+                split, n_rows, mark = splits[start], 0, None
+            run = batch[start:end]
+            marks = pc.fill_null_forward(run["mark"]).fill_null(mark)
+            places = pa.array(n_rows + 1 + np.arange(len(run)))
+            n_rows, mark = n_rows + len(run), marks[-1]
+            filled = run.set_column(run.schema.get_field_index("mark"), "mark", marks)
+            yield filled.append_column("place", places)
+
+
+def scan_split_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the last row of each batch of :func:`scan_splits`."""
+    return (run[-1:] for run in scan_splits(batches))
+
+
 def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``n_nodes - 1``, the least node that the given edges connect each with."""
     root = np.arange(n_nodes)

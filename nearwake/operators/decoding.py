@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from nearwake import schemas
 from nearwake.functions import payload
-from nearwake.operators.frames import evaluate_once, is_among
+from nearwake.operators.frames import evaluate_once
 from nearwake.operators.ordered import over_blocks, previous
-from nearwake.operators.sentences import stamp_sentences
+from nearwake.operators.sentences import is_timed, parse_sentences, stamp_sentences, timed_payloads
 from nearwake.workspace import materialize
 
 POSITION_FIELDS = ("lat", "lon")
@@ -21,8 +21,6 @@ ALL_FIELDS = tuple(dict.fromkeys(name for _, fields in payload.LAYOUTS for name
 POSITION_TYPES = payload.types_with(*POSITION_FIELDS)
 MOBILE_TYPES = payload.types_with(*REPORT_FIELDS)
 
-_SENDER_SLOTS = 2**16
-
 
 def decode_messages(
     sentences: DataFrame,
@@ -60,30 +58,20 @@ def decode_rare_types(lines: DataFrame, fields: Sequence[str], types: Sequence[i
     return decode_messages(stamp_sentences(lines, only=openings), fields, types)
 
 
-def decode_senders(
-    lines: DataFrame, senders: DataFrame, fields: Sequence[str], types: Sequence[int]
+def decode_timed(
+    lines: DataFrame,
+    fields: Sequence[str] = ALL_FIELDS,
+    types: Sequence[int] = payload.MESSAGE_TYPES,
 ) -> DataFrame:
-    """The timed messages of the ``mmsi`` values in ``senders``, and of a few others by chance.
-
-    Other senders' lines are not shuffled unless they bear a stamp. The test is on the third to
-    sixth payload characters, which hold only bits of the MMSI. They are hashed into a fixed number
-    of slots, so the filter stays small however many senders are wanted.
-    """
-    characters = (
-        f"substr('{payload.ALPHABET}', int(shiftright(mmsi, {shift}) & 63) + 1, 1)"
-        for shift in (20, 14, 8, 2)
-    )
-    slot = f"bigint(pmod(hash({{}}), {_SENDER_SLOTS}))"
-    slots = senders.selectExpr(slot.format(" || ".join(characters))).distinct().collect()
-    sent = slot.format("substr(get(split(line, ',', 7), 5), 3, 4)")
-    only = is_among(sent, [value for (value,) in slots])
-    return decode_messages(stamp_sentences(lines, only=only), fields, types)
+    """The messages of some types in raw logs, with their times. No raw line is shuffled."""
+    if is_timed(lines):
+        return decode_messages(parse_sentences(lines), fields, types)
+    return _decode(timed_payloads(lines, types), fields, types)
 
 
 def decode_archive(lines: DataFrame) -> DataFrame:
     """All messages of raw logs with their receive times, unfiltered and with echoes."""
-    messages = decode_messages(stamp_sentences(lines))
-    return messages.selectExpr(*schemas.column_names(schemas.MESSAGES))
+    return decode_timed(lines).selectExpr(*schemas.column_names(schemas.MESSAGES))
 
 
 def extract_reports(messages: DataFrame) -> DataFrame:
@@ -93,7 +81,7 @@ def extract_reports(messages: DataFrame) -> DataFrame:
 
 def decode_reports(lines: DataFrame, types: Sequence[int] = POSITION_TYPES) -> DataFrame:
     """The position reports in raw logs."""
-    return extract_reports(decode_messages(stamp_sentences(lines), REPORT_FIELDS, types))
+    return extract_reports(decode_timed(lines, REPORT_FIELDS, types))
 
 
 def decode_voyage_messages(lines: DataFrame) -> DataFrame:

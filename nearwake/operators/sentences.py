@@ -6,14 +6,17 @@ lines have no stamp of their own and inherit the last one in their file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import clock, payload
 from nearwake.functions.clock import STAMP_WIDTH
-from nearwake.operators.ordered import last_known, over_blocks
+from nearwake.operators.frames import aggregate, evaluate_once
 
 LINES_PER_BLOCK = 50_000
+BLOCK = ["file", "line_block"]
 _UNUSABLE_TIME = -1
 
 # The status, reason and test of each fault. A line is rejected for the first that it has.
@@ -78,6 +81,55 @@ def normalize_receive_time(rows: DataFrame, stamp: str = "stamp") -> DataFrame:
     return rows.withColumn("rx_s", clock.receive_time(stamp))
 
 
+def is_timed(lines: DataFrame) -> bool:
+    """Whether the reader has already carried the stamps forward, as that of text logs does."""
+    return "rx_s" in lines.columns
+
+
+def with_own_time(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
+    """Add ``line_block``, ``own_stamp`` and its time ``own_s``, which is negative if unusable."""
+    stamped = with_own_stamp(with_line_block(lines), stamp_width)
+    time = F.coalesce(clock.receive_time("own_stamp"), F.lit(_UNUSABLE_TIME))
+    return stamped.withColumn("own_s", F.when(F.isnotnull("own_stamp"), time))
+
+
+def stamp_index(lines: DataFrame, *measures: str) -> DataFrame:
+    """One row per block of lines that have their ``own_s``, with any further ``measures`` of it.
+
+    It tells what the block inherits, and the ``first_s`` and ``last_s`` that a line in it can have.
+    """
+    own = _carried(lines)
+    blocks = aggregate(
+        lines,
+        BLOCK,
+        *(f"max_by({name}, IF({name} IS NULL, NULL, line_no)) AS last_{name}" for name in own),
+        f"min(nullif(own_s, {_UNUSABLE_TIME})) AS first_s",
+        "max(own_s) AS last_s",
+        *measures,
+    )
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY file ORDER BY line_block {frame}"
+    inherited = (f"last(last_{name}, true) OVER ({earlier}) AS inherited_{name}" for name in own)
+    usable = F.expr(f"nullif(inherited_own_s, {_UNUSABLE_TIME})")
+    extent = {"first_s": F.least("first_s", usable), "last_s": F.greatest("last_s", usable)}
+    return blocks.selectExpr("*", *inherited).withColumns(extent)
+
+
+def stamp_as_of(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Give each row the ``rx_s``, and any ``stamp``, of the last stamp at or before it in its file.
+
+    That is looked for among the ``rows`` of its own block, which must so include all stamped lines,
+    and then in the :func:`stamp_index`. Only the columns that are used later are shuffled.
+    """
+    own = _carried(rows)
+    so_far = "PARTITION BY file, line_block ORDER BY line_no ROWS UNBOUNDED PRECEDING"
+    inside = (f"last({name}, true) OVER ({so_far}) AS inside_{name}" for name in own)
+    found = (f"coalesce(inside_{name}, inherited_{name}) AS {own[name]}" for name in own)
+    joined = rows.selectExpr("*", *inside).join(index, BLOCK, "left")
+    timed = joined.selectExpr(*rows.columns, *found)
+    return timed.withColumn("rx_s", F.expr(f"nullif(rx_s, {_UNUSABLE_TIME})"))
+
+
 def carry_forward_stamp(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
     """Add ``stamp``, the last ``own_stamp`` at or before each line in its file, and its ``rx_s``.
 
@@ -85,19 +137,8 @@ def carry_forward_stamp(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> Dat
     parsed before they are carried, which is once per stamp instead of once per line. Lines that
     their reader has already stamped are left as they are.
     """
-    lines = with_own_stamp(with_line_block(lines), stamp_width)
-    if {"stamp", "rx_s"} <= set(lines.columns):
-        return lines
-    own_time = f"IF(own_stamp IS NULL, NULL, coalesce(rx_s, {_UNUSABLE_TIME}))"
-    carried = over_blocks(
-        normalize_receive_time(lines, "own_stamp").withColumn("rx_s", F.expr(own_time)),
-        ["file"],
-        "line_block",
-        ["line_no"],
-        stamp=last_known("own_stamp"),
-        rx_s=last_known("rx_s"),
-    )
-    return carried.withColumn("rx_s", F.expr(f"nullif(rx_s, {_UNUSABLE_TIME})"))
+    marked = with_own_time(lines, stamp_width)
+    return (marked if is_timed(lines) else stamp_as_of(marked, stamp_index(marked))).drop("own_s")
 
 
 def parse_sentences(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
@@ -111,9 +152,30 @@ def stamp_sentences(
     """Split, classify and time lines, so that later steps need no line order.
 
     ``only`` is a condition on ``line`` that picks the lines to return. The others still pass on
-    their stamps, and those without one are dropped before the shuffle.
+    their stamps, but their text is dropped before the shuffle.
     """
-    if only is None:
-        return parse_sentences(carry_forward_stamp(lines, stamp_width))
-    needed = with_own_stamp(lines, stamp_width).where(f"{only} OR own_stamp IS NOT NULL")
-    return parse_sentences(carry_forward_stamp(needed).where(only))
+    if only is None or is_timed(lines):
+        return parse_sentences(carry_forward_stamp(lines, stamp_width).where(only or "true"))
+    marked = with_own_time(lines, stamp_width)
+    blanked = marked.withColumn("line", F.expr(f"IF({only}, line, NULL)"))
+    needed = evaluate_once(blanked, "line", "own_s").dropna("all", subset=["line", "own_s"])
+    return parse_sentences(stamp_as_of(needed, stamp_index(marked)).where("line IS NOT NULL"))
+
+
+def timed_payloads(lines: DataFrame, types: Sequence[int] = payload.MESSAGE_TYPES) -> DataFrame:
+    """The place, ``stamp``, ``rx_s`` and ``payload`` of a table's lines that decode as some types.
+
+    Lines are parsed where they are read, so only stamps and wanted payloads enter the shuffle.
+    """
+    marked = with_own_time(lines)
+    wanted = F.expr(f"IF(reason IS NULL AND {payload.is_type(types)}, payload, NULL)")
+    timed = stamp_as_of(parse_sentences(marked).withColumn("payload", wanted), stamp_index(marked))
+    return timed.where("payload IS NOT NULL").selectExpr(
+        "file", "line_no", "stamp", "rx_s", "payload", f"{payload.sextet(0)} AS msg_type"
+    )
+
+
+def _carried(rows: DataFrame) -> dict[str, str]:
+    """The columns that a stamped row hands on, and what they are called then."""
+    names = {"own_stamp": "stamp", "own_s": "rx_s"}
+    return {own: name for own, name in names.items() if own in rows.columns}

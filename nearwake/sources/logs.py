@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
+from nearwake.filesystem import FileSystem, escape_glob
 from nearwake.functions import clock
-from nearwake.operators.frames import evaluate_once
-from nearwake.operators.sentences import carry_forward_stamp, normalize_receive_time
+from nearwake.operators.frames import aggregate, empty_frame, evaluate_once
+from nearwake.operators.sentences import BLOCK, normalize_receive_time, with_line_block
+from nearwake.sources.store import one_task_per_value
 from nearwake.sources.tables import Source, is_table, read_table
 from nearwake.sources.text import TextFiles
 
@@ -17,7 +22,11 @@ LOG_SUFFIX = ".txt"
 LOG_GLOB = f"*{LOG_SUFFIX}"
 # A job that names its logs one by one takes at most this many at a time.
 FILES_PER_SCAN = 50_000
-MESSAGE_FORMATS = ("parquet", "json")
+MESSAGE_FORMATS = ("parquet", "indexed", "json")
+# The row groups of an indexed store are small, since a reader takes or skips each as a whole.
+INDEXED_GROUP_BYTES = 8 * 1024 * 1024
+_SENDERS_PER_GROUP = 20_000
+_PARALLEL_MOVES = 16
 
 
 def scan_raw_logs(
@@ -36,8 +45,8 @@ def scan_stamped_logs(
 ) -> DataFrame:
     """:func:`scan_raw_logs` with each line's ``stamp`` and ``rx_s`` carried forward.
 
-    A small log is cut at its stamps right where it is read. An archive of minute files is so timed
-    in one pass and without a shuffle.
+    A small log is cut at its stamps right where it is read, so an archive of minute files is timed
+    in one pass. The splits of a large one hand on only their last stamp. No line is shuffled.
     """
     texts = TextFiles(spark, paths, LOG_GLOB)
     stamped = f"i = 0 OR left(line, 1) NOT IN {clock.UNSTAMPED_OPENINGS}"
@@ -54,8 +63,8 @@ def scan_stamped_logs(
         .selectExpr("*", "posexplode(run) AS (place, line)")
         .selectExpr("file", "CAST(start + place AS BIGINT) AS line_no", "line", "stamp", "rx_s")
     )
-    large = carry_forward_stamp(texts.lines_of_large_files(), stamp_width)
-    return small.unionByName(large.select(small.columns))
+    large = texts.lines_of_large_files(clock.own_stamp("line", stamp_width))
+    return small.unionByName(normalize_receive_time(large.withColumnRenamed("mark", "stamp")))
 
 
 def only_logs(lines: DataFrame) -> DataFrame:
@@ -76,16 +85,77 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     return listing.selectExpr("substring_index(path, '/', -1) AS file", "path")
 
 
+def log_names(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``file`` names in a table of lines or a folder of logs, without reading any text."""
+    named = read_logs(spark, source) if is_table(spark, source) else list_logs(spark, source)
+    return named.select("file")
+
+
+def read_logs_between(spark: SparkSession, source: Source, first: str, last: str) -> DataFrame:
+    """:func:`read_logs` for a short range of names. Other logs and row groups are not opened."""
+    if is_table(spark, source):
+        lines = read_logs(spark, source)
+        return lines.where(lines.file.between(first, last))
+    logs = list_logs(spark, source)
+    paths = [escape_glob(row.path) for row in logs.where(logs.file.between(first, last)).collect()]
+    return scan_stamped_logs(spark, paths) if paths else empty_frame(spark, schemas.LINES)
+
+
+def write_logs(lines: DataFrame, folder: str, name: str = "file") -> None:
+    """Write lines to a new folder of text files named by a column, each in arrival order.
+
+    Blocks of lines are sorted and joined in parallel, so a file's task only copies them out. The
+    folder appears when it is complete.
+    """
+    files = FileSystem(lines.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} already exists")
+    text = "array_join(sort_array(collect_list(struct(line_no, line))).line, chr(10), '') AS text"
+    named = with_line_block(lines).selectExpr("*", f"{name} AS log")
+    blocks = one_task_per_value(aggregate(named, ["log", *BLOCK], text), "log")
+    writer = blocks.sortWithinPartitions("log", *BLOCK).select("log", "text").write
+    with files.staging_folder(posixpath.dirname(folder.rstrip("/")) or ".") as staging:
+        writer.option("maxRecordsPerFile", 0).partitionBy("log").text(f"{staging}/parts", "none")
+        files.make_folder(f"{staging}/logs")
+
+        def publish(path: str) -> None:
+            log = unquote(path.split("/")[-2].removeprefix("log="))
+            files.move(path, f"{staging}/logs/{log}")
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(publish, files.glob(f"{escape_glob(staging)}/parts/log=*/part-*")))
+        files.move(f"{staging}/logs", folder)
+
+
 def write_decoded(
     messages: DataFrame, path: str, format: str = "parquet", mode: str = "append"
 ) -> None:
-    """Add messages to a store of Parquet or, to be read by eye, of one JSON object per line."""
-    messages.write.format(_checked(format)).mode(mode).save(path)
+    """Add messages to a store of Parquet or, to be read by eye, of one JSON object per line.
+
+    An ``indexed`` store is Parquet for looking vessels up, which costs a shuffle to write. It has a
+    folder per ``day_s``, and its row groups are in the order of MMSIs and have Bloom filters of
+    them.
+    """
+    if _checked(format) != "indexed":
+        messages.write.format(format).mode(mode).save(path)
+        return
+    dated = messages.withColumn("day_s", clock.period_start("rx_s", clock.DAY_S))
+    options = {
+        "parquet.block.size": INDEXED_GROUP_BYTES,
+        "parquet.bloom.filter.enabled#mmsi": True,
+        "parquet.bloom.filter.expected.ndv#mmsi": _SENDERS_PER_GROUP,
+        # A column that has a dictionary gets no Bloom filter.
+        "parquet.enable.dictionary#mmsi": False,
+    }
+    ordered = dated.orderBy("day_s", "mmsi", "rx_s", *schemas.ARRIVAL_ORDER)
+    ordered.write.options(**options).parquet(path, mode, partitionBy="day_s")
 
 
 def scan_decoded(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """The messages that :func:`write_decoded` stored."""
-    return spark.read.format(_checked(format)).schema(schemas.MESSAGES).load(path)
+    """The messages that :func:`write_decoded` stored, with their ``day_s`` if they are indexed."""
+    if _checked(format) == "indexed":
+        return spark.read.schema(f"{schemas.MESSAGES}, day_s bigint").parquet(path)
+    return spark.read.format(format).schema(schemas.MESSAGES).load(path)
 
 
 def _checked(format: str) -> str:

@@ -1,23 +1,27 @@
 """Reading text files into rows that know their place in the file.
 
-Small files are read whole and numbered without a shuffle. Larger ones are read in splits by many
-tasks, so no file has to fit in one.
+Small files are read whole. Larger ones are read in splits by many tasks, so no file has to fit in
+one. Either way the lines are numbered where they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwake.operators.frames import evaluate_once
+from nearwake import schemas
+from nearwake.functions.kernels import scan_split_ends, scan_splits
+from nearwake.operators.frames import aggregate, empty_frame, evaluate_once
+from nearwake.operators.joins import join_lookup
 
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark reports paths as URIs, in which a plus sign is not an escaped space.
 FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 _BYTE_ORDER_MARK = "\ufeff"
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class TextFiles:
@@ -40,7 +44,7 @@ class TextFiles:
         """The ``file``, ``line_no`` (from 1) and ``line`` of all files."""
         small = self.small_files().selectExpr("file", "posexplode(lines) AS (place, line)")
         numbered = small.selectExpr("file", "place + 1L AS line_no", "line")
-        return numbered.unionByName(self.lines_of_large_files())
+        return numbered.unionByName(self.lines_of_large_files().drop("mark"))
 
     def small_files(self) -> DataFrame:
         """Each small ``file`` with the array of its ``lines``, which CR LF, CR or LF end."""
@@ -55,19 +59,44 @@ class TextFiles:
             .selectExpr("file", f"slice(pieces, 1, {n_lines}) AS lines")
         )
 
-    def lines_of_large_files(self) -> DataFrame:
-        """The ``file``, ``line_no`` and ``line`` of the files that are not small."""
+    def lines_of_large_files(self, mark: Column | None = None) -> DataFrame:
+        """The ``file``, ``line_no`` and ``line`` of the files that are not small.
+
+        ``mark`` is a text that some values of ``line`` have, and each row gets the last one at or
+        before it. A first pass finds how many lines each split has and its last mark. Only those
+        are handed on to the splits after it.
+        """
+        self._pin_splits()
+        split = "xxhash64(_metadata.file_path, start, _metadata.file_block_length) AS split"
         rows = (
             self._spark.read.text(self._paths, **self._options)
             .where(f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}")
-            .selectExpr(f"{self._file} AS file", "_metadata.file_block_start AS start", "value")
+            .withColumn("start", F.col("_metadata.file_block_start"))
+            .selectExpr(f"{self._file} AS file", "start", split, "make_valid_utf8(value) AS line")
+            .withColumn("mark", F.expr("string(NULL)") if mark is None else mark)
         )
-        earlier = "sum(count) OVER (PARTITION BY file ORDER BY start) - count AS lines_before"
-        offsets = rows.groupBy("file", "start").count().selectExpr("file", "start", earlier)
-        place = "row_number() OVER (PARTITION BY file, start ORDER BY read_order) AS place"
-        return (
-            rows.withColumn("read_order", F.monotonically_increasing_id())
-            .selectExpr("*", place)
-            .join(offsets, ["file", "start"])
-            .selectExpr("file", "lines_before + place AS line_no", "make_valid_utf8(value) AS line")
+        if rows.isEmpty():
+            return empty_frame(self._spark, f"{schemas.LINES}, mark string")
+
+        def scanned(kernel: Callable, unneeded: str) -> DataFrame:
+            needed = rows.drop(unneeded)
+            return needed.mapInArrow(kernel, needed.schema.toNullable().add("place", "long"))
+
+        ends = "max(place) AS n_lines", "max_by(mark, place) AS mark"
+        splits = aggregate(scanned(scan_split_ends, "line"), ["split", "file", "start"], *ends)
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = f"PARTITION BY file ORDER BY start {frame}"
+        handed_on = splits.selectExpr(
+            "split",
+            f"coalesce(sum(n_lines) OVER ({earlier}), 0) AS lines_before",
+            f"last(mark, true) OVER ({earlier}) AS inherited",
         )
+        lines = join_lookup(scanned(scan_splits, "start"), handed_on, ["split"], ["place"], "left")
+        changed = "raise_error('a file or the size of splits changed while it was read')"
+        line_no = f"coalesce(lines_before, {changed}) + place AS line_no"
+        return lines.selectExpr("file", line_no, "line", "coalesce(mark, inherited) AS mark")
+
+    def _pin_splits(self) -> None:
+        """Keep the size of splits from following the number of executors, as it does by default."""
+        if self._spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+            self._spark.conf.set(_LEAST_SPLITS_SETTING, self._spark.sparkContext.defaultParallelism)
