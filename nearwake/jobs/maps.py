@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwake.functions import clock
-from nearwake.jobs.detection import detect_encounters
-from nearwake.operators import archive, decoding, encounters, inspection, layers, quality
+from nearwake.functions import clock, geo
+from nearwake.jobs.detection import first_batch_start
+from nearwake.operators import archive, encounters, inspection, layers, quality, windows
+from nearwake.operators.frames import is_among
+from nearwake.operators.outline import Outline
 from nearwake.outcome import Outcome
-from nearwake.sources.encounters import read_encounters
-from nearwake.sources.logs import read_logs
-from nearwake.sources.records import FOLDER_PREFIX, parse_records, read_record_lines
+from nearwake.sources.encounters import read_encounters, with_batch_label
+from nearwake.sources.logs import log_names, read_logs, read_logs_between
+from nearwake.sources.records import FOLDER_PREFIX, parse_records, read_record_lines, write_records
 from nearwake.sources.store import PartitionedTable
 from nearwake.sources.tables import Source, read_reports, read_requests, write_table
-from nearwake.workspace import materialize
+from nearwake.workspace import Scratch, materialize
 
 TILES = "zoom int, tile_x int, tile_y int, n_points bigint, n_moving bigint, n_vessels bigint"
 
@@ -58,19 +60,23 @@ def detect_and_map_encounters(
     every: int = 1,
     mode: str = "errorifexists",
 ) -> Outcome:
-    """Save the encounters of raw logs as labelled text folders, and map every such folder.
+    """Save the encounters of raw logs as labelled text folders, and map the folders written.
 
     Lines are numbered by label and pair as ``sample_no``, and ``every``-th is used.
     """
-    prefix = f"{text_folder}/{FOLDER_PREFIX}"
-    detected = detect_encounters(spark, source, prefix, format="row_text", origin_s=origin_s)
-    lines = read_record_lines(spark, text_folder)
+    snapshots, figures = encounters.logged_snapshots(read_logs(spark, source)), {}
+    if origin_s is None:
+        snapshots = materialize(snapshots)
+        figures["origin_s"] = origin_s = first_batch_start(snapshots)
+    found = with_batch_label(encounters.find_encounters(snapshots), origin_s)
+    labels = write_records(found, f"{text_folder}/{FOLDER_PREFIX}")
+    lines = read_record_lines(spark, text_folder, labels)
     chosen = archive.sample_every_nth(lines, every, ["batch_label"])
     points = layers.encounter_layer(parse_records(chosen)).selectExpr(
         "sample_no", "batch_label", "minute_s", "mmsi1", "mmsi2", "distance_m", "map_x", "map_y"
     )
     saved = write_table(points, output, mode)
-    return Outcome(saved, detected.figures | _parsing_figures(lines, saved))
+    return Outcome(saved, figures | _parsing_figures(lines, saved))
 
 
 def encounter_file_parse_rate(
@@ -127,12 +133,49 @@ def vessel_tracks(
     if requests is None:
         requests = inspection.single_request(spark, mmsi1, mmsi2, batch_end_s)
     lines, requests = read_logs(spark, source), read_requests(spark, requests)
-    vessels = inspection.requested_vessels(requests)
-    positions = decoding.decode_senders(
-        lines, vessels, decoding.POSITION_FIELDS, decoding.POSITION_TYPES
-    )
-    saved = write_table(inspection.requested_tracks(positions, requests), output, mode)
-    return Outcome(saved, {**quality.decoding_figures(lines), "n_points": saved.count()})
+    bounds = inspection.RequestBounds(inspection.requested_vessels(requests))
+    with Scratch() as scratch:
+        outline = Outline(lines, bounds.vessels, scratch)
+        points = outline.timed(bounds.spans, "mmsi IS NOT NULL", bounds.standing)
+        saved = write_table(inspection.requested_tracks(points, requests, bounds), output, mode)
+        return Outcome(saved, {**outline.figures(), "n_points": saved.count()})
+
+
+def track_window(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    mmsi1: int,
+    mmsi2: int | None = None,
+    batch_label: int | None = None,
+    batch_end_s: int | None = None,
+    every: int = 1,
+    files_per_batch: int = archive.FILES_PER_BATCH,
+    mode: str = "errorifexists",
+) -> Outcome:
+    """Save two vessels' points from ``every``-th line of one window, and report on that window.
+
+    The window is the files around a label, and then no others are read, or the time around a batch.
+    """
+    if (batch_label is None) == (batch_end_s is None):
+        raise ValueError("give either a label or the end of a batch")
+    vessels = is_among("mmsi", {mmsi1, mmsi2} - {None})
+    window_id = f"{batch_end_s if batch_label is None else batch_label}L AS window_id"
+    chosen = spark.sql(f"SELECT {window_id}")
+    with Scratch() as scratch:
+        if batch_label is None:
+            outline = Outline(read_logs(spark, source), vessels, scratch)
+            timed = outline.timed(inspection.periods_around(chosen, "window_id"))
+            inside = inspection.slice_around_batch(timed, batch_end_s)
+        else:
+            lines, _ = _around_label(spark, source, batch_label, files_per_batch)
+            inside = Outline(lines, vessels, scratch).timed()
+        numbered = scratch.keep(windows.number_in_windows(inside.selectExpr("*", window_id)))
+        counts = windows.count_windows(chosen, numbered, [every]).drop("window_id", "every_n")
+        thinned = numbered.where(f"sample_no % {every} = 0")
+        kept = layers.project_mercator(thinned, geo.TRACK_LON_LIMIT)
+        columns = ["sample_no", "file", "line_no", "mmsi", "rx_s", "lat", "lon", "map_x", "map_y"]
+        return Outcome(write_table(kept.select(columns), output, mode), counts.first().asDict())
 
 
 def tracks_by_batch_label(
@@ -148,16 +191,18 @@ def tracks_by_batch_label(
 ) -> Outcome:
     """Save two vessels' tracks around a labelled group of log files, from ``every``-th line.
 
-    Without a label and vessels, it takes every vessel under each label that gives it an encounter.
+    Only the files around that label are read and counted. Without a label and vessels, it takes
+    every vessel under each label that gives it an encounter.
     """
     if (batch_label is None) != (mmsi1 is None):
         raise ValueError("give both a label and its vessels, or neither")
-    lines = read_logs(spark, source)
-    labels = materialize(archive.label_file_batches(lines, files_per_batch))
     if batch_label is None:
+        lines = read_logs(spark, source)
+        labels = materialize(archive.label_file_batches(lines, files_per_batch))
         found = encounters.detect_encounters_by_file_batch(lines, labels)
         wanted = materialize(found.selectExpr("batch_label", "mmsi1 AS mmsi").distinct())
     else:
+        lines, labels = _around_label(spark, source, batch_label, files_per_batch)
         vessels = ", ".join(f"{mmsi}L" for mmsi in {mmsi1, mmsi2} - {None})
         wanted = spark.sql(f"SELECT {batch_label}L batch_label, explode(array({vessels})) mmsi")
     tracks = inspection.tracks_by_batch_label(lines, labels, wanted, every, files_per_batch)
@@ -172,6 +217,16 @@ def observation_tiles(spark: SparkSession, source: Source, output: str) -> Outco
     return Outcome(table.read())
 
 
+def _around_label(
+    spark: SparkSession, source: Source, label: int, files_per_batch: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of a label's group of files and of one on each side, and those files' labels."""
+    labelled = archive.label_file_batches(log_names(spark, source), files_per_batch)
+    labels = materialize(labelled.where(f"abs(batch_label - ({label})) <= {files_per_batch}"))
+    first, last = labels.selectExpr("min(file)", "max(file)").first()
+    return read_logs_between(spark, source, first, last), labels
+
+
 def _parsing_figures(lines: DataFrame, points: DataFrame) -> dict[str, int]:
     counts = parse_records(lines).selectExpr("count(*) AS n_lines", "count_if(parsed) AS n_parsed")
     return {**counts.first().asDict(), "n_points": points.count()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearwake.functions import clock, geo
 from nearwake.operators.approaches import MILLIMETRES
 from nearwake.operators.archive import FILES_PER_BATCH, sample_every_nth
+from nearwake.operators.bounds import Spans, may_be_among
 from nearwake.operators.decoding import POSITION_FIELDS, POSITION_TYPES, decode_messages
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows, join_lookup
@@ -28,6 +29,38 @@ _POINT_COLUMNS = ["track_no", "point_no", "mmsi", "rx_s", "lat", "lon", "map_x",
 _SLOT_S = (MINUTES_BEFORE + MINUTES_AFTER) * clock.MINUTE_S
 _ALL_TIMES = f"{-(2**63)}L"
 
+# The columns by which stores of reports are partitioned, and the seconds in one of their periods.
+_PARTITION_PERIODS = {"day_s": clock.DAY_S, "batch_start_s": clock.BATCH_S}
+
+
+class RequestBounds:
+    """Conditions of a bounded size that all rows meet which some ``wanted`` rows ask for.
+
+    ``vessels`` and ``standing`` are conditions on ``mmsi``, for all requests and for those without
+    a batch, or None if there are none. ``spans`` cover the periods of the others.
+    """
+
+    def __init__(self, wanted: DataFrame):
+        self.vessels = may_be_among(wanted, "mmsi")
+        self.standing = may_be_among(wanted.where("batch_end_s IS NULL"), "mmsi")
+        self.spans = periods_around(wanted, "batch_end_s")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Filter by vessel, time and any time partitions, in a form that reaches the scan."""
+        in_time = [self.spans.hold("rx_s")]
+        for column, seconds in _PARTITION_PERIODS.items():
+            if column in rows.columns:
+                in_time.append(self.spans.whole(seconds).hold(column))
+        timely = rows.where(f"{' AND '.join(in_time)} OR {self.standing or 'false'}")
+        return timely.where(self.vessels or "false")
+
+
+def periods_around(rows: DataFrame, batch_end: str) -> Spans:
+    """Spans that cover the period of a track around each value of the ``batch_end`` column."""
+    first = f"{batch_end} - {MINUTES_BEFORE * clock.MINUTE_S}"
+    last = f"{batch_end} + {MINUTES_AFTER * clock.MINUTE_S - 1}"
+    return Spans.covering(rows, first, last, _SLOT_S)
+
 
 def filter_vessels(reports: DataFrame, mmsis: Sequence[int] | DataFrame) -> DataFrame:
     """Keep the listed vessels' reports, and add ``track_no``, their place in the list from 1.
@@ -35,7 +68,8 @@ def filter_vessels(reports: DataFrame, mmsis: Sequence[int] | DataFrame) -> Data
     Many lists can be given at once, as a table like that of :func:`requested_vessels`.
     """
     if isinstance(mmsis, DataFrame):
-        return join_lookup(reports, mmsis, ["mmsi"], ARRIVAL_ORDER)
+        narrowed = reports.where(may_be_among(mmsis, "mmsi") or "false")
+        return join_lookup(narrowed, mmsis, ["mmsi"], ARRIVAL_ORDER)
     listed = F.lit(list(mmsis)).cast("array<bigint>")
     return (
         reports.where(F.col("mmsi").isin(list(mmsis)))
@@ -63,10 +97,14 @@ def vessel_tracks(
     return _number_points(filter_vessels(in_range, mmsis), [])
 
 
-def requested_tracks(reports: DataFrame, requests: DataFrame) -> DataFrame:
-    """:func:`vessel_tracks` for a whole table of requests at once, with their ``request_id``."""
+def requested_tracks(reports: DataFrame, requests: DataFrame, bounds: RequestBounds) -> DataFrame:
+    """:func:`vessel_tracks` for a whole table of requests at once, with their ``request_id``.
+
+    The ``reports`` should already be narrowed by the ``bounds`` of the requests.
+    """
     points = reports.selectExpr(*ARRIVAL_ORDER, "mmsi", "rx_s", "lat", "lon")
-    matched = within_requests(points, requested_vessels(requests), ARRIVAL_ORDER)
+    wanted = requested_vessels(requests)
+    matched = within_periods(points, wanted, ["mmsi"], ARRIVAL_ORDER, bounds.standing)
     return _number_points(matched, ["request_id"])
 
 
@@ -134,18 +172,36 @@ def watched_vessels(requests: DataFrame) -> DataFrame:
 def within_requests(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Join ``rows`` with each row of ``wanted`` for their ``mmsi`` whose period holds their time.
 
-    Periods are cut into time slots that join as keys, so a vessel with many requests is not
-    compared with all of them. A null ``batch_end_s`` takes all rows, even untimed ones.
+    A null ``batch_end_s`` takes all rows, even untimed ones. The rows are first narrowed by the
+    :class:`RequestBounds`, so that their scan skips other days and vessels.
+    """
+    bounds = RequestBounds(wanted)
+    return within_periods(bounds.narrow(rows), wanted, ["mmsi"], spread_by, bounds.standing)
+
+
+def within_periods(
+    rows: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    standing: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` by ``keys`` with the ``periods`` around a ``batch_end_s`` that hold their time.
+
+    Periods are cut into time slots that join as keys, so a row is not compared with all of them.
+    The rows that meet the condition ``standing`` also join the periods without a batch.
     """
     first_slot = clock.period_start(f"batch_end_s - {MINUTES_BEFORE * clock.MINUTE_S}", _SLOT_S)
     slots = f"IF(_first IS NULL, array({_ALL_TIMES}), array(_first, _first + {_SLOT_S}))"
-    periods = wanted.withColumn("_first", first_slot).selectExpr(
-        *wanted.columns, f"explode({slots}) AS _slot"
+    slotted = periods.withColumn("_first", first_slot).selectExpr(
+        *periods.columns, f"explode({slots}) AS _slot"
     )
-    own_slots = F.array(clock.period_start("rx_s", _SLOT_S), F.expr(_ALL_TIMES))
-    slotted = rows.withColumn("_slot", F.explode(own_slots))
+    slot = clock.period_start("rx_s", _SLOT_S)
+    if standing:
+        both = F.array(slot, F.expr(_ALL_TIMES))
+        slot = F.explode_outer(F.when(F.expr(standing), both).otherwise(F.array(slot)))
+    matched = join_lookup(rows.withColumn("_slot", slot), slotted, [*keys, "_slot"], spread_by)
     in_period = _is_around("batch_end_s", MINUTES_BEFORE, MINUTES_AFTER)
-    matched = join_lookup(slotted, periods, ["mmsi", "_slot"], spread_by)
     return matched.where(f"batch_end_s IS NULL OR {in_period}").drop("_slot")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.jobs import maps as jobs
-from nearwake.operators import encounters, inspection, layers
+from nearwake.operators import encounters, inspection, layers, windows
 from nearwake.plans import inputs
 from nearwake.workspace import scratch_path
 
@@ -63,6 +63,12 @@ def tracks_by_batch_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tracks_by_batch_label(spark, lines, scratch_path(spark, "tracks")).rows
 
 
+def track_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, messages and points in the window of each label and batch, whole and thinned."""
+    requests = inputs.track_requests(spark, data_dir)
+    return windows.track_window_counts(inputs.log_lines(spark, data_dir), requests)
+
+
 def pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the distance between its two vessels minute by minute."""
     requests = inputs.track_requests(spark, data_dir)

@@ -95,11 +95,12 @@ def read_record_lines(
     return _labelled(lines, labels, folder_prefix, label_form)
 
 
-def write_records(encounters: DataFrame, prefix: str, labels: Iterable[int] = ()) -> None:
+def write_records(encounters: DataFrame, prefix: str, labels: Iterable[int] = ()) -> list[int]:
     """Write each ``batch_label``'s rows to its file, replacing it. Rows with nulls are left out.
 
     Records are ordered by pair. Those of ``labels`` that have no rows get an empty file. The files
-    are written aside by Spark and then moved into place, so a reader never sees part of one.
+    are written aside by Spark and then moved into place, so a reader never sees part of one. The
+    labels written are returned.
     """
     files = FileSystem(encounters.sparkSession, prefix)
     batches = one_task_per_value(encounters.where(is_writable()), "batch_label")
@@ -125,6 +126,7 @@ def write_records(encounters: DataFrame, prefix: str, labels: Iterable[int] = ()
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(publish, staged, staged.values()))
+    return sorted(staged)
 
 
 def scan_records(
