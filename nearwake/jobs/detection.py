@@ -1,29 +1,24 @@
-"""Jobs that detect encounters and keep them up to date."""
+"""Jobs that detect the encounters of an archive."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearwake import schemas
 from nearwake.functions import clock
-from nearwake.operators import archive, decoding, encounters, reports
+from nearwake.operators import archive, blind_spots, encounters, reports
+from nearwake.operators.arrival import with_arrival_key
 from nearwake.operators.encounters import CLOSE_RADIUS_M
-from nearwake.operators.frames import is_among
 from nearwake.outcome import Outcome
 from nearwake.sources.encounters import encounter_table, scan_encounters, write_encounters
 from nearwake.sources.logs import read_logs
 from nearwake.sources.records import scan_records, write_records
+from nearwake.sources.snapshots import joining_by_bucket, read_bucketed, write_bucketed
 from nearwake.sources.store import PartitionedTable, partition_values
 from nearwake.sources.tables import Source, read_reports, write_table
-from nearwake.workspace import cached, materialize
-
-_CLOSE_PAIRS = (
-    "minute_s bigint, mmsi1 bigint, lat1 double, lon1 double, "
-    "mmsi2 bigint, lat2 double, lon2 double, distance_m double"
-)
+from nearwake.workspace import materialize
 
 
 def detect_encounters(
@@ -35,25 +30,33 @@ def detect_encounters(
     same_region: bool = True,
     format: str = "parquet",
     origin_s: int | None = None,
+    split_crowds: bool = False,
 ) -> Outcome:
     """Find the encounters in raw logs and save them as one folder and file per batch.
 
     A rerun replaces the batches that it writes and no others. For ``row_text``, ``output`` is the
     prefix of the folders. Their labels count minutes from ``origin_s``, by default the start of
     the first batch with a moving vessel, so that they run 30, 60, ... as the map jobs expect.
+
+    Ask to ``split_crowds`` if tens of thousands of senders may report from one place in a minute.
     """
-    decoded = decoding.decode_reports(read_logs(spark, source), decoding.MOBILE_TYPES)
-    snapshots, figures = reports.snapshot_per_minute(decoded), {}
+    snapshots, figures = encounters.logged_snapshots(read_logs(spark, source)), {}
     if format == "row_text" and origin_s is None:
         snapshots = materialize(snapshots)
-        first_s = snapshots.selectExpr("coalesce(min(minute_s), 0)").first()[0]
-        figures["origin_s"] = origin_s = first_s - first_s % (batch_minutes * clock.MINUTE_S)
-    found = encounters.find_encounters(snapshots, radius_m, batch_minutes, same_region)
+        figures["origin_s"] = origin_s = first_batch_start(snapshots, batch_minutes)
+    pairs = encounters.close_pairs(snapshots, radius_m, same_region, split_crowds=split_crowds)
+    found = encounters.encounters_of_pairs(reports.assign_batches(pairs, batch_minutes))
     labels = {"origin_s": origin_s or 0, "batch_minutes": batch_minutes}
     write_encounters(found, output, format, **labels)
     return Outcome(scan_encounters(spark, output, format, **labels), figures)
 
 
+def first_batch_start(snapshots: DataFrame, batch_minutes: int = clock.BATCH_MINUTES) -> int:
+    """The start of the first batch with a snapshot, or 0 without any."""
+    first_s = snapshots.selectExpr("coalesce(min(minute_s), 0)").first()[0]
+    return first_s - first_s % (batch_minutes * clock.MINUTE_S)
+
+
 def detect_encounters_by_file_batch(
     spark: SparkSession,
     source: Source,
@@ -73,15 +76,41 @@ def detect_encounters_by_file_batch(
     return Outcome(scan_records(spark, prefix, labels), {"n_batches": len(labels)})
 
 
-def minute_snapshots(spark: SparkSession, source: Source, output: str) -> Outcome:
-    """Save one position per moving vessel and minute, laid out by batch, minute and region."""
+def minute_snapshots(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    buckets: int | None = None,
+    raw_logs: bool = False,
+) -> Outcome:
+    """Save one position per moving vessel and minute, each minute's together and in region order.
+
+    The source holds decoded reports, or ``raw_logs``. The table has a folder per batch, or else
+    that many hash ``buckets`` of minutes, which lets it be joined by minute without a shuffle.
+    """
+    if raw_logs:
+        snapshots = encounters.logged_snapshots(read_logs(spark, source))
+    else:
+        snapshots = reports.snapshot_per_minute(with_arrival_key(read_reports(spark, source)))
+    if buckets is not None:
+        write_bucketed(snapshots, output, buckets)
+        return Outcome(read_bucketed(spark, output))
     schema = f"{schemas.SNAPSHOTS}, batch_start_s bigint"
     table = PartitionedTable(spark, output, schema, ["batch_start_s"], "as_is")
-    snapshots = reports.assign_batches(reports.snapshot_per_minute(read_reports(spark, source)))
-    table.replace(reports.cluster_by_time_region(snapshots, table.partition_by))
+    batched = reports.assign_batches(snapshots)
+    table.replace(reports.cluster_by_time_region(batched, table.partition_by))
     return Outcome(table.read().drop("batch_start_s"))
 
 
+def feed_disagreements(
+    spark: SparkSession, first: str, second: str, output: str, mode: str = "errorifexists"
+) -> Outcome:
+    """Save the minutes in which two bucketed tables of snapshots put one vessel a jump apart."""
+    tables = (read_bucketed(spark, path) for path in (first, second))
+    with joining_by_bucket(spark):
+        return Outcome(write_table(blind_spots.feed_disagreements(*tables), output, mode))
+
+
 def screen_reports(
     spark: SparkSession, source: Source, output: str, mode: str = "errorifexists"
 ) -> Outcome:
@@ -167,85 +196,3 @@ def backfill_encounters(
         backfill.finish(found, batches, run_no)
     figures = {"n_finished": len(chosen), "n_remaining": len(pending) - len(chosen)}
     return Outcome(backfill.encounters(), figures)
-
-
-class SnapshotLog:
-    """Every delivery's candidates for a snapshot, by batch, from which the true ones are chosen.
-
-    The choice depends on arrival order alone, so deliveries may be late, reordered or repeated.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{schemas.SNAPSHOTS}, file string, line_no bigint, batch_start_s bigint"
-        self._candidates = PartitionedTable(spark, path, schema, ["batch_start_s"])
-
-    def add(self, delivery: DataFrame) -> list[int]:
-        """Keep the candidates among some reports, and return the minutes that they touch."""
-        candidates = reports.snapshot_per_minute(delivery, carry=schemas.ARRIVAL_ORDER)
-        with cached(reports.assign_batches(candidates)) as batched:
-            self._candidates.append(batched)
-            return partition_values(batched, "minute_s")
-
-    def snapshots(self, minutes: Collection[int]) -> DataFrame:
-        candidates = self._candidates.read(batches_of(minutes))
-        return reports.choose_snapshots(candidates.where(is_among("minute_s", minutes)))
-
-
-def batches_of(minutes: Collection[int]) -> list[int]:
-    return sorted({minute - minute % clock.BATCH_S for minute in minutes})
-
-
-def minute_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    """A table of rows with a ``minute_s``, for :func:`replace_minutes`."""
-    return PartitionedTable(spark, path, f"{schema}, batch_start_s bigint", ["batch_start_s"])
-
-
-def replace_minutes(table: PartitionedTable, rows: DataFrame, minutes: Collection[int]) -> None:
-    """Put ``rows`` in place of the stored rows of those ``minutes``."""
-    other = f"NOT {is_among('minute_s', minutes)}"
-    table.update(reports.assign_batches(rows), batches_of(minutes), lambda old: old.where(other))
-
-
-class LiveEncounters:
-    """An encounter table that takes further reports at any time, however late they are.
-
-    Close pairs are stored too, so a delivery pairs only the minutes that it touches again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._log = SnapshotLog(spark, f"{path}/snapshots")
-        self._pairs = minute_table(spark, f"{path}/close_pairs", _CLOSE_PAIRS)
-        self._table = encounter_table(spark, f"{path}/encounters")
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def add(self, delivery: DataFrame) -> None:
-        """Take in reports, and publish again the batches that they touch."""
-        found, batches = self._take_in(delivery)
-        if batches:
-            self._table.replace(found, batches)
-
-    def merge(self, delivery: DataFrame) -> DataFrame:
-        """Like :meth:`add`, and return each past or present encounter with its ``outcome``."""
-        found, batches = self._take_in(delivery)
-        changes = materialize(encounters.compare_encounters(self._table.read(batches), found))
-        self._table.replace(changes.where("outcome != 'deleted'"), batches)
-        untouched = self._table.read(set(self._table.partitions()) - set(batches))
-        return changes.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
-
-    def _take_in(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
-        minutes = self._log.add(delivery)
-        if minutes:
-            pairs = encounters.close_pairs(self._log.snapshots(minutes))
-            replace_minutes(self._pairs, pairs, minutes)
-        batches = batches_of(minutes)
-        return encounters.encounters_of_pairs(self._pairs.read(batches)), batches
-
-
-def merge_reports(spark: SparkSession, source: Source, store: str) -> Outcome:
-    """Merge decoded reports, late or not, into saved encounters, and tell what became of each.
-
-    The first merge creates the store. Only the batches that the reports touch are rewritten.
-    """
-    return Outcome(LiveEncounters(spark, store).merge(read_reports(spark, source)))

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwake.filesystem import FileSystem, escape_glob
 from nearwake.functions import clock
 from nearwake.operators import history, traffic
-from nearwake.operators.frames import is_among
+from nearwake.operators.bounds import Spans
+from nearwake.operators.frames import aggregate
 from nearwake.outcome import Outcome
 from nearwake.sources import records
 from nearwake.sources.encounters import read_encounters, with_batch_label
-from nearwake.sources.store import KeyedTable, PartitionedTable, partition_values
+from nearwake.sources.store import PartitionedTable
 from nearwake.sources.tables import Source, read_reports, write_table
+from nearwake.sources.versions import VersionedTable
 from nearwake.workspace import Scratch, cached
 
 
@@ -76,75 +75,55 @@ def repair_saved_encounters(
 class PairHistory:
     """Counts per pair, and the meetings behind them so that none is ever counted twice.
 
-    A numbered *load* notes its batches, stores those of its meetings that these batches lack, and
-    adds them to the counts. Each pair remembers its last load, so a stopped one can be completed.
+    A numbered *load* first stores the meetings that are new, and then their counts, which readers
+    add to the earlier ones. It so writes in proportion to its news, and reads only its own days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         meetings = f"{history.MEETINGS}, load_no int, day_s bigint"
-        pairs = f"{history.PAIR_HISTORY}, first_load int, last_load int"
-        self._meetings = PartitionedTable(spark, f"{path}/meetings", meetings, ["day_s"])
-        self._pairs = KeyedTable(spark, f"{path}/pairs", pairs, history.PAIR, buckets)
-        self._files, self._loads = FileSystem(spark, path), f"{path}/loads"
+        counts = f"{history.PAIR_HISTORY}, first_load int, last_load int"
+        self._meetings = VersionedTable(spark, f"{path}/meetings", meetings, "day_s")
+        self._counts = VersionedTable(spark, f"{path}/pairs", counts, fold=self._summed)
 
     def merge(self, encounters: DataFrame) -> DataFrame:
         """Take in encounters, and return every pair with its ``outcome``."""
-        finished = len(self._files.glob(f"{escape_glob(self._loads)}/*.finished"))
-        load_no = finished + 1
-        if self._files.exists(self._note(load_no)):
-            self._complete(load_no)
-            load_no += 1
+        begun, finished = self._meetings.manifest().load_no, self._counts.manifest().load_no
+        if begun > finished:
+            self._count(self._meetings.newest_version().where(f"load_no = {begun}"), begun)
+        load_no = begun + 1
         with Scratch() as scratch:
             incoming = scratch.keep(history.meetings(encounters))
-            batches = partition_values(incoming, "batch_start_s")
-            self._files.write_text(self._note(load_no), json.dumps(batches))
-            new = incoming.join(self._meetings_in(batches), incoming.columns, "left_anti")
+            spans = Spans.covering(incoming, "batch_start_s", "batch_start_s", clock.DAY_S)
+            known = self._meetings.read(spans.whole(clock.DAY_S)).where(spans.hold("batch_start_s"))
             day = clock.period_start("batch_start_s", clock.DAY_S)
-            self._meetings.append(new.withColumns({"load_no": F.lit(load_no), "day_s": day}))
-        self._complete(load_no)
+            new = incoming.join(known, incoming.columns, "left_anti").withColumns(
+                {"load_no": F.lit(load_no), "day_s": day}
+            )
+            self._count(self._meetings.commit(new, load_no=load_no), load_no)
         outcome = f"""
             CASE WHEN first_load > {finished} THEN 'inserted'
                  WHEN last_load > {finished} THEN 'updated'
                  ELSE 'unchanged' END AS outcome"""
-        return self._pairs.read().selectExpr("* EXCEPT (first_load, last_load)", outcome)
-
-    def _note(self, load_no: int, state: str = "begun") -> str:
-        return f"{self._loads}/{load_no}.{state}"
-
-    def _meetings_in(self, batches: list[int]) -> DataFrame:
-        days = {start - start % clock.DAY_S for start in batches}
-        return self._meetings.read(days).where(is_among("batch_start_s", batches))
-
-    def _complete(self, load_no: int) -> None:
-        self._pairs.recover()
-        stored = self._meetings_in(json.loads(self._files.read_text(self._note(load_no))))
-        with Scratch() as scratch:
-            added = scratch.keep(history.pair_history(stored.where(f"load_no = {load_no}")))
-            before = self._pairs.read(self._pairs.buckets_of(added))
-            changes = (
-                added.join(before.selectExpr(*history.PAIR, "struct(*) old"), history.PAIR, "left")
-                .where(f"coalesce(old.last_load, 0) < {load_no}")
-                .selectExpr(
-                    *history.PAIR,
-                    "n_batches + coalesce(old.n_batches, 0) AS n_batches",
-                    "least(first_batch_s, old.first_batch_s) AS first_batch_s",
-                    "greatest(last_batch_s, old.last_batch_s) AS last_batch_s",
-                    f"coalesce(old.first_load, {load_no}) AS first_load",
-                    f"{load_no} AS last_load",
-                )
-            )
-            self._pairs.upsert(scratch.keep(changes))
-        self._files.move(self._note(load_no), self._note(load_no, "finished"))
-
-
-def upsert_pair_history(
-    spark: SparkSession, source: Source, store: str, buckets: int | None = None
-) -> Outcome:
-    """Merge encounters into a history per pair, and tell which pairs are new or met again.
-
-    Of the stored meetings, only those of the incoming batches are read.
-    """
-    return Outcome(PairHistory(spark, store, buckets).merge(read_encounters(spark, source)))
+        return self._counts.read().selectExpr("* EXCEPT (first_load, last_load)", outcome)
+
+    def _count(self, meetings: DataFrame, load_no: int) -> None:
+        loads = dict.fromkeys(["first_load", "last_load"], F.lit(load_no))
+        self._counts.commit(history.pair_history(meetings).withColumns(loads), load_no=load_no)
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return aggregate(
+            counts,
+            history.PAIR,
+            "sum(n_batches) AS n_batches",
+            *(f"min(first_{name}) AS first_{name}" for name in ("batch_s", "load")),
+            *(f"max(last_{name}) AS last_{name}" for name in ("batch_s", "load")),
+        )
+
+
+def upsert_pair_history(spark: SparkSession, source: Source, store: str) -> Outcome:
+    """Merge encounters into a history per pair, and tell which pairs are new or met again."""
+    return Outcome(PairHistory(spark, store).merge(read_encounters(spark, source)))
 
 
 def count_vessels(spark: SparkSession, source: Source, store: str, load_no: int = 1) -> Outcome:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nearwake.functions import geo
+from nearwake.functions import clock, geo, motion
 from nearwake.operators import reports as report_steps
 from nearwake.operators.approaches import harbour_surroundings, join_minutes
 from nearwake.operators.encounters import PAIR_COLUMNS, WITH_MIRROR, both_directions, close_pairs
@@ -82,3 +82,16 @@ def feed_overlap(logged: DataFrame, delivered: DataFrame) -> DataFrame:
         "count_if(NOT in_reports) AS n_logs_only",
         "count_if(NOT in_logs) AS n_reports_only",
     ).selectExpr("*", "n_logs_only / (n_both + 1) * n_reports_only AS est_unheard")
+
+
+def feed_disagreements(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The minutes in which two feeds' snapshots of one vessel lie a jump apart.
+
+    One of the two positions is then wild or wrongly timed, or several transponders use the MMSI.
+    """
+    key = ["minute_s", "mmsi"]
+    both = first.selectExpr(*key, "lat AS lat1", "lon AS lon1").join(
+        second.selectExpr(*key, "lat AS lat2", "lon AS lon2").hint("merge"), key
+    )
+    measured = both.withColumn("distance_m", geo.distance_m("lat1", "lon1", "lat2", "lon2"))
+    return measured.where(motion.is_jump("distance_m", str(clock.MINUTE_S)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwake.functions.clock import BATCH_S, period_start
 from nearwake.jobs import detection as jobs
+from nearwake.jobs.live import LiveEncounters
 from nearwake.operators import blind_spots, decoding, encounters, quality, reports, shared_ids
 from nearwake.plans import inputs
 from nearwake.workspace import scratch_path
@@ -34,7 +35,7 @@ def resume_encounter_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each encounter when late reports are merged into those that came in time."""
     in_time, late = quality.split_late_reports(inputs.position_reports(spark, data_dir))
-    store = jobs.LiveEncounters(spark, scratch_path(spark, "encounters"))
+    store = LiveEncounters(spark, scratch_path(spark, "encounters"))
     store.add(in_time)
     return store.merge(late)
 
@@ -53,7 +54,7 @@ def screen_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute in which two moving vessels were under 100 m apart, in both directions."""
-    return encounters.proximity_pairs(inputs.snapshots(spark, data_dir))
+    return encounters.proximity_pairs(inputs.snapshots(spark, data_dir), split_crowds=True)
 
 
 def cross_region_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,12 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and half hour, how much traffic each feed hears, and how much both may miss."""
     logged = decoding.decode_reports(inputs.log_lines(spark, data_dir))
     return blind_spots.feed_overlap(logged, inputs.position_reports(spark, data_dir))
+
+
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which the raw and the decoded feed put one vessel a jump apart."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    logged, delivered, output = (scratch_path(spark, name) for name in ("logs", "feed", "found"))
+    jobs.minute_snapshots(spark, inputs.log_lines(spark, data_dir), logged, buckets, raw_logs=True)
+    jobs.minute_snapshots(spark, inputs.position_reports(spark, data_dir), delivered, buckets)
+    return jobs.feed_disagreements(spark, logged, delivered, output).rows

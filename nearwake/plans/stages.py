@@ -148,10 +148,12 @@ def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded feed's encounters as they read back from one Parquet file per batch."""
-    folder = scratch_path(spark, "encounters")
-    encounter_files.write_encounters(distinct_pairs(spark, data_dir), folder)
-    return encounter_files.scan_encounters(spark, folder)
+    """The decoded feed's encounters, saved for its earlier files and replaced at one stroke."""
+    folder, feed = scratch_path(spark, "encounters"), inputs.position_reports(spark, data_dir)
+    for heard in (archive.in_arrival_order(feed)[0], feed):
+        found = encounters.find_encounters(reports.snapshot_per_minute(heard))
+        encounter_files.write_encounters(found, folder, "versioned")
+    return encounter_files.scan_encounters(spark, folder, "versioned")
 
 
 def scan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwake.jobs.detection import LiveEncounters
+from nearwake.jobs.live import LiveEncounters, WatchedEpisodes
 from nearwake.plans import inputs
 from nearwake.streaming import encounters, reports, silence, traffic
 from nearwake.streaming.replay import replay_logs, replay_reports
@@ -55,4 +55,4 @@ def stream_watched_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = inputs.table_path(data_dir, "log_lines")
     requests = inputs.track_requests(spark, data_dir)
     output = replay_logs(spark, logs, encounters.stream_watched_encounters, requests=requests)
-    return encounters.watched_episodes(spark, output).read().drop("end_day_s")
+    return WatchedEpisodes(spark, output).read()

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearwake.functions import clock, geo
-from nearwake.jobs.detection import LiveEncounters, SnapshotLog, minute_table, replace_minutes
+from nearwake.jobs.live import LiveEncounters, WatchedEpisodes
 from nearwake.operators import encounters, reports
-from nearwake.operators.approaches import EPISODE_GAP_S, join_minutes
 from nearwake.operators.decoding import MOBILE_TYPES, decode_reports
 from nearwake.operators.inspection import watched_vessels
-from nearwake.operators.joins import join_lookup
-from nearwake.operators.proximity import around, spread_over_grid
-from nearwake.sources.store import PartitionedTable
+from nearwake.operators.proximity import spread_over_grid
 from nearwake.sources.tables import Source, read_requests
 from nearwake.streaming.feeds import (
     FILES_PER_STEP,
@@ -23,16 +20,8 @@ from nearwake.streaming.feeds import (
     run_log_steps,
     run_steps,
 )
-from nearwake.workspace import Scratch
 
 WATERMARK = "2 minutes"
-WATCHED_EPISODES = (
-    "mmsi bigint, other_mmsi bigint, start_s bigint, end_s bigint, n_minutes bigint, "
-    "min_distance_m double, request_id bigint, end_day_s bigint"
-)
-_WATCHED_MINUTES = (
-    "mmsi bigint, other_mmsi bigint, request_id bigint, minute_s bigint, distance_m double"
-)
 
 
 def stream_encounters(
@@ -46,7 +35,7 @@ def stream_encounters(
     """Keep the encounters of a stream of reports published, batch by batch.
 
     After every step the table equals one run over all reports so far, open batches included. Read
-    it with :class:`nearwake.jobs.detection.LiveEncounters`.
+    it with :class:`nearwake.jobs.live.LiveEncounters`.
     """
     store = LiveEncounters(spark, output)
     usable = reports.filter_usable(report_stream(spark, source, files_per_step))
@@ -108,11 +97,6 @@ def stream_windowed_encounters(
     return writer.format("parquet").start(output)
 
 
-def watched_episodes(spark: SparkSession, output: str) -> PartitionedTable:
-    """The table that :func:`stream_watched_encounters` keeps."""
-    return PartitionedTable(spark, f"{output}/episodes", WATCHED_EPISODES, ["end_day_s"])
-
-
 def stream_watched_encounters(
     spark: SparkSession,
     source: str,
@@ -125,37 +109,12 @@ def stream_watched_encounters(
 ) -> StreamingQuery:
     """Follow raw logs, and keep the episodes in which a watched vessel is close to another.
 
-    A vessel is watched if a standing request names it. A step pairs the surroundings of watched
-    vessels in the minutes it touches, and then joins again the episodes that end near or after.
+    A vessel is watched if a standing request names it. Read the episodes with
+    :class:`nearwake.jobs.live.WatchedEpisodes`.
     """
-    watched = watched_vessels(read_requests(spark, requests))
-    log = SnapshotLog(spark, f"{output}/snapshots")
-    close_minutes = minute_table(spark, f"{output}/minutes", _WATCHED_MINUTES)
-    episodes = watched_episodes(spark, output)
+    store, watched = WatchedEpisodes(spark, output), watched_vessels(read_requests(spark, requests))
 
     def update(lines: DataFrame, _: int) -> None:
-        minutes = log.add(decode_reports(lines, MOBILE_TYPES))
-        if not minutes:
-            return
-        with Scratch() as scratch:
-            fleet = scratch.keep(log.snapshots(minutes))
-            anchors = join_lookup(fleet, watched, ["mmsi"], ["minute_s"], "left_semi", scratch)
-            near = around(fleet, anchors, encounters.CLOSE_RADIUS_M, ["minute_s"], scratch)
-            pairs = encounters.proximity_pairs(near)
-            named = pairs.withColumnsRenamed({"mmsi1": "mmsi", "mmsi2": "other_mmsi"})
-            replace_minutes(close_minutes, named.join(watched, "mmsi"), minutes)
-        _rejoin_episodes(episodes, close_minutes, minutes[0] - EPISODE_GAP_S)
+        store.add(decode_reports(lines, MOBILE_TYPES), watched)
 
     return run_log_steps(spark, source, update, checkpoint, files_per_step, format, follow)
-
-
-def _rejoin_episodes(episodes: PartitionedTable, minutes: PartitionedTable, since_s: int) -> None:
-    """Derive again the episodes that end on or after the day of ``since_s``, from their starts."""
-    episodes.recover()
-    first_day_s = since_s - since_s % clock.DAY_S
-    days = [day for day in episodes.partitions() if day >= first_day_s]
-    start_s = episodes.read(days).selectExpr(f"least(min(start_s), {first_day_s})").first()[0]
-    needed = [batch for batch in minutes.partitions() if batch > start_s - clock.BATCH_S]
-    joined = join_minutes(minutes.read(needed), ["mmsi", "other_mmsi", "request_id"])
-    dated = joined.withColumn("end_day_s", clock.period_start("end_s", clock.DAY_S))
-    episodes.rewrite(dated.where(f"end_day_s >= {first_day_s}"), days)

@@ -118,6 +118,7 @@ def meeting(batch_no: int, mmsi1: int, mmsi2: int, **values) -> dict:
 
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+    kinds["boolean"] = pa.bool_()
     fields = pa.schema((name, kinds[kind]) for name, kind in map(str.split, schema.split(",")))
     named = [r if isinstance(r, Mapping) else dict(zip(fields.names, r, strict=True)) for r in rows]
     return pa.Table.from_pylist(named, fields)

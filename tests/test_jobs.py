@@ -8,9 +8,10 @@ from contextlib import contextmanager
 import pytest
 
 from nearwake import cli, schemas
-from nearwake.jobs import archive, detection, history, maps
+from nearwake.jobs import archive, detection, history, live, maps
 from nearwake.sources import logs
 from nearwake.sources.store import PartitionedTable
+from nearwake.sources.versions import VersionedTable
 from tests.builders import (
     T0,
     data_files,
@@ -30,17 +31,17 @@ KNOWN_COUNTS = {"n_lines": 19, "n_decoded": 15, "decode_rate": 15 / 19}
 
 
 @contextmanager
-def stopping_before(method: str, table_name: str):
+def stopping_before(method: str, table_name: str, kind: type = PartitionedTable):
     """Make a job fail just before it changes one of its tables."""
-    original = getattr(PartitionedTable, method)
+    original = getattr(kind, method)
 
-    def fail(table, *arguments):
+    def fail(table, *arguments, **options):
         if table.path.endswith(table_name):
             raise OSError("stopped")
-        return original(table, *arguments)
+        return original(table, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PartitionedTable, method, fail)
+        patch.setattr(kind, method, fail)
         yield
 
 
@@ -90,16 +91,19 @@ def test_late_reports_insert_update_and_delete_encounters(spark, tmp_path):
 
     in_time = [at(n, 1, 0) for n in range(4)] + [at(n, 2, 50) for n in range(3)]
     late = report_frame(spark, [at(1, 2, 60, "a.txt"), at(2, 2, 500, "a.txt"), at(3, 2, 50)])
-    detection.merge_reports(spark, report_frame(spark, in_time), str(tmp_path))
+    live.merge_reports(spark, report_frame(spark, in_time), str(tmp_path))
     before = data_files(tmp_path / "encounters")
 
     def outcomes():
-        merged = detection.merge_reports(spark, late, str(tmp_path)).rows.where("mmsi1 = 1")
+        merged = live.merge_reports(spark, late, str(tmp_path)).rows.where("mmsi1 = 1")
         return [outcome for _, outcome in values(merged, "batch_start_s", "outcome")]
 
     assert outcomes() == ["unchanged", "updated", "deleted", "inserted"]
-    assert len(before & data_files(tmp_path / "encounters")) == 1
+    after = data_files(tmp_path / "encounters")
+    written = sorted(path.split("/")[-2] for path in after - before)
+    assert before < after and written == [f"batch_start_s={T0 + 1800 * n}" for n in (1, 2, 3)]
     assert outcomes() == ["unchanged"] * 3
+    assert data_files(tmp_path / "encounters") == after
 
 
 def test_snapshots_are_saved_by_minute_and_region(spark, awkward_dir, tmp_path):
@@ -224,6 +228,8 @@ def test_detected_text_feeds_a_thinned_map(spark, tmp_path):
     folders = f"{tmp_path}/more_text", f"{tmp_path}/more_layer"
     chained = maps.detect_and_map_encounters(spark, source, *folders, T0 - 86400, every=5).rows
     assert values(chained, "sample_no", "batch_label", "mmsi1") == [(5, 1530, 3), (10, 1560, 2)]
+    rerun = maps.detect_and_map_encounters(spark, source, *folders, mode="overwrite").rows
+    assert set(values(rerun, "batch_label")) == {(90,), (120,)}
 
 
 def test_thinned_tracks_around_a_label_keep_the_stamps_of_skipped_lines(spark, tmp_path):
@@ -255,12 +261,12 @@ def test_exporting_counts_the_rows_left_out(spark, tmp_path):
 def test_a_meeting_is_counted_once_however_often_it_is_merged(spark, tmp_path):
     def merge(*rows):
         saved = frame(spark, rows, schemas.ENCOUNTERS)
-        merged = history.upsert_pair_history(spark, saved, str(tmp_path), buckets=2).rows
+        merged = history.upsert_pair_history(spark, saved, str(tmp_path)).rows
         return values(merged, "mmsi1", "n_batches", "outcome")
 
     merge(meeting(0, 1, 2), meeting(0, 3, 4))
     newer = [meeting(1, 2, 1), meeting(0, 4, 3), meeting(1, 5, 6), meeting(1, 7, 7)]
-    with stopping_before("rewrite", "pairs"):
+    with stopping_before("commit", "pairs", VersionedTable):
         merge(*newer)
     assert merge(*newer) == [(1, 2, "updated"), (3, 1, "unchanged"), (5, 1, "inserted")]
     assert merge(*newer) == [(1, 2, "unchanged"), (3, 1, "unchanged"), (5, 1, "unchanged")]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearwake import schemas
-from nearwake.jobs.detection import LiveEncounters
+from nearwake.jobs.live import LiveEncounters, WatchedEpisodes
 from nearwake.operators import encounters as pairing
 from nearwake.plans import inputs
 from nearwake.plans.statements import statement
@@ -23,7 +23,7 @@ TABLE_OF = {
     reports.stream_distinct_broadcasts: reports.distinct_broadcasts,
     reports.stream_latest_positions: reports.latest_positions,
     encounters.stream_encounters: LiveEncounters,
-    encounters.stream_watched_encounters: encounters.watched_episodes,
+    encounters.stream_watched_encounters: WatchedEpisodes,
     traffic.stream_region_traffic: traffic.region_traffic,
     silence.stream_silence_alerts: silence.silence_alerts,
 }
@@ -162,9 +162,9 @@ def paired(monkeypatch) -> list:
     """The minute and vessel of the snapshots that each distance join was given."""
     seen, near_pairs = [], pairing.near_pairs
 
-    def watch(points, *arguments):
+    def watch(points, *arguments, **options):
         seen.append(values(points, f"minute_s - {T0}", "mmsi"))
-        return near_pairs(points, *arguments)
+        return near_pairs(points, *arguments, **options)
 
     monkeypatch.setattr(pairing, "near_pairs", watch)
     return seen
