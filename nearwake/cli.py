@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nearwake.jobs import archive, detection, history, maps, models
+from nearwake.jobs import archive, detection, history, live, maps, models
 from nearwake.outcome import Outcome
 from nearwake.plans.catalog import QUERIES
 from nearwake.session import build_session
@@ -39,11 +39,15 @@ COMMANDS: Sequence[Callable[..., Outcome | StreamingQuery]] = (
     detection.detect_encounters,
     detection.detect_encounters_by_file_batch,
     detection.backfill_encounters,
-    detection.merge_reports,
     detection.minute_snapshots,
+    detection.feed_disagreements,
     detection.screen_reports,
+    live.merge_reports,
+    live.compact_store,
     archive.decode_archive,
     archive.append_new_logs,
+    archive.requested_messages,
+    archive.refile_logs_by_minute,
     archive.stamp_sentences,
     archive.quarantine_rejected_lines,
     archive.upsert_vessel_register,
@@ -55,6 +59,7 @@ COMMANDS: Sequence[Callable[..., Outcome | StreamingQuery]] = (
     maps.sample_saved_batches,
     maps.vessel_tracks,
     maps.tracks_by_batch_label,
+    maps.track_window,
     history.import_flag_files,
     history.export_encounter_text,
     history.repair_saved_encounters,

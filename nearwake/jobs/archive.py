@@ -8,29 +8,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwake import schemas
 from nearwake.filesystem import FileSystem, escape_glob
-from nearwake.operators import decoding, identities, quality, sentences
+from nearwake.operators import archive, decoding, identities, inspection, quality, sentences
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import join_lookup
 from nearwake.outcome import Outcome
 from nearwake.sources import logs
 from nearwake.sources.store import KeyedTable, PartitionedTable
-from nearwake.sources.tables import Source, is_table, write_table
-from nearwake.workspace import materialize
+from nearwake.sources.tables import Source, is_table, read_requests, write_table
+from nearwake.workspace import Scratch, materialize
 
 
 def decode_archive(
     spark: SparkSession, source: Source, store: str, format: str = "parquet"
 ) -> Outcome:
-    """Decode raw logs and append every message to a store of Parquet or JSON lines.
+    """Decode raw logs and append every message to a store: ``parquet``, ``indexed`` or ``json``.
 
-    Decoded lines are counted as the growth of the store, so it must have no other writer meanwhile.
+    The figures never need the store's earlier messages, so a load does not cost more as it grows.
     """
     lines = logs.read_logs(spark, source)
     is_new = not FileSystem(spark, store).exists(store)
-    n_earlier = 0 if is_new else logs.scan_decoded(spark, store, format).count()
     logs.write_decoded(decoding.decode_archive(lines), store, format)
     messages = logs.scan_decoded(spark, store, format)
-    return Outcome(messages, quality.figures_of_counts(lines.count(), messages.count() - n_earlier))
+    if is_new:
+        return Outcome(messages, quality.figures_of_counts(lines.count(), messages.count()))
+    return Outcome(messages, quality.decoding_figures(lines))
+
+
+def requested_messages(
+    spark: SparkSession, store: str, requests: Source, output: str, mode: str = "errorifexists"
+) -> Outcome:
+    """Save all that the vessels of each request sent in its period, from an ``indexed`` store.
+
+    Only the folders of those days and the row groups of those vessels are read.
+    """
+    wanted = inspection.requested_vessels(read_requests(spark, requests))
+    messages = logs.scan_decoded(spark, store, "indexed")
+    matched = inspection.within_requests(messages, wanted, schemas.ARRIVAL_ORDER)
+    columns = ["request_id", "track_no", *schemas.column_names(schemas.MESSAGES)]
+    return Outcome(write_table(matched.select(columns), output, mode))
+
+
+def refile_logs_by_minute(spark: SparkSession, source: Source, output: str) -> Outcome:
+    """Rewrite logs with backlogs, late lines and echoes as one log per minute of receipt.
+
+    The jobs that count in files assume that layout. The new logs are in ``logs`` under ``output``,
+    and malformed or untimed lines are in the table ``set_aside``.
+    """
+    fit = "status != 'malformed' AND rx_s IS NOT NULL"
+    stamped = sentences.stamp_sentences(logs.read_logs(spark, source))
+    with Scratch() as scratch:
+        lines = scratch.keep(stamped.select("file", "line_no", "line", "rx_s", "status"))
+        unfit = write_table(lines.where(f"NOT ({fit})"), f"{output}/set_aside")
+        logs.write_logs(archive.refile_by_minute(lines.where(fit)), f"{output}/logs", "new_file")
+        n_lines = lines.count()
+    written = logs.scan_raw_logs(spark, escape_glob(f"{output}/logs"))
+    figures = {"n_lines": n_lines, "n_written": written.count(), "n_set_aside": unfit.count()}
+    figures["n_echoes"] = n_lines - figures["n_written"] - figures["n_set_aside"]
+    return Outcome(written, figures)
 
 
 def stamp_sentences(

@@ -8,9 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.operators.frames import aggregate
+from nearwake.operators.frames import aggregate, first_per_key
 from nearwake.operators.ordered import over_ranges, running_sum
+from nearwake.operators.reports import bucket_minute
 from nearwake.operators.sentences import with_line_block
+from nearwake.schemas import ARRIVAL_ORDER
 
 FILES_PER_BATCH = 30
 _SAMPLED_NAMES = 1000
@@ -57,3 +59,22 @@ def sample_every_nth(lines: DataFrame, n: int = 1, first_by: Sequence[str] = ())
         .selectExpr(*lines.columns, "_end - _size + _place AS sample_no")
         .where(f"sample_no % {n} = 0")
     )
+
+
+def refile_by_minute(sentences: DataFrame) -> DataFrame:
+    """Give each timed sentence its receive time as its own stamp, and its minute's ``new_file``.
+
+    Of a minute's equal sentences that decode, only the first to arrive stays. Fragments and other
+    rejected ones all stay, since equal ones may belong to different messages.
+    """
+    keyed = bucket_minute(sentences).selectExpr(
+        "*",
+        "regexp_replace(line, '^[^!,]+', '') AS sentence",
+        "IF(status = 'ok', NULL, struct(file, line_no)) AS own_place",
+    )
+    keys = ["minute_s", "sentence", "own_place"]
+    return first_per_key(keyed, keys, ARRIVAL_ORDER, [*ARRIVAL_ORDER, "rx_s"]).selectExpr(
+        "format_string('%010d.txt', minute_s) AS new_file",
+        *ARRIVAL_ORDER,
+        "concat(rx_s, ' ', sentence) AS line",
+    )

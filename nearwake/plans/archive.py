@@ -28,6 +28,20 @@ def append_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.append_new_logs(spark, lines, store).rows
 
 
+def requested_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track request with a batch, all that its vessels sent, from an indexed store."""
+    store, output = scratch_path(spark, "messages"), scratch_path(spark, "requested")
+    jobs.decode_archive(spark, inputs.log_lines(spark, data_dir), store, "indexed")
+    dated = inputs.track_requests(spark, data_dir).where("batch_end_s IS NOT NULL")
+    return jobs.requested_messages(spark, store, dated, output).rows
+
+
+def refile_logs_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as it reads back from one log per minute, without echoes and untimed lines."""
+    lines = inputs.log_lines(spark, data_dir)
+    return jobs.refile_logs_by_minute(spark, lines, scratch_path(spark, "refiled")).rows
+
+
 def upsert_vessel_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's current name, call sign and ship type, after loading the logs in two runs."""
     store = scratch_path(spark, "register")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -42,3 +43,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     keys = {name: table[name] for name in table.column_names if name not in inexact}
     keys |= {name: table[name].cast(pa.float32(), safe=False) for name in inexact}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def shuffled_columns(*formatted_plans: str) -> set[str]:
+    """The names of all columns that enter an exchange."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(formatted_plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from nearwake.session import build_session
 from tests import awkward, builders
@@ -56,3 +57,35 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def known_logs(tmp_path_factory: pytest.TempPathFactory) -> str:
     return builders.write_logs(tmp_path_factory.mktemp("logs"), builders.KNOWN_LOGS)
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session that plans as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
+@pytest.fixture
+def plan(capsys):
+    def explain(rows, mode="simple") -> str:
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def written_plans(monkeypatch, plan) -> list[str]:
+    """The formatted plan of everything that is written during the test."""
+    plans, write = [], DataFrame.write.fget
+
+    def noted(rows):
+        plans.append(plan(rows, "formatted"))
+        return write(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(noted))
+    return plans

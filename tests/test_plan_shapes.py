@@ -9,34 +9,18 @@ import pytest
 from nearwake.operators import decoding, encounters, layers
 from nearwake.plans import inputs
 from nearwake.plans.catalog import QUERIES
+from nearwake.sources import text as text_files
 from nearwake.sources.logs import read_logs
+from tests.comparing import shuffled_columns
 
 # The JVM leaves longer methods to its interpreter, which makes decoding several times slower.
 LARGEST_COMPILED_METHOD = 8000
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that plans as if every table were large."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
-
-
-@pytest.fixture
-def plan(capsys):
-    def explain(rows, mode="simple") -> str:
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_detection_stays_in_the_jvm_and_decodes_once(cluster, sample_dir, plan):
     text = plan(encounters.detect_encounters(inputs.log_lines(cluster, sample_dir)))
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition|Broadcast", text)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition|SortAggregate", text)
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", text) == ["file"]
     assert text.count("split(line") == 1
     keys = [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*), 8\)", text)]
     of_rows = [
@@ -60,17 +44,32 @@ def test_the_observation_layer_needs_no_shuffle(cluster, sample_dir, plan):
     assert "Exchange" not in plan(layers.observation_layer(inputs.log_lines(cluster, sample_dir)))
 
 
-def test_filters_and_columns_reach_the_scan(cluster, sample_dir, plan):
-    (scan,) = re.findall("FileScan.*", plan(QUERIES["proximity_pairs"](cluster, sample_dir)))
+def test_filters_and_columns_reach_the_scan(cluster, sample_dir, written_plans):
+    QUERIES["proximity_pairs"](cluster, sample_dir)
+    (scan,) = re.findall("PushedFilters.*\nReadSchema.*", written_plans[0])
     assert "GreaterThan(sog,0.0)" in scan and "LessThan(lat,90.0)" in scan
     assert "nav_status" not in scan and "cog" not in scan
 
 
-def test_other_vessels_lines_are_dropped_before_stamps_are_shuffled(cluster, sample_dir, plan):
-    lines, wanted = inputs.log_lines(cluster, sample_dir), cluster.sql("SELECT 244000001L AS mmsi")
-    text = plan(decoding.decode_senders(lines, wanted, ["lat"], decoding.POSITION_TYPES))
-    reading_stages = [stage for stage in text.split("Exchange") if "FileScan" in stage]
-    assert reading_stages and all(re.search(r"Filter .*pmod\(hash", s) for s in reading_stages)
+@pytest.mark.parametrize("job", [encounters.detect_encounters, decoding.decode_archive])
+def test_no_raw_line_of_a_table_is_shuffled(cluster, sample_dir, plan, job):
+    columns = shuffled_columns(plan(job(inputs.log_lines(cluster, sample_dir)), "formatted"))
+    assert "payload" in columns and "line" not in columns
+
+
+def test_large_text_logs_are_timed_without_shuffling_a_line(
+    cluster, known_logs, plan, written_plans, monkeypatch
+):
+    monkeypatch.setattr(text_files, "MAX_WHOLE_FILE_BYTES", 0)
+    messages = decoding.decode_archive(read_logs(cluster, known_logs))
+    assert len(messages.collect()) == 15
+    assert not shuffled_columns(plan(messages, "formatted"))
+    assert {"split"} == {"split", "line"} & shuffled_columns(*written_plans)
+
+
+def test_snapshots_are_chosen_without_sorting(cluster, sample_dir, plan):
+    text = plan(QUERIES["snapshot_per_minute"](cluster, sample_dir))
+    assert text.count("HashAggregate") == 2 and "Sort" not in text
 
 
 def test_requests_join_on_a_time_slot(cluster, sample_dir, plan):
