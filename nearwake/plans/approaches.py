@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwake.operators import approaches, encounters, gatherings, identities, neighbours
+from nearwake.operators import approaches, encounters, gatherings, identities, neighbours, silences
 from nearwake.plans import inputs
 
 
@@ -35,6 +35,11 @@ def dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return approaches.dark_periods(inputs.fixes(spark, data_dir), pairs)
 
 
+def dark_meeting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each long silence, the silent vessel that it could most easily have met."""
+    return silences.dark_meeting_candidates(silences.find_silences(inputs.fixes(spark, data_dir)))
+
+
 def named_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters with the names that both vessels were broadcasting at the time."""
     found = encounters.find_encounters(inputs.snapshots(spark, data_dir)).where("mmsi1 < mmsi2")
