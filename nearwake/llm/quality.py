@@ -9,13 +9,13 @@ the dictionaries that measured them.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nearwake.llm.batches import map_chunks, utf8
@@ -28,6 +28,10 @@ BLOCK_BYTES = 2048
 # Every text is judged as if this much typical text were added, since a few words say little.
 PRIOR_BYTES = 64
 FOLDS = 4
+# No one example takes more of its class's bytes than this, unless the class has no shorter one.
+MAX_EXAMPLE_SHARE = 1 / 20
+# The trainer refuses fewer blocks, which are too few to choose from anyway.
+_MIN_TRAINING_BLOCKS = 8
 _LEVEL = 3
 
 
@@ -57,7 +61,9 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` marks as good (1) or bad (0) by ``doc_id``.
 
     Each class gives a sample of whole texts, drawn by a hash of the id, of at most ``max_examples``
-    ids and ``max_example_bytes`` in all. The shares of the classes are counted on all labels.
+    ids and ``max_example_bytes`` in all. A text that does not fit, or that would crowd out the
+    others, is passed over. The shares of the classes are counted on all labels. A class with
+    under eight blocks or 2 KB of text has that text itself as its dictionary.
 
     Null or contradictory labels and empty texts teach nothing, and repeated rows count once. With
     one class only, or none, all texts get the same score.
@@ -106,18 +112,39 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> list:
-    """The distinct example texts with their labels. Only the bounded list of ids is broadcast."""
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    bad, good = (drawn.where(f"label = {n}").orderBy("draw").limit(max_examples) for n in (0, 1))
-    texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(bad.union(good)), "doc_id")
+    """The distinct example texts with their labels, chosen by their lengths before any is fetched.
+
+    Only the bounded lists of drawn ids and chosen texts are broadcast.
+    """
+
+    def first_of_each_class(rows: DataFrame, *order: str) -> DataFrame:
+        bad, good = (rows.where(f"label = {n}").orderBy(*order).limit(max_examples) for n in (0, 1))
+        return bad.union(good)
+
+    ids = first_of_each_class(labels.withColumn("draw", F.xxhash64("doc_id")), "draw")
+    texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(ids), "doc_id")
     distinct = aggregate(
         texts.where(f"length(text) BETWEEN 1 AND {max_bytes}"),
         ["label", "text"],
         "min(draw) AS draw",
     )
-    so_far = "sum(length(text)) OVER (PARTITION BY label ORDER BY draw, text) AS so_far"
-    rows = distinct.selectExpr("label", so_far, "text").where(f"so_far <= {max_bytes}").collect()
-    return sorted(rows)
+    measures = "length(text) AS size", "xxhash64(label, text) AS key"
+    with Scratch() as scratch:
+        offered = scratch.keep(distinct.selectExpr("*", *measures))
+        sizes = first_of_each_class(offered.drop("text"), "draw", "key").collect()
+        classes = ([row for row in sizes if row.label == n] for n in (0, 1))
+        keys = pa.array([key for rows in classes for key in _fitting(rows, max_bytes)], pa.int64())
+        chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": keys})))
+        return sorted(offered.join(chosen, "key").select("label", "draw", "text").collect())
+
+
+def _fitting(offered: Sequence[Row], max_bytes: int) -> Iterator[int]:
+    """The keys of those texts that still fit when their turn in the draw comes."""
+    modest = [row for row in offered if row.size <= MAX_EXAMPLE_SHARE * max_bytes]
+    for row in sorted(modest or offered, key=lambda row: (row.draw, row.key)):
+        if row.size <= max_bytes:
+            max_bytes -= row.size
+            yield row.key
 
 
 def _blocks(text: bytes) -> list[bytes]:
@@ -137,11 +164,11 @@ def _dictionaries(good: Sequence[bytes], bad: Sequence[bytes]) -> tuple[bytes, b
 
 def _dictionary(texts: Sequence[bytes]) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
-    try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=1024, d=6, level=_LEVEL)
-    except zstandard.ZstdError:
-        # A handful of blocks is too little to choose from, and serves as a dictionary as it is.
+    # The trainer learns from the first three quarters, and crashes if they are all but empty.
+    n_learned_bytes = sum(map(len, blocks[: 3 * len(blocks) // 4]))
+    if len(blocks) < _MIN_TRAINING_BLOCKS or n_learned_bytes < BLOCK_BYTES:
         return b"".join(blocks)
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=1024, d=6, level=_LEVEL)
     return trained.as_bytes()
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from nearwake.llm import quality
 from tests.llm.corpus import column, numbered, prose, table, with_extras, words
@@ -35,6 +40,47 @@ def test_unseen_texts_get_right_and_calibrated_scores(spark, model):
     assert np.mean(column(scored, "score")) == pytest.approx(0.75, abs=0.03)
 
 
+def brute_force(model: quality.CompressionModel, text: str) -> float:
+    """The score, from each block compressed by itself with a new compressor."""
+    raw = text.encode()
+    borders = np.linspace(0, len(raw), math.ceil(len(raw) / 2048) + 1).round(6).astype(int)
+    sizes = [
+        sum(len(packer(dictionary).compress(raw[a:b])) for a, b in pairwise(borders))
+        for dictionary in (model.bad, model.good)
+    ]
+    advantage = (sizes[0] - sizes[1] + 64 * model.typical) / (len(raw) + 64)
+    return 1 / (1 + math.exp(-model.slope * advantage - model.intercept)) if raw else 0
+
+
+def packer(dictionary: bytes) -> zstandard.ZstdCompressor:
+    loaded = zstandard.ZstdCompressionDict(dictionary)
+    return zstandard.ZstdCompressor(3, loaded, write_dict_id=False)
+
+
+def test_scores_follow_from_the_compressed_sizes(spark, model):
+    texts = ["", *(f"{prose(n, 40 * n)} {junk(n, 30 * (20 - n))}" for n in range(20))]
+    found = column(quality.score_quality(numbered(spark, texts), model), "score")
+    assert found == pytest.approx([brute_force(model, text) for text in texts])
+    assert any(0.05 < score < 0.95 for score in found)
+
+
+def test_the_curve_recovers_the_one_that_drew_the_labels():
+    dice = np.random.default_rng(0)
+    advantage = dice.normal(0, 0.1, 50_000)
+    is_good = dice.random(50_000) < 1 / (1 + np.exp(-20 * advantage - 1))
+    fitted = quality._fit_curve(advantage, is_good, np.ones(50_000))
+    assert fitted == pytest.approx((20, 1), rel=0.05)
+
+
+def test_one_very_long_example_crowds_out_no_other(spark, examples, model):
+    docs, labels = examples
+    (drawn_first,) = spark.range(1000, 9000).orderBy(F.xxhash64("id")).first()
+    docs = docs.union(table(spark, [(drawn_first, "long " * 799_000)]))
+    labels = labels.union(table(spark, [(drawn_first, 1)], LABELS))
+    refitted = quality.fit_quality_model(docs, labels)
+    assert (refitted.good, refitted.bad) == (model.good, model.bad)
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     texts = [prose(1, 200_000), f"{prose(1, 20_000)} {junk(1, 180_000)}"]
     assert column(quality.score_quality(numbered(spark, texts), model), "predicted") == [1, 0]
@@ -80,3 +126,8 @@ def test_two_tiny_examples_are_enough_to_fit(spark):
     docs = numbered(spark, ["a", "#"])
     model = quality.fit_quality_model(docs, table(spark, [(0, 1), (1, 0)], LABELS))
     assert all(0 < score < 1 for score in model.scores([b"a", b"#"]))
+
+
+def test_examples_that_are_all_but_empty_serve_as_a_dictionary_themselves():
+    texts = [b"q"] * 7 + [b"word " * 409]
+    assert quality._dictionary(texts) == b"".join(texts)
