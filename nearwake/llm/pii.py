@@ -30,9 +30,40 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _SPELLED_DOMAIN = re.compile(r"(?ai) ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++")
 _HOUSE = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w.'-]{0,19}){1,3} \Z")
 _LONGEST_HOUSE = 70
-_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
-# What may stand between a cue word and its number, as in "account no.: ".
-_LABEL = r"(?: (?:number|no\.?))?[ :#=]{1,4}"
+# What may stand between a cue word and its number, as in "account no.: " or "my IBAN is ".
+_LABEL = r"(?: (?:number|no\.?))?(?: is)?[ :#=]{1,4}"
+# A secret runs to its closing quote, or else to white space, less the punctuation of its sentence.
+_SECRET = r"""(?<=")[^"\n]{8,}+(?=")|(?<=')[^'\n]{8,}+(?=')|[^\s"']{7,}[^\s"'.,;:)\]}]"""
+
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+_IBAN = "|".join(
+    [
+        *(
+            rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}\b"
+            for length, countries in _IBAN_COUNTRIES.items()
+        ),
+        # That of any other country is taken to end in a digit.
+        r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){10,29} ?[0-9]\b",
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -214,7 +245,7 @@ RULES = (
     Rule(
         "secret",
         ("token", "password", "passwd", "secret", "api_key", "api-key", "apikey", "access_key"),
-        _after_cue(r"""["']? ?[:=] ?["']?""", r"[A-Za-z0-9_+/=-]{8,}+", _looks_generated),
+        _after_cue(r"""["']?(?: ?[:=] ?| is:? )["']?""", _SECRET, _looks_generated),
     ),
     Rule("address", ("street", "avenue", "road", "boulevard", "lane"), _before_street_word),
 )

@@ -83,3 +83,17 @@ def test_odd_rows_clashing_columns_and_redaction(spark):
     assert list(map(len, column(pii.find_personal_data(docs), "spans"))) == [0, 0, 3, 3]
     assert column(pii.redact_personal_data(docs), "text") == ["", "", *["é [EMAIL] or [PHONE]"] * 2]
     assert pii.find_personal_data(table(spark, [])).collect() == []
+
+
+def test_items_are_redacted_up_to_their_true_borders(spark):
+    cases = {
+        "token: eyJhbGc1.eyJzdWIi.c2ln-_9, then": "token: [SECRET], then",
+        "password=Tr0ub4dor&3 ok": "password=[SECRET] ok",
+        '{"password": "two words 4&x."}': '{"password": "[SECRET]"}',
+        "My password is hunter22!.": "My password is [SECRET].",
+        "IBAN: BE68 5390 0754 7034 BIC GKCCBEBB": "IBAN: [IBAN] BIC GKCCBEBB",
+        "My IBAN is GB82WEST12345698765432 EUR 50": "My IBAN is [IBAN] EUR 50",
+        "my SSN is 123-45-6789.": "my SSN is [SSN].",
+        "the secret is patience": "the secret is patience",
+    }
+    assert column(pii.redact_personal_data(numbered(spark, cases)), "text") == list(cases.values())
