@@ -5,14 +5,18 @@ that suits it best. For sets of bigrams P and T, Dice is 2|P & T| / (|P| + |T|).
 threshold t only if both |P| and |P & T| are at least |T| t / (2 - t), and |P| is at most
 |T| (2 - t) / t. The lower bound rules out nearly all templates before any passage is looked at,
 and the upper bound limits the passages that are tried.
+
+Related licences differ in a word or two, which costs the coefficient next to nothing. So a passage
+must also hold the very words that its template marks as the name and as the version.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +25,13 @@ from nearwake.llm.licence_texts import TEMPLATES
 
 Bigram = tuple[str, str]
 
+UNKNOWN_VERSION = "unknown"
+
+_VERSION_POINT = re.compile(rb"\.(?<=[0-9]\.)(?:(0\b)|(?=[0-9]))")
+_TAG = re.compile(r"spdx-license-identifier:[ (]*+([\w.+-]++(?:[ )]++(?:or|and)[ (]++[\w.+-]++)*+)")
+_IDENTIFIER = re.compile(r"(?i)\b(?!or\b|and\b)(\w[\w.-]*?)(?:-only|-or-later|\+)?\.?(?![\w.+-])")
 _WORD = re.compile(r"[^\W_]+")
+_PADDED_WORD = re.compile(rf"{_WORD.pattern}\0*")
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -32,20 +42,74 @@ def scan_licences(
 
     ``templates`` are pairs of a licence's name and one of its wordings. Texts and templates are
     reduced to their runs of letters and digits, with A to Z lower-cased and "licence" spelled
-    "license". Each template that some passage matches with at least ``threshold`` is a candidate.
-    Candidates are taken best first, the longer template and then the name breaking ties, unless
-    their passage or their licence is already taken. Positions count code points.
+    "license". Each template that some passage matches with at least ``threshold`` is a candidate,
+    if the passage has the words that it puts in square brackets. Without the version that it puts
+    in angle brackets, only the family is known, as in ``GPL-unknown``. An SPDX tag needs no
+    template: every identifier in it counts as written.
+
+    Where passages overlap, the one that matches the most of its template wins, then a known
+    version, then the name. A licence is listed once, by falling ``dice``. Positions count code
+    points.
 
-    Null, empty and one-word texts have no licences. Rows are scanned one by one, whole, and
-    without a shuffle.
+    Null, empty and one-word texts have no licences, and an empty table stays empty. Rows are
+    scanned one by one, whole, and without a shuffle.
     """
     matches = "array<struct<licence: string, dice: double, start: bigint, end: bigint>>"
     return docs.withColumn("licences", map_texts(_Catalogue(templates, threshold).match, matches))
 
 
 def normalise(raw: bytes) -> str:
-    """The text in one case and spelling, with every character still in its place."""
-    return raw.lower().replace(b"licenc", b"licens").decode(errors="replace")
+    """The text in one case and spelling, with every character still in its place.
+
+    A version such as 2.1 becomes one word, and 2.0 the same word as 2, padded with nulls.
+    """
+    spelled = raw.lower().replace(b"licenc", b"licens")
+    joined = _VERSION_POINT.sub(lambda point: b"\0\0" if point[1] else b"p", spelled)
+    return joined.decode(errors="replace")
+
+
+def _words(wording: str) -> list[str]:
+    return _WORD.findall(normalise(wording.encode()))
+
+
+class _Match(NamedTuple):
+    licence: str
+    dice: float
+    start: int
+    end: int
+
+
+class _Template:
+    """A wording's bigrams, and the phrases that give the name and the version of its licence."""
+
+    def __init__(self, licence: str, wording: str):
+        self._licence, self.bigrams = licence, frozenset(pairwise(_words(wording)))
+        # A version counts only after the word that leads up to it.
+        self._names, self._versions = (
+            [f" {' '.join(_words(marked))} " for marked in re.findall(marks, wording)]
+            for marks in (r"\[.*?\]", r"\S+\s+<.*?>")
+        )
+
+    def licence_of(self, passage: Sequence[str]) -> str | None:
+        written = f" {' '.join(passage)} "
+        if not all(name in written for name in self._names):
+            return None
+        if all(version in written for version in self._versions):
+            return self._licence
+        return _without_version(self._licence)
+
+
+def _without_version(licence: str) -> str:
+    return f"{licence.rpartition('-')[0] or licence}-{UNKNOWN_VERSION}"
+
+
+def _declared(raw: bytes) -> Iterator[_Match]:
+    """The identifiers in SPDX tags."""
+    if b"spdx-" in (lowered := raw.lower()):
+        text = raw.decode(errors="replace")
+        for tag in _TAG.finditer(lowered.decode(errors="replace")):
+            for identifier in _IDENTIFIER.finditer(text, *tag.span(1)):
+                yield _Match(identifier[1], 1.0, *identifier.span())
 
 
 class _Catalogue:
@@ -54,35 +118,43 @@ class _Catalogue:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self._threshold = threshold
         self._least_ratio = threshold / (2 - threshold) * (1 - _ROUNDING_MARGIN)
-        self._templates = [
-            (licence, frozenset(pairwise(_WORD.findall(normalise(wording.encode())))))
-            for licence, wording in templates
-        ]
+        self._templates = [_Template(licence, wording) for licence, wording in templates]
         self._holders: dict[Bigram, list[int]] = defaultdict(list)
-        for n, (_, template) in enumerate(self._templates):
-            for bigram in template:
+        for n, template in enumerate(self._templates):
+            for bigram in template.bigrams:
                 self._holders[bigram].append(n)
         self._known = frozenset(self._holders)
 
-    def match(self, raw: bytes) -> list[tuple[str, float, int, int]]:
-        text = normalise(raw)
+    def match(self, raw: bytes) -> list[_Match]:
+        apart: list[_Match] = []
+        for match in self._candidates(normalise(raw)):
+            if all(match.end <= other.start or other.end <= match.start for other in apart):
+                apart.append(match)
+        found: dict[str, _Match] = {}
+        for match in sorted([*_declared(raw), *apart], key=lambda match: -match.dice):
+            found.setdefault(match.licence, match)
+        settled = {_without_version(name) for name in found if not name.endswith(UNKNOWN_VERSION)}
+        return [match for name, match in found.items() if name not in settled]
+
+    def _candidates(self, text: str) -> list[_Match]:
+        """Each template's best passage, in the order in which they claim their part of the text."""
         words = _WORD.findall(text)
         present = self._known.intersection(pairwise(words))
-        candidates = []
+        ranked = []
         for n, shared in Counter(n for bigram in present for n in self._holders[bigram]).items():
-            licence, template = self._templates[n]
-            if shared >= len(template) * self._least_ratio:
-                dice, first, last = self._best_passage(list(pairwise(words)), template)
-                if dice >= self._threshold:
-                    candidates.append((-dice, -len(template), licence, first, last))
-
-        taken: dict[str, tuple[float, int, int]] = {}
-        borders = [word.span() for word in _WORD.finditer(text)] if candidates else []
-        for loss, _, licence, first, last in sorted(candidates):
-            start, end = borders[first][0], borders[last + 1][1]
-            if all(end <= other[1] or other[2] <= start for other in taken.values()):
-                taken.setdefault(licence, (-loss, start, end))
-        return [(licence, *match) for licence, match in taken.items()]
+            template = self._templates[n]
+            if shared >= len(template.bigrams) * self._least_ratio:
+                dice, first, last = self._best_passage(list(pairwise(words)), template.bigrams)
+                passage = words[first : last + 2]
+                if dice >= self._threshold and (licence := template.licence_of(passage)):
+                    matched = len(template.bigrams.intersection(pairwise(passage)))
+                    is_vague = licence.endswith(UNKNOWN_VERSION)
+                    ranked.append((-matched, is_vague, -dice, licence, first, last))
+        borders = [word.span() for word in _PADDED_WORD.finditer(text)] if ranked else []
+        return [
+            _Match(licence, -loss, borders[first][0], borders[last + 1][1])
+            for _, _, loss, licence, first, last in sorted(ranked)
+        ]
 
     def _best_passage(self, bigrams: list[Bigram], template: frozenset) -> tuple[float, int, int]:
         """The greatest Dice coefficient of a run of bigrams, and the run's first and last index.

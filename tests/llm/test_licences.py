@@ -53,3 +53,28 @@ def test_odd_rows_and_clashing_columns(spark):
     assert names(scanned) == [[]] * 4 + [["LicenseRef-All-Rights-Reserved"]] * 2
     assert names(scan_licences(docs, [("B", "all rights"), ("A", "all rights")]))[-1] == ["A"]
     assert scan_licences(table(spark, [])).collect() == []
+
+
+def test_relatives_and_versions_are_told_apart_in_wordings_that_are_no_templates(spark):
+    two_clauses = next(wording for _, wording in TEMPLATES if wording.startswith("Redistribution"))
+    third_clause = """3. Neither the name of the University nor the names of its contributors may be
+        used to endorse or promote products derived from this software without specific prior
+        written permission."""
+    header = """This library is free software; you can redistribute it and/or modify it under the
+        terms of the GNU {} Public License as published by the Free Software Foundation; either
+        version {} of the License, or (at your option) any later version."""
+    cases = {
+        f"{two_clauses} {third_clause}": ["BSD-3-Clause"],
+        f"{two_clauses} THIS SOFTWARE IS PROVIDED AS IS": ["BSD-2-Clause"],
+        header.format("Library General", "2"): ["LGPL-2.0"],
+        header.format("Lesser General", "2"): ["LGPL-unknown"],
+        header.format("General", "3.0"): ["GPL-3.0"],
+        header.format("Imaginary General", "3"): [],
+        "Released under the GNU General Public License.": ["GPL-unknown"],
+        "Licensed under CC BY-SA 3.0": ["CC-BY-SA-unknown"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-unknown"],
+        "SPDX-License-Identifier: LGPL-2.0-or-later": ["LGPL-2.0"],
+        "é SPDX-License-Identifier: (MIT OR Apache-2.0) for all": ["MIT", "Apache-2.0"],
+        "They studied at Harvard or MIT.": [],
+    }
+    assert names(scan_licences(numbered(spark, cases))) == list(cases.values())
