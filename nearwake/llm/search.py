@@ -30,6 +30,8 @@ _CLASSES_PER_ANSWER = 4
 _DIAMETER = 2.0
 _SCORES_AT_ONCE = 2_000_000
 _ROUNDING_MARGIN = 1e-6
+# Integer scores beyond a bigint are held at this size, which keeps their order among the others.
+_OVERFLOW = 2**63 - 1
 
 
 def top_inner_products(
@@ -48,7 +50,8 @@ def top_inner_products(
 
     Rows whose id or vector is null, or with a null or non-finite component, take no part. Shorter
     vectors are padded with zeros. Repeated queries are answered once, but each repeated vector is
-    a candidate. Integer scores that could overflow are refused.
+    a candidate. Vectors may be of any length; only an answer whose own score overflows a bigint
+    is an error. An empty table on either side gives no rows.
     """
     kinds = [rows.schema["embedding"].dataType.elementType for rows in (queries, vectors)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
@@ -58,7 +61,7 @@ def top_inner_products(
         schema = f"query_id bigint, rank int, vec_id bigint, score {number}"
         return empty_frame(queries.sparkSession, schema)
     width = max(asked.width, held.width)
-    solver = _Solver(k, exclude_own, width, number, asked.norm * held.norm)
+    solver = _Solver(k, exclude_own, width, number)
 
     # Few groups mean few copies of each vector, so the cores are shared out by groups and blocks.
     least_parts = math.isqrt(queries.sparkSession.sparkContext.defaultParallelism) + 1
@@ -76,7 +79,11 @@ def top_inner_products(
         )
     )
     rank = "row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id) AS rank"
-    return best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    answers = best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    if number == "double":
+        return answers
+    refusal = "raise_error('the score of an answer does not fit a bigint')"
+    return answers.withColumn("score", F.expr(f"IF(abs(score) = {_OVERFLOW}, {refusal}, score)"))
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
@@ -239,26 +246,24 @@ def _sure_distance(placed: DataFrame, between: np.ndarray, n: int) -> np.ndarray
 class _Solver:
     """The exact search of one block of vectors for one group of queries."""
 
-    def __init__(self, k: int, exclude_own: bool, width: int, number: str, largest_score: float):
+    def __init__(self, k: int, exclude_own: bool, width: int, number: str):
         self._k, self._exclude_own, self._width = k, exclude_own, width
         self._result = np.int64 if number == "bigint" else np.float64
-        if number == "bigint" and largest_score >= 2**63:
-            raise ValueError("the vectors are too long for their inner products to fit a bigint")
-        # Doubles multiply far faster than integers, and hold them exactly up to 2**53.
-        self._working = np.float64 if largest_score < 2**52 else self._result
-        self._excluded = -np.inf if self._working is np.float64 else np.iinfo(np.int64).min
+        self._excluded = np.iinfo(np.int64).min if number == "bigint" else -np.inf
 
     def solve(self, queries: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         asked, held = (
-            _matrix(table["vector"].combine_chunks(), self._width, self._working)
+            _matrix(table["vector"].combine_chunks(), self._width, self._result)
             for table in (queries, block)
         )
         query_ids, ids = queries["id"].to_numpy(), block["id"].to_numpy()
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, self._working))]
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, self._result))]
+        rounded = held.astype(np.float64)
+        longest = np.linalg.norm(rounded, axis=1).max(initial=0)
         step = _SCORES_AT_ONCE // (len(block) + 1) + 1
         for start in range(0, len(queries) if len(block) else 0, step):
-            scores = asked[start : start + step] @ held.T
+            scores = self._scores(asked[start : start + step], held, rounded, longest)
             if self._exclude_own:
                 scores[query_ids[start : start + step, None] == ids] = self._excluded
             rows, columns = np.nonzero(self._is_best(scores))
@@ -269,10 +274,22 @@ class _Solver:
                 "row_no": queries["row_no"].take(rows),
                 "query_id": query_ids[rows],
                 "vec_id": ids[columns],
-                "score": scores.astype(self._result),
+                "score": scores,
             }
         )
 
+    def _scores(
+        self, asked: np.ndarray, held: np.ndarray, rounded: np.ndarray, longest: float
+    ) -> np.ndarray:
+        # Doubles multiply far faster than integers, and hold them exactly up to 2**53.
+        roughly = asked @ rounded.T
+        if self._result is np.float64 or longest * np.linalg.norm(asked, axis=1).max() < 2**52:
+            return roughly.astype(self._result, copy=False)
+        # Integers wrap around, which leaves them right unless they end up far from the doubles.
+        wrapped = asked @ held.T
+        overflowed = np.abs(roughly - wrapped) > 2**63
+        return np.where(overflowed, np.where(roughly > 0, _OVERFLOW, -_OVERFLOW), wrapped)
+
     def _is_best(self, scores: np.ndarray) -> np.ndarray:
         """Mark the ``k`` greatest of each row, and of equal ones the leftmost."""
         k = min(self._k, scores.shape[1])

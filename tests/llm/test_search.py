@@ -82,7 +82,13 @@ def test_a_lone_vector_finds_itself_only_if_allowed(spark):
     assert values(search.top_inner_products(lone, lone, exclude_own=False)) == [(0, 1, 0, 25)]
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_very_long_vectors_are_scored_exactly(spark):
+    rows = [(0, [64 * 10**8, 1]), (1, [30, 2]), (2, [-7, 2**55 + 1]), (3, [-(2**40), 0])]
+    vectors = table(spark, rows, WHOLE)
+    assert values(search.top_inner_products(vectors, vectors, 2)) == brute_force(rows, rows, 2)
+
+
+def test_an_answer_whose_score_overflows_is_refused(spark):
     huge = table(spark, [(0, [2**40]), (1, [2**40])], WHOLE)
-    with pytest.raises(ValueError, match="bigint"):
-        search.top_inner_products(huge, huge)
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        search.top_inner_products(huge, huge).collect()
