@@ -192,6 +192,48 @@ def format_conversations(
     return _assemble(segments, template)
 
 
+def digest_conversations(segments: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
+    """Read :func:`format_conversations` back, to prove that it lost nothing: a row per ``conv_id``.
+
+    ``turns_sha256`` digests each turn's role and text, each ended by a line feed. ``loss_sha256``
+    digests the unescaped text under the loss spans, which is ``loss_chars`` long. An empty table
+    gives no rows.
+    """
+    template, formatted = template or ChatTemplate(), F.col("formatted")
+    listed = F.transform(
+        template.read_turns(formatted),
+        lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")),
+    )
+    read_back = F.struct(
+        F.isnull("segment"),
+        "segment",
+        "sequel",
+        listed.alias("turns"),
+        template.read_spans(formatted, F.col("loss_spans")).alias("trained"),
+    )
+    segments = evaluate_once(segments, "formatted")
+    # One digest covers a whole conversation, so its segments have to meet here.
+    whole = aggregate(
+        segments.withColumn("read_back", read_back),
+        ["conv_id"],
+        "sort_array(collect_list(read_back)) AS segments",
+        "sum(length(formatted)) AS formatted_chars",
+        "sum(size(attachments)) AS n_attachments",
+        "sum(attachment_tokens) AS attachment_tokens",
+    )
+    trained = "array_join(flatten(segments.trained), '')"
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(flatten(segments.turns))) AS n_turns",
+        "sha2(array_join(flatten(segments.turns), ''), 256) AS turns_sha256",
+        f"bigint(length({trained})) AS loss_chars",
+        f"sha2({trained}, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_attachments",
+        "attachment_tokens",
+    )
+
+
 def _with_sequel(turns: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     """Number the runs of ``limit`` turns in each ``place``. Only crowded places need ranking."""
     first = "0L AS sequel"

@@ -147,5 +147,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert results[4].where("NOT round_trips OR n_tokens = 0").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.dedup_lines, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.dedup_documents, [None, 1, 2, 3]),
+        (corpus_pipeline.mix_sources, [None, 1, 2, 3, 3, 4]),
+        (corpus_pipeline.tokenise, [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_a_later_stage_takes_odd_rows_by_itself(spark, stage, ids):
+    texts = [(1, None), (2, ""), *[(3, prose(3))] * 2, (4, prose(3)), (None, prose(5, 30_000))]
+    docs = table(spark, [(*row, None, None, None) for row in texts], DOCUMENTS)
+    assert values(stage(spark, docs, ""), "doc_id") == list(zip(ids))
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [])).collect() == []
