@@ -2,6 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 ``documents`` and ``labels`` tables. All but the last return just the columns of ``documents``.
+Every stage takes texts of any length, ignores further columns, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -20,26 +21,41 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects, null and empty ones included."""
+    """Drop the documents that the compression classifier rejects, null and empty ones included.
+
+    Repeated rows stay or go together, and a null id is judged like any other.
+    """
     labels = queries.read(spark, sf_dir, "labels").where(f"NOT {queries.HELD_OUT}")
     scored = quality.score_quality(docs, quality.fit_quality_model(docs, labels))
     return scored.where("predicted = 1").select(DOCUMENT_COLUMNS)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines and update ``n_chars``. A document that loses all its lines goes."""
+    """Cut out repeated lines and update ``n_chars``. A document that loses all its lines goes.
+
+    Null and wordless texts stay as they are. A null id comes last, and rows that repeat both id and
+    text are one document, so they do not cut each other.
+    """
     cleaned = lines.remove_repeated_lines(docs).where("n_exact + n_near < greatest(n_lines, 1)")
     length = F.expr("IF(n_exact + n_near > 0, length(text), n_chars)")
     return cleaned.withColumn("n_chars", length).select(DOCUMENT_COLUMNS)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents with 80% of their five-word shingles in common."""
+    """Keep the first of each group of documents with 80% of their five-word shingles in common.
+
+    Null and wordless texts are like no other and stay. A null id comes last, and of rows that
+    repeat both id and text one stays.
+    """
     return minhash.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), 5, 0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until the sources have their weights."""
+    """Leave out or repeat documents, up to three times, until the sources have their weights.
+
+    A null source is one of its own, and null and wordless texts add nothing to theirs. Rows that
+    repeat both id and text are taken equally often.
+    """
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHT_CYCLE)
     sized = docs.withColumns({"size": word_count(), "text_hash": F.xxhash64("text")})
     mixed = mixing.mix_sources(sized, weights, identity=["doc_id", "text_hash"])
@@ -47,7 +63,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and say in ``round_trips`` whether its tokens decode to its text."""
+    """Encode every row, and say in ``round_trips`` whether its tokens decode to its text.
+
+    A null text is empty and has no tokens. Repeated rows and null ids stay.
+    """
     return bpe.encode_and_decode(docs, queries.default_tokenizer()).selectExpr(
         "doc_id",
         "lang",
