@@ -14,7 +14,6 @@ j)``, where the top gain plane counts negatively.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.llm.batches import map_texts, utf8
+from nearwake.llm.batches import map_chunks, map_texts, utf8
 from nearwake.operators.frames import aggregate
 from nearwake.operators.ordered import over_ranges, running_sum
 from nearwake.workspace import materialize
@@ -54,17 +53,16 @@ class HashedFeatures:
         return len(words), np.fromiter(map(zlib.crc32, runs), np.int64, len(runs)) % self.n_buckets
 
     def histogram(self, docs: DataFrame) -> np.ndarray:
-        """The runs of all texts per bucket. Each task adds its own up and shuffles one total."""
+        """The runs of all texts per bucket. Each task adds its own up before the shuffle."""
 
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(self.n_buckets, np.int64)
-            for batch in batches:
-                for text in batch.column(0):
-                    np.add.at(counts, self.buckets(text.as_py())[1], 1)
-            used = np.flatnonzero(counts)
-            yield pa.record_batch({"bucket": used, "n": counts[used]})
+        def tally(texts: pa.Array) -> pa.Array:
+            """The counts of a whole chunk of texts, in its first row."""
+            runs = np.concatenate([self.buckets(text)[1] for text in texts.to_pylist()])
+            counts = np.bincount(runs, minlength=self.n_buckets)
+            return pa.ListArray.from_arrays([0, *[self.n_buckets] * len(texts)], counts)
 
-        tallies = docs.select(utf8().alias("text")).mapInArrow(tally, "bucket bigint, n bigint")
+        counts = F.posexplode_outer(map_chunks(tally, "array<bigint>", utf8())).alias("bucket", "n")
+        tallies = docs.select(counts).where("n > 0")
         histogram = np.zeros(self.n_buckets, np.int64)
         for bucket, n in aggregate(tallies, ["bucket"], "sum(n)").collect():
             histogram[bucket] = n
