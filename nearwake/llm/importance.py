@@ -52,22 +52,6 @@ class HashedFeatures:
             runs += map(b" ".join, zip(*(words[start:] for start in range(size))))
         return len(words), np.fromiter(map(zlib.crc32, runs), np.int64, len(runs)) % self.n_buckets
 
-    def histogram(self, docs: DataFrame) -> np.ndarray:
-        """The runs of all texts per bucket. Each task adds its own up before the shuffle."""
-
-        def tally(texts: pa.Array) -> pa.Array:
-            """The counts of a whole chunk of texts, in its first row."""
-            runs = np.concatenate([self.buckets(text)[1] for text in texts.to_pylist()])
-            counts = np.bincount(runs, minlength=self.n_buckets)
-            return pa.ListArray.from_arrays([0, *[self.n_buckets] * len(texts)], counts)
-
-        counts = F.posexplode_outer(map_chunks(tally, "array<bigint>", utf8())).alias("bucket", "n")
-        tallies = docs.select(counts).where("n > 0")
-        histogram = np.zeros(self.n_buckets, np.int64)
-        for bucket, n in aggregate(tallies, ["bucket"], "sum(n)").collect():
-            histogram[bucket] = n
-        return histogram
-
 
 class ImportanceModel:
     """The whole-numbered gain of each bucket of ``features``."""
@@ -100,7 +84,7 @@ def fit_importance_model(
     have no runs, and repeated rows count each time.
     """
     features = HashedFeatures(max_words, n_buckets)
-    in_docs, in_target = (features.histogram(table) + 1 for table in (docs, target))
+    in_docs, in_target = (_histogram(table, features) + 1 for table in (docs, target))
     ratios = in_target * float(in_docs.sum()) / (in_docs * float(in_target.sum()))
     return ImportanceModel(features, np.floor(_SCALE * np.log(ratios)).astype(np.int64))
 
@@ -151,6 +135,22 @@ def draw_by_importance(
     return drawn.union(scored.where(~contending).selectExpr(*columns, "bigint(NULL)"))
 
 
+def _histogram(docs: DataFrame, features: HashedFeatures) -> np.ndarray:
+    """The runs of all texts per bucket. Each task adds its own up before the shuffle."""
+
+    def tally(texts: pa.Array) -> pa.Array:
+        """The counts of a whole chunk of texts, in its first row."""
+        runs = np.concatenate([features.buckets(text)[1] for text in texts.to_pylist()])
+        counts = np.bincount(runs, minlength=features.n_buckets)
+        return pa.ListArray.from_arrays([0, *[len(counts)] * len(texts)], counts)
+
+    tallies = F.posexplode_outer(map_chunks(tally, "array<bigint>", utf8())).alias("bucket", "n")
+    histogram = np.zeros(features.n_buckets, np.int64)
+    for bucket, n in aggregate(docs.select(tallies).where("n > 0"), ["bucket"], "sum(n)").collect():
+        histogram[bucket] = n
+    return histogram
+
+
 def _bit_planes(values: np.ndarray, n_planes: int) -> np.ndarray:
     """Row ``i`` holds bit ``i`` of every value, packed into 64-bit words."""
     bits = np.zeros((n_planes, len(values) + -len(values) % 64), np.uint8)

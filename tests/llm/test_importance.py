@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from nearwake.llm import importance
 from tests.builders import values
@@ -92,3 +95,11 @@ def test_empty_tables(spark):
     assert values(importance.draw_by_importance(table(spark, one), model, 1)) == brute_force(
         one, [], 100
     )
+
+
+def test_a_model_runs_where_the_package_is_not_installed(tmp_path):
+    model = importance.ImportanceModel(importance.HashedFeatures(1, 1), np.array([-7]))
+    task = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(b'two words'))"
+    shipped = cloudpickle.dumps(model.weigh)
+    printed = subprocess.check_output([sys.executable, "-Ic", task], input=shipped, cwd=tmp_path)
+    assert printed.strip() == b"(2, 2, -7)"
