@@ -1,7 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
 Documents are rows with a bigint ``doc_id`` and a string ``text``. An operator that adds columns
-keeps all others, and replaces any that has the name of one of its results.
+keeps all others, and replaces any that has the name of one of its results. Every operator
+takes an empty table, and returns an empty one with the usual columns.
 """
 
 import sys

@@ -38,7 +38,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
 
     Every row is returned. A null text stays null, and a null id counts as the greatest. Rows that
     repeat both id and text are one document and get equal results; other rows of one id are
-    ordered by a hash of their text. Lines may be of any length.
+    ordered by a hash of their text. Lines may be of any length, and an empty table stays empty.
     """
     if max_edits < 0 or min_words < 2:
         raise ValueError("max_edits must be at least 0, and min_words at least 2")

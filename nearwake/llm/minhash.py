@@ -110,7 +110,7 @@ def near_duplicate_groups(
 
     ``component_id`` is the least id that links lead to, and ``kept`` marks the document that has
     it. Null and wordless texts are linked with nothing. A null id counts as the greatest, and
-    repeated rows get equal results. Other columns are ignored.
+    repeated rows get equal results. Other columns are ignored, and an empty table gives no rows.
     """
     hasher = MinMaxHasher(shingle_words, threshold, miss_rate)
     return _leaders(docs, hasher).selectExpr(

@@ -51,7 +51,7 @@ def mix_sources(
     The draw depends on the ``identity`` columns and the ``seed`` only, so reruns agree. Rows with
     equal identities are taken or left together, like one document. A null source is a source, and
     a null or negative size is 0. A source without a positive weight or size has no copies, and
-    one that is listed twice has its greater weight.
+    one that is listed twice has its greater weight. An empty table stays empty.
     """
     if share < 0 or max_repeats < 1:
         raise ValueError("the share must not be negative, and max_repeats must be at least 1")

@@ -79,8 +79,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and exclusive ``end`` of each item, in code points.
 
     Spans are ordered by start and then as in ``RULES``. Those of one kind never overlap: reading
-    goes from left to right, and what was read but proved invalid is not tried again. Null and
-    empty texts have no spans. Rows are scanned one by one, whole, and without a shuffle.
+    goes from left to right, and what was read but proved invalid is not tried again. Null and empty
+    texts have no spans, and an empty table stays empty. Rows are scanned one by one, whole, and
+    without a shuffle.
     """
     anchors = _automaton()
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"

@@ -104,8 +104,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, and ``predicted``, 1 from 0.5 on.
 
-    Only the text is read, so equal texts score alike. Null and empty texts score 0. Rows are
-    scored one by one, without a shuffle.
+    Only the text is read, so equal texts score alike. Null and empty texts score 0, and an empty
+    table stays empty. Rows are scored one by one, without a shuffle.
     """
     score = map_chunks(lambda texts: pa.array(model.scores(texts.to_pylist())), "double", utf8())
     return docs.withColumn("score", score).withColumn("predicted", F.expr("int(score >= 0.5)"))

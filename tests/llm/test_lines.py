@@ -91,11 +91,12 @@ def test_very_long_lines_are_compared_whole(spark):
     ]
 
 
-def test_odd_rows_and_clashing_columns(spark, capsys):
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_odd_rows_and_clashing_columns(spark, capsys, max_edits):
     line = prose(1, 8)
     rows = [(None, f"{line}\nend"), (5, f"{line}\n\n{line} x"), (5, f"{line}\n\n{line} x")]
     docs = with_extras(table(spark, [*rows, (1, None), (2, "")]), "doc", "cut", "line", "n_near")
-    cleaned = remove_repeated_lines(docs)
+    cleaned = remove_repeated_lines(docs, max_edits)
     assert values(cleaned, *RESULT, "doc || cut") == [
         (None, "end", 2, 1, 0, "minemine"),
         (1, None, 0, 0, 0, "minemine"),
@@ -105,5 +106,6 @@ def test_odd_rows_and_clashing_columns(spark, capsys):
     assert not runs_python(cleaned, capsys)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeated_lines(table(spark, [])).collect() == []
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_an_empty_table_stays_empty(spark, max_edits):
+    assert remove_repeated_lines(table(spark, []), max_edits).collect() == []

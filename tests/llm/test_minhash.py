@@ -96,5 +96,14 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert len(found) == 5 and set(found) == {(*row, "mine") for row in expected}
 
 
+def test_null_ids_and_repeated_rows_have_groups(spark):
+    rows = [(None, prose(1)), (4, prose(1)), (4, prose(1)), (None, prose(2))]
+    assert values(minhash.near_duplicate_groups(table(spark, rows)).drop("n_shingles")) == [
+        (None, None, True),
+        (None, 4, False),
+        *[(4, 4, True)] * 2,
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert minhash.near_duplicate_groups(table(spark, [])).collect() == []

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
@@ -12,11 +14,21 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from nearwake.llm import queries
+from nearwake.llm import licences, quality, queries
 from nearwake.workspace import materialize
 from tests.builders import values
 from tests.comparing import assert_same_rows
-from tests.llm import test_gray_index, test_importance, test_pii
+from tests.llm import (
+    test_gray_index,
+    test_importance,
+    test_licences,
+    test_lines,
+    test_minhash,
+    test_mixing,
+    test_pii,
+    test_quality,
+    test_search,
+)
 from tests.llm.corpus import hamming_groups, prose, table
 from tests.llm.test_quality import LABELS, junk
 
@@ -94,6 +106,10 @@ def test_sources_come_near_their_targets(spark, sample_dir):
     assert sources.target.first().sum() == pytest.approx(rows["size"].sum())
     assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()
     assert (rows.taken <= 3 * rows["size"]).all()
+    assert list(rows["size"]) == [len(text.encode().split()) for text in rows.text]
+    sizes = sources["size"].sum().to_dict()
+    targets = test_mixing.reshared(sizes, dict(zip(sizes, cycle([5, 2, 1]))), sum(sizes.values()))
+    assert sources.target.first().to_dict() == pytest.approx(targets)
 
 
 def documents(folder: str) -> list[tuple]:
@@ -101,6 +117,49 @@ def documents(folder: str) -> list[tuple]:
     return list(zip(given.doc_id, given.text))
 
 
+def test_quality_scores_follow_from_compressed_sizes(spark, sample_dir):
+    docs, labels = (queries.read(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = quality.fit_quality_model(docs, labels.where("crc32(string(doc_id)) % 3 != 1"))
+    expected = {n: test_quality.brute_force(model, text) for n, text in documents(sample_dir)}
+    found = values(queries.quality_scores(spark, sample_dir), "doc_id", "score")
+    assert dict(found) == pytest.approx(expected)
+
+
+def test_best_vectors_equal_those_of_all_products(spark, sample_dir):
+    given = pd.read_parquet(f"{sample_dir}/embeddings.parquet")
+    whole = ([math.floor(64 * float(x)) for x in vector] for vector in given.embedding)
+    rows = list(zip(given.vec_id, whole))
+    expected = test_search.brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
+    assert values(queries.best_inner_products(spark, sample_dir)) == expected
+
+
+def on_texts(query, spark, folder: Path, texts: list):
+    table(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+    return query(spark, str(folder))
+
+
+def test_near_duplicates_equal_those_of_all_pairs(spark, tmp_path):
+    texts = [f"{prose(n % 3, 40)} {prose(n, n % 11)}" for n in range(3, 60)] + [None, "", "A b"]
+    found = on_texts(queries.near_duplicates, spark, tmp_path, texts)
+    assert values(found) == test_minhash.brute_force(texts, 3, 85)
+
+
+def test_cut_lines_equal_those_of_all_pairs(spark, tmp_path):
+    texts = [f"{prose(n % 5, n % 9)}\n{prose(n % 4, 6)} {prose(n, n % 3)}" for n in range(60)]
+    found = on_texts(queries.deduplicated_lines, spark, tmp_path, texts)
+    assert values(found, *test_lines.RESULT) == test_lines.brute_force(texts, 1, 5)
+
+
+def test_a_notice_has_the_best_coefficient_of_all_passages_and_templates(spark, tmp_path):
+    texts = ["Is released under the MIT licence.", "released under the GNU General Public License"]
+    texts += ["See under the Mozilla Public License 2.0 there", "Released under the moon"]
+    plain = [" ".join(licences._words(text)) for text in texts]
+    wordings = [" ".join(licences._words(wording)) for _, wording in licences.TEMPLATES]
+    best = [max(test_licences.best_dice(text, wording) for wording in wordings) for text in plain]
+    found = on_texts(queries.licence_notices, spark, tmp_path, texts)
+    assert values(found, "doc_id", "dice") == list(enumerate([*best[:3], None]))
+
+
 def test_a_tenth_is_drawn_towards_the_benchmark(spark, sample_dir):
     target = list(pd.read_parquet(f"{sample_dir}/benchmark.parquet").text)
     expected = test_importance.brute_force(documents(sample_dir), target, 10, seed=2024)
