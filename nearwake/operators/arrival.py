@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from nearwake.operators.frames import aggregate
 from nearwake.schemas import ARRIVAL_ORDER
+from nearwake.workspace import materialize
 
 MAX_FILES = 500_000
+# The rows of a local table are part of the plan, and many would slow every optimizer rule down.
+_MAX_FILES_IN_A_PLAN = 5000
 
 
 def with_arrival_key(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Add ``arrival``, a bigint that rises with ``file`` and ``line_no``.
+    """Add ``_arrival``, a bigint that rises with ``file`` and ``line_no``.
 
     Each file's range of line numbers is measured on ``source``, a table that ``rows`` derive from
     and that is cheaper to read. The ranges are laid end to end, and their offsets are broadcast.
@@ -36,10 +39,13 @@ def with_arrival_key(rows: DataFrame, source: DataFrame | None = None) -> DataFr
     if end >= 2**63:
         return rows
     lookup = files.select(["file", "_first"]).append_column("_offset", pa.array(offsets))
-    joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(lookup)), "file", "left")
-    return joined.selectExpr(*rows.columns, "_offset + (line_no - _first) AS arrival")
+    table = rows.sparkSession.createDataFrame(lookup)
+    if len(files) > _MAX_FILES_IN_A_PLAN:
+        table = materialize(table)
+    joined = rows.join(F.broadcast(table), "file", "left")
+    return joined.selectExpr(*rows.columns, "_offset + (line_no - _first) AS _arrival")
 
 
 def arrival_order(rows: DataFrame) -> Sequence[str]:
     """The cheapest columns that put ``rows`` in their order of arrival."""
-    return ["arrival"] if "arrival" in rows.columns else ARRIVAL_ORDER
+    return ["_arrival"] if "_arrival" in rows.columns else ARRIVAL_ORDER

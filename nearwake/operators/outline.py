@@ -45,18 +45,20 @@ class Outline:
         return figures_of_counts(*self.lines.selectExpr("count(*)", "count_if(decoded)").first())
 
     def timed(
-        self, spans: Spans | None = None, rows: str = "true", untimed_too: str | None = None
+        self, spans: Spans | None = None, rows: str = "true", at_any_time: str | None = None
     ) -> DataFrame:
         """The lines that meet the condition ``rows``, with their ``rx_s``.
 
-        Those outside the ``spans`` may be missing, unless they meet ``untimed_too``. The stamp
+        Those outside the ``spans`` may be missing, unless they meet ``at_any_time``. The stamp
         index tells which blocks can hold such times, and nothing of any other block is shuffled.
         """
+        at_any_time = "true" if spans is None else at_any_time or "false"
+        spans = spans or Spans([])
         if sentences.is_timed(self.lines):
-            return self.lines.where(rows)
-        holds = f"bool_or({rows}) AS has_rows", f"bool_or({untimed_too or 'false'}) AS needed"
+            return self.lines.where(rows).where(f"{at_any_time} OR {spans.hold('rx_s')}")
+        holds = f"bool_or({rows}) AS has_rows", f"bool_or({at_any_time}) AS needed"
         index = sentences.stamp_index(self.lines, *holds)
-        in_time = "true" if spans is None else spans.meet("first_s", "last_s")
+        in_time = spans.meet("first_s", "last_s")
         blocks = self._scratch.keep(index.where(f"has_rows AND (needed OR {in_time})"))
         stamps_too = self.lines.where(f"own_s IS NOT NULL OR {rows}")
         near = join_lookup(stamps_too, blocks, sentences.BLOCK, ["line_no"], "semi", self._scratch)

@@ -73,7 +73,7 @@ def snapshot_per_minute(
     """One row per minute and moving vessel: ``minute_s, mmsi, lat, lon, region``.
 
     ``carry`` names further columns of the chosen report. Reports that differ in a ``scope``
-    column are reduced apart. Reports that have an ``arrival`` key need no sorting.
+    column are reduced apart. Reports that have an ``_arrival`` key need no sorting.
     """
     return choose_snapshots(bucket_minute(filter_usable(reports)), carry, scope)
 

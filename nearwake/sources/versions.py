@@ -88,6 +88,9 @@ class VersionedTable:
         manifest = self.manifest()
         if manifest.keys != list(self.keys):
             raise ValueError(f"{self.path} has the keys {manifest.keys}, not {list(self.keys)}")
+        if not manifest.number:
+            # Even if the first commit fails, no reader may take its files for a plain table.
+            self._files().make_folder(f"{self.path}/_commits")
         if len(manifest.versions) >= MAX_VERSIONS:
             manifest = self._compacted(manifest, _first_to_merge(manifest.versions))
         if "removed" not in rows.columns:

@@ -102,6 +102,7 @@ def test_only_the_blocks_of_the_wanted_period_are_timed(hourly_logs):
 )
 def test_the_arrival_key_chooses_the_same_rows(spark, monkeypatch, line_nos, max_files, is_packed):
     monkeypatch.setattr(arrival, "MAX_FILES", max_files)
+    monkeypatch.setattr(arrival, "_MAX_FILES_IN_A_PLAN", 4)
     places = [(file, n) for file in ("a", "ab", "b", "\uffff", "🚢") for n in line_nos]
     rows = [
         report(n, mmsi, T0, rank, file=file)
@@ -110,7 +111,7 @@ def test_the_arrival_key_chooses_the_same_rows(spark, monkeypatch, line_nos, max
     ]
     feed = report_frame(spark, reversed(rows))
     keyed = arrival.with_arrival_key(feed)
-    assert ("arrival" in keyed.columns) == is_packed
+    assert ("_arrival" in keyed.columns) == is_packed
     assert values(reports.snapshot_per_minute(keyed)) == values(reports.snapshot_per_minute(feed))
 
 
