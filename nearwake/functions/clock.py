@@ -24,8 +24,14 @@ def period_start(time: str, seconds: int, origin_s: int = 0) -> Column:
 
 def own_stamp(line: str, width: int = STAMP_WIDTH) -> Column:
     """The stamp in a line's first field, or null if the line has none."""
-    stamp = f"substring_index(left({line}, {width}), ',', 1)"
-    return F.expr(f"IF(left({line}, 1) IN {UNSTAMPED_OPENINGS}, NULL, {stamp})")
+    return F.expr(f"IF(left({line}, 1) IN {UNSTAMPED_OPENINGS}, NULL, {_opening(line, width)})")
+
+
+def own_stamp_and_time(line: str, width: int = STAMP_WIDTH) -> Column:
+    """A struct of a line's own ``stamp`` and its ``rx_s``, or null if the line has none."""
+    stamp = own_stamp(line, width)
+    timed = F.struct(stamp.alias("stamp"), receive_time(_opening(line, width)).alias("rx_s"))
+    return F.when(stamp.isNotNull(), timed)
 
 
 def receive_time(stamp: str) -> Column:
@@ -35,3 +41,7 @@ def receive_time(stamp: str) -> Column:
     """
     digits = f"regexp_replace({stamp}, '[^0-9]', '')"
     return F.expr(f"CAST(nullif(regexp_extract({digits}, '[1-9][0-9]{{9}}', 0), '') AS BIGINT)")
+
+
+def _opening(line: str, width: int) -> str:
+    return f"substring_index(left({line}, {width}), ',', 1)"

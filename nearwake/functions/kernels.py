@@ -8,7 +8,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from nearwake.functions.geo import EARTH_RADIUS_M
@@ -28,13 +27,14 @@ def scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.append(True, splits[1:] != splits[:-1]))
         for start, end in pairwise([*starts, len(splits)]):
             if splits[start] != split:
-                split, n_rows, mark = splits[start], 0, None
-            run = batch[start:end]
-            marks = pc.fill_null_forward(run["mark"]).fill_null(mark)
-            places = pa.array(n_rows + 1 + np.arange(len(run)))
-            n_rows, mark = n_rows + len(run), marks[-1]
+                split, n_rows, mark = splits[start], 0, pa.nulls(1, batch["mark"].type)
+            run, rows = batch[start:end], np.arange(1, end - start + 1)
+            is_marked = run["mark"].is_valid().to_numpy(zero_copy_only=False)
+            last_marked = np.maximum.accumulate(rows * is_marked)
+            marks, places = pa.concat_arrays([mark, run["mark"]]).take(last_marked), n_rows + rows
+            n_rows, mark = places[-1], marks[-1:]
             filled = run.set_column(run.schema.get_field_index("mark"), "mark", marks)
-            yield filled.append_column("place", places)
+            yield filled.append_column("place", pa.array(places))
 
 
 def scan_split_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

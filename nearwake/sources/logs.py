@@ -63,8 +63,8 @@ def scan_stamped_logs(
         .selectExpr("*", "posexplode(run) AS (place, line)")
         .selectExpr("file", "CAST(start + place AS BIGINT) AS line_no", "line", "stamp", "rx_s")
     )
-    large = texts.lines_of_large_files(clock.own_stamp("line", stamp_width))
-    return small.unionByName(normalize_receive_time(large.withColumnRenamed("mark", "stamp")))
+    large = texts.lines_of_large_files(clock.own_stamp_and_time("line", stamp_width))
+    return small.unionByName(large.select("file", "line_no", "line", "mark.*"))
 
 
 def only_logs(lines: DataFrame) -> DataFrame:

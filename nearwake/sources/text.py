@@ -62,7 +62,7 @@ class TextFiles:
     def lines_of_large_files(self, mark: Column | None = None) -> DataFrame:
         """The ``file``, ``line_no`` and ``line`` of the files that are not small.
 
-        ``mark`` is a text that some values of ``line`` have, and each row gets the last one at or
+        ``mark`` is a short value that only some lines have, and each row gets the last one at or
         before it. A first pass finds how many lines each split has and its last mark. Only those
         are handed on to the splits after it.
         """
@@ -76,7 +76,7 @@ class TextFiles:
             .withColumn("mark", F.expr("string(NULL)") if mark is None else mark)
         )
         if rows.isEmpty():
-            return empty_frame(self._spark, f"{schemas.LINES}, mark string")
+            return empty_frame(self._spark, f"{schemas.LINES}, mark {dict(rows.dtypes)['mark']}")
 
         def scanned(kernel: Callable, unneeded: str) -> DataFrame:
             needed = rows.drop(unneeded)

@@ -23,6 +23,7 @@ def reader(request, spark, monkeypatch):
     if request.param == "splits":
         monkeypatch.setattr(text, "MAX_WHOLE_FILE_BYTES", 0)
         session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
 
 
