@@ -7,19 +7,20 @@ each line need only meet the earliest line of each of its hashed variants, never
 
 One edit leaves the first or the second half of a line untouched. A line that shares neither half
 with another has no neighbour, so its variants need not be shuffled and no match is lost.
-
-For more edits, variants would number a power of the line's length, so pieces take their place (Li,
-Deng, Wang and Feng, 2011): k edits leave one of k + 1 pieces whole, and move it k words at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.llm.buckets import growing, in_shared_buckets, join_in_tiles
+from nearwake.llm.buckets import growing, in_shared_buckets
 from nearwake.llm.columns import document_key, let, running, unused_name
+from nearwake.llm.line_pieces import edited_repeats
 from nearwake.operators.frames import aggregate, evaluate_once
+from nearwake.operators.joins import SaltedRows
 from nearwake.workspace import Scratch, materialize
 
 # Three hashes name a line's words, so that a corpus of any size has no chance match.
@@ -32,31 +33,54 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
 
     Lines end at line feeds, and their words are parted by spaces, tabs and carriage returns. A line
     goes if an earlier one, by ``doc_id`` and then position, has the same words (``n_exact``). It
-    also goes if an earlier one differs by up to ``max_edits`` inserted, deleted or replaced words
-    and both have at least ``min_words`` for each edit (``n_near``). That earlier line need not
-    stay itself. ``n_lines`` counts the lines with words before the cut; blank lines always stay.
+    also goes if ``max_edits`` is 1, an earlier one differs by an inserted, deleted or replaced
+    word, and both have at least ``min_words`` (``n_near``). That earlier line need not stay itself.
+    ``n_lines`` counts the lines with words before the cut; blank lines always stay.
 
     Every row is returned. A null text stays null, and a null id counts as the greatest. Rows that
     repeat both id and text are one document and get equal results; other rows of one id are
     ordered by a hash of their text. Lines may be of any length, and an empty table stays empty.
     """
-    if max_edits < 0 or min_words < 2:
-        raise ValueError("max_edits must be at least 0, and min_words at least 2")
-    texts = evaluate_once(docs.select(document_key().alias("doc"), "text"), "doc")
+    if max_edits not in (0, 1):
+        raise ValueError("max_edits must be 0 or 1; remove_edited_lines allows more")
+
+    def by_variants(firsts: DataFrame, scratch: Scratch) -> DataFrame:
+        return _near_repeats(_suspects(docs, firsts, scratch), scratch)
+
+    return _remove_lines(docs, min_words, by_variants if max_edits else None)
+
+
+def remove_edited_lines(docs: DataFrame, max_edits: int, min_words: int = 5) -> DataFrame:
+    """Like :func:`remove_repeated_lines`, on odd rows too, but for any number of edits.
+
+    Both lines need ``min_words`` for each edit. This joins on pieces of lines, not on variants, and
+    costs more: all long lines are shuffled, and those that only share a piece are compared in full.
+    """
+    if max_edits < 1:
+        raise ValueError("max_edits must be at least 1")
+
+    def by_pieces(firsts: DataFrame, scratch: Scratch) -> DataFrame:
+        return edited_repeats(_with_words(docs, firsts, scratch), max_edits, min_words, scratch)
+
+    return _remove_lines(docs, min_words, by_pieces)
+
+
+def _remove_lines(
+    docs: DataFrame, min_words: int, find_near: Callable[[DataFrame, Scratch], DataFrame] | None
+) -> DataFrame:
+    """Cut exact repeats, and the places that ``find_near`` picks among the distinct long lines."""
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
     with Scratch() as scratch:
-        lines = scratch.keep(_hashed_lines(texts))
+        lines = scratch.keep(_hashed_lines(_keyed_texts(docs)))
         keys = [name for name in lines.columns if name != "place"]
         firsts = scratch.keep(aggregate(lines, keys, "min(place) AS place", "count(*) AS n"))
         repeated = firsts.where("n > 1").selectExpr(*_DIGEST, "place AS earliest")
-        later = lines.join(growing(repeated), _DIGEST).where("place != earliest")
-        repeats = later.selectExpr("place", "false AS near")
-        if max_edits == 1:
-            suspects = _suspects(texts, firsts.where(f"n_words >= {min_words}"), scratch)
-            repeats = repeats.union(_near_repeats(suspects, scratch).selectExpr("place", "true"))
-        elif max_edits > 1:
-            long = _with_words(texts, firsts.where(f"n_words >= {min_words}"), scratch)
-            edited = _edited_repeats(long, max_edits, min_words, scratch)
-            repeats = repeats.union(edited.selectExpr("place", "true"))
+        copies = SaltedRows(lines, _DIGEST, ["place"]).join(growing(repeated))
+        repeats = copies.where("place != earliest").selectExpr("place", "false AS near")
+        if find_near:
+            near = find_near(firsts.where(f"n_words >= {min_words}"), scratch)
+            repeats = repeats.union(near.selectExpr("place", "true"))
         cuts = materialize(
             aggregate(
                 repeats.select("place.*", "near"),
@@ -68,6 +92,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     return _apply_cuts(docs, cuts)
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return evaluate_once(docs.select(document_key().alias("doc"), "text"), "doc")
+
+
 def _words(line: Column) -> Column:
     for blank in "\t\r":
         line = F.replace(line, F.lit(blank), F.lit(" "))
@@ -104,22 +132,24 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _suspects(texts: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+def _suspects(docs: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``place`` and ``words`` of the distinct lines that share a half with another."""
     halves = firsts.selectExpr("place", "explode(array(head, tail, long_head, long_tail)) bucket")
     places = in_shared_buckets(halves.where("bucket IS NOT NULL"), scratch)
-    return _with_words(texts, places, scratch)
+    return _with_words(docs, places, scratch)
 
 
-def _with_words(texts: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
-    wanted = aggregate(places.select("place.*"), ["doc"], "collect_set(line_no) AS line_nos")
+def _with_words(docs: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
+    by_doc = aggregate(places.select("place.*"), ["doc"], "collect_set(line_no) AS line_nos")
+    wanted = scratch.keep(by_doc)
+    texts = _keyed_texts(docs)
 
     def pick(lines: Column) -> Column:
         return F.transform(
             "line_nos", lambda n: F.struct(n.alias("line_no"), _words(lines[n]).alias("words"))
         )
 
-    fetched = texts.join(growing(scratch.keep(wanted)), "doc").select(
+    fetched = texts.join(growing(wanted), "doc").select(
         "doc", F.inline_outer(let(F.split("text", "\n"), pick))
     )
     return scratch.keep(fetched.selectExpr("struct(doc, line_no) AS place", "words").distinct())
@@ -165,12 +195,12 @@ def _near_repeats(suspects: DataFrame, scratch: Scratch) -> DataFrame:
 
     offered, sought = under_gaps(_NO_GAP, _ANY_GAP), under_gaps(_ANY_GAP, _NO_GAP)
     earliest = scratch.keep(aggregate(offered, ["bucket", "gap"], "min(place) AS earlier"))
-    pairs = sought.join(earliest, ["bucket", "gap"]).where("earlier < place")
+    met = SaltedRows(sought, ["bucket", "gap"], ["place"]).join(growing(earliest))
+    pairs = scratch.keep(met.where("earlier < place").select("place", "earlier").distinct())
     return (
-        pairs.select("place", "earlier")
-        .distinct()
-        .join(suspects, "place")
-        .join(suspects.selectExpr("place AS earlier", "words AS earlier_words"), "earlier")
+        SaltedRows(pairs, ["earlier"], ["place"])
+        .join(growing(suspects.selectExpr("place AS earlier", "words AS earlier_words")))
+        .join(growing(suspects), "place")
         .where(_one_edit_apart(F.col("words"), F.col("earlier_words")))
     )
 
@@ -185,58 +215,6 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     return F.greatest(F.size(a), F.size(b)) - F.least(common, F.size(a), F.size(b)) <= 1
 
 
-def _edited_repeats(
-    lines: DataFrame, max_edits: int, min_words: int, scratch: Scratch
-) -> DataFrame:
-    """The ``place`` of each line that is within the edit bound of an earlier one."""
-
-    def bound(size: str) -> str:
-        return f"int(least({max_edits}, {size} DIV {min_words}))"
-
-    def pieces(sizes: str, shifts: str) -> DataFrame:
-        """Hashes of the words that lie where a line of each size has its pieces, once shifted."""
-        k = bound("m")
-        start, end = (f"int(bigint(m) * {n} DIV ({k} + 1))" for n in ("i", "(i + 1)"))
-        fits = f"{start} + s >= 0 AND {end} + s <= n AND abs(n - m - s) <= {k} - i"
-        piece = f"xxhash64(m, i, slice(words, {start} + s + 1, {end} - {start}))"
-        shifted = f"transform(filter({shifts}, s -> {fits}), s -> {piece})"
-        of_size = f"flatten(transform(sequence(0, {k}), i -> {shifted}))"
-        buckets = f"explode_outer(flatten(transform({sizes}, m -> {of_size}))) AS bucket"
-        return lines.withColumn("n", F.size("words")).selectExpr("place AS item", buckets)
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        earlier = lines.selectExpr("place AS earlier", "words AS other")
-        worded = pairs.distinct().join(growing(lines), "place").join(growing(earlier), "earlier")
-        near = _within_edits("words", "other", bound("least(size(words), size(other))"))
-        return scratch.keep(worded.where(near).select("place").distinct())
-
-    offered = scratch.keep(pieces("array(n)", "array(0)"))
-    buckets = scratch.keep(aggregate(offered, ["bucket"], "min(item) earlier", "count(*) n_right"))
-    sought = pieces(f"sequence(n - {bound('n')}, n + {bound('n')})", "sequence(-i, i)")
-    sought = scratch.keep(sought.join(growing(buckets), "bucket").where("earlier < item"))
-    # The earliest line of a bucket settles most repeats. Only the others meet all its lines.
-    settled = confirm(sought.selectExpr("item AS place", "earlier"))
-    rest = sought.where("n_right > 1").join(growing(settled.toDF("item")), "item", "anti")
-    rest = scratch.keep(rest)
-    counts = growing(scratch.keep(aggregate(rest, ["bucket", "n_right"], "count(*) AS n_left")))
-    sides = (side.select("bucket", "item").join(counts, "bucket") for side in (rest, offered))
-    pairs = join_in_tiles(*sides).where("right < left")
-    return settled.union(confirm(pairs.selectExpr("left AS place", "right AS earlier")))
-
-
-def _within_edits(a: str, b: str, k: str) -> str:
-    """Whether two arrays are at most ``k`` edits apart, by the table's 2k + 1 middle diagonals."""
-    first = f"transform(sequence(-{k}, {k}), d -> IF(d < 0, {k} + 1, d))"
-    replaced = f"cost + IF({a}[i] <=> get({b}, i + d - {k}), 0, 1)"
-    from_above = f"transform(above, (cost, d) -> least({replaced}, get(above, d + 1) + 1))"
-    from_left = "(done, cost) -> array_append(done, least(cost, try_element_at(done, -1) + 1))"
-    row = f"aggregate({from_above}, CAST(array() AS ARRAY<INT>), {from_left})"
-    last = f"aggregate(sequence(0, size({a}) - 1), {first}, (above, i) -> {row})"
-    # Each word that the other line lacks costs an edit, which rules out most pairs cheaply.
-    possible = f"size(array_except({a}, {b})) <= {k}"
-    return f"IF({possible}, get({last}, size({b}) - size({a}) + {k}) <= {k}, false)"
-
-
 def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     key, name = unused_name(docs, "doc"), unused_name(docs, "cut")
     cut = F.col(name)

@@ -7,11 +7,15 @@ import re
 
 import pytest
 
-from nearwake.llm.lines import remove_repeated_lines
+from nearwake.llm.lines import remove_edited_lines, remove_repeated_lines
+from nearwake.operators import joins
 from tests.builders import values
 from tests.llm.corpus import numbered, prose, runs_python, table, with_extras, words
 
 RESULT = ("doc_id", "text", "n_lines", "n_exact", "n_near")
+BOTH_JOINS = pytest.mark.parametrize(
+    ("remove", "max_edits"), [(remove_repeated_lines, 1), (remove_edited_lines, 2)]
+)
 
 
 def edit_distance(a: list[str], b: list[str]) -> int:
@@ -75,10 +79,24 @@ def test_several_edits_are_found_as_among_all_pairs(spark, max_edits, min_words)
     texts = ["\n".join(line() for _ in range(4)) for _ in range(60)]
     expected = brute_force(texts, max_edits, min_words)
     assert expected != brute_force(texts, max_edits - 1, min_words)
-    cleaned = remove_repeated_lines(numbered(spark, texts), max_edits, min_words)
+    cleaned = remove_edited_lines(numbered(spark, texts), max_edits, min_words)
     assert values(cleaned, *RESULT) == expected
 
 
+def test_a_hot_line_and_its_near_repeats_are_joined_in_slices(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    texts = [f"{prose('hot', 8)}\n{prose('form', 7)} {n}\n{prose(n, 6)}" for n in range(50)]
+    cleaned = remove_repeated_lines(numbered(spark, texts))
+    assert values(cleaned, *RESULT) == brute_force(texts, 1, 5)
+    for key in ("whole", "bucket", "earlier"):
+        assert re.search(rf"hashpartitioning\({key}#.*_salt", "".join(written_plans))
+
+
+def test_variants_are_not_made_for_several_edits(spark):
+    with pytest.raises(ValueError, match="remove_edited_lines"):
+        remove_repeated_lines(table(spark, []), 2)
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = words(1, 200_000)
     texts = [line, [*line[:-1], "x"], [*line[:777], "x", *line[777:]], [*line[:-2], "y", "z"]]
@@ -91,12 +109,12 @@ def test_very_long_lines_are_compared_whole(spark):
     ]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_odd_rows_and_clashing_columns(spark, capsys, max_edits):
+@BOTH_JOINS
+def test_odd_rows_and_clashing_columns(spark, capsys, remove, max_edits):
     line = prose(1, 8)
     rows = [(None, f"{line}\nend"), (5, f"{line}\n\n{line} x"), (5, f"{line}\n\n{line} x")]
     docs = with_extras(table(spark, [*rows, (1, None), (2, "")]), "doc", "cut", "line", "n_near")
-    cleaned = remove_repeated_lines(docs, max_edits)
+    cleaned = remove(docs, max_edits)
     assert values(cleaned, *RESULT, "doc || cut") == [
         (None, "end", 2, 1, 0, "minemine"),
         (1, None, 0, 0, 0, "minemine"),
@@ -106,6 +124,6 @@ def test_odd_rows_and_clashing_columns(spark, capsys, max_edits):
     assert not runs_python(cleaned, capsys)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_an_empty_table_stays_empty(spark, max_edits):
-    assert remove_repeated_lines(table(spark, []), max_edits).collect() == []
+@BOTH_JOINS
+def test_an_empty_table_stays_empty(spark, remove, max_edits):
+    assert remove(table(spark, []), max_edits).collect() == []
