@@ -34,6 +34,7 @@ from nearwake.llm.buckets import growing, in_shared_buckets, join_in_tiles
 from nearwake.llm.columns import document_key, unused_name
 from nearwake.operators.components import connected_components
 from nearwake.operators.frames import aggregate
+from nearwake.operators.joins import SaltedRows
 from nearwake.workspace import Scratch, materialize
 
 VALUES_PER_BAND = 6
@@ -151,8 +152,9 @@ def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
         groups = _Linker(hasher, scratch, nodes, texts).groups()
         grouped = scratch.keep(_with_group(nodes.select("node", "digest", "doc"), groups))
         leaders = scratch.keep(aggregate(grouped, ["component"], "min(doc) AS leader"))
-        led = grouped.join(leaders, "component").select("digest", "leader")
-        joined = sketches.join(led, "digest", "left")
+        led = SaltedRows(grouped, ["component"], ["node"]).join(growing(leaders))
+        copies = SaltedRows(sketches, ["digest"], ["doc"])
+        joined = copies.join(growing(led.select("digest", "leader")), "left")
         return materialize(joined.selectExpr("doc", "n_shingles", "coalesce(leader, doc) leader"))
 
 
@@ -178,7 +180,7 @@ class _Linker:
 
     def groups(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        links = self._confirm(self._pairs_with_centres())
+        links = self._confirm(self._keep(self._pairs_with_centres()))
         groups = _components(links)
         candidates = self._keep(self._pairs_across(groups))
         if candidates.isEmpty():
@@ -260,7 +262,9 @@ class _Linker:
             verdicts = [hasher.reaches_threshold(len(a & b), len(a), len(b)) for a, b in sets]
             return pa.array(verdicts, pa.bool_())
 
-        for n in (1, 2):
-            side = self._texts.select(F.col("node").alias(f"node{n}"), utf8().alias(f"text{n}"))
-            pairs = pairs.join(side, f"node{n}")
-        return self._keep(pairs.where(linked("text1", "text2")).select("node1", "node2"))
+        first, second = (
+            growing(self._texts.select(F.col("node").alias(f"node{n}"), utf8().alias(f"text{n}")))
+            for n in (1, 2)
+        )
+        worded = SaltedRows(pairs.join(first, "node1"), ["node2"], ["node1"]).join(second)
+        return self._keep(worded.where(linked("text1", "text2")).select("node1", "node2"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from nearwake.llm import buckets, minhash
+from nearwake.operators import joins
 from tests.builders import values
 from tests.llm.corpus import numbered, prose, table, with_extras, words
 
@@ -71,6 +72,16 @@ def test_a_crowd_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch)
     assert sum(compared) < 25 * len(texts)
 
 
+def test_hot_groups_of_copies_are_joined_in_slices(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    texts = [prose("copy", 50)] * 40 + [f"{prose('near', 100)} {n}" for n in range(40)]
+    texts += [None] * 20
+    groups = minhash.near_duplicate_groups(numbered(spark, texts))
+    assert values(groups) == brute_force(texts, 5, 80)
+    for key in ("digest", "component", "node2"):
+        assert re.search(rf"hashpartitioning\({key}#.*_salt", "".join(written_plans))
+
+
 def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     def agreement(seed: int) -> float:
         hasher = minhash.MinMaxHasher(1, 0.8, 1e-6, seed)
