@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nearwake.llm.buckets import growing, in_shared_buckets
 from nearwake.llm.columns import document_key, let, running, unused_name
 from nearwake.llm.line_pieces import edited_repeats
+from nearwake.llm.screen import may_be_wanted
 from nearwake.operators.frames import aggregate, evaluate_once
 from nearwake.operators.joins import SaltedRows
 from nearwake.workspace import Scratch, materialize
@@ -142,7 +143,7 @@ def _suspects(docs: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame
 def _with_words(docs: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
     by_doc = aggregate(places.select("place.*"), ["doc"], "collect_set(line_no) AS line_nos")
     wanted = scratch.keep(by_doc)
-    texts = _keyed_texts(docs)
+    texts = _keyed_texts(docs.where(may_be_wanted(wanted, scratch)))
 
     def pick(lines: Column) -> Column:
         return F.transform(
@@ -232,5 +233,8 @@ def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     results = {name: F.coalesce(count, F.lit(0)).cast("bigint") for name, count in counts.items()}
     results["text"] = F.when(cut.isNull(), F.col("text")).otherwise(let(lines, without_cut))
     packed = cuts.selectExpr(f"doc AS {key}", f"struct(line_nos, n_near) AS {name}")
-    joined = docs.withColumn(key, document_key()).join(growing(packed), key, "left")
-    return joined.withColumns(results).drop(key, name)
+    may_be_cut = may_be_wanted(cuts)
+    keyed = docs.where(may_be_cut).withColumn(key, document_key())
+    joined = keyed.join(growing(packed), key, "left").drop(key)
+    untouched = docs.where(~may_be_cut).withColumn(name, F.lit(None))
+    return joined.union(untouched).withColumns(results).drop(name)
