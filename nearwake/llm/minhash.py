@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from nearwake.llm.batches import map_texts, utf8
 from nearwake.llm.buckets import growing, in_shared_buckets, join_in_tiles
 from nearwake.llm.columns import document_key, unused_name
+from nearwake.llm.screen import may_be_wanted
 from nearwake.operators.components import connected_components
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows
@@ -138,7 +139,7 @@ def drop_near_duplicates(
 
 def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     """Per row: the key ``doc``, ``n_shingles``, and the key of its group's ``leader``."""
-    texts = docs.select(document_key().alias("doc"), "text")
+    texts = docs.select("doc_id", document_key().alias("doc"), "text")
     sketch = map_texts(hasher.sketch, "digest binary, n_shingles bigint, buckets array<bigint>")
     with Scratch() as scratch:
         sketches = scratch.keep(texts.select("doc", sketch.alias("s")).select("doc", "s.*"))
@@ -175,8 +176,9 @@ class _Linker:
         banded = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
         self._members = self._keep(in_shared_buckets(banded, scratch))
         degrees = aggregate(self._members, ["node"], "sum(n_members) AS degree")
-        wanted = nodes.select("node", "doc", "n_shingles").join(degrees, "node")
-        self._texts = self._keep(texts.join(growing(wanted), "doc").drop("doc").distinct())
+        wanted = self._keep(nodes.select("node", "doc", "n_shingles").join(degrees, "node"))
+        likely = texts.where(may_be_wanted(wanted, scratch)).drop("doc_id")
+        self._texts = self._keep(likely.join(growing(wanted), "doc").drop("doc").distinct())
 
     def groups(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
