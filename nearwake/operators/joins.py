@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from nearwake.workspace import Scratch
 
@@ -72,8 +73,19 @@ def join_lookup(
     broadcast if it is small and joined by salted keys if it is not.
     """
     lookup = (scratch or Scratch()).keep(lookup)
-    texts = (F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
-    n_rows, *n_bytes = lookup.agg(F.count("*"), *texts).first()
+    sizes = (size for one in lookup.schema for size in _sizes(F.col(one.name), one.dataType))
+    n_rows, *n_bytes = lookup.agg(F.count("*"), *map(F.sum, sizes)).first()
     if n_rows <= MAX_BROADCAST_ROWS and sum(filter(None, n_bytes)) <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return SaltedRows(rows, keys, spread_by).join(lookup, how)
+
+
+def _sizes(value: Column, kind: DataType) -> Iterator[Column]:
+    """The bytes in each part of a value that has no fixed width, estimated for collections."""
+    if isinstance(kind, StringType | BinaryType):
+        yield F.octet_length(value)
+    elif isinstance(kind, ArrayType | MapType):
+        yield F.octet_length(F.to_json(value)) + 8 * F.size(value).cast("bigint")
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _sizes(value[field.name], field.dataType)

@@ -73,6 +73,16 @@ def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, monkeypatch):
     assert max(n for _, n in values(per_task)) < 1000
 
 
+@pytest.mark.parametrize("value", ["s", "binary(s)", "struct(s)", "array(s)", "map(1, struct(s))"])
+def test_a_lookup_with_large_values_is_not_broadcast(cluster, monkeypatch, plan, value):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 1000)
+    for length, is_broadcast in (10, True), (1000, False):
+        texts = cluster.range(3).selectExpr("id", f"repeat('x', {length}) AS s")
+        lookup = texts.selectExpr("id", f"IF(id > 0, {value}, NULL) AS value")
+        joined = joins.join_lookup(cluster.range(5), lookup, ["id"], ["id"])
+        assert ("Broadcast" in plan(joined)) == is_broadcast
+
+
 def test_a_lookup_is_computed_once(spark, skewed):
     calls = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda key: calls.add(1) or key, "bigint")
