@@ -45,9 +45,10 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        with closing(self._system.create(self._path(f"{path}.partial"), True)) as stream:
+        partial = f"{path}.{uuid.uuid4().hex}.partial"
+        with closing(self._system.create(self._path(partial), False)) as stream:
             stream.write(text.encode())
-        self.move(f"{path}.partial", path)
+        self.move(partial, path)
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:

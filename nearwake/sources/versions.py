@@ -3,7 +3,7 @@
 Each commit writes a *version*, a new folder with just the changed rows, and then a small manifest
 that lists the versions in force. Readers go by the newest manifest and merge its versions by a
 join. They see all of a commit or none of it, also after a crash, and no data file is changed or
-removed under them. A table has one writer at a time.
+removed under them. A table has one writer at a time, and a commit that another has overtaken fails.
 """
 
 from __future__ import annotations
@@ -162,8 +162,11 @@ class VersionedTable:
 
     def _publish(self, previous: Manifest, versions: list[Version]) -> Manifest:
         manifest = previous._replace(number=previous.number + 1, versions=versions)
-        text = json.dumps(manifest._asdict())
-        self._files().write_text(self._manifest_path(manifest.number), text)
+        files, path = self._files(), self._manifest_path(manifest.number)
+        # Some file systems would rename over the other writer's manifest, and so lose its commit.
+        if files.exists(path):
+            raise FileExistsError(f"another writer has committed to {self.path} meanwhile")
+        files.write_text(path, json.dumps(manifest._asdict()))
         return manifest
 
     def _manifest_path(self, number: int) -> str:

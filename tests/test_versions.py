@@ -55,6 +55,23 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
     assert values(first_view, "sum(v)") == [(sum(k * k for k in range(3000)),)]
 
 
+def test_a_commit_that_was_overtaken_fails_and_loses_nothing(spark, tmp_path, monkeypatch):
+    table, write = VersionedTable(spark, str(tmp_path), ROWS, "p", ["k"]), VersionedTable._write
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.commit(frame(spark, [(1, 10, 0)], ROWS))
+        return write(*arguments)
+
+    monkeypatch.setattr(VersionedTable, "_write", overtaken)
+    slow = frame(spark, [(2, 20, 0)], ROWS)
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.commit(slow)
+    assert values(table.read()) == [(1, 10, 0)] and len(table.superseded_folders()) == 1
+    table.commit(slow)
+    assert values(table.read()) == [(1, 10, 0), (2, 20, 0)]
+
+
 def test_a_year_of_minutes_is_written_again_only_a_few_times():
     in_force, written, n_steps = [], 0, 525_600
     for _ in range(n_steps):
