@@ -44,8 +44,9 @@ def detect_encounters(
     if format == "row_text" and origin_s is None:
         snapshots = materialize(snapshots)
         figures["origin_s"] = origin_s = first_batch_start(snapshots, batch_minutes)
-    pairs = encounters.close_pairs(snapshots, radius_m, same_region, split_crowds=split_crowds)
-    found = encounters.encounters_of_pairs(reports.assign_batches(pairs, batch_minutes))
+    found = encounters.find_encounters(
+        snapshots, radius_m, batch_minutes, same_region, split_crowds
+    )
     labels = {"origin_s": origin_s or 0, "batch_minutes": batch_minutes}
     write_encounters(found, output, format, **labels)
     return Outcome(scan_encounters(spark, output, format, **labels), figures)
@@ -63,6 +64,7 @@ def detect_encounters_by_file_batch(
     prefix: str,
     files_per_batch: int = archive.FILES_PER_BATCH,
     radius_m: float = CLOSE_RADIUS_M,
+    split_crowds: bool = False,
 ) -> Outcome:
     """Find the encounters in each group of log files and save them as labelled text folders.
 
@@ -71,7 +73,7 @@ def detect_encounters_by_file_batch(
     lines = read_logs(spark, source)
     files = materialize(archive.label_file_batches(lines, files_per_batch))
     labels = range(files_per_batch, files.count() + files_per_batch, files_per_batch)
-    found = encounters.detect_encounters_by_file_batch(lines, files, radius_m)
+    found = encounters.detect_encounters_by_file_batch(lines, files, radius_m, split_crowds)
     write_records(found, prefix, labels)
     return Outcome(scan_records(spark, prefix, labels), {"n_batches": len(labels)})
 
@@ -174,6 +176,7 @@ def backfill_encounters(
     store: str,
     max_batches: int | None = None,
     batches_per_commit: int = 336,
+    split_crowds: bool = False,
 ) -> Outcome:
     """Detect the encounters of decoded reports in time order, skipping finished batches.
 
@@ -192,7 +195,8 @@ def backfill_encounters(
             f"rx_s >= {batches[0]} AND rx_s < {batches[-1] + clock.BATCH_S} "
             f"AND batch_start_s IN ({', '.join(map(str, batches))})"
         )
-        found = encounters.find_encounters(reports.snapshot_per_minute(part))
+        snapshots = reports.snapshot_per_minute(with_arrival_key(part))
+        found = encounters.find_encounters(snapshots, split_crowds=split_crowds)
         backfill.finish(found, batches, run_no)
     figures = {"n_finished": len(chosen), "n_remaining": len(pending) - len(chosen)}
     return Outcome(backfill.encounters(), figures)

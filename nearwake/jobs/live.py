@@ -79,10 +79,11 @@ class LiveEncounters:
     """The encounters of all reports so far, with the snapshots and close pairs behind them.
 
     A delivery pairs only the minutes that it touches again, and writes those minutes' pairs and the
-    encounters that have changed.
+    encounters that have changed. ``split_crowds`` shares out the ranking of very crowded places.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, split_crowds: bool = False):
+        self._split_crowds = split_crowds
         self._log = SnapshotLog(spark, f"{path}/snapshots")
         self._pairs = _minute_table(spark, f"{path}/close_pairs", _CLOSE_PAIRS)
         schema = f"{schemas.ENCOUNTERS}, outcome string"
@@ -97,7 +98,8 @@ class LiveEncounters:
     def add(self, delivery: DataFrame) -> DataFrame:
         """Take in reports, and return the encounters they change, each with its ``outcome``."""
         touched = self._log.add(delivery)
-        pairs = encounters.close_pairs(self._log.snapshots(touched))
+        snapshots = self._log.snapshots(touched)
+        pairs = encounters.close_pairs(snapshots, split_crowds=self._split_crowds)
         self._pairs.commit(reports.assign_batches(pairs), emptied=touched.minutes)
         found = encounters.encounters_of_pairs(self._pairs.read(touched.batches))
         compared = encounters.compare_encounters(self._encounters.read(touched.batches), found)
@@ -159,12 +161,14 @@ class WatchedEpisodes:
         self._episodes.commit(changes)
 
 
-def merge_reports(spark: SparkSession, source: Source, store: str) -> Outcome:
+def merge_reports(
+    spark: SparkSession, source: Source, store: str, split_crowds: bool = False
+) -> Outcome:
     """Merge decoded reports, late or not, into saved encounters, and tell what became of each.
 
     The first merge creates the store. Later ones write only the encounters that they change.
     """
-    return Outcome(LiveEncounters(spark, store).merge(read_reports(spark, source)))
+    return Outcome(LiveEncounters(spark, store, split_crowds).merge(read_reports(spark, source)))
 
 
 def compact_store(spark: SparkSession, store: str) -> Outcome:

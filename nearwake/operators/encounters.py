@@ -95,15 +95,20 @@ def find_encounters(
     radius_m: float = CLOSE_RADIUS_M,
     batch_minutes: int = clock.BATCH_MINUTES,
     same_region: bool = True,
+    split_crowds: bool = False,
 ) -> DataFrame:
     """The encounters among snapshots."""
-    pairs = close_pairs(snapshots, radius_m, same_region)
+    pairs = close_pairs(snapshots, radius_m, same_region, split_crowds=split_crowds)
     return encounters_of_pairs(assign_batches(pairs, batch_minutes))
 
 
 def logged_snapshots(lines: DataFrame) -> DataFrame:
     """The snapshots in raw logs."""
-    return snapshot_per_minute(with_arrival_key(decode_reports(lines, MOBILE_TYPES), lines))
+    return snapshot_per_minute(_logged_reports(lines))
+
+
+def _logged_reports(lines: DataFrame) -> DataFrame:
+    return with_arrival_key(decode_reports(lines, MOBILE_TYPES), lines)
 
 
 def detect_encounters(
@@ -117,16 +122,20 @@ def detect_encounters(
 
 
 def detect_encounters_by_file_batch(
-    lines: DataFrame, labels: DataFrame | None = None, radius_m: float = CLOSE_RADIUS_M
+    lines: DataFrame,
+    labels: DataFrame | None = None,
+    radius_m: float = CLOSE_RADIUS_M,
+    split_crowds: bool = False,
 ) -> DataFrame:
     """The encounters within each group of log files, whatever the stamps of its lines.
 
     ``labels`` gives each ``file`` its ``batch_label``; by default 30 files share one.
     """
     labels = label_file_batches(lines) if labels is None else labels
-    reports = join_lookup(decode_reports(lines, MOBILE_TYPES), labels, ["file"], ["line_no"])
+    reports = join_lookup(_logged_reports(lines), labels, ["file"], ["line_no"])
     scope = ["batch_label"]
-    pairs = close_pairs(snapshot_per_minute(reports, scope=scope), radius_m, scope=scope)
+    snapshots = snapshot_per_minute(reports, scope=scope)
+    pairs = close_pairs(snapshots, radius_m, scope=scope, split_crowds=split_crowds)
     return encounters_of_pairs(pairs, "batch_label")
 
 

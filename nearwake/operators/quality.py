@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from nearwake.functions import clock, geo
 from nearwake.operators.decoding import (
-    MOBILE_TYPES,
     POSITION_FIELDS,
     REPORT_FIELDS,
     decode_fields,
     decode_messages,
     decode_rare_types,
-    decode_reports,
 )
-from nearwake.operators.encounters import find_encounters
+from nearwake.operators.encounters import find_encounters, logged_snapshots
 from nearwake.operators.frames import aggregate, evaluate_once
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import highest_before, over_blocks, over_ranges, running_sum, total
@@ -28,7 +26,6 @@ from nearwake.operators.reports import (
     filter_timed,
     filter_valid_positions,
     is_usable,
-    snapshot_per_minute,
 )
 from nearwake.operators.sentences import parse_sentences, stamp_sentences
 from nearwake.workspace import materialize
@@ -116,9 +113,9 @@ def stage_funnel(lines: DataFrame) -> DataFrame:
         "stack(3, 1, 'read', n_lines, 2, 'decoded', n_decoded, 3, 'valid', n_valid) "
         "AS (stage_no, stage, n_rows)"
     )
-    snapshots = snapshot_per_minute(decode_reports(lines, MOBILE_TYPES))
+    snapshots = logged_snapshots(lines)
     # Counting a position, not rows, keeps both uses of the snapshots on one shared shuffle.
-    deduplicated = snapshots.selectExpr("4", "'deduplicated'", "count(lat)")
+    deduplicated = snapshots.selectExpr("4", "'deduplicated'", "count(lat, lon)")
     flagged = find_encounters(snapshots).selectExpr("5", "'flagged'", "count(*)")
     return row_wise.union(deduplicated).union(flagged)
 

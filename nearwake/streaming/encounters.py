@@ -31,13 +31,14 @@ def stream_encounters(
     checkpoint: str,
     files_per_step: int | None = FILES_PER_STEP,
     follow: bool = False,
+    split_crowds: bool = False,
 ) -> StreamingQuery:
     """Keep the encounters of a stream of reports published, batch by batch.
 
     After every step the table equals one run over all reports so far, open batches included. Read
     it with :class:`nearwake.jobs.live.LiveEncounters`.
     """
-    store = LiveEncounters(spark, output)
+    store = LiveEncounters(spark, output, split_crowds)
     usable = reports.filter_usable(report_stream(spark, source, files_per_step))
     needed = usable.drop("msg_type", "cog", "nav_status")
     return run_steps(needed, lambda delivery, _: store.add(delivery), checkpoint, follow)

@@ -72,6 +72,19 @@ def test_snapshots_are_chosen_without_sorting(cluster, sample_dir, plan):
     assert text.count("HashAggregate") == 2 and "Sort" not in text
 
 
+def test_the_funnel_chooses_its_snapshots_once_and_without_sorting(cluster, sample_dir, plan):
+    text = plan(QUERIES["stage_funnel"](cluster, sample_dir))
+    assert "SortAggregate" not in text
+    assert re.search(r"ReusedExchange .* hashpartitioning\(minute_s#\w+, mmsi#", text)
+
+
+@pytest.mark.parametrize("name", ["resume_encounter_run", "detect_encounters_by_file_batch"])
+def test_batch_jobs_choose_snapshots_without_sorting(cluster, sample_dir, written_plans, name):
+    QUERIES[name](cluster, sample_dir)
+    detecting = [text for text in written_plans if "_cube" in text]
+    assert detecting and not any("SortAggregate" in text for text in detecting)
+
+
 def test_requests_join_on_a_time_slot(cluster, sample_dir, plan):
     text = plan(QUERIES["slice_around_batch"](cluster, sample_dir))
     assert re.search(r"Join \[mmsi#\w+, _slot#", text)
