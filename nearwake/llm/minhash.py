@@ -128,13 +128,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each group of :func:`near_duplicate_groups`: that of the least id.
 
-    Of rows that repeat both id and text, any one stays.
+    Of rows that repeat both id and text, any one stays. Documents that simply stay bypass the join.
     """
     key = unused_name(docs, "doc")
     leaders = _leaders(docs, MinMaxHasher(shingle_words, threshold, miss_rate))
-    staying = leaders.where("doc = leader").selectExpr(f"doc AS {key}").distinct()
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(growing(staying), key).drop(key)
+    fates = aggregate(leaders, ["doc"], "every(doc = leader) AS stays", "count(*) AS n_rows")
+    affected = materialize(fates.where("NOT stays OR n_rows > 1"))
+    in_doubt = may_be_wanted(affected)
+    going = affected.where("NOT stays").selectExpr(f"doc AS {key}")
+    distinct = docs.where(in_doubt).withColumn(key, document_key()).dropDuplicates([key])
+    return docs.where(~in_doubt).union(distinct.join(growing(going), key, "anti").drop(key))
 
 
 def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
