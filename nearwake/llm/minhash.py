@@ -20,6 +20,7 @@ Every link is confirmed on the full sets of shingles.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
 
@@ -29,11 +30,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearwake.functions.kernels import least_connected
 from nearwake.llm.batches import map_texts, utf8
 from nearwake.llm.buckets import growing, in_shared_buckets, join_in_tiles
 from nearwake.llm.columns import document_key, unused_name
 from nearwake.llm.screen import may_be_wanted
-from nearwake.operators.components import connected_components
+from nearwake.operators.components import EDGES_PER_CHUNK, connected_components
 from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows
 from nearwake.workspace import Scratch, materialize
@@ -163,7 +165,32 @@ def _leaders(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links, "node1", "node2", n_edges=links.count())
+    """Connected components, after each chunk of links is replaced by stars around its least nodes.
+
+    A scalar function runs in the workers that hash texts; ``mapInPandas`` would start a second set.
+    """
+    chunk_size = EDGES_PER_CHUNK
+
+    def least_in_chunk(ends: np.ndarray) -> pa.Array:
+        nodes, index = np.unique(ends.ravel(), return_inverse=True)
+        left, right = np.split(index, 2)
+        return pa.array(nodes[least_connected(len(nodes), left, right)[left]])
+
+    @F.arrow_udf("bigint")
+    def centre(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        held = np.empty((2, 0), np.int64)
+        for ends in batches:
+            held = np.hstack([held, [end.to_numpy() for end in ends]])
+            while held.shape[1] > chunk_size:
+                yield least_in_chunk(held[:, :chunk_size])
+                held = held[:, chunk_size:]
+        if held.size:
+            yield least_in_chunk(held)
+
+    dealt = links.repartition(links.count() // chunk_size + 1)
+    centred = dealt.withColumn("centre", centre("node1", "node2"))
+    stars = centred.selectExpr("centre", "explode(array(node1, node2)) AS node").distinct()
+    return connected_components(stars, "node", "centre", in_chunks=False)
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def test_hot_groups_of_copies_are_joined_in_slices(spark, monkeypatch, written_p
         assert re.search(rf"hashpartitioning\({key}#.*_salt", "".join(written_plans))
 
 
+def test_groups_reach_across_chunks_of_links(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "EDGES_PER_CHUNK", 8)
+    links = spark.range(13).where("id != 5").selectExpr("id + 1 AS node1", "id AS node2")
+    assert values(minhash._components(links)) == [(n, 6 * (n > 5)) for n in range(14)]
+
+
 def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     def agreement(seed: int) -> float:
         hasher = minhash.MinMaxHasher(1, 0.8, 1e-6, seed)
