@@ -21,7 +21,8 @@ class SaltedRows:
     """A table whose hot keys are measured once and cut into slices, for any number of joins.
 
     Only rows that match a hot key are copied, once per slice, so a table without skew is joined
-    as usual. ``spread_by`` names columns that vary among the rows of one key.
+    as usual. ``spread_by`` names columns that vary among the rows of one key. ``counts`` spares the
+    pass that measures the rows: it has keys with their ``count``, and may omit rare ones.
     """
 
     def __init__(
@@ -30,18 +31,17 @@ class SaltedRows:
         keys: Sequence[str],
         spread_by: Sequence[str],
         rows_per_slice: int | None = None,
+        counts: DataFrame | None = None,
     ):
         rows_per_slice = rows_per_slice or ROWS_PER_SLICE
         self._keys = list(keys)
         types = dict(rows.dtypes)
         key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-        hot = (
-            rows.groupBy(F.expr(key_hash))
-            .count()
-            .where(f"count > {rows_per_slice}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
+        if counts is None:
+            sizes = rows.groupBy(F.expr(key_hash)).count()
+        else:
+            sizes = counts.selectExpr(key_hash, "count")
+        hot = sizes.where(f"count > {rows_per_slice}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         self._rows = rows
         self._slices = None
         if hot:

@@ -61,6 +61,15 @@ def test_a_salted_join_equals_a_plain_join(spark, skewed, how):
     assert values(salted) == values(skewed.join(lookup, "k", how))
 
 
+def test_known_counts_salt_a_join_without_reading_its_rows(spark, skewed, plan):
+    counts = frame(spark, [(1, 300), (2, 12)], "k int, count bigint")
+    lookup = frame(spark, [(1, 10), (2, 20), (3, 30)], "k int, v int")
+    unreadable = skewed.where("assert_true(id < 0) IS NULL")
+    assert "_salt" in plan(joins.SaltedRows(unreadable, ["k"], ["id"], 20, counts).join(lookup))
+    salted = joins.SaltedRows(skewed, ["k"], ["id"], 20, counts).join(lookup)
+    assert values(salted) == values(skewed.join(lookup, "k"))
+
+
 def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
