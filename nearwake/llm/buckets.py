@@ -1,7 +1,7 @@
 """Joins on hashed keys, of which one may hold a large share of all rows.
 
-Figures per key are aggregated and written out before they are joined back. Both sides of that join
-are then plain shuffles, which lets Spark split the partition of a hot key.
+Figures per key are aggregated and written out before they are joined back. They include the key's
+size, so hot keys are cut into slices without another pass over their rows.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nearwake.operators.frames import aggregate
+from nearwake.operators.joins import SaltedRows
 from nearwake.workspace import Scratch
 
 TILE_SIDE = 512
@@ -23,7 +24,13 @@ def growing(table: DataFrame) -> DataFrame:
 def in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that are not alone in their ``bucket``, with its size ``n_members``."""
     sizes = aggregate(members, ["bucket"], "count(*) AS n_members").where("n_members > 1")
-    return members.join(growing(scratch.keep(sizes)), "bucket")
+    return join_buckets(members, scratch.keep(sizes))
+
+
+def join_buckets(members: DataFrame, buckets: DataFrame, size: str = "n_members") -> DataFrame:
+    """Join ``members`` with a stored row per ``bucket``, whose column ``size`` counts them."""
+    counts = buckets.selectExpr("bucket", f"{size} AS count")
+    return SaltedRows(members, ["bucket"], members.columns, counts=counts).join(growing(buckets))
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:

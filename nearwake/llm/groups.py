@@ -19,10 +19,11 @@ def distinct_fingerprints(prints: DataFrame) -> DataFrame:
 
 def merge_groups(nodes: DataFrame, merges: DataFrame) -> DataFrame:
     """Rename each ``component`` as ``merges`` does. At first every node is its own."""
-    if "component" not in nodes.columns:
-        nodes = nodes.withColumn("component", F.col("node"))
-    renamed = merges.selectExpr("node AS component", "component AS merged")
-    joined = nodes.join(growing(renamed), "component", "left")
+    renamed = growing(merges.selectExpr("node AS component", "component AS merged"))
+    if "component" in nodes.columns:
+        joined = SaltedRows(nodes, ["component"], ["node"]).join(renamed, "left")
+    else:
+        joined = nodes.withColumn("component", F.col("node")).join(renamed, "component", "left")
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from nearwake.functions.kernels import least_connected
 from nearwake.llm.batches import map_texts, utf8
-from nearwake.llm.buckets import growing, in_shared_buckets, join_in_tiles
+from nearwake.llm.buckets import growing, in_shared_buckets, join_buckets, join_in_tiles
 from nearwake.llm.columns import document_key, unused_name
 from nearwake.llm.screen import may_be_wanted
 from nearwake.operators.components import EDGES_PER_CHUNK, connected_components
@@ -221,10 +221,11 @@ class _Linker:
 
     def _pairs_with_centres(self) -> DataFrame:
         ranked = self._members.join(self._texts.select("node", "degree"), "node")
-        centres = aggregate(ranked, ["bucket"], "max(struct(degree, node, n_shingles)) AS centre")
+        centre = "max(struct(degree, node, n_shingles)) AS centre"
+        centres = aggregate(ranked, ["bucket"], "count(*) AS n_members", centre)
         sizes = F.col("n_shingles"), F.col("centre.n_shingles")
         return (
-            self._members.join(growing(self._keep(centres)), "bucket")
+            join_buckets(self._members.drop("n_members"), self._keep(centres))
             .where("node != centre.node")
             .where(self._hasher.reaches_threshold(F.least(*sizes), *sizes))
             .selectExpr("node AS node1", "centre.node AS node2")
@@ -244,7 +245,8 @@ class _Linker:
             "sum(n) AS n_right",
         )
         item = "struct(node, component, n_shingles, n_onward, component = largest AS inside) item"
-        sized = rivals.join(self._keep(buckets.where("n_left > 0")), "bucket").selectExpr("*", item)
+        divided = self._keep(buckets.where("n_left > 0"))
+        sized = join_buckets(rivals, divided, "n_right").selectExpr("*", item)
         most_shared = F.least("left.n_onward", "right.n_onward")
         sizes = F.col("left.n_shingles"), F.col("right.n_shingles")
         return (
@@ -272,8 +274,8 @@ class _Linker:
             .withColumn("n_onward", rank.cast("bigint"))
             .where(self._hasher.reaches_threshold(onward, size, onward))
         )
-        smallest = self._keep(aggregate(prefixes, ["bucket"], "min(n_shingles) AS smallest"))
-        return prefixes.join(growing(smallest), "bucket").where(
+        figures = "count(*) AS n_members", "min(n_shingles) AS smallest"
+        return join_buckets(prefixes, self._keep(aggregate(prefixes, ["bucket"], *figures))).where(
             self._hasher.reaches_threshold(onward, size, F.col("smallest"))
         )
 
@@ -281,7 +283,7 @@ class _Linker:
         """The rows of each ``bucket`` that is not all one group's, with its size ``n_holders``."""
         mixed = "min(component) != max(component) AS mixed"
         buckets = aggregate(rows, ["bucket"], "count(*) AS n_holders", mixed).where("mixed")
-        return rows.join(growing(self._keep(buckets.drop("mixed"))), "bucket")
+        return join_buckets(rows, self._keep(buckets.drop("mixed")), "n_holders")
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         hasher = self._hasher

@@ -21,7 +21,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwake.llm.buckets import growing, join_in_tiles
+from nearwake.llm.buckets import growing, join_buckets, join_in_tiles
 from nearwake.llm.columns import document_key, hex_digits
 from nearwake.llm.groups import distinct_fingerprints, merge_groups, name_groups
 from nearwake.operators.components import connected_components
@@ -183,8 +183,7 @@ class _Tables:
 
     def links_to_centres(self, nodes: DataFrame) -> DataFrame:
         return (
-            self._members(nodes)
-            .join(growing(self._buckets), "bucket")
+            join_buckets(self._members(nodes), self._buckets)
             .where(f"bit_count(node ^ centre) BETWEEN 1 AND {self._radius}")
             .selectExpr("least(node, centre) AS node1", "greatest(node, centre) AS node2")
             .distinct()

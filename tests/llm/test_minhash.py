@@ -78,7 +78,7 @@ def test_hot_groups_of_copies_are_joined_in_slices(spark, monkeypatch, written_p
     texts += [None] * 20
     groups = minhash.near_duplicate_groups(numbered(spark, texts))
     assert values(groups) == brute_force(texts, 5, 80)
-    for key in ("digest", "component", "node2"):
+    for key in ("digest", "bucket", "component", "node2"):
         assert re.search(rf"hashpartitioning\({key}#.*_salt", "".join(written_plans))
 
 

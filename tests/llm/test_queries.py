@@ -111,6 +111,14 @@ def test_sources_come_near_their_targets(spark, sample_dir):
     targets = test_mixing.reshared(sizes, dict(zip(sizes, cycle([5, 2, 1]))), sum(sizes.values()))
     assert sources.target.first().to_dict() == pytest.approx(targets)
 
+    draw = "shiftrightunsigned(xxhash64(0, doc_id, xxhash64(text)), 4)"
+    draws = dict(values(queries.read(spark, sample_dir, "documents"), "doc_id", draw))
+    for source, members in rows.sort_values("doc_id", key=lambda s: s.map(draws)).groupby("source"):
+        passes, budget = divmod(int(targets[source] + 0.5), sizes[source])
+        for size, taken in zip(members["size"], members.taken):
+            assert taken == size * (passes + (2 * budget >= size))
+            budget -= size
+
 
 def documents(folder: str) -> list[tuple]:
     given = pd.read_parquet(f"{folder}/documents.parquet")
