@@ -170,7 +170,8 @@ def track_window(
         else:
             lines, _ = _around_label(spark, source, batch_label, files_per_batch)
             inside = Outline(lines, vessels, scratch).timed()
-        numbered = scratch.keep(windows.number_in_windows(inside.selectExpr("*", window_id)))
+        inside = inside.selectExpr("*", window_id)
+        numbered = scratch.keep(windows.number_in_windows(inside, scratch=scratch))
         counts = windows.count_windows(chosen, numbered, [every]).drop("window_id", "every_n")
         thinned = numbered.where(f"sample_no % {every} = 0")
         kept = layers.project_mercator(thinned, geo.TRACK_LON_LIMIT)

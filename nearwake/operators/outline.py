@@ -16,6 +16,18 @@ from nearwake.operators.joins import join_lookup
 from nearwake.operators.quality import figures_of_counts
 from nearwake.workspace import Scratch
 
+LINES_PER_TASK = 1_000_000
+
+
+def tasks_for(blocks: DataFrame) -> int:
+    """How many tasks it takes to put ``blocks`` of ``n_lines`` each in order.
+
+    Lines without text shrink to a few bytes in a shuffle. Spark sizes tasks by those bytes, and
+    would give each one millions of lines to hold.
+    """
+    n_lines = blocks.agg(F.sum("n_lines")).first()[0] or 0
+    return max(n_lines // LINES_PER_TASK + 1, blocks.sparkSession.sparkContext.defaultParallelism)
+
 
 class Outline:
     """Each line's place, own time and whether it is ``decoded``, stored without any text.
@@ -56,10 +68,12 @@ class Outline:
         spans = spans or Spans([])
         if sentences.is_timed(self.lines):
             return self.lines.where(rows).where(f"{at_any_time} OR {spans.hold('rx_s')}")
+        used = f"own_s IS NOT NULL OR {rows}"
         holds = f"bool_or({rows}) AS has_rows", f"bool_or({at_any_time}) AS needed"
-        index = sentences.stamp_index(self.lines, *holds)
+        index = sentences.stamp_index(self.lines, *holds, f"count_if({used}) AS n_lines")
         in_time = spans.meet("first_s", "last_s")
         blocks = self._scratch.keep(index.where(f"has_rows AND (needed OR {in_time})"))
-        stamps_too = self.lines.where(f"own_s IS NOT NULL OR {rows}")
+        stamps_too = self.lines.where(used)
         near = join_lookup(stamps_too, blocks, sentences.BLOCK, ["line_no"], "semi", self._scratch)
-        return sentences.stamp_as_of(near, blocks).where(rows).drop("own_s")
+        dealt = near.repartition(tasks_for(blocks), *sentences.BLOCK)
+        return sentences.stamp_as_of(dealt, blocks).where(rows).drop("own_s")

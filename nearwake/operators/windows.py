@@ -18,16 +18,51 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.inspection import periods_around, requested_vessels, within_periods
 from nearwake.operators.joins import join_lookup
 from nearwake.operators.ordered import over_blocks, running_sum
-from nearwake.operators.outline import Outline
+from nearwake.operators.outline import Outline, tasks_for
+from nearwake.operators.sentences import BLOCK
 from nearwake.schemas import ARRIVAL_ORDER
 from nearwake.workspace import Scratch, materialize
 
+_COUNTED = [*BLOCK, "line_no", "decoded", "mmsi"]
 
-def number_in_windows(lines: DataFrame) -> DataFrame:
-    """Add the ``sample_no`` of each line within its ``window_id``."""
-    blocks = lines.selectExpr("*", "struct(file, line_block) AS _block")
-    place = running_sum("1")
-    return over_blocks(blocks, ["window_id"], "_block", ["line_no"], sample_no=place).drop("_block")
+
+def number_in_windows(
+    inside: DataFrame,
+    lines: DataFrame | None = None,
+    range_of: str | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Add the ``sample_no`` of each line ``inside`` a ``window_id``.
+
+    Where windows overlap, also give the ``lines`` that were copied into them. The copies are then
+    only counted: each block of ``lines`` is shuffled and sorted once, and read out for each of its
+    windows. These must hold whole blocks, or all lines in a range of the column ``range_of``.
+    """
+    part = ["window_id", *BLOCK]
+    lines, key = (inside, part) if lines is None else (lines, BLOCK)
+    measures, held = ["count(*) AS n_lines"], "_lines"
+    if range_of:
+        measures += [f"min({range_of}) AS _least", f"max({range_of}) AS _greatest"]
+        held = f"filter(_lines, line -> line.{range_of} BETWEEN _least AND _greatest)"
+
+    parts = (scratch or Scratch()).keep(aggregate(inside, part, *measures))
+    ends = over_blocks(parts, ["window_id"], "file", ["line_block"], _end=running_sum("n_lines"))
+    # A range may take only a few lines of a block, so its part does not tell the block's size.
+    n_tasks = tasks_for(lines.selectExpr("1 AS n_lines") if range_of else parts.dropDuplicates(key))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        keyed = rows.selectExpr("*", f"struct({', '.join(key)}) AS _block")
+        return keyed.repartition(n_tasks, "_block")
+
+    others = [name for name in lines.columns if name not in (*part, "line_no")]
+    in_order = f"sort_array(collect_list(struct({', '.join(['line_no', *others])}))) AS _lines"
+    return (
+        aggregate(dealt(lines), ["_block"], in_order)
+        .join(dealt(ends).hint("shuffle_hash"), "_block")
+        .selectExpr("*", f"posexplode({held}) AS (_place, _line)")
+        .selectExpr("window_id", *BLOCK, "_line.*", "_end - n_lines + _place + 1 AS sample_no")
+        .select(*dict.fromkeys([*lines.columns, "window_id", "sample_no"]))
+    )
 
 
 def count_windows(windows: DataFrame, numbered: DataFrame, intervals: Sequence[int]) -> DataFrame:
@@ -77,16 +112,20 @@ def track_window_counts(
         beside = f"explode(sequence(batch_label - {step}, batch_label + {step}, {step})) window_id"
         files = labels.selectExpr("file", beside).join(groups, "window_id")
         in_groups = join_lookup(outline.lines, files, ["file"], ["line_no"], scratch=scratch)
-        by_label = groups, _only_points_of(in_groups, wanted.select("mmsi"), scratch)
+        named = _only_points_of(outline.lines.select(_COUNTED), wanted.select("mmsi"), scratch)
+        by_label = groups, number_in_windows(in_groups, named, scratch=scratch)
 
         ends = wanted.select("batch_end_s").dropna().distinct()
-        timed = scratch.keep(outline.timed(periods_around(ends, "batch_end_s")))
+        timed = outline.timed(periods_around(ends, "batch_end_s"))
+        timed = scratch.keep(timed.select(*_COUNTED, "rx_s"))
         in_periods = within_periods(timed, ends, [], ARRIVAL_ORDER)
-        named = _only_points_of(in_periods, wanted.select("batch_end_s", "mmsi"), scratch)
-        by_time = ends.toDF("window_id"), named.withColumnRenamed("batch_end_s", "window_id")
+        in_periods = in_periods.withColumnRenamed("batch_end_s", "window_id")
+        numbered = number_in_windows(in_periods, timed, "rx_s", scratch)
+        asked = wanted.selectExpr("batch_end_s AS window_id", "mmsi")
+        by_time = ends.toDF("window_id"), _only_points_of(numbered, asked, scratch)
 
-        def counted(chosen_by: str, windows: DataFrame, inside: DataFrame) -> DataFrame:
-            counts = count_windows(windows, number_in_windows(inside), intervals)
+        def counted(chosen_by: str, windows: DataFrame, numbered: DataFrame) -> DataFrame:
+            counts = count_windows(windows, numbered, intervals)
             return counts.selectExpr(f"'{chosen_by}' AS chosen_by", "*")
 
         return materialize(counted("label", *by_label).union(counted("time", *by_time)))
