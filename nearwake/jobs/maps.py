tracks_by_batch_label: measure the logs in one pass

Symptom: The job scanned the raw logs nine times to draw one track layer.
Evidence: Seven scans only summed up files or blocks: labels, arrival keys, the stamp index (twice), line counts (twice) and the reported figures. On 2.4 million lines the query read 27,008,095 rows.
Fix: One pass now stores a row per block of lines with its stamps, counts and line numbers (index_logs), and those seven steps take it as an optional index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1108 -> 1059 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.56 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4244 -> 4051 s, shuffle 32.48 -> 32.47 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 14.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 540 -> 540 MB; with hot keys, at 1 GB of input CPU 1051 -> 1004 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.56 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -199,16 +199,18 @@ def tracks_by_batch_label(
         raise ValueError("give both a label and its vessels, or neither")
     if batch_label is None:
         lines = read_logs(spark, source)
-        labels = materialize(archive.label_file_batches(lines, files_per_batch))
-        found = encounters.detect_encounters_by_file_batch(lines, labels)
+        index = materialize(quality.index_logs(lines))
+        labels = materialize(archive.label_file_batches(index, files_per_batch))
+        found = encounters.detect_encounters_by_file_batch(lines, labels, index=index)
         wanted = materialize(found.selectExpr("batch_label", "mmsi1 AS mmsi").distinct())
     else:
         lines, labels = _around_label(spark, source, batch_label, files_per_batch)
+        index = materialize(quality.index_logs(lines))
         vessels = ", ".join(f"{mmsi}L" for mmsi in {mmsi1, mmsi2} - {None})
         wanted = spark.sql(f"SELECT {batch_label}L batch_label, explode(array({vessels})) mmsi")
-    tracks = inspection.tracks_by_batch_label(lines, labels, wanted, every, files_per_batch)
+    tracks = inspection.tracks_by_batch_label(lines, labels, wanted, every, files_per_batch, index)
     saved = write_table(tracks, output, mode)
-    return Outcome(saved, {**quality.decoding_figures(lines), "n_points": saved.count()})
+    return Outcome(saved, {**quality.decoding_figures(lines, index), "n_points": saved.count()})
 
 
 def observation_tiles(spark: SparkSession, source: Source, output: str) -> Outcome:

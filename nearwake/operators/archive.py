@@ -40,17 +40,21 @@ def in_arrival_order(rows: DataFrame, n_deliveries: int = 2) -> list[DataFrame]:
     return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
-def sample_every_nth(lines: DataFrame, n: int = 1, first_by: Sequence[str] = ()) -> DataFrame:
+def sample_every_nth(
+    lines: DataFrame, n: int = 1, first_by: Sequence[str] = (), index: DataFrame | None = None
+) -> DataFrame:
     """Keep every ``n``-th line, with its ``sample_no``, counting from 1 and on across files.
 
     All lines count, readable or not. Carry stamps forward first, so that the skipped lines still
-    pass theirs on. Files are ordered by their ``first_by`` columns, and then by name.
+    pass theirs on. Files are ordered by their ``first_by`` columns, and then by name. An ``index``
+    with the ``n_lines`` of just these lines' blocks spares the pass that counts them.
     """
     if n < 1:
         raise ValueError(f"the sampling interval must be at least 1, not {n}")
     lines = with_line_block(lines)
     block = [*first_by, "file", "line_block"]
-    sizes = aggregate(lines, block, "count(*) AS _size")
+    counted = aggregate(lines, block, "count(*) AS n_lines") if index is None else index
+    sizes = counted.selectExpr(*block, "n_lines AS _size")
     offsets = over_ranges(sizes, [], block, _end=running_sum("_size"))
     within_block = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY line_no) AS _place"
     return (

@@ -62,11 +62,15 @@ def decode_timed(
     lines: DataFrame,
     fields: Sequence[str] = ALL_FIELDS,
     types: Sequence[int] = payload.MESSAGE_TYPES,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """The messages of some types in raw logs, with their times. No raw line is shuffled."""
+    """The messages of some types in raw logs, with their times. No raw line is shuffled.
+
+    A stored ``index`` of the logs' stamps spares a pass.
+    """
     if is_timed(lines):
         return decode_messages(parse_sentences(lines), fields, types)
-    return _decode(timed_payloads(lines, types), fields, types)
+    return _decode(timed_payloads(lines, types, index), fields, types)
 
 
 def decode_archive(lines: DataFrame) -> DataFrame:
@@ -79,9 +83,11 @@ def extract_reports(messages: DataFrame) -> DataFrame:
     return messages.where("lat IS NOT NULL").selectExpr(*schemas.column_names(schemas.REPORTS))
 
 
-def decode_reports(lines: DataFrame, types: Sequence[int] = POSITION_TYPES) -> DataFrame:
-    """The position reports in raw logs."""
-    return extract_reports(decode_timed(lines, REPORT_FIELDS, types))
+def decode_reports(
+    lines: DataFrame, types: Sequence[int] = POSITION_TYPES, index: DataFrame | None = None
+) -> DataFrame:
+    """The position reports in raw logs. ``index`` is as in :func:`decode_timed`."""
+    return extract_reports(decode_timed(lines, REPORT_FIELDS, types, index))
 
 
 def decode_voyage_messages(lines: DataFrame) -> DataFrame:

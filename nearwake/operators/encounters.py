@@ -107,8 +107,10 @@ def logged_snapshots(lines: DataFrame) -> DataFrame:
     return snapshot_per_minute(_logged_reports(lines))
 
 
-def _logged_reports(lines: DataFrame) -> DataFrame:
-    return with_arrival_key(decode_reports(lines, MOBILE_TYPES), lines)
+def _logged_reports(lines: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    block_ends = "explode(array(first_line_no, last_line_no)) AS line_no"
+    places = lines if index is None else index.selectExpr("file", block_ends)
+    return with_arrival_key(decode_reports(lines, MOBILE_TYPES, index), places)
 
 
 def detect_encounters(
@@ -126,13 +128,15 @@ def detect_encounters_by_file_batch(
     labels: DataFrame | None = None,
     radius_m: float = CLOSE_RADIUS_M,
     split_crowds: bool = False,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """The encounters within each group of log files, whatever the stamps of its lines.
 
-    ``labels`` gives each ``file`` its ``batch_label``; by default 30 files share one.
+    ``labels`` gives each ``file`` its ``batch_label``; by default 30 files share one. The lines'
+    stored ``index``, from :func:`~nearwake.operators.quality.index_logs`, spares two passes.
     """
     labels = label_file_batches(lines) if labels is None else labels
-    reports = join_lookup(_logged_reports(lines), labels, ["file"], ["line_no"])
+    reports = join_lookup(_logged_reports(lines, index), labels, ["file"], ["line_no"])
     scope = ["batch_label"]
     snapshots = snapshot_per_minute(reports, scope=scope)
     pairs = close_pairs(snapshots, radius_m, scope=scope, split_crowds=split_crowds)

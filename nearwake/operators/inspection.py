@@ -16,10 +16,11 @@ from nearwake.operators.frames import aggregate
 from nearwake.operators.joins import SaltedRows, join_lookup
 from nearwake.operators.layers import project_mercator
 from nearwake.operators.ordered import over_ranges, running_sum
+from nearwake.operators.quality import index_logs
 from nearwake.operators.reports import assign_batches, bucket_minute
 from nearwake.operators.sentences import carry_forward_stamp, parse_sentences
 from nearwake.schemas import ARRIVAL_ORDER
-from nearwake.workspace import cached
+from nearwake.workspace import Scratch, cached
 
 # A track runs from this many minutes before the end of its batch to this many after.
 MINUTES_BEFORE = 60
@@ -114,11 +115,13 @@ def tracks_by_batch_label(
     wanted: DataFrame,
     every: int = 1,
     files_per_batch: int = FILES_PER_BATCH,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """The points of each ``batch_label, mmsi`` in ``wanted``, from that label's window of files.
 
     ``labels`` gives each ``file`` its ``batch_label``. A window is the label's own group of files
     and one on each side. Its lines are numbered by ``sample_no``, and ``every``-th is used.
+    ``index`` is the lines' stored :func:`~nearwake.operators.quality.index_logs`, if there is one.
     """
     if every < 1:
         raise ValueError(f"the sampling interval must be at least 1, not {every}")
@@ -126,17 +129,22 @@ def tracks_by_batch_label(
     def beside(label: str) -> str:
         return f"explode(array({label} - {files_per_batch}, {label}, {label} + {files_per_batch}))"
 
+    scratch = Scratch()
+    index = scratch.keep(index_logs(lines)) if index is None else index
     windows = wanted.selectExpr("*", f"{beside('batch_label')} AS file_group")
-    files = labels.selectExpr("file", "batch_label AS file_group")
-    needed = join_lookup(lines, files.join(windows, "file_group", "semi"), ["file"], ["line_no"])
-    sizes = aggregate(needed, ["file_group"], "count(*) AS n")
+    groups = labels.selectExpr("file", "batch_label AS file_group")
+    files = scratch.keep(groups.join(windows, "file_group", "semi"))
+    needed = join_lookup(lines, files, ["file"], ["line_no"], scratch=scratch)
+    blocks = index.join(files, "file")
+    sizes = aggregate(blocks, ["file_group"], "sum(n_lines) AS n")
     ends = over_ranges(sizes, [], ["file_group"], last_no=running_sum("n"))
     offsets = aggregate(
         ends.selectExpr("*", f"{beside('file_group')} AS batch_label"),
         ["batch_label"],
         "min(last_no - n) AS lines_before",
     )
-    numbered = parse_sentences(sample_every_nth(carry_forward_stamp(needed)))
+    timed = carry_forward_stamp(needed, index=index)
+    numbered = parse_sentences(sample_every_nth(timed, index=blocks))
     messages = decode_messages(numbered, POSITION_FIELDS, POSITION_TYPES)
     points = project_mercator(messages, geo.TRACK_LON_LIMIT)
     asked = windows.join(offsets, "batch_label")

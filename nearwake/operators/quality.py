@@ -27,7 +27,12 @@ from nearwake.operators.reports import (
     filter_valid_positions,
     is_usable,
 )
-from nearwake.operators.sentences import parse_sentences, stamp_sentences
+from nearwake.operators.sentences import (
+    parse_sentences,
+    stamp_index,
+    stamp_sentences,
+    with_own_time,
+)
 from nearwake.workspace import materialize
 
 LATENESS_ALLOWANCE_S = 120
@@ -50,12 +55,27 @@ def decode_counts(lon_limit: float | None = None) -> list[Column]:
     return counts
 
 
-def decoding_figures(lines: DataFrame) -> dict[str, Any]:
+def index_logs(lines: DataFrame) -> DataFrame:
+    """A stamp index of raw logs with each block's :func:`decode_counts` and range of line numbers.
+
+    A job stores it once for all the steps that would each measure the logs. It has times but no
+    stamps, since an aggregate that holds text would sort every line.
+    """
+    marked = parse_sentences(with_own_time(lines)).drop("own_stamp")
+    ends = "min(line_no) AS first_line_no", "max(line_no) AS last_line_no"
+    return stamp_index(marked, *decode_counts(), *ends)
+
+
+def decoding_figures(lines: DataFrame, index: DataFrame | None = None) -> dict[str, Any]:
     """:func:`figures_of_counts` for raw logs, counted in a pass of their own without a shuffle.
 
-    Counters that ride along with the job would count the lines of a lost executor twice.
+    Counters that ride along with the job would count the lines of a lost executor twice. The
+    lines' stored ``index``, from :func:`index_logs`, spares the pass.
     """
-    return figures_of_counts(*parse_sentences(lines).agg(*decode_counts()).first())
+    if index is None:
+        return figures_of_counts(*parse_sentences(lines).agg(*decode_counts()).first())
+    totals = index.selectExpr("coalesce(sum(n_lines), 0)", "coalesce(sum(n_decoded), 0)")
+    return figures_of_counts(*totals.first())
 
 
 def figures_of_counts(n_lines: int, n_decoded: int) -> dict[str, Any]:

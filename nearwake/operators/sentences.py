@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwake.functions import clock, payload
 from nearwake.functions.clock import STAMP_WIDTH
-from nearwake.operators.frames import aggregate, evaluate_once
+from nearwake.operators.frames import evaluate_once
 
 LINES_PER_BLOCK = 50_000
 BLOCK = ["file", "line_block"]
@@ -93,20 +93,19 @@ def with_own_time(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame
     return stamped.withColumn("own_s", F.when(F.isnotnull("own_stamp"), time))
 
 
-def stamp_index(lines: DataFrame, *measures: str) -> DataFrame:
+def stamp_index(lines: DataFrame, *measures: str | Column) -> DataFrame:
     """One row per block of lines that have their ``own_s``, with any further ``measures`` of it.
 
     It tells what the block inherits, and the ``first_s`` and ``last_s`` that a line in it can have.
     """
     own = _carried(lines)
-    blocks = aggregate(
-        lines,
-        BLOCK,
+    measures = (
         *(f"max_by({name}, IF({name} IS NULL, NULL, line_no)) AS last_{name}" for name in own),
         f"min(nullif(own_s, {_UNUSABLE_TIME})) AS first_s",
         "max(own_s) AS last_s",
         *measures,
     )
+    blocks = lines.groupBy(*BLOCK).agg(*(F.expr(m) if isinstance(m, str) else m for m in measures))
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     earlier = f"PARTITION BY file ORDER BY line_block {frame}"
     inherited = (f"last(last_{name}, true) OVER ({earlier}) AS inherited_{name}" for name in own)
@@ -119,9 +118,10 @@ def stamp_as_of(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Give each row the ``rx_s``, and any ``stamp``, of the last stamp at or before it in its file.
 
     That is looked for among the ``rows`` of its own block, which must so include all stamped lines,
-    and then in the :func:`stamp_index`. Only the columns that are used later are shuffled.
+    and then in the :func:`stamp_index`. Only the columns that are used later are shuffled. An index
+    of times alone gives no ``stamp``.
     """
-    own = _carried(rows)
+    own = {name: to for name, to in _carried(rows).items() if f"inherited_{name}" in index.columns}
     so_far = "PARTITION BY file, line_block ORDER BY line_no ROWS UNBOUNDED PRECEDING"
     inside = (f"last({name}, true) OVER ({so_far}) AS inside_{name}" for name in own)
     found = (f"coalesce(inside_{name}, inherited_{name}) AS {own[name]}" for name in own)
@@ -130,15 +130,20 @@ def stamp_as_of(rows: DataFrame, index: DataFrame) -> DataFrame:
     return timed.withColumn("rx_s", F.expr(f"nullif(rx_s, {_UNUSABLE_TIME})"))
 
 
-def carry_forward_stamp(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
+def carry_forward_stamp(
+    lines: DataFrame, stamp_width: int = STAMP_WIDTH, index: DataFrame | None = None
+) -> DataFrame:
     """Add ``stamp``, the last ``own_stamp`` at or before each line in its file, and its ``rx_s``.
 
     Rejected lines and unusable stamps count too, so this must run before any filter. Times are
     parsed before they are carried, which is once per stamp instead of once per line. Lines that
-    their reader has already stamped are left as they are.
+    their reader has already stamped are left as they are. A stored :func:`stamp_index` of the
+    lines' files, given as ``index``, spares a pass.
     """
     marked = with_own_time(lines, stamp_width)
-    return (marked if is_timed(lines) else stamp_as_of(marked, stamp_index(marked))).drop("own_s")
+    if is_timed(lines):
+        return marked.drop("own_s")
+    return stamp_as_of(marked, stamp_index(marked) if index is None else index).drop("own_s")
 
 
 def parse_sentences(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFrame:
@@ -162,16 +167,21 @@ def stamp_sentences(
     return parse_sentences(stamp_as_of(needed, stamp_index(marked)).where("line IS NOT NULL"))
 
 
-def timed_payloads(lines: DataFrame, types: Sequence[int] = payload.MESSAGE_TYPES) -> DataFrame:
+def timed_payloads(
+    lines: DataFrame, types: Sequence[int] = payload.MESSAGE_TYPES, index: DataFrame | None = None
+) -> DataFrame:
     """The place, ``stamp``, ``rx_s`` and ``payload`` of a table's lines that decode as some types.
 
     Lines are parsed where they are read, so only stamps and wanted payloads enter the shuffle.
+    ``index`` is as in :func:`carry_forward_stamp`.
     """
     marked = with_own_time(lines)
+    index = stamp_index(marked) if index is None else index
     wanted = F.expr(f"IF(reason IS NULL AND {payload.is_type(types)}, payload, NULL)")
-    timed = stamp_as_of(parse_sentences(marked).withColumn("payload", wanted), stamp_index(marked))
+    timed = stamp_as_of(parse_sentences(marked).withColumn("payload", wanted), index)
+    carried = [name for name in ("stamp", "rx_s") if name in timed.columns]
     return timed.where("payload IS NOT NULL").selectExpr(
-        "file", "line_no", "stamp", "rx_s", "payload", f"{payload.sextet(0)} AS msg_type"
+        "file", "line_no", *carried, "payload", f"{payload.sextet(0)} AS msg_type"
     )
 
 
