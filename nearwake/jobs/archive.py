@@ -54,13 +54,18 @@ def refile_logs_by_minute(spark: SparkSession, source: Source, output: str) -> O
     The jobs that count in files assume that layout. The new logs are in ``logs`` under ``output``,
     and malformed or untimed lines are in the table ``set_aside``.
     """
-    fit = "status != 'malformed' AND rx_s IS NOT NULL"
-    stamped = sentences.stamp_sentences(logs.read_logs(spark, source))
+    fit = "status != 'malformed' AND rx_s IS NOT NULL AS fit"
+    raw, index = logs.read_logs(spark, source), None
     with Scratch() as scratch:
-        lines = scratch.keep(stamped.select("file", "line_no", "line", "rx_s", "status"))
-        unfit = write_table(lines.where(f"NOT ({fit})"), f"{output}/set_aside")
-        logs.write_logs(archive.refile_by_minute(lines.where(fit)), f"{output}/logs", "new_file")
-        n_lines = lines.count()
+        if not sentences.is_timed(raw):
+            # These lines need a stamp index anyway, which can count them too.
+            index = scratch.keep(quality.index_logs(raw).drop("n_decoded"))
+        stamped = sentences.stamp_sentences(raw, index=index)
+        assessed = stamped.selectExpr("file", "line_no", "line", "rx_s", "status", fit)
+        lines = scratch.keep_apart(assessed, "fit")
+        unfit = write_table(lines.where("NOT fit").drop("fit"), f"{output}/set_aside")
+        logs.write_logs(archive.refile_by_minute(lines.where("fit")), f"{output}/logs", "new_file")
+        n_lines = lines.count() if index is None else index.groupBy().sum("n_lines").first()[0] or 0
     written = logs.scan_raw_logs(spark, escape_glob(f"{output}/logs"))
     figures = {"n_lines": n_lines, "n_written": written.count(), "n_set_aside": unfit.count()}
     figures["n_echoes"] = n_lines - figures["n_written"] - figures["n_set_aside"]

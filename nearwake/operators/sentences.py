@@ -152,19 +152,24 @@ def parse_sentences(lines: DataFrame, stamp_width: int = STAMP_WIDTH) -> DataFra
 
 
 def stamp_sentences(
-    lines: DataFrame, stamp_width: int = STAMP_WIDTH, only: str | None = None
+    lines: DataFrame,
+    stamp_width: int = STAMP_WIDTH,
+    only: str | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Split, classify and time lines, so that later steps need no line order.
 
     ``only`` is a condition on ``line`` that picks the lines to return. The others still pass on
-    their stamps, but their text is dropped before the shuffle.
+    their stamps, but their text is dropped before the shuffle. ``index`` is as in
+    :func:`carry_forward_stamp`.
     """
     if only is None or is_timed(lines):
-        return parse_sentences(carry_forward_stamp(lines, stamp_width).where(only or "true"))
+        return parse_sentences(carry_forward_stamp(lines, stamp_width, index).where(only or "true"))
     marked = with_own_time(lines, stamp_width)
+    index = stamp_index(marked) if index is None else index
     blanked = marked.withColumn("line", F.expr(f"IF({only}, line, NULL)"))
     needed = evaluate_once(blanked, "line", "own_s").dropna("all", subset=["line", "own_s"])
-    return parse_sentences(stamp_as_of(needed, stamp_index(marked)).where("line IS NOT NULL"))
+    return parse_sentences(stamp_as_of(needed, index).where("line IS NOT NULL"))
 
 
 def timed_payloads(

@@ -14,6 +14,9 @@ from nearwake.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Two open files buffer as much as one with Parquet's usual row groups.
+_HALF_ROW_GROUPS = {"parquet.block.size": 64 * 1024 * 1024}
 _settings_lock = threading.Lock()
 
 
@@ -74,6 +77,24 @@ class Scratch:
         self._folders[table] = folder
         return table
 
+    def keep_apart(self, rows: DataFrame, flag: str) -> DataFrame:
+        """:meth:`keep` in two folders, so that a filter on ``flag`` reads only the rows it wants.
+
+        ``flag`` is a boolean column without nulls.
+        """
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        writer = rows.write.options(**_HALF_ROW_GROUPS).partitionBy(flag)
+        with (
+            setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"),
+            # A task would sort its rows by folder if it reached this many open files.
+            setting(spark, _OPEN_FILES_SETTING, "3"),
+        ):
+            writer.parquet(f"{folder.path}/rows")
+        table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._folders[table] = folder
+        return table
+
     def supersede(self, old: DataFrame, rows: DataFrame) -> DataFrame:
         """Keep ``rows``, the next state of an iteration, and release the ``old`` one."""
         table = self.keep(rows.select("*"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from nearwake import schemas
-from nearwake.jobs import maps
+from nearwake.jobs import archive, maps
 from tests.builders import T0, frame, moving_line, values
 
 
@@ -70,3 +72,41 @@ def test_tracks_by_label_number_and_time_odd_lines(spark, tmp_path, asked):
 def test_tracks_by_label_count_nothing_in_empty_logs(spark, tmp_path):
     found = maps.tracks_by_batch_label(spark, frame(spark, [], schemas.LINES), f"{tmp_path}/tracks")
     assert found.figures == {"n_lines": 0, "n_decoded": 0, "decode_rate": None, "n_points": 0}
+
+
+def test_refiling_reads_each_stamped_line_once(spark, counted_lines, written_plans, tmp_path):
+    lines, n_passes = counted_lines
+    archive.refile_logs_by_minute(spark, lines, str(tmp_path))
+    folders_read = re.findall(r"PartitionFilters: .*, ((?:NOT )?fit)#", "".join(written_plans))
+    assert folders_read == ["NOT fit", "fit"]
+    assert n_passes() == 2
+
+
+def test_refiling_sets_odd_lines_aside_and_counts_them(spark, tmp_path):
+    table = frame(spark, ODD_LINES, schemas.LINES)
+    refiled = archive.refile_logs_by_minute(spark, table, str(tmp_path))
+    assert refiled.figures == {"n_lines": 9, "n_written": 4, "n_set_aside": 4, "n_echoes": 1}
+    assert values(refiled.rows) == [
+        (f"{T0}.txt", 1, f"{T0} {unstamped(1)}"),
+        (f"{T0}.txt", 2, f"{T0} {unstamped(2, 10)}"),
+        (f"{T0}.txt", 3, f"{T0} {unstamped(1, 500)}"),
+        (f"{T0 + 60}.txt", 1, f"{T0 + 60} {unstamped(3)}"),
+    ]
+    assert values(spark.read.parquet(f"{tmp_path}/set_aside")) == [
+        ("a.txt", None, "!junk", None, "malformed"),
+        ("a.txt", 2, None, T0, "malformed"),
+        ("b.txt", 1, unstamped(2), None, "ok"),
+        ("b.txt", 3, f"12{unstamped(1)}", None, "ok"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("lines", "n_written", "n_set_aside"),
+    [([], 0, 0), (ODD_LINES[:1], 0, 1), (ODD_LINES[1:2], 1, 0)],
+    ids=["empty", "all_set_aside", "none_set_aside"],
+)
+def test_refiling_needs_no_lines_of_either_kind(spark, tmp_path, lines, n_written, n_set_aside):
+    table = frame(spark, lines, schemas.LINES)
+    refiled = archive.refile_logs_by_minute(spark, table, str(tmp_path))
+    counts = {"n_written": n_written, "n_set_aside": n_set_aside, "n_echoes": 0}
+    assert refiled.figures == {"n_lines": len(lines), **counts}
