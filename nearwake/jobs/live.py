@@ -59,12 +59,12 @@ class SnapshotLog:
         schema = f"{schemas.SNAPSHOTS}, file string, line_no bigint, batch_start_s bigint"
         self.table = VersionedTable(spark, path, schema, "batch_start_s", fold=self._chosen)
 
-    def add(self, delivery: DataFrame) -> Touched:
-        """Keep the candidates among some reports."""
+    def add(self, delivery: DataFrame, scratch: Scratch | None = None) -> Touched:
+        """Keep the candidates among some reports, and list their minutes once, in ``scratch``."""
         usable = reports.bucket_minute(reports.filter_usable(delivery))
         added = self.table.commit(self._chosen(usable)).select("batch_start_s", "minute_s")
-        spans = Spans.covering(added, "minute_s", "minute_s", clock.BATCH_S)
-        return Touched(added.distinct(), spans)
+        minutes = (scratch or Scratch()).keep(added.distinct())
+        return Touched(minutes, Spans.covering(minutes, "minute_s", "minute_s", clock.BATCH_S))
 
     def snapshots(self, touched: Touched) -> DataFrame:
         near = self.table.read(touched.batches).where(touched.spans.hold("minute_s"))
@@ -97,10 +97,11 @@ class LiveEncounters:
 
     def add(self, delivery: DataFrame) -> DataFrame:
         """Take in reports, and return the encounters they change, each with its ``outcome``."""
-        touched = self._log.add(delivery)
-        snapshots = self._log.snapshots(touched)
-        pairs = encounters.close_pairs(snapshots, split_crowds=self._split_crowds)
-        self._pairs.commit(reports.assign_batches(pairs), emptied=touched.minutes)
+        with Scratch() as scratch:
+            touched = self._log.add(delivery, scratch)
+            snapshots = self._log.snapshots(touched)
+            pairs = encounters.close_pairs(snapshots, split_crowds=self._split_crowds)
+            self._pairs.commit(reports.assign_batches(pairs), emptied=touched.minutes)
         found = encounters.encounters_of_pairs(self._pairs.read(touched.batches))
         compared = encounters.compare_encounters(self._encounters.read(touched.batches), found)
         changes = compared.where("outcome != 'unchanged'")
@@ -130,13 +131,17 @@ class WatchedEpisodes:
 
     def add(self, delivery: DataFrame, watched: DataFrame) -> None:
         """Pair the surroundings of the ``watched`` vessels in the minutes that reports touch."""
-        touched = self._log.add(delivery)
-        if not touched.spans:
-            return
         with Scratch() as scratch:
-            fleet = scratch.keep(self._log.snapshots(touched))
-            anchors = join_lookup(fleet, watched, ["mmsi"], ["minute_s"], "left_semi", scratch)
-            near = around(fleet, anchors, CLOSE_RADIUS_M, ["minute_s"], scratch)
+            touched = self._log.add(delivery, scratch)
+            if not touched.spans:
+                return
+            watched = scratch.keep(watched.withColumn("is_watched", F.lit(True)))
+            snapshots = self._log.snapshots(touched).drop(*schemas.ARRIVAL_ORDER)
+            marked = join_lookup(snapshots, watched, ["mmsi"], ["minute_s"], "left", scratch)
+            marked = marked.selectExpr(*snapshots.columns, "is_watched IS NOT NULL AS is_watched")
+            fleet = scratch.keep_apart(marked, "is_watched")
+            anchors = fleet.where("is_watched")
+            near = around(fleet.drop("is_watched"), anchors, CLOSE_RADIUS_M, ["minute_s"], scratch)
             pairs = reports.assign_batches(encounters.proximity_pairs(near))
             named = pairs.withColumnsRenamed({"mmsi1": "mmsi", "mmsi2": "other_mmsi"})
             self._minutes.commit(named.join(watched, "mmsi"), emptied=touched.minutes)

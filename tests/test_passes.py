@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from nearwake import schemas
 from nearwake.jobs import archive, maps
-from tests.builders import T0, frame, moving_line, values
+from nearwake.jobs.live import WatchedEpisodes
+from nearwake.operators import joins
+from tests.builders import T0, frame, moving_line, report, report_frame, values
+
+WATCHED = "mmsi bigint, request_id bigint"
 
 
 def unstamped(mmsi: int, north_m: float = 0) -> str:
@@ -110,3 +114,40 @@ def test_refiling_needs_no_lines_of_either_kind(spark, tmp_path, lines, n_writte
     refiled = archive.refile_logs_by_minute(spark, table, str(tmp_path))
     counts = {"n_written": n_written, "n_set_aside": n_set_aside, "n_echoes": 0}
     assert refiled.figures == {"n_lines": len(lines), **counts}
+
+
+def test_a_watching_step_finds_its_minutes_and_vessels_once(spark, written_plans, tmp_path):
+    frame(spark, [(1, 7)], WATCHED).write.parquet(f"{tmp_path}/asked")
+    delivery = report_frame(spark, [report(mmsi, mmsi, T0, 10 * mmsi) for mmsi in (1, 2)])
+    store = WatchedEpisodes(spark, f"{tmp_path}/store")
+    store.add(delivery, spark.read.parquet(f"{tmp_path}/asked"))
+    plans = "".join(written_plans)
+    # The snapshots are read for the minutes that they touch, and then for their positions.
+    assert len(re.findall(r"Location: .*/snapshots/", plans)) == 2
+    assert len(re.findall(r"Location: .*/asked", plans)) == 1
+    assert len(re.findall(r"PartitionFilters: .*is_watched", plans)) == 1
+    assert values(store.read(), "mmsi", "other_mmsi", "request_id") == [(1, 2, 7)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0], ids=["few", "many"])
+def test_watching_copes_with_odd_reports_and_vessels(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    watched = frame(spark, [(1, 7), (1, 8), (2, None), (None, 9), (4, 9)], WATCHED)
+    close = [report(mmsi, mmsi, T0, 60 * mmsi) for mmsi in (1, 2, 2, 3)]
+    unusable = [report(4, 4, None, 70), report(5, None, T0, 80)]
+    store = WatchedEpisodes(spark, str(tmp_path))
+    store.add(report_frame(spark, close + unusable), watched)
+    store.add(report_frame(spark, []), watched)
+    assert values(store.read(), "mmsi", "other_mmsi", "n_minutes", "request_id") == [
+        (1, 2, 1, 7),
+        (1, 2, 1, 8),
+        (2, 1, 1, None),
+        (2, 3, 1, None),
+    ]
+
+
+def test_watching_nobody_gives_no_episodes(spark, tmp_path):
+    delivery = report_frame(spark, [report(mmsi, mmsi, T0, 10 * mmsi) for mmsi in (1, 2)])
+    store = WatchedEpisodes(spark, str(tmp_path))
+    store.add(delivery, frame(spark, [], WATCHED))
+    assert store.read().isEmpty()
